@@ -1,0 +1,129 @@
+"""A table of user sessions that stays right when events arrive late, by any amount.
+
+A late event may extend a stored session or join two into one. Spark's ``session_window`` has to
+discard such events once its watermark has passed, so here the stored table is the state: each batch
+links its new events with the stored sessions near them and writes back those that changed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallywake.functions.measures import sum_or_zero
+from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans
+from tallywake.sources.files import new_work_folder
+from tallywake.sources.store import Store, Table
+from tallywake.sources.tables import ACTIVITY_LOG
+from tallywake.streaming.runner import for_new_events, start_stream
+
+# Partitioned by first and last day, counted from 1970, so that the sessions near a moment are found
+# without a limit on their length. Every change adds events, so the count serves as the version.
+SESSIONS = Table(
+    "sessions",
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint,"
+    " sum_cents bigint, last_day int, is_replaced boolean",
+    key=("user_id", "session_start", "last_day"),
+    version=("n_events", "is_replaced"),
+    partition="concat(unix_date(date(session_start)), '_', last_day)",
+)
+SEEN = Table(
+    "session_events",
+    "event_id bigint, user_id bigint, ts timestamp_ntz, amount_cents bigint, received_on date",
+    key=("event_id",),
+    partition="received_on",
+)
+TABLES = (SESSIONS, SEEN)
+
+
+def start_sessions(
+    spark: SparkSession,
+    activity_path: str,
+    store_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start or resume keeping the session table in ``store_dir`` current."""
+    received_on = F.col("received_at").cast("date").alias("received_on")
+    deliveries = (
+        ACTIVITY_LOG.stream_from(spark, activity_path, files_per_batch)
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .select("event_id", "user_id", "ts", "amount_cents", received_on)
+    )
+    return start_stream(for_new_events(deliveries, store_dir, SEEN, _add_events), store_dir, every)
+
+
+def read_sessions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The sessions as they stand, including those that may still go on."""
+    return _standing(Store(spark, store_dir).read(SESSIONS)).drop("last_day")
+
+
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole activity log into a new store and return its sessions."""
+    store_dir = new_work_folder(spark, "sessions")
+    start_sessions(spark, ACTIVITY_LOG.path_in(data_dir), store_dir).awaitTermination()
+    return read_sessions(spark, store_dir)
+
+
+def _add_events(store: Store, events: DataFrame) -> None:
+    spans = event_spans(
+        events,
+        SESSION_GAP,
+        F.count("*").alias("n_events"),
+        sum_or_zero("amount_cents").alias("sum_cents"),
+    )
+    nearby = store.read(SESSIONS, _partitions_near(store, events), events.select("user_id").distinct())
+    together = spans.unionByName(_standing(nearby), allowMissingColumns=True)
+    is_stored = F.col("last_day").isNotNull()
+    changed = (
+        link_spans(together, SESSION_GAP)
+        # Stored sessions lie more than a gap apart, so a day adds fewer than 48 to this list.
+        .withColumn("replaced", F.when(is_stored, _version(is_replaced=True)))
+        .groupBy("user_id", F.col("linked_start").alias("session_start"))
+        .agg(
+            F.max("session_end").alias("session_end"),
+            F.sum("n_events").alias("n_events"),
+            F.sum("sum_cents").alias("sum_cents"),
+            F.bool_or(~is_stored).alias("has_new_events"),
+            F.collect_list("replaced").alias("replaced"),
+        )
+        .where("has_new_events")
+    )
+    versions = F.array_append("replaced", _version(is_replaced=False))
+    store.upsert(SESSIONS, changed.select("user_id", F.inline(versions)))
+
+
+def _partitions_near(store: Store, events: DataFrame) -> set[str]:
+    """The stored partitions that can hold a session within one gap of some event."""
+    stored = store.partitions(SESSIONS)
+    if not stored:
+        return stored
+    reach = F.sequence(_day(F.col("ts") - SESSION_GAP), _day(F.col("ts") + SESSION_GAP))
+    days = [day for (day,) in events.select(F.explode(reach)).distinct().collect()]
+
+    def is_near(label: str) -> bool:
+        first_day, last_day = map(int, label.split("_"))
+        return any(first_day <= day <= last_day for day in days)
+
+    return set(filter(is_near, stored))
+
+
+def _version(is_replaced: bool) -> Column:
+    return F.struct(
+        "session_start",
+        "session_end",
+        "n_events",
+        "sum_cents",
+        _day(F.col("session_end")).alias("last_day"),
+        F.lit(is_replaced).alias("is_replaced"),
+    )
+
+
+def _standing(sessions: DataFrame) -> DataFrame:
+    return sessions.where(~F.col("is_replaced")).drop("is_replaced")
+
+
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
