@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
+_TIME_WITH_ZONE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -33,3 +34,12 @@ def to_epoch_micros(time: Column) -> Column:
 
 def from_epoch_micros(count: Column) -> Column:
     return F.timestamp_add("MICROSECOND", count, time_literal(_EPOCH))
+
+
+def parse_utc_time(text: Column) -> Column:
+    """ISO 8601 text as a time in UTC, or null unless it names a real moment.
+
+    The text must have seconds, at most six decimals, and ``Z`` or an offset of up to 18 hours.
+    """
+    moment = F.regexp_extract(text, _TIME_WITH_ZONE, 0).try_cast("timestamp")
+    return from_epoch_micros(F.unix_micros(moment))

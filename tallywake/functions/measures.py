@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, for adding up partial totals."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def sum_or_zero(column: str) -> Column:
     """The sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(column), F.lit(0))

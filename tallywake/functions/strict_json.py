@@ -1,78 +1,88 @@
 """JSON reading that accepts only the standard and converts nothing.
 
-``from_json`` and ``get_json_object`` tolerate single quotes and trailing text and turn numbers into
-strings. Here a text is parsed once into a variant, and typed values are then read from that.
+``from_json`` is fast, but it ignores trailing text, reads any value as a string, and reports a
+mistyped value in the same way as broken syntax. So its answer is used only where it found no fault
+and no string looks converted. The few other texts are parsed again as variants, which keep every
+value's JSON type but are slower to read.
 
-Spark's parser also refuses objects that repeat a key, nesting about 1,000 deep, numbers of more
-than 1,000 digits and keys of more than 50,000 characters; such texts count as not parsed.
+Spark's parser refuses nesting about 1,000 deep, numbers of more than 1,000 digits and keys of more
+than 50,000 characters. An object that repeats a key gives either its last value or no object.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import operator
+import secrets
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
 
-from tallywake.functions.clock import from_epoch_micros
+_MARK = f"_{secrets.token_hex(8)}"
+_STANDARD_ONLY = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+_TEXT_OF_OTHER_TYPE = r'\A([\[{"]|(true|false|-?\d[-+.\deE]*)\z)'
 
-_WHITE_SPACE = " \t\r\n"
-_TIME_WITH_ZONE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the struct column ``name``, read from ``text``; null unless that is exactly one object.
 
-@dataclass(frozen=True, eq=False)
-class Json:
-    """Typed access to a variant column by case-sensitive dotted paths such as ``page.path``.
-
-    A value that is absent or of another JSON type reads as null.
-    """
-
-    variant: Column
-    root: str = "$"
-
-    def is_parsed(self) -> Column:
-        return self.variant.isNotNull()
-
-    def string(self, path: str) -> Column:
-        """A string, unescaped and otherwise unchanged."""
-        return self._exactly(path, "STRING")
-
-    def integer(self, path: str) -> Column:
-        """A number without fraction or exponent that fits 64 bits."""
-        return self._exactly(path, "BIGINT")
-
-    def array(self, path: str) -> Column:
-        """An array, with its elements as variants."""
-        return self._get(path, "array<variant>")
-
-    def utc_time(self, path: str) -> Column:
-        """An ISO 8601 string that names a real moment, as ``timestamp_ntz`` in UTC.
-
-        It must have seconds, at most six decimals, and ``Z`` or an offset of up to 18 hours.
-        """
-        text = self._get(path, "string")
-        moment = F.regexp_extract(text, _TIME_WITH_ZONE, 0).try_cast("timestamp")
-        return from_epoch_micros(F.unix_micros(moment))
-
-    def _get(self, path: str, type_name: str) -> Column:
-        return F.try_variant_get(self.variant, f"{self.root}.{path}", type_name)
-
-    def _exactly(self, path: str, type_name: str) -> Column:
-        found = F.schema_of_variant(self._get(path, "variant"))
-        return F.when(found == type_name, self._get(path, type_name))
-
-
-def parse_objects(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
-    """Parse a text column. Returns the rows with one more column, and a reader for that column.
-
-    A text counts as parsed only if it is exactly one standard JSON object.
+    ``fields`` declares the struct, as in ``"id bigint, page struct<path: string>"``. It may use
+    ``string``, ``bigint`` (a number without fraction or exponent), ``variant`` (any value), structs
+    and arrays. Keys are case-sensitive. A value that is absent or of another type reads as null.
     """
-    text, name = F.col(column), f"_{column}_json"
-    # The parser stops after the first value and ignores what follows. So it is given
-    # [text, hash of text], in which the hash comes second only if nothing trails the object.
-    end_mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-    is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == end_mark
-    parsed = rows.withColumn(name, pair).withColumn(name, F.when(is_object & is_whole, F.col(name)))
-    return parsed, Json(F.col(name), root="$[0]")
+    schema = StructType.fromDDL(fields)
+    # Both parsers stop after the first value, so they are given {MARK: [text, {MARK: 1}]}. No text
+    # knows the mark, so it stands second in the pair only if nothing trails the text's own value.
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":1}}]}}'))
+    element = StructType([*schema]).add(_MARK, "long")
+    wrapper = StructType().add(_MARK, ArrayType(element)).add("fault", "string")
+
+    quick, is_settled, exact = F.col("_quick"), F.col("_is_settled"), F.col("_exact")
+    quick_value = F.get(quick[_MARK], 0).dropFields(_MARK)
+    is_clean = quick["fault"].isNull() & F.get(quick[_MARK], 1)[_MARK].isNotNull()
+    is_whole = F.try_variant_get(exact, f"$.{_MARK}[1].{_MARK}", "variant").isNotNull()
+    value = F.when(is_settled, quick_value).when(is_whole, _read(exact, f"$.{_MARK}[0]", schema))
+    return (
+        rows.withColumn("_quick", F.from_json(wrapped, wrapper, _STANDARD_ONLY))
+        .withColumn("_is_settled", is_clean & ~_looks_converted(quick_value, schema))
+        .withColumn("_exact", F.when(~is_settled, F.try_parse_json(wrapped)))
+        # Filters are not pushed through explode; otherwise each would get its own copy of the parse.
+        .withColumn(name, F.explode(F.array(value)))
+        .drop("_quick", "_is_settled", "_exact")
+    )
+
+
+def _looks_converted(value: Column, kind: DataType) -> Column:
+    """Whether some string in the value might be ``from_json``'s rendering of a non-string."""
+    if isinstance(kind, StructType):
+        doubts = (_looks_converted(value[field.name], field.dataType) for field in kind)
+        return reduce(operator.or_, doubts)
+    if isinstance(kind, ArrayType) and kind.elementType != VariantType():
+        doubt = F.exists(value, lambda element: _looks_converted(element, kind.elementType))
+        return doubt.eqNullSafe(True)
+    if isinstance(kind, StringType):
+        return value.rlike(_TEXT_OF_OTHER_TYPE).eqNullSafe(True)
+    return F.lit(False)
+
+
+def _read(variant: Column, path: str, kind: DataType) -> Column:
+    """The value at ``path`` as ``kind``, with null wherever the JSON type differs."""
+    if kind in (VariantType(), ArrayType(VariantType())):
+        return F.try_variant_get(variant, path, kind.simpleString())
+    if isinstance(kind, StructType):
+        values = (_read(variant, f"{path}['{f.name}']", f.dataType).alias(f.name) for f in kind)
+        is_object = F.try_variant_get(variant, path, "struct<>").isNotNull()
+        return F.when(is_object, F.struct(*values))
+    if isinstance(kind, ArrayType):
+        elements = F.try_variant_get(variant, path, "array<variant>")
+        return F.transform(elements, lambda element: _read(element, "$", kind.elementType))
+    if kind not in (StringType(), LongType()):
+        raise ValueError(f"JSON values cannot be read as {kind.simpleString()}")
+    wanted = kind.simpleString().upper()
+    found = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+    return F.when(found == wanted, F.try_variant_get(variant, path, wanted))

@@ -31,7 +31,7 @@ TABLES = (PROFILES,)
 def merge_profile_changes(changes: DataFrame, store_dir: str) -> None:
     """Merge one batch of changes into the profile table, wholly or not at all."""
     store = Store(changes.sparkSession, store_dir)
-    store.upsert(PROFILES, changes.drop("received_at"))
+    store.upsert(PROFILES, changes)
     store.commit()
 
 

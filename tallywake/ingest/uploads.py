@@ -10,19 +10,15 @@ One load changes three tables in a single commit:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywake.functions.strict_json import Json, parse_objects
+from tallywake.functions.clock import parse_utc_time
+from tallywake.functions.strict_json import with_json_object
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import UPLOAD_LINES
 
-# The declared event schema: each field, and the JSON type that it must have.
-EVENT_FIELDS = {
-    "event_id": Json.integer,
-    "ts": Json.utc_time,
-    "user_id": Json.integer,
-    "event_type": Json.string,
-    "amount_cents": Json.integer,
-}
+# What a line is expected to hold. Only event_id and ts, an ISO 8601 time with a zone, are required.
+EVENT_SCHEMA = "event_id bigint, ts string, user_id bigint, event_type string, amount_cents bigint"
+EVENT_FIELDS = ("event_id", "ts", "user_id", "event_type", "amount_cents")
 
 _ORIGIN = "line_id bigint, file_name string, received_at timestamp_ntz"
 _EVENT = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, amount_cents bigint"
@@ -44,10 +40,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``malformed`` (not exactly one JSON object), ``bad_id``,
     ``bad_time`` and ``valid``. Valid lines lose their raw text; the others have no typed fields.
     """
-    parsed, event = parse_objects(lines, "raw_line")
-    typed = parsed.withColumns({name: read(event, name) for name, read in EVENT_FIELDS.items()})
+    parsed = with_json_object(lines, "event", F.col("raw_line"), EVENT_SCHEMA)
+    typed = parsed.select("*", "event.*").withColumn("ts", parse_utc_time(F.col("ts")))
     status = (
-        F.when(~event.is_parsed(), "malformed")
+        F.when(F.col("event").isNull(), "malformed")
         .when(F.col("event_id").isNull(), "bad_id")
         .when(F.col("ts").isNull(), "bad_time")
         .otherwise("valid")
@@ -69,7 +65,7 @@ def load_uploads(spark: SparkSession, lines_path: str, store_dir: str) -> None:
     new_lines = store.unseen(LINES, UPLOAD_LINES.read_from(spark, lines_path))
     checked = store.insert(LINES, validate_lines(new_lines))
     is_valid = F.col("status") == "valid"
-    store.upsert(EVENTS, checked.where(is_valid).drop("status", "raw_line"))
+    store.upsert(EVENTS, checked.where(is_valid))
     store.insert(QUARANTINE, checked.where(~is_valid))
     store.commit()
 

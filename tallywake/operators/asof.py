@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def asof_join(
     rows: DataFrame,
     versions: DataFrame,
     *,
-    key: str,
+    key: Sequence[str],
     time: str,
     valid_from: str,
     tie_break: str,
@@ -29,14 +31,14 @@ def asof_join(
     Rows and versions are sorted into one timeline along which the latest version is carried, so the
     work grows with their sum; a range join would grow with their product.
     """
-    added = [name for name in versions.columns if name != key]
+    added = [name for name in versions.columns if name not in key]
     if clashes := sorted(set(added) & set(rows.columns)):
         raise ValueError(f"both sides of the as-of join have the columns {clashes}")
 
     details = [name for name in added if name not in (valid_from, tie_break)]
     changes = (
-        versions.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
-        .groupBy(key, F.col(valid_from).alias(time))
+        versions.dropna(subset=[*key, valid_from])
+        .groupBy(*key, F.col(valid_from).alias(time))
         .agg(F.max(F.struct(valid_from, tie_break, *details)).alias("_version"))
     )
     # Null for versions, which so sort before rows of the same instant. The hash lets a mass of

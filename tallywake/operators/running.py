@@ -16,18 +16,19 @@ Aggregates = Mapping[str, Callable[[str], Column]]
 
 def accumulate(
     rows: DataFrame,
-    key: str,
+    key: Sequence[str],
     order: Sequence[str],
     aggregates: Aggregates,
     *,
+    inclusive: bool = True,
     n_rows: int | None = None,
     min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
-    """Replace columns by their aggregate over the key's rows up to and including each row.
+    """Replace columns by their aggregate over the key's earlier rows and, if inclusive, this one.
 
     ``aggregates`` maps a column to ``F.sum``, ``F.min``, ``F.max`` or another function that skips
     nulls and can be applied again to its own partial results. ``order`` is ascending, nulls first,
-    and should tell all rows of a key apart. Null keys form one group.
+    and should tell all rows of a key apart. Null keys form a group like any other.
 
     An oversized key is cut into slices. Each slice starts from one extra row that holds the
     aggregate of all earlier slices, so the rows are still shuffled only once. Finding the cuts runs
@@ -35,37 +36,33 @@ def accumulate(
     """
     cuts = find_cuts(rows, key, order, rows.count() if n_rows is None else n_rows, min_slice_rows)
     if cuts is None:
-        return _over(rows, aggregates, Window.partitionBy(key).orderBy(*order))
+        return _running(rows, aggregates, Window.partitionBy(*key).orderBy(*order), inclusive)
 
-    sliced = cuts.assign(rows)
-    openings = _openings(sliced, cuts, aggregates).withColumn("_is_opening", F.lit(True))
-    together = sliced.unionByName(openings, allowMissingColumns=True)
-    window = Window.partitionBy(key, SLICE).orderBy(F.desc("_is_opening"), *order)
-    accumulated = _over(together, aggregates, window)
+    openings = _openings(rows, cuts, aggregates).withColumn("_is_opening", F.lit(True))
+    together = cuts.assign(rows).unionByName(openings, allowMissingColumns=True)
+    window = Window.partitionBy(*key, SLICE).orderBy(F.desc_nulls_last("_is_opening"), *order)
+    accumulated = _running(together, aggregates, window, inclusive)
     return accumulated.where(F.col("_is_opening").isNull()).select(*rows.columns)
 
 
-def _openings(sliced: DataFrame, cuts: Cuts, aggregates: Aggregates) -> DataFrame:
+def _openings(rows: DataFrame, cuts: Cuts, aggregates: Aggregates) -> DataFrame:
     """For every slice of a cut key, the aggregates over that key's earlier slices."""
-    slices = cuts.slices(sliced.sparkSession)
-    # Two rows per cut, so at most 2 * MAX_CUTS are broadcast whatever the size of the input.
-    wanted = F.broadcast(slices.toDF("_cut_key", "_cut_slice"))
-    is_wanted = F.col(cuts.key).eqNullSafe(F.col("_cut_key")) & (F.col(SLICE) == F.col("_cut_slice"))
     has_value = reduce(operator.or_, (F.col(name).isNotNull() for name in aggregates))
     totals = (
-        sliced.where(has_value)
-        .join(wanted, is_wanted, "left_semi")
-        .unionByName(slices, allowMissingColumns=True)
-        .groupBy(cuts.key, SLICE)
+        cuts.assign(rows.where(cuts.is_cut_key & has_value))
+        # A slice without values of its own still has to receive those of the slices before it.
+        .unionByName(cuts.opened_slices(rows.sparkSession), allowMissingColumns=True)
+        .groupBy(*cuts.key, SLICE)
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
     )
-    return _over(totals, aggregates, Window.partitionBy(cuts.key).orderBy(SLICE), last_row=-1)
+    window = Window.partitionBy(*cuts.key).orderBy(SLICE)
+    return _running(totals, aggregates, window, inclusive=False)
 
 
-def _over(
-    rows: DataFrame, aggregates: Aggregates, window: WindowSpec, last_row: int = Window.currentRow
+def _running(
+    rows: DataFrame, aggregates: Aggregates, window: WindowSpec, inclusive: bool
 ) -> DataFrame:
-    frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     return rows.withColumns(
         {name: aggregate(name).over(frame) for name, aggregate in aggregates.items()}
     )

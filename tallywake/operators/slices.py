@@ -12,42 +12,49 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SLICE = "_slice"
 MIN_SLICE_ROWS = 30_000
-MAX_CUTS = 16_383
+MAX_SLICES = 16_384
+
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 32
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_FULL_PRECISION = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True, eq=False)
 class Cuts:
-    """At most ``MAX_CUTS`` positions ``(key, *order)``, held as one sorted array constant."""
+    """At most ``MAX_SLICES`` positions ``(*key, *order)``, held as one sorted array constant."""
 
-    key: str
+    key: Sequence[str]
     order: Sequence[str]
     positions: Column
     count: int
+    is_cut_key: Column
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``: how many cuts lie at or before the row, by binary search."""
-        rows = rows.withColumns({"_position": F.struct(self.key, *self.order), SLICE: F.lit(0)})
+        """Add ``SLICE``: for a cut key, the number of cuts at or before the row; else 0."""
+        position = F.when(self.is_cut_key, F.struct(*self.key, *self.order))
+        rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+        # A binary search, unrolled so that it stays in generated code.
         for bit in reversed(range(self.count.bit_length())):
             further = F.col(SLICE) + 2**bit
-            is_passed = F.get(self.positions, further - 1) <= F.col("_position")
+            is_passed = F.col("_position") >= F.get(self.positions, further - 1)
             rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
         return rows.drop("_position")
 
-    def slices(self, spark: SparkSession) -> DataFrame:
-        """``(key, SLICE)`` of both slices that border on each cut; inner slices appear twice."""
-        cuts = spark.tvf.posexplode(self.positions)
-        sides = F.array(F.col("pos"), F.col("pos") + 1)
-        return cuts.select(F.col("col")[self.key].alias(self.key), F.explode(sides).alias(SLICE))
+    def opened_slices(self, spark: SparkSession) -> DataFrame:
+        """The key and ``SLICE`` of the slice that begins at each cut."""
+        key = (F.col("col")[name].alias(name) for name in self.key)
+        return spark.tvf.posexplode(self.positions).select(*key, (F.col("pos") + 1).alias(SLICE))
 
 
 def find_cuts(
-    rows: DataFrame, key: str, order: Sequence[str], n_rows: int, min_slice_rows: int
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], n_rows: int, min_slice_rows: int
 ) -> Cuts | None:
     """Cuts for the keys that would overfill a task, or None if there is no such key.
 
@@ -55,23 +62,25 @@ def find_cuts(
     dozen probe rows per slice. ``n_rows`` may be an estimate of the size of ``rows``.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(n_rows // min_slice_rows, partitions * _SLICES_PER_PARTITION, MAX_CUTS)
+    n_slices = min(n_rows // min_slice_rows, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
     if n_slices < 2:
         return None
 
     # Probes are picked by hash, which Spark can test during the scan, ahead of any shuffle.
     probe_share = n_slices * _PROBES_PER_SLICE / n_rows
-    is_probe = F.xxhash64(key, *order) / 2.0**64 + 0.5 < probe_share
-    probes = rows.select(key, *order).where(is_probe).distinct()
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    is_probe = F.xxhash64(*key, *order) / 2.0**64 + 0.5 < probe_share
+    probes = rows.select(*key, *order).where(is_probe).distinct()
     cuts = (
-        probes.withColumn("_place", place)
+        probes.withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
         .where(F.col("_place") % _PROBES_PER_SLICE == 0)
-        .limit(MAX_CUTS)
-        .agg(F.sort_array(F.collect_list(F.struct(key, *order))).alias("positions"))
+        .limit(MAX_SLICES)
     )
-    text, count = cuts.select(F.to_json("positions", _FULL_PRECISION), F.size("positions")).first()
+    text, count, key_hashes = cuts.agg(
+        F.to_json(F.collect_list(F.struct(*key, *order)), _FULL_PRECISION),
+        F.count("*"),
+        F.collect_set(F.xxhash64(*key)),
+    ).first()
     if count == 0:
         return None
-    positions = F.from_json(F.lit(text), cuts.schema["positions"].dataType, _FULL_PRECISION)
-    return Cuts(key, order, positions, count)
+    positions = F.from_json(F.lit(text), ArrayType(probes.schema), _FULL_PRECISION)
+    return Cuts(key, order, F.sort_array(positions), count, F.xxhash64(*key).isin(key_hashes))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywake.functions.clock import micros, micros_between
+from tallywake.functions.measures import sums
 from tallywake.operators.dedupe import distinct_events
 from tallywake.sources.tables import ACTIVITY_LOG
 
@@ -14,6 +15,7 @@ LATE_AFTER = timedelta(hours=1)
 # A KLL sketch of this size misses the wanted rank by under 0.02% of the rows in 99 of 100 runs,
 # a fifth of the 0.1% that the report allows itself.
 _SKETCH_SIZE = 16_384
+_MERGE_LANES = 256
 
 
 def activity_lateness(
@@ -30,13 +32,21 @@ def activity_lateness(
         micros_between(F.col("ts"), F.col("received_at")).alias("delay"),
     )
     delay = F.col("delay")
-    per_app = events.groupBy("app_id").agg(
-        F.count("*").alias("n_events"),
-        F.count_if(delay.isNull()).alias("n_no_time"),
-        F.count_if(delay < 0).alias("n_ahead"),
-        F.count_if(delay > micros(late_after)).alias("n_late"),
+    counts = {
+        "n_events": F.count("*"),
+        "n_no_time": F.count_if(delay.isNull()),
+        "n_ahead": F.count_if(delay < 0),
+        "n_late": F.count_if(delay > micros(late_after)),
+    }
+    # Every task yields a sketch per app. Merging them in two steps keeps an app's final task small.
+    in_lanes = events.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    per_lane = in_lanes.groupBy("app_id", "lane").agg(
+        *(count.alias(name) for name, count in counts.items()),
         F.kll_sketch_agg_bigint(delay, _SKETCH_SIZE).alias("delays"),
     )
+    per_app = per_lane.groupBy("app_id").agg(
+        *sums(*counts), F.kll_merge_agg_bigint("delays", _SKETCH_SIZE).alias("delays")
+    )
     percentiles = {"p50_delay_us": _delay_at(0.5), "p99_delay_us": _delay_at(0.99)}
     return per_app.withColumns(percentiles).drop("delays")
 

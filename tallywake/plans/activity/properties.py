@@ -1,24 +1,26 @@
-"""Typed columns and totals from the JSON properties of events.
-
-The JSON is read during the scan, so only the few extracted values are ever shuffled.
-"""
+"""Typed columns and totals from the JSON properties of events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywake.functions.measures import widened
-from tallywake.functions.strict_json import Json, parse_objects
+from tallywake.functions.strict_json import with_json_object
 from tallywake.operators.dedupe import distinct_events
 from tallywake.sources.tables import ACTIVITY_LOG, EVENTS
 
+_PROPS = (
+    "page struct<path: string>, device struct<os: string>, load_ms bigint,"
+    " error struct<code: bigint>, cart array<variant>"
+)
+_CART = "cart array<struct<sku: string, qty: bigint, price_cents: bigint>>"
 _PURCHASE = r"(?i)\A *purchase *\z"
 
 
 def event_props_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, how many rows carry the integer property ``k``, and its range and mean."""
-    events, props = parse_objects(EVENTS.read(spark, data_dir), "props")
     return (
-        events.select("event_type", props.integer("k").alias("k"))
+        with_json_object(EVENTS.read(spark, data_dir), "json", F.col("props"), "k bigint")
+        .select("event_type", "json.k")
         .groupBy("event_type")
         .agg(
             F.count("*").alias("n_events"),
@@ -35,22 +37,22 @@ def activity_props_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``props_status`` is ``missing`` for null, ``ok`` for exactly one standard JSON object and
     ``malformed`` otherwise. A value of the wrong JSON type gives null in its own column only.
+    Copies are removed after parsing, so that the raw JSON is never shuffled.
     """
-    deliveries, props = parse_objects(ACTIVITY_LOG.read(spark, data_dir), "props")
+    deliveries = with_json_object(ACTIVITY_LOG.read(spark, data_dir), "json", F.col("props"), _PROPS)
     status = (
         F.when(F.col("props").isNull(), "missing")
-        .when(props.is_parsed(), "ok")
-        .otherwise("malformed")
+        .when(F.col("json").isNull(), "malformed")
+        .otherwise("ok")
     )
-    cart_size = F.array_size(props.array("cart"))
     return distinct_events(
         deliveries,
         status.alias("props_status"),
-        props.string("page.path").alias("page_path"),
-        props.string("device.os").alias("device_os"),
-        props.integer("load_ms").alias("load_ms"),
-        props.integer("error.code").alias("error_code"),
-        cart_size.alias("cart_size"),
+        F.col("json.page.path").alias("page_path"),
+        F.col("json.device.os").alias("device_os"),
+        F.col("json.load_ms").alias("load_ms"),
+        F.col("json.error.code").alias("error_code"),
+        F.array_size("json.cart").alias("cart_size"),
     )
 
 
@@ -61,22 +63,19 @@ def activity_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     does not fit 64 bits is null, so one absurd cart cannot fail the report for all products.
     """
     deliveries = ACTIVITY_LOG.read(spark, data_dir).where(F.col("event_type").rlike(_PURCHASE))
-    purchases, props = parse_objects(deliveries, "props")
-    elements = purchases.select(
-        "event_id", F.posexplode(props.array("cart")).alias("place", "element")
+    # This shuffle leaves each purchase in one task, which can then total it per product in place.
+    once = deliveries.select("event_id", "props").dropDuplicates(["event_id"])
+    entries = with_json_object(once, "json", F.col("props"), _CART).select(
+        "event_id", F.inline("json.cart")
     )
-    element = Json(F.col("element"))
-    entries = distinct_events(
-        elements,
-        "place",
-        element.string("sku").alias("sku"),
-        element.integer("qty").alias("qty"),
-        element.integer("price_cents").alias("price_cents"),
-    ).dropna()
     qty, price = widened(F.col("qty")), widened(F.col("price_cents"))
-    return entries.groupBy("sku").agg(
-        F.count("*").alias("n_entries"),
-        F.count_distinct("event_id").alias("n_purchases"),
-        F.try_sum(qty).try_cast("bigint").alias("units"),
-        F.try_sum(qty * price).try_cast("bigint").alias("revenue_cents"),
+    return (
+        entries.dropna()
+        .groupBy("sku")
+        .agg(
+            F.count("*").alias("n_entries"),
+            F.count_distinct("event_id").alias("n_purchases"),
+            F.try_sum(qty).try_cast("bigint").alias("units"),
+            F.try_sum(qty * price).try_cast("bigint").alias("revenue_cents"),
+        )
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywake.functions.measures import sum_or_zero
+from tallywake.functions.measures import sum_or_zero, sums
 from tallywake.operators.dedupe import distinct_events
 from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans
 from tallywake.sources.tables import ACTIVITY_LOG
@@ -38,7 +38,6 @@ def activity_sessions(
             F.max("session_end").alias("session_end"),
             F.min("first")["event_id"].alias("first_event_id"),
             F.max("last")["event_id"].alias("last_event_id"),
-            F.sum("n_events").alias("n_events"),
-            F.sum("sum_cents").alias("sum_cents"),
+            *sums("n_events", "sum_cents"),
         )
     )

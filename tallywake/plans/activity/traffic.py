@@ -59,7 +59,7 @@ def activity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     events = asof_join(
         distinct_events(_with_time(deliveries), "user_id", "ts", "app_id", "amount_cents"),
         changes.select("user_id", "changed_at", "change_id", segment),
-        key="user_id",
+        key=["user_id"],
         time="ts",
         valid_from="changed_at",
         tie_break="change_id",

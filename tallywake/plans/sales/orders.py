@@ -54,7 +54,7 @@ def customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return accumulate(
         steps,
-        key="o_custkey",
+        key=["o_custkey"],
         order=["is_undated", "o_orderdate", "o_orderkey"],
         aggregates={"order_number": F.sum, "running_total": F.sum},
         n_rows=orders.count(),

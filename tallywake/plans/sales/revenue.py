@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywake.functions.clock import time_literal
+from tallywake.functions.measures import sums
+from tallywake.operators.cube import cube_with_distinct
 from tallywake.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS, REGION
 
 SHIPPED_BY = datetime(1998, 9, 2)
@@ -43,7 +45,7 @@ def revenue_by_nation_year(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.sum(_discounted_price()).alias("revenue"))
         .withColumn("n_orders", F.lit(1))
     )
-    totals = _sums("n_lines", "n_orders", "revenue")
+    totals = sums("n_lines", "n_orders", "revenue")
     per_customer = (
         per_order.join(ORDERS.read(spark, data_dir), "o_orderkey")
         .groupBy(F.col("o_custkey").alias("c_custkey"), F.year("o_orderdate").alias("order_year"))
@@ -68,9 +70,9 @@ def order_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_customer = (
         ORDERS.read(spark, data_dir)
         .groupBy(F.col("o_custkey").alias("c_custkey"))
-        .agg(*_order_totals())
+        .agg(F.count("*").alias("n_orders"), F.sum("o_totalprice").alias("total_price"))
     )
-    totals = _sums("n_orders", "total_price")
+    totals = sums("n_orders", "total_price")
     per_segment = (
         per_customer.join(CUSTOMER.read(spark, data_dir), "c_custkey", "left")
         .groupBy(F.col("c_nationkey").alias("n_nationkey"), "c_mktsegment")
@@ -93,14 +95,9 @@ def order_value_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dimensions = ["o_orderstatus", "o_orderpriority", "order_year"]
     orders = ORDERS.read(spark, data_dir).withColumn("order_year", F.year("o_orderdate"))
-    return (
-        orders.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("o_custkey").alias("n_customers"),
-            *_order_totals(),
-        )
-        .select("rolled_up", *dimensions, "n_orders", "n_customers", "total_price")
+    cube = cube_with_distinct(orders, dimensions, member="o_custkey", amounts=["o_totalprice"])
+    return cube.withColumnsRenamed(
+        {"n_rows": "n_orders", "n_members": "n_customers", "o_totalprice": "total_price"}
     )
 
 
@@ -108,14 +105,6 @@ def _discounted_price() -> Column:
     return F.col("l_extendedprice") * (1 - F.col("l_discount"))
 
 
-def _order_totals() -> list[Column]:
-    return [F.count("*").alias("n_orders"), F.sum("o_totalprice").alias("total_price")]
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def _nations(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     in_region = F.col("n_regionkey") == F.col("r_regionkey")
     return NATION.read(spark, data_dir).join(REGION.read(spark, data_dir), in_region, how)

@@ -22,11 +22,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallywake.operators.dedupe import latest_per_key
 from tallywake.sources.files import Location
 
-MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_FOLDERS_PER_PARTITION = 8
 
 _COMMITS = "_commits"
@@ -48,6 +49,11 @@ class Table:
     version: tuple[str, ...] = ()
     partition: str | None = None
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and types."""
+        schema = StructType.fromDDL(self.schema)
+        return rows.select(*schema.names).to(schema)
+
 
 class _Folder(NamedTuple):
     table: str
@@ -110,11 +116,11 @@ class Store:
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows whose keys are distinct and new. Returns them, read from the written files."""
-        return self._scan(table, self._write(table, rows))
+        return self._scan(table, self._write(table, table.conform(rows)))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Write rows of which each replaces the stored row of its key, if its version is greater."""
-        self._write(table, latest_per_key(rows, table.key, table.version))
+        self._write(table, latest_per_key(table.conform(rows), table.key, table.version))
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition as one folder, after which it is read without a shuffle."""
@@ -170,7 +176,6 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
         path = f"{table.name}/{uuid.uuid4().hex}"
-        rows = rows.to(self._scan(table, []).schema)
         if table.partition is None:
             rows.write.parquet(f"{self._root.path}/{path}")
             paths = {"": path}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,7 @@ from tallywake.sources.tables import EVENTS
 from tallywake.streaming.runner import start_stream
 
 WAIT = timedelta(hours=1)
+MAX_STATE_PARTITIONS = 16
 
 _SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, n_events bigint,"
@@ -55,7 +58,8 @@ def start_closed_days(
         )
     )
     writer = totals.writeStream.outputMode("append").format("parquet").option("path", output_dir)
-    return start_stream(writer, output_dir, every)
+    with _few_shuffle_partitions(spark):
+        return start_stream(writer, output_dir, every)
 
 
 def read_closed_days(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -70,6 +74,22 @@ def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_closed_days(spark, output_dir)
 
 
+@contextmanager
+def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps a state store per shuffle partition of the session that first started it.
+
+    The state here is one row per open day and type, so a setting meant for large batch jobs would
+    only make every batch write thousands of empty state files.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def _to_stream_clock(time: Column) -> Column:
     return F.timestamp_micros(to_epoch_micros(time) + _CLOCK_LEAD)
 

@@ -37,7 +37,10 @@ def for_new_events(
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         store = Store(batch.sparkSession, store_dir)
-        events = batch.distinct().persist()
+        events = batch.distinct()
+        if store.partitions(ledger):
+            # Looking events up takes several passes; a first batch, often the largest, takes one.
+            events.persist()
         try:
             update(store, store.insert(ledger, store.unseen(ledger, events)))
         finally:

@@ -7,11 +7,13 @@ links its new events with the stored sessions near them and writes back those th
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywake.functions.measures import sum_or_zero
+from tallywake.functions.measures import sum_or_zero, sums
 from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.store import Store, Table
@@ -74,7 +76,8 @@ def _add_events(store: Store, events: DataFrame) -> None:
         F.count("*").alias("n_events"),
         sum_or_zero("amount_cents").alias("sum_cents"),
     )
-    nearby = store.read(SESSIONS, _partitions_near(store, events), events.select("user_id").distinct())
+    users = events.select("user_id").distinct()
+    nearby = store.read(SESSIONS, _partitions_near(store, events), keys=users)
     together = spans.unionByName(_standing(nearby), allowMissingColumns=True)
     is_stored = F.col("last_day").isNotNull()
     changed = (
@@ -84,8 +87,7 @@ def _add_events(store: Store, events: DataFrame) -> None:
         .groupBy("user_id", F.col("linked_start").alias("session_start"))
         .agg(
             F.max("session_end").alias("session_end"),
-            F.sum("n_events").alias("n_events"),
-            F.sum("sum_cents").alias("sum_cents"),
+            *sums("n_events", "sum_cents"),
             F.bool_or(~is_stored).alias("has_new_events"),
             F.collect_list("replaced").alias("replaced"),
         )
@@ -101,11 +103,11 @@ def _partitions_near(store: Store, events: DataFrame) -> set[str]:
     if not stored:
         return stored
     reach = F.sequence(_day(F.col("ts") - SESSION_GAP), _day(F.col("ts") + SESSION_GAP))
-    days = [day for (day,) in events.select(F.explode(reach)).distinct().collect()]
+    days = sorted(day for (day,) in events.select(F.explode(reach)).distinct().collect())
 
     def is_near(label: str) -> bool:
         first_day, last_day = map(int, label.split("_"))
-        return any(first_day <= day <= last_day for day in days)
+        return bisect_left(days, first_day) < bisect_right(days, last_day)
 
     return set(filter(is_near, stored))
 

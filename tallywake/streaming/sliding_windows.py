@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywake.functions.measures import sum_or_zero
+from tallywake.functions.measures import sum_or_zero, sums
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import ACTIVITY_LOG
@@ -96,6 +96,4 @@ def _window_totals(events: DataFrame) -> DataFrame:
 
 
 def _summed(shares: DataFrame) -> DataFrame:
-    return shares.groupBy(*WINDOWS.key).agg(
-        F.sum("n_events").alias("n_events"), F.sum("sum_cents").alias("sum_cents")
-    )
+    return shares.groupBy(*WINDOWS.key).agg(*sums("n_events", "sum_cents"))
