@@ -64,12 +64,24 @@ def load_uploads(spark: SparkSession, lines_path: str, store_dir: str) -> None:
     store = Store(spark, store_dir)
     new_lines = store.unseen(LINES, UPLOAD_LINES.read_from(spark, lines_path))
     checked = store.insert(LINES, validate_lines(new_lines))
+    if not store.has_writes:
+        return
     is_valid = F.col("status") == "valid"
     store.upsert(EVENTS, checked.where(is_valid))
     store.insert(QUARANTINE, checked.where(~is_valid))
     store.commit()
 
 
+def read_events(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The latest version of every event, with the line that it came from."""
+    return Store(spark, store_dir).read(EVENTS)
+
+
+def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The lines that failed validation."""
+    return Store(spark, store_dir).read(QUARANTINE)
+
+
 def read_line_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every line taken in. A valid one is ``loaded`` if its event stands, else ``superseded``."""
     store = Store(spark, store_dir)

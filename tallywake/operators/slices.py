@@ -75,12 +75,13 @@ def find_cuts(
         .where(F.col("_place") % _PROBES_PER_SLICE == 0)
         .limit(MAX_SLICES)
     )
+    key_hash = F.xxhash64(F.struct(*key))
     text, count, key_hashes = cuts.agg(
         F.to_json(F.collect_list(F.struct(*key, *order)), _FULL_PRECISION),
         F.count("*"),
-        F.collect_set(F.xxhash64(*key)),
+        F.collect_set(key_hash),
     ).first()
     if count == 0:
         return None
     positions = F.from_json(F.lit(text), ArrayType(probes.schema), _FULL_PRECISION)
-    return Cuts(key, order, F.sort_array(positions), count, F.xxhash64(*key).isin(key_hashes))
+    return Cuts(key, order, F.sort_array(positions), count, key_hash.isin(key_hashes))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywake.functions.event_types import has_type
 from tallywake.functions.measures import widened
 from tallywake.functions.strict_json import with_json_object
 from tallywake.operators.dedupe import distinct_events
@@ -13,7 +14,6 @@ _PROPS = (
     " error struct<code: bigint>, cart array<variant>"
 )
 _CART = "cart array<struct<sku: string, qty: bigint, price_cents: bigint>>"
-_PURCHASE = r"(?i)\A *purchase *\z"
 
 
 def event_props_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def activity_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     An entry counts if it has a string ``sku`` and integer ``qty`` and ``price_cents``. A total that
     does not fit 64 bits is null, so one absurd cart cannot fail the report for all products.
     """
-    deliveries = ACTIVITY_LOG.read(spark, data_dir).where(F.col("event_type").rlike(_PURCHASE))
+    deliveries = ACTIVITY_LOG.read(spark, data_dir).where(has_type("purchase"))
     # This shuffle leaves each purchase in one task, which can then total it per product in place.
     once = deliveries.select("event_id", "props").dropDuplicates(["event_id"])
     entries = with_json_object(once, "json", F.col("props"), _CART).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywake.functions.event_types import cleaned_type
 from tallywake.functions.measures import sum_or_zero
 from tallywake.operators.asof import asof_join
 from tallywake.operators.dedupe import distinct_events
@@ -11,15 +12,11 @@ from tallywake.sources.tables import ACTIVITY_LOG, APPS, PROFILE_CHANGES
 
 
 def activity_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, distinct users and money per clock hour and cleaned event type.
-
-    The type loses its outer spaces and its case; if nothing is left it becomes ``unknown``.
-    """
-    kind = F.coalesce(F.lower(F.nullif(F.trim("event_type"), F.lit(""))), F.lit("unknown"))
+    """Events, distinct users and money per clock hour and cleaned event type."""
     events = distinct_events(
         _with_time(ACTIVITY_LOG.read(spark, data_dir)),
         F.window("ts", "1 hour").start.alias("window_start"),
-        kind.alias("event_kind"),
+        cleaned_type().alias("event_kind"),
         "user_id",
         "amount_cents",
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ MAX_FOLDERS_PER_PARTITION = 8
 
 _COMMITS = "_commits"
 _LABEL = "part"
+_SMALL_FOLDER_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,11 @@ class Store:
             self._folders = [_Folder(**entry) for entry in listed]
             self.commit_number = int(commits[-1].removesuffix(".json"))
 
+    @property
+    def has_writes(self) -> bool:
+        """Whether there is anything to commit. Writing no rows to a partitioned table is nothing."""
+        return bool(self._written)
+
     def partitions(self, table: Table) -> set[str]:
         return {folder.partition for folder in self._folders_of(table)}
 
@@ -112,7 +118,7 @@ class Store:
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
-        return rows.join(self.matching(table, rows), list(table.key), "left_anti")
+        return _filter_by(rows, self.matching(table, rows).select(*table.key), "left_anti")
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows whose keys are distinct and new. Returns them, read from the written files."""
@@ -124,14 +130,15 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition as one folder, after which it is read without a shuffle."""
-        self._merge_folders(table, choose=list)
+        self._merge_folders(table, self._by_partition(table))
 
     def commit(self) -> None:
         """Make all writes since the last commit visible at once."""
-        if not self._written:
+        if not self.has_writes:
             return
         for table in list(self._written):
-            self._merge_folders(table, choose=_piled_up)
+            due = [_piled_up(table, folders) for folders in self._by_partition(table)]
+            self._merge_folders(table, due)
         listing = json.dumps([folder._asdict() for folder in self._folders], indent=1)
         self._root.publish_text(f"{_COMMITS}/{self.commit_number + 1:012d}.json", listing)
         self.commit_number += 1
@@ -149,6 +156,12 @@ class Store:
     def _folders_of(self, table: Table) -> list[_Folder]:
         return [folder for folder in self._folders if folder.table == table.name]
 
+    def _by_partition(self, table: Table) -> list[list[_Folder]]:
+        groups = defaultdict(list)
+        for folder in self._folders_of(table):
+            groups[folder.partition].append(folder)
+        return list(groups.values())
+
     def _scan(
         self, table: Table, folders: list[_Folder], keys: DataFrame | None = None
     ) -> DataFrame:
@@ -157,10 +170,7 @@ class Store:
             return self._spark.createDataFrame([], table.schema).limit(0)
         reader = self._spark.read.schema(table.schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*(f"{self._root.path}/{folder.path}" for folder in folders))
-        if keys is None:
-            return rows
-        same_key = [rows[name].eqNullSafe(keys[name]) for name in keys.columns]
-        return rows.join(keys, same_key, "left_semi")
+        return rows if keys is None else _filter_by(rows, keys, "left_semi")
 
     def _current_rows(
         self, table: Table, folders: list[_Folder], keys: DataFrame | None = None
@@ -193,27 +203,27 @@ class Store:
             self._written.add(table)
         return folders
 
-    def _merge_folders(
-        self, table: Table, choose: Callable[[list[_Folder]], list[_Folder]]
-    ) -> None:
-        by_partition = defaultdict(list)
-        for folder in self._folders_of(table):
-            by_partition[folder.partition].append(folder)
-        groups = [choose(folders) for folders in by_partition.values()]
+    def _merge_folders(self, table: Table, groups: list[list[_Folder]]) -> None:
+        """Replace each group, which holds folders of one partition, by a single folder."""
         if merged := {folder for group in groups if len(group) > 1 for folder in group}:
             self._write(table, self._current_rows(table, sorted(merged)))
             self._folders = [folder for folder in self._folders if folder not in merged]
 
 
-def _piled_up(folders: list[_Folder]) -> list[_Folder]:
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)
+
+
+def _piled_up(table: Table, folders: list[_Folder]) -> list[_Folder]:
     """The folders of one partition that are due to be merged.
 
     A folder larger than all smaller ones together is left alone, so a row is rewritten only each
-    time the data around it has doubled.
+    time the data around it has doubled. Without old versions to shed, only small folders count.
     """
-    if len(folders) <= MAX_FOLDERS_PER_PARTITION:
+    chosen = [folder for folder in folders if table.version or folder.size < _SMALL_FOLDER_BYTES]
+    if len(chosen) <= MAX_FOLDERS_PER_PARTITION:
         return []
-    chosen = sorted(folders, key=lambda folder: folder.size)
+    chosen.sort(key=lambda folder: folder.size)
     while chosen and chosen[-1].size > sum(folder.size for folder in chosen[:-1]):
         chosen.pop()
     return chosen

@@ -42,9 +42,11 @@ def for_new_events(
             # Looking events up takes several passes; a first batch, often the largest, takes one.
             events.persist()
         try:
-            update(store, store.insert(ledger, store.unseen(ledger, events)))
+            new_events = store.insert(ledger, store.unseen(ledger, events))
         finally:
             events.unpersist()
-        store.commit()
+        if store.has_writes:
+            update(store, new_events)
+            store.commit()
 
     return deliveries.writeStream.foreachBatch(process)

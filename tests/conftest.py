@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallywake.sources.files import Location
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,3 +26,22 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(params=["before commit", "after commit"])
+def crash_at_next_commit(request, monkeypatch):
+    """Arms one failure, just before or just after a store's commit. Tells whether it commits."""
+    publish = Location.publish_text
+    commits = request.param == "after commit"
+
+    def fail_once(location, name, text):
+        monkeypatch.setattr(Location, "publish_text", publish)
+        if commits:
+            publish(location, name, text)
+        raise OSError("simulated crash")
+
+    def arm() -> bool:
+        monkeypatch.setattr(Location, "publish_text", fail_once)
+        return commits
+
+    return arm

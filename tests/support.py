@@ -57,9 +57,10 @@ def add_file(data_dir: Path, source: Source, rows) -> str:
     folder = Path(source.path_in(data_dir))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number:04d}.parquet"
-    pq.write_table(arrow_table(source.schema, rows), path)
-    os.utime(path, (0, 1_700_000_000 + number))
+    hidden = folder / "_unfinished"
+    pq.write_table(arrow_table(source.schema, rows), hidden)
+    os.utime(hidden, (0, 1_700_000_000 + number))
+    hidden.rename(folder / f"{number:04d}.parquet")
     return str(folder)
 
 
