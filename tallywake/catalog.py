@@ -1,12 +1,11 @@
-"""Every job that turns a folder of input tables into one result, by name."""
+"""Everything that the command line can run, by name."""
 
 from tallywake.ingest import profiles, uploads
 from tallywake.plans.activity import delivery, properties, sessions, traffic
 from tallywake.plans.sales import orders, revenue
-from tallywake.streaming.closed_days import stream_closed_days
-from tallywake.streaming.sessions import stream_sessions
-from tallywake.streaming.sliding_windows import stream_sliding_windows
+from tallywake.streaming import closed_days, live_sessions, sliding_windows
 
+# Each takes a session and the folder of input tables, and returns one result.
 JOBS = {
     job.__name__: job
     for job in (
@@ -28,8 +27,29 @@ JOBS = {
         properties.activity_cart_totals,
         uploads.upload_ingest,
         profiles.profile_merge,
-        stream_closed_days,
-        stream_sliding_windows,
-        stream_sessions,
+        closed_days.stream_closed_days,
+        sliding_windows.stream_sliding_windows,
+        live_sessions.stream_sessions,
     )
 }
+
+# Each takes a session, an input path and an output folder, and returns the running stream.
+STREAMS = {
+    "closed-days": closed_days.start_closed_days,
+    "sliding-windows": sliding_windows.start_sliding_windows,
+    "sessions": live_sessions.start_sessions,
+}
+
+# Each takes a session and the folder that a load or a stream writes to.
+READERS = {
+    "uploaded-events": uploads.read_events,
+    "quarantine": uploads.read_quarantine,
+    "line-outcomes": uploads.read_line_outcomes,
+    "profiles": profiles.read_profiles,
+    "closed-days": closed_days.read_closed_days,
+    "sliding-windows": sliding_windows.read_windows,
+    "untimely-events": sliding_windows.read_untimely_events,
+    "sessions": live_sessions.read_sessions,
+}
+
+STORED_TABLES = (*uploads.TABLES, *profiles.TABLES, *sliding_windows.TABLES, *live_sessions.TABLES)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallywake.sources.tables import ACTIVITY_LOG, EVENTS
 from tallywake.sql_checks import sql_for
-from tallywake.streaming import closed_days, sessions, sliding_windows
+from tallywake.streaming import closed_days, live_sessions, sliding_windows
 from tests.messy_tables import write_messy_tables
 from tests.support import add_file, assert_rows, at, event, run_sql, tuples
 
@@ -46,7 +46,7 @@ def feed_windows(feeder):
 
 @pytest.fixture
 def feed_sessions(feeder):
-    return feeder(ACTIVITY_LOG, sessions.start_sessions, sessions.read_sessions)
+    return feeder(ACTIVITY_LOG, live_sessions.start_sessions, live_sessions.read_sessions)
 
 
 @pytest.fixture(scope="module")
@@ -182,17 +182,17 @@ def test_sessions_survive_a_crash(feed_sessions, crash_at_next_commit):
 
 def test_sessions_of_shuffled_batches_match_sql(messy_dir, feed_sessions, monkeypatch):
     monkeypatch.setattr("tallywake.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
-    expected = run_sql(messy_dir, sql_for(sessions.stream_sessions))
+    expected = run_sql(messy_dir, sql_for(live_sessions.stream_sessions))
     assert_rows(feed_sessions(*shuffled_files(messy_dir, 5)), tuples(expected))
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
     path = add_file(tmp_path, ACTIVITY_LOG, [event(1, at(0))])
-    stream = sessions.start_sessions(spark, path, out, every="100 milliseconds")
+    stream = live_sessions.start_sessions(spark, path, out, every="100 milliseconds")
     try:
         stream.processAllAvailable()
         add_file(tmp_path, ACTIVITY_LOG, [event(2, at(5))])
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_rows(sessions.read_sessions(spark, out), [(1, at(0), at(5), 2, 0)])
+    assert_rows(live_sessions.read_sessions(spark, out), [(1, at(0), at(5), 2, 0)])
