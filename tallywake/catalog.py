@@ -1,7 +1,15 @@
 """Everything that the command line can run, by name."""
 
 from tallywake.ingest import profiles, uploads
-from tallywake.plans.activity import delivery, properties, sessions, traffic
+from tallywake.plans.activity import (
+    delivery,
+    errors,
+    journeys,
+    properties,
+    sessions,
+    traffic,
+    users,
+)
 from tallywake.plans.sales import orders, revenue
 from tallywake.streaming import closed_days, live_sessions, sliding_windows
 
@@ -21,7 +29,14 @@ JOBS = {
         traffic.activity_sliding_users,
         traffic.activity_by_segment,
         sessions.activity_sessions,
+        journeys.activity_page_flows,
+        journeys.activity_funnel,
+        journeys.purchase_attribution,
+        users.activity_retention,
+        users.profile_history,
+        errors.activity_error_spikes,
         delivery.activity_lateness,
+        delivery.activity_feed_quality,
         properties.event_props_summary,
         properties.activity_props_extract,
         properties.activity_cart_totals,

@@ -49,7 +49,7 @@ def asof_join(
         key,
         [time, "_spread"],
         {"_version": F.max},
-        n_rows=n_rows,
+        n_rows=rows.count() + versions.count() if n_rows is None else n_rows,
         min_slice_rows=min_slice_rows,
     )
     matched = (F.col("_version")[name].alias(name) for name in added)

@@ -39,8 +39,9 @@ def accumulate(
         return _running(rows, aggregates, Window.partitionBy(*key).orderBy(*order), inclusive)
 
     openings = _openings(rows, cuts, aggregates).withColumn("_is_opening", F.lit(True))
+    # An opening row is null in all of ``order``, which puts it first in its slice.
     together = cuts.assign(rows).unionByName(openings, allowMissingColumns=True)
-    window = Window.partitionBy(*key, SLICE).orderBy(F.desc_nulls_last("_is_opening"), *order)
+    window = Window.partitionBy(*key, SLICE).orderBy(*order)
     accumulated = _running(together, aggregates, window, inclusive)
     return accumulated.where(F.col("_is_opening").isNull()).select(*rows.columns)
 

@@ -17,6 +17,11 @@ from tallywake.functions.clock import micros
 SESSION_GAP = timedelta(minutes=30)
 
 
+def with_user_and_time(events: DataFrame) -> DataFrame:
+    """The events that have a place in some user's timeline."""
+    return events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+
+
 def event_spans(events: DataFrame, gap: timedelta, *aggregates: Column) -> DataFrame:
     """One span per user and clock slot of length ``gap``; no longer pause fits inside a slot."""
     slot = F.window("ts", f"{micros(gap)} microseconds").start

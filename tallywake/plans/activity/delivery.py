@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallywake.functions.clock import micros, micros_between
 from tallywake.functions.measures import sums
+from tallywake.functions.strict_json import with_json_object
 from tallywake.operators.dedupe import distinct_events
-from tallywake.sources.tables import ACTIVITY_LOG
+from tallywake.sources.tables import ACTIVITY_LOG, APPS
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -51,6 +52,34 @@ def activity_lateness(
     return per_app.withColumns(percentiles).drop("delays")
 
 
+def activity_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of arrival, how many deliveries were copies and how many events were flawed.
+
+    A jump in one column points to its cause: the queue for copies, an app release for the rest.
+    An app is unknown if the event names none or one that is not registered.
+    """
+    deliveries = ACTIVITY_LOG.read(spark, data_dir)
+    registered = APPS.read(spark, data_dir).select("app_id", F.lit(True).alias("is_registered"))
+    flaws = {
+        "n_no_user": F.col("user_id").isNull(),
+        "n_no_time": F.col("ts").isNull(),
+        "n_unknown_app": F.col("is_registered").isNull(),
+        "n_malformed_props": F.col("props").isNotNull() & F.col("json").isNull(),
+    }
+    events = (
+        with_json_object(deliveries, "json", F.col("props"), "load_ms bigint")
+        .join(registered, "app_id", "left")
+        .withColumns(flaws)
+        .groupBy("event_id", F.col("received_at").cast("date").alias("received_on"), *flaws)
+        .agg((F.count("*") - 1).alias("n_copies"))
+    )
+    return events.groupBy("received_on").agg(
+        F.count("*").alias("n_events"),
+        *sums("n_copies"),
+        *(F.count_if(name).alias(name) for name in flaws),
+    )
+
+
 def _delay_at(rank: float) -> Column:
     has_delays = F.col("n_events") > F.col("n_no_time")
     return F.when(has_delays, F.kll_sketch_get_quantile_bigint("delays", F.lit(rank)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywake.functions.measures import sum_or_zero, sums
 from tallywake.operators.dedupe import distinct_events
-from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans
+from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans, with_user_and_time
 from tallywake.sources.tables import ACTIVITY_LOG
 
 
@@ -19,15 +19,13 @@ def activity_sessions(
     A pause longer than ``gap`` starts a new session. Simultaneous events run by ``event_id``.
     Events without a user or a time belong to no session.
     """
-    deliveries = ACTIVITY_LOG.read(spark, data_dir).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-    )
+    deliveries = with_user_and_time(ACTIVITY_LOG.read(spark, data_dir))
     position = F.struct("ts", "event_id")
     spans = event_spans(
         distinct_events(deliveries, "user_id", "ts", "amount_cents"),
         gap,
-        F.min(position).alias("first"),
-        F.max(position).alias("last"),
+        F.min(position)["event_id"].alias("first_event_id"),
+        F.max(position)["event_id"].alias("last_event_id"),
         F.count("*").alias("n_events"),
         sum_or_zero("amount_cents").alias("sum_cents"),
     )
@@ -36,8 +34,8 @@ def activity_sessions(
         .groupBy("user_id", F.col("linked_start").alias("session_start"))
         .agg(
             F.max("session_end").alias("session_end"),
-            F.min("first")["event_id"].alias("first_event_id"),
-            F.max("last")["event_id"].alias("last_event_id"),
+            F.min_by("first_event_id", "session_end").alias("first_event_id"),
+            F.max_by("last_event_id", "session_end").alias("last_event_id"),
             *sums("n_events", "sum_cents"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -56,9 +56,18 @@ def new_work_folder(spark: SparkSession, job: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.mkdtemp(prefix="tallywake-")
+        context.setCheckpointDir(shared)
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+def materialized(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder, where they outlive executors."""
+    folder = new_work_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

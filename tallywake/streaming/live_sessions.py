@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywake.functions.measures import sum_or_zero, sums
-from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans
+from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans, with_user_and_time
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import ACTIVITY_LOG
@@ -50,8 +50,7 @@ def start_sessions(
     """Start or resume keeping the session table in ``store_dir`` current."""
     received_on = F.col("received_at").cast("date").alias("received_on")
     deliveries = (
-        ACTIVITY_LOG.stream_from(spark, activity_path, files_per_batch)
-        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        with_user_and_time(ACTIVITY_LOG.stream_from(spark, activity_path, files_per_batch))
         .select("event_id", "user_id", "ts", "amount_cents", received_on)
     )
     return start_stream(for_new_events(deliveries, store_dir, SEEN, _add_events), store_dir, every)
