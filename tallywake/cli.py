@@ -53,7 +53,8 @@ def _merge_profiles(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Start or resume a stream."""
     pace = {"files_per_batch": args.files_per_batch, "every": args.every}
-    STREAMS[args.stream](_session(), args.input, args.store, **pace).awaitTermination()
+    given = {name: value for name, value in pace.items() if value is not None}
+    STREAMS[args.stream](_session(), args.input, args.store, **given).awaitTermination()
 
 
 def _read(args: Namespace) -> None:
@@ -109,7 +110,7 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, reads, stores)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="such as '15 minutes'; without it, catch up and end")
-    stream.add_argument("--files-per-batch", type=int, help="by default, all new files")
+    stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     add("read", _read, stores, delivers).add_argument("table", choices=READERS)
     add("compact", _compact, stores)
     return parser

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallywake.functions.clock import parse_utc_time
 from tallywake.functions.strict_json import with_json_object
 from tallywake.sources.files import new_work_folder
+from tallywake.sources.ledger import ledger_table, unseen_rows
 from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import UPLOAD_LINES
 
@@ -23,14 +24,11 @@ EVENT_FIELDS = ("event_id", "ts", "user_id", "event_type", "amount_cents")
 _ORIGIN = "line_id bigint, file_name string, received_at timestamp_ntz"
 _EVENT = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, amount_cents bigint"
 
-EVENTS = Table("events", f"{_EVENT}, {_ORIGIN}", key=("event_id",), version=("received_at", "line_id"))
-QUARANTINE = Table("quarantine", f"{_ORIGIN}, status string, raw_line string", key=("line_id",))
-LINES = Table(
-    "lines",
-    f"{_ORIGIN}, status string, {_EVENT}, raw_line string",
-    key=("line_id",),
-    partition="date(received_at)",
+EVENTS = Table(
+    "events", f"{_EVENT}, {_ORIGIN}", key=("event_id",), version=("received_at", "line_id")
 )
+QUARANTINE = Table("quarantine", f"{_ORIGIN}, status string, raw_line string", key=("line_id",))
+LINES = ledger_table("lines", f"{_ORIGIN}, status string, {_EVENT}, raw_line string", key="line_id")
 TABLES = (EVENTS, QUARANTINE, LINES)
 
 
@@ -62,7 +60,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 def load_uploads(spark: SparkSession, lines_path: str, store_dir: str) -> None:
     """Load the uploaded lines at ``lines_path`` that the store has not seen before."""
     store = Store(spark, store_dir)
-    new_lines = store.unseen(LINES, UPLOAD_LINES.read_from(spark, lines_path))
+    new_lines = unseen_rows(store, LINES, UPLOAD_LINES.read_from(spark, lines_path))
     checked = store.insert(LINES, validate_lines(new_lines))
     if not store.has_writes:
         return

@@ -1,0 +1,16 @@
+"""Narrowing a large table down to a list of keys."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark fixed-width ``keys`` for broadcast if their counted bound allows; else they shuffle."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns; null agrees with null."""
+    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], "semi")

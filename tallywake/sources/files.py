@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +24,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._at(""))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        if not self._fs.exists(self._at(folder)):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(folder)))
+    def names_like(self, pattern: str) -> Iterator[str]:
+        """The names of what matches a relative glob, from last to first and fetched as needed."""
+        for entry in reversed(self._fs.globStatus(self._at(pattern))):
+            yield entry.getPath().getName()
 
     def bytes_in(self, folder: str) -> int:
         return self._fs.getContentSummary(self._at(folder)).getLength()

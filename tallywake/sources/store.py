@@ -20,17 +20,18 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywake.operators.dedupe import latest_per_key
+from tallywake.operators.joins import with_keys
 from tallywake.sources.files import Location
 
-MAX_BROADCAST_KEYS = 1_000_000
 MAX_FOLDERS_PER_PARTITION = 8
 
 _COMMITS = "_commits"
+_GLOB_CHARACTERS = frozenset("*?[]{}\\")
 _LABEL = "part"
 _SMALL_FOLDER_BYTES = 128 * 2**20
 
@@ -50,6 +51,10 @@ class Table:
     version: tuple[str, ...] = ()
     partition: str | None = None
 
+    def label(self) -> Column:
+        """The label of the partition that a row belongs in."""
+        return F.expr(self.partition).cast("string")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types."""
         schema = StructType.fromDDL(self.schema)
@@ -67,24 +72,33 @@ class Store:
     """The tables under ``root`` as of their newest commit, plus this object's own writes."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if _GLOB_CHARACTERS.intersection(str(root)):
+            raise ValueError(f"Spark would read the store's path {root} as a pattern")
         self._spark = spark
         self._root = Location(spark, root)
         self._written: set[Table] = set()
         self._folders: list[_Folder] = []
         self.commit_number = 0
-        if commits := [name for name in self._root.names_in(_COMMITS) if name.endswith(".json")]:
-            listed = json.loads(self._root.read_text(f"{_COMMITS}/{commits[-1]}"))
+        if newest := next(self._root.names_like(f"{_COMMITS}/*.json"), None):
+            listed = json.loads(self._root.read_text(f"{_COMMITS}/{newest}"))
             self._folders = [_Folder(**entry) for entry in listed]
-            self.commit_number = int(commits[-1].removesuffix(".json"))
+            self.commit_number = int(newest.removesuffix(".json"))
 
     @property
     def has_writes(self) -> bool:
-        """Whether there is anything to commit. Writing no rows to a partitioned table is nothing."""
+        """Whether there is anything to commit. An empty write to a partitioned table is nothing."""
         return bool(self._written)
 
     def partitions(self, table: Table) -> set[str]:
         return {folder.partition for folder in self._folders_of(table)}
 
+    def count_by_partition(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """The stored partitions that some of ``rows`` belong in, and how many do."""
+        stored = self.partitions(table)
+        if not stored:
+            return {}
+        return dict(rows.where(table.label().isin(stored)).groupBy(table.label()).count().collect())
+
     def read(
         self, table: Table, partitions: Collection[str] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
@@ -99,27 +113,6 @@ class Store:
         ]
         return self._current_rows(table, folders, keys)
 
-    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of a partitioned table that have the key of one of ``rows``.
-
-        Only the partitions that ``rows`` fall into are read. While the keys looked for number at
-        most ``MAX_BROADCAST_KEYS``, those partitions are scanned without being shuffled.
-        """
-        stored = self.partitions(table)
-        if not stored:
-            return self.read(table)
-        label = F.expr(table.partition).cast("string")
-        candidates = rows.where(label.isin(stored))
-        counts = dict(candidates.groupBy(label).count().collect())
-        keys = candidates.select(*table.key)
-        if sum(counts.values()) <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        return self.read(table, counts, keys)
-
-    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet."""
-        return _filter_by(rows, self.matching(table, rows).select(*table.key), "left_anti")
-
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows whose keys are distinct and new. Returns them, read from the written files."""
         return self._scan(table, self._write(table, table.conform(rows)))
@@ -150,7 +143,7 @@ class Store:
         Their owner may delete them while no job is writing or reading the store.
         """
         in_use = {folder.path.split("/")[1] for folder in self._folders_of(table)}
-        names = self._root.names_in(table.name)
+        names = self._root.names_like(f"{table.name}/*")
         return [f"{self._root.path}/{table.name}/{name}" for name in names if name not in in_use]
 
     def _folders_of(self, table: Table) -> list[_Folder]:
@@ -170,7 +163,7 @@ class Store:
             return self._spark.createDataFrame([], table.schema).limit(0)
         reader = self._spark.read.schema(table.schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*(f"{self._root.path}/{folder.path}" for folder in folders))
-        return rows if keys is None else _filter_by(rows, keys, "left_semi")
+        return rows if keys is None else with_keys(rows, keys)
 
     def _current_rows(
         self, table: Table, folders: list[_Folder], keys: DataFrame | None = None
@@ -192,7 +185,7 @@ class Store:
         else:
             labelled = rows.withColumn(_LABEL, F.expr(table.partition)).hint("rebalance", _LABEL)
             labelled.write.partitionBy(_LABEL).parquet(f"{self._root.path}/{path}")
-            names = [name for name in self._root.names_in(path) if name.startswith(_LABEL)]
+            names = self._root.names_like(f"{path}/{_LABEL}=*")
             paths = {name.removeprefix(f"{_LABEL}="): f"{path}/{name}" for name in names}
         folders = [
             _Folder(table.name, label, folder, self._root.bytes_in(folder))
@@ -210,10 +203,6 @@ class Store:
             self._folders = [folder for folder in self._folders if folder not in merged]
 
 
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)
-
-
 def _piled_up(table: Table, folders: list[_Folder]) -> list[_Folder]:
     """The folders of one partition that are due to be merged.
 

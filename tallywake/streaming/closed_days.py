@@ -16,7 +16,7 @@ from tallywake.sources.tables import EVENTS
 from tallywake.streaming.runner import start_stream
 
 WAIT = timedelta(hours=1)
-MAX_STATE_PARTITIONS = 16
+STATE_PARTITIONS = 16
 
 _SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, n_events bigint,"
@@ -34,6 +34,7 @@ def start_closed_days(
     output_dir: str,
     *,
     wait: timedelta = WAIT,
+    state_partitions: int = STATE_PARTITIONS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -58,7 +59,7 @@ def start_closed_days(
         )
     )
     writer = totals.writeStream.outputMode("append").format("parquet").option("path", output_dir)
-    with _few_shuffle_partitions(spark):
+    with _shuffle_partitions_at_most(spark, state_partitions):
         return start_stream(writer, output_dir, every)
 
 
@@ -75,7 +76,7 @@ def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
+def _shuffle_partitions_at_most(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream keeps a state store per shuffle partition of the session that first started it.
 
     The state here is one row per open day and type, so a setting meant for large batch jobs would
@@ -83,7 +84,7 @@ def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
     """
     setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
+    spark.conf.set(setting, min(int(usual), count))
     try:
         yield
     finally:

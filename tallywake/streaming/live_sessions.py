@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywake.functions.measures import sum_or_zero, sums
+from tallywake.operators.joins import broadcast_if_few
 from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans, with_user_and_time
 from tallywake.sources.files import new_work_folder
+from tallywake.sources.ledger import ledger_table
 from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import ACTIVITY_LOG
-from tallywake.streaming.runner import for_new_events, start_stream
+from tallywake.streaming.runner import FILES_PER_BATCH, for_new_events, start_stream
 
 # Partitioned by first and last day, counted from 1970, so that the sessions near a moment are found
 # without a limit on their length. Every change adds events, so the count serves as the version.
@@ -30,11 +32,11 @@ SESSIONS = Table(
     version=("n_events", "is_replaced"),
     partition="concat(unix_date(date(session_start)), '_', last_day)",
 )
-SEEN = Table(
+SEEN = ledger_table(
     "session_events",
-    "event_id bigint, user_id bigint, ts timestamp_ntz, amount_cents bigint, received_on date",
-    key=("event_id",),
-    partition="received_on",
+    "event_id bigint, user_id bigint, ts timestamp_ntz, received_at timestamp_ntz,"
+    " amount_cents bigint",
+    key="event_id",
 )
 TABLES = (SESSIONS, SEEN)
 
@@ -44,15 +46,12 @@ def start_sessions(
     activity_path: str,
     store_dir: str,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start or resume keeping the session table in ``store_dir`` current."""
-    received_on = F.col("received_at").cast("date").alias("received_on")
-    deliveries = (
-        with_user_and_time(ACTIVITY_LOG.stream_from(spark, activity_path, files_per_batch))
-        .select("event_id", "user_id", "ts", "amount_cents", received_on)
-    )
+    feed = ACTIVITY_LOG.stream_from(spark, activity_path, files_per_batch)
+    deliveries = SEEN.conform(with_user_and_time(feed))
     return start_stream(for_new_events(deliveries, store_dir, SEEN, _add_events), store_dir, every)
 
 
@@ -75,9 +74,7 @@ def _add_events(store: Store, events: DataFrame) -> None:
         F.count("*").alias("n_events"),
         sum_or_zero("amount_cents").alias("sum_cents"),
     )
-    users = events.select("user_id").distinct()
-    nearby = store.read(SESSIONS, _partitions_near(store, events), keys=users)
-    together = spans.unionByName(_standing(nearby), allowMissingColumns=True)
+    together = spans.unionByName(_standing(_stored_near(store, events)), allowMissingColumns=True)
     is_stored = F.col("last_day").isNotNull()
     changed = (
         link_spans(together, SESSION_GAP)
@@ -96,11 +93,11 @@ def _add_events(store: Store, events: DataFrame) -> None:
     store.upsert(SESSIONS, changed.select("user_id", F.inline(versions)))
 
 
-def _partitions_near(store: Store, events: DataFrame) -> set[str]:
-    """The stored partitions that can hold a session within one gap of some event."""
-    stored = store.partitions(SESSIONS)
-    if not stored:
-        return stored
+def _stored_near(store: Store, events: DataFrame) -> DataFrame:
+    """The events' users' stored sessions that touch a day within one gap of some event."""
+    partitions = store.partitions(SESSIONS)
+    if not partitions:
+        return store.read(SESSIONS)
     reach = F.sequence(_day(F.col("ts") - SESSION_GAP), _day(F.col("ts") + SESSION_GAP))
     days = sorted(day for (day,) in events.select(F.explode(reach)).distinct().collect())
 
@@ -108,7 +105,9 @@ def _partitions_near(store: Store, events: DataFrame) -> set[str]:
         first_day, last_day = map(int, label.split("_"))
         return bisect_left(days, first_day) < bisect_right(days, last_day)
 
-    return set(filter(is_near, stored))
+    users = events.select("user_id").distinct()
+    near = set(filter(is_near, partitions))
+    return store.read(SESSIONS, near, keys=broadcast_if_few(users, users.count()))
 
 
 def _version(is_replaced: bool) -> Column:

@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallywake.sources.ledger import unseen_rows
 from tallywake.sources.store import Store, Table
 
+# A long backlog is worked off in batches of this size, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 
 def start_stream(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream that keeps its progress in ``output_dir``.
@@ -31,8 +35,7 @@ def for_new_events(
 
     Seen events are kept in ``ledger``, which is committed together with what ``update`` writes. So
     a copy is recognised however late it comes, and a batch that Spark runs again after a stop is
-    either wholly known or wholly new. Copies are equal in all columns and fall into the partition
-    of their original: a batch looks up only its own partitions, and executors hold no state.
+    either wholly known or wholly new. Executors hold no state.
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
@@ -42,7 +45,7 @@ def for_new_events(
             # Looking events up takes several passes; a first batch, often the largest, takes one.
             events.persist()
         try:
-            new_events = store.insert(ledger, store.unseen(ledger, events))
+            new_events = store.insert(ledger, unseen_rows(store, ledger, events))
         finally:
             events.unpersist()
         if store.has_writes:

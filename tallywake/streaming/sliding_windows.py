@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywake.functions.measures import sum_or_zero, sums
 from tallywake.sources.files import new_work_folder
+from tallywake.sources.ledger import ledger_table
 from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import ACTIVITY_LOG
-from tallywake.streaming.runner import for_new_events, start_stream
+from tallywake.streaming.runner import FILES_PER_BATCH, for_new_events, start_stream
 
 TOLERANCE = timedelta(hours=1)
 WINDOW_LENGTH = "1 hour"
@@ -33,12 +34,7 @@ WINDOWS = Table(
     partition="trunc(date(window_start), 'month')",
 )
 UNTIMELY = Table("untimely_events", ACTIVITY_LOG.schema, key=("event_id",))
-SEEN = Table(
-    "seen_events",
-    f"{ACTIVITY_LOG.schema}, is_timely boolean",
-    key=("event_id",),
-    partition="date(received_at)",
-)
+SEEN = ledger_table("seen_events", f"{ACTIVITY_LOG.schema}, is_timely boolean", key="event_id")
 TABLES = (WINDOWS, UNTIMELY, SEEN)
 
 
@@ -47,28 +43,28 @@ def start_sliding_windows(
     activity_path: str,
     store_dir: str,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start or resume keeping the window table and the side table in ``store_dir`` current."""
     drift = F.abs(F.col("received_at") - F.col("ts"))
     # Only the side table needs these columns, so timely events shed them before any shuffle.
-    details = {
-        name: F.when(~F.col("is_timely"), F.col(name)) for name in ("user_id", "event_type", "props")
-    }
+    details = ("user_id", "event_type", "props")
     deliveries = (
         ACTIVITY_LOG.stream_from(spark, activity_path, files_per_batch)
         .withColumn("is_timely", F.coalesce(drift <= F.lit(TOLERANCE), F.lit(False)))
-        .withColumns(details)
+        .withColumns({name: F.when(~F.col("is_timely"), F.col(name)) for name in details})
     )
     return start_stream(for_new_events(deliveries, store_dir, SEEN, _add_events), store_dir, every)
 
 
 def read_windows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The windows as they stand, including those that are still open."""
     return Store(spark, store_dir).read(WINDOWS)
 
 
 def read_untimely_events(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The events that count in no window."""
     return Store(spark, store_dir).read(UNTIMELY)
 
 
@@ -82,7 +78,9 @@ def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _add_events(store: Store, events: DataFrame) -> None:
     store.insert(UNTIMELY, events.where(~F.col("is_timely")))
     gains = _window_totals(events.where(F.col("is_timely")))
-    store.upsert(WINDOWS, _summed(gains.unionByName(store.matching(WINDOWS, gains))))
+    months = store.count_by_partition(WINDOWS, gains)
+    before = store.read(WINDOWS, months, keys=gains.select(*WINDOWS.key))
+    store.upsert(WINDOWS, _summed(gains.unionByName(before)))
 
 
 def _window_totals(events: DataFrame) -> DataFrame:

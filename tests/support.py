@@ -36,8 +36,8 @@ def at(minutes: float = 0, **more: float) -> datetime:
 
 def event(event_id: int, ts: datetime | None, **columns) -> dict:
     """An activity row of user 1 and app 1 that arrived at once, unless told otherwise."""
-    arrival = ts or MIDNIGHT
-    return {"event_id": event_id, "ts": ts, "received_at": arrival, "user_id": 1, "app_id": 1} | columns
+    usual = {"received_at": ts or MIDNIGHT, "user_id": 1, "app_id": 1}
+    return {"event_id": event_id, "ts": ts} | usual | columns
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
@@ -95,6 +95,10 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def folders_read(result: DataFrame) -> set[Path]:
+    return {Path(name).parent for name in result.inputFiles()}
+
+
 def _exact_part(row: tuple) -> str:
     return repr([math.inf if isinstance(value, float) else value for value in row])
 

@@ -6,7 +6,7 @@ import pytest
 from tallywake.sources import store as store_module
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.store import Store, Table
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, folders_read, frame, physical_plan
 
 SCHEMA = "k bigint, v bigint, note string"
 LATEST = Table("latest", SCHEMA, key=("k",), version=("v",), partition="nvl(k div 100, -1)")
@@ -28,15 +28,16 @@ def upsert(spark, reopen):
     return commit
 
 
-def folders_read(result):
-    return {Path(name).parent for name in result.inputFiles()}
-
-
 def test_a_new_store_is_empty(reopen):
     assert reopen().read(LATEST).columns == ["k", "v", "note"]
     assert_rows(reopen().read(LATEST), [])
 
 
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Store(spark, str(tmp_path / "store[1]"))
+
+
 def test_the_greatest_version_wins_in_any_order_of_writing(reopen, upsert):
     upsert([(1, 5, "new"), (1, 4, "older"), (2, 1, "old"), (None, 1, "old"), (300, 1, "alone")])
     upsert([(1, 3, "late"), (2, 2, None), (None, 2, "new")])
@@ -94,23 +95,20 @@ def test_compacting_spares_readers_the_shuffle_and_disturbs_none(reopen, upsert)
 
 def test_lookups_read_only_the_partitions_they_need(spark, reopen, upsert):
     upsert([(1, 1, "a"), (2, 1, "b"), (100, 1, "c"), (None, 1, "d")])
-    wanted = frame(spark, SCHEMA, [(1, 0, ""), (3, 0, ""), (None, 0, ""), (900, 0, "")])
-    found = reopen().matching(LATEST, wanted)
+    wanted = frame(spark, "k bigint", [(1,), (3,), (None,), (900,)])
+    partitions = reopen().count_by_partition(LATEST, wanted)
+    assert partitions == {"0": 2, "-1": 1}
+    found = reopen().read(LATEST, partitions, keys=wanted)
     assert {folder.name for folder in folders_read(found)} == {"part=0", "part=-1"}
     assert_rows(found, [(1, 1, "a"), (None, 1, "d")])
-    assert_rows(reopen().unseen(LATEST, wanted), [(3, 0, ""), (900, 0, "")])
-
-
-@pytest.mark.parametrize("limit", [1, 2])
-def test_lookups_broadcast_only_up_to_the_limit(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(store_module, "MAX_BROADCAST_KEYS", limit)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    store, rows = Store(session, str(tmp_path)), [(1, 1, "a"), (2, 1, "b")]
-    store.upsert(LATEST, frame(session, SCHEMA, rows))
-    found = store.matching(LATEST, frame(session, SCHEMA, rows))
-    assert ("Broadcast" in physical_plan(found)) == (limit == 2)
-    assert_rows(found, rows)
+
+
+def test_an_unfinished_commit_file_is_ignored(tmp_path, reopen, upsert):
+    upsert([(1, 1, "kept")])
+    (tmp_path / "a store" / "_commits" / "000000000002.json.0a.draft").write_text("[{")
+    assert_rows(reopen().read(LATEST), [(1, 1, "kept")])
+    upsert([(1, 2, "next")])
+    assert_rows(reopen().read(LATEST), [(1, 2, "next")])
 
 
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):

@@ -94,11 +94,12 @@ def test_a_day_is_not_appended_again_when_its_batch_is_rerun(tmp_path, feed_days
 def test_daily_state_stays_in_few_partitions(spark, tmp_path, out):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 5000)
-    stream = closed_days.start_closed_days(session, add_file(tmp_path, EVENTS, [reading(at(0))]), out)
+    path = add_file(tmp_path, EVENTS, [reading(at(0))])
+    stream = closed_days.start_closed_days(session, path, out)
     assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
     stream.awaitTermination()
     (state,) = stream.lastProgress.stateOperators
-    assert state.numShufflePartitions == closed_days.MAX_STATE_PARTITIONS
+    assert state.numShufflePartitions == closed_days.STATE_PARTITIONS
 
 
 def windows(starts, n_events, sum_cents, app_id=1):
