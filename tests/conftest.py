@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallywake.sources.files import Location
+from tallywake.sources.tables import ACTIVITY_LOG
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def on_activity(spark, tmp_path):
+    """Runs a job over an activity log of the given rows."""
+
+    def run(job, rows, **options):
+        add_file(tmp_path, ACTIVITY_LOG, rows)
+        return job(spark, str(tmp_path), **options)
+
+    return run
+
+
 @pytest.fixture(params=["before commit", "after commit"])
 def crash_at_next_commit(request, monkeypatch):
     """Arms one failure, just before or just after a store's commit. Tells whether it commits."""
