@@ -51,12 +51,17 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
         rows.withColumn("_quick", F.from_json(wrapped, wrapper, _STANDARD_ONLY))
         .withColumn("_is_settled", is_clean & ~_looks_converted(quick_value, schema))
         .withColumn("_exact", F.when(~is_settled, F.try_parse_json(wrapped)))
-        # Filters are not pushed through explode; otherwise each would get its own copy of the parse.
+        # Filters are not pushed through explode; otherwise each would parse the text again.
         .withColumn(name, F.explode(F.array(value)))
         .drop("_quick", "_is_settled", "_exact")
     )
 
 
+def may_have_key(text: Column, key: str) -> Column:
+    """A cheap test, false only for texts in which no object has ``key``, a plain word."""
+    return text.contains(f'"{key}"') | text.contains("\\u")
+
+
 def _looks_converted(value: Column, kind: DataType) -> Column:
     """Whether some string in the value might be ``from_json``'s rendering of a non-string."""
     if isinstance(kind, StructType):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywake.functions.event_types import has_type
 from tallywake.functions.measures import sum_or_zero
-from tallywake.functions.strict_json import with_json_object
+from tallywake.functions.strict_json import may_have_key, with_json_object
 from tallywake.operators.asof import asof_join
 from tallywake.operators.dedupe import distinct_events
 from tallywake.operators.running import accumulate
@@ -58,7 +58,9 @@ def purchase_attribution(
     before it. Purchases without one count under a null ``referrer``, so every purchase counts once.
     """
     deliveries = ACTIVITY_LOG.read(spark, data_dir)
-    bought = distinct_events(deliveries.where(has_type("purchase")), "user_id", "ts", "amount_cents")
+    bought = distinct_events(
+        deliveries.where(has_type("purchase")), "user_id", "ts", "amount_cents"
+    )
     referrals = _events_with_page_field(deliveries, "ref").withColumnsRenamed(
         {"ts": "referred_at", "event_id": "referral_id"}
     )
@@ -131,8 +133,8 @@ def _funnel_progress(actions: DataFrame, n_steps: int, period: timedelta) -> Dat
 
 def _events_with_page_field(deliveries: DataFrame, field: str) -> DataFrame:
     """The events whose properties hold a non-empty string at ``page.<field>``, with that string."""
-    fields = f"page struct<{field}: string>"
-    parsed = with_json_object(with_user_and_time(deliveries), "json", F.col("props"), fields)
+    candidates = with_user_and_time(deliveries).where(may_have_key(F.col("props"), field))
+    parsed = with_json_object(candidates, "json", F.col("props"), f"page struct<{field}: string>")
     text = F.col("json.page")[field]
     return distinct_events(parsed.where(text != ""), "user_id", "ts", text.alias(field))
 

@@ -39,14 +39,14 @@ def activity_props_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     ``malformed`` otherwise. A value of the wrong JSON type gives null in its own column only.
     Copies are removed after parsing, so that the raw JSON is never shuffled.
     """
-    deliveries = with_json_object(ACTIVITY_LOG.read(spark, data_dir), "json", F.col("props"), _PROPS)
+    parsed = with_json_object(ACTIVITY_LOG.read(spark, data_dir), "json", F.col("props"), _PROPS)
     status = (
         F.when(F.col("props").isNull(), "missing")
         .when(F.col("json").isNull(), "malformed")
         .otherwise("ok")
     )
     return distinct_events(
-        deliveries,
+        parsed,
         status.alias("props_status"),
         F.col("json.page.path").alias("page_path"),
         F.col("json.device.os").alias("device_os"),

@@ -29,9 +29,8 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_orders_per_customer(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each customer's most valuable orders; equal prices rank by order key."""
-    priced = ORDERS.read(spark, data_dir).where(
-        F.col("o_custkey").isNotNull() & F.col("o_totalprice").isNotNull() & ~F.isnan("o_totalprice")
-    )
+    has_price = F.col("o_totalprice").isNotNull() & ~F.isnan("o_totalprice")
+    priced = ORDERS.read(spark, data_dir).where(F.col("o_custkey").isNotNull() & has_price)
     by_value = [F.desc("o_totalprice"), F.asc("o_orderkey")]
     return top_per_group(priced, ["o_custkey"], by_value, count, rank="price_rank").select(
         "o_custkey", "price_rank", "o_orderkey", "o_totalprice"

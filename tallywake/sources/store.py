@@ -118,7 +118,7 @@ class Store:
         return self._scan(table, self._write(table, table.conform(rows)))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Write rows of which each replaces the stored row of its key, if its version is greater."""
+        """Write rows, each replacing the stored row of its key if its version is greater."""
         self._write(table, latest_per_key(table.conform(rows), table.key, table.version))
 
     def compact(self, table: Table) -> None:
@@ -168,7 +168,7 @@ class Store:
     def _current_rows(
         self, table: Table, folders: list[_Folder], keys: DataFrame | None = None
     ) -> DataFrame:
-        """A folder holds a key only once, so versions compete only where a partition has several."""
+        """A folder holds a key once, so versions compete only in partitions of several folders."""
         per_partition = Counter(folder.partition for folder in folders)
         contested = [folder for folder in folders if per_partition[folder.partition] > 1]
         if not table.version or not contested:

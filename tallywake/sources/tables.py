@@ -36,7 +36,7 @@ class Source:
     def stream_from(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The files at ``path`` as a stream, oldest first; by default a batch takes all new ones."""
+        """The files at ``path`` as a stream, oldest first; by default a batch takes them all."""
         reader = spark.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,8 +7,6 @@ links its new events with the stored sessions near them and writes back those th
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,15 +20,19 @@ from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import ACTIVITY_LOG
 from tallywake.streaming.runner import FILES_PER_BATCH, for_new_events, start_stream
 
-# Partitioned by first and last day, counted from 1970, so that the sessions near a moment are found
-# without a limit on their length. Every change adds events, so the count serves as the version.
+# Weeks are numbered from 1970 to 2100. Times beyond count to the first or the last week, which
+# bounds the number of partitions that devices with wild clocks can create.
+_LAST_WEEK = 6_783
+
+# Partitioned by first and last week, so that the sessions near a moment are found without a limit
+# on their length. Every change adds events, so the count serves as the version.
 SESSIONS = Table(
     "sessions",
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint,"
-    " sum_cents bigint, last_day int, is_replaced boolean",
-    key=("user_id", "session_start", "last_day"),
+    " sum_cents bigint, first_week int, last_week int, is_replaced boolean",
+    key=("user_id", "session_start", "last_week"),
     version=("n_events", "is_replaced"),
-    partition="concat(unix_date(date(session_start)), '_', last_day)",
+    partition="concat(first_week, '_', last_week)",
 )
 SEEN = ledger_table(
     "session_events",
@@ -57,7 +59,7 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, store_dir: str) -> DataFrame:
     """The sessions as they stand, including those that may still go on."""
-    return _standing(Store(spark, store_dir).read(SESSIONS)).drop("last_day")
+    return _standing(Store(spark, store_dir).read(SESSIONS)).drop("first_week", "last_week")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def _add_events(store: Store, events: DataFrame) -> None:
         sum_or_zero("amount_cents").alias("sum_cents"),
     )
     together = spans.unionByName(_standing(_stored_near(store, events)), allowMissingColumns=True)
-    is_stored = F.col("last_day").isNotNull()
+    is_stored = F.col("last_week").isNotNull()
     changed = (
         link_spans(together, SESSION_GAP)
         # Stored sessions lie more than a gap apart, so a day adds fewer than 48 to this list.
@@ -94,16 +96,16 @@ def _add_events(store: Store, events: DataFrame) -> None:
 
 
 def _stored_near(store: Store, events: DataFrame) -> DataFrame:
-    """The events' users' stored sessions that touch a day within one gap of some event."""
+    """The events' users' stored sessions that touch a week within one gap of some event."""
     partitions = store.partitions(SESSIONS)
     if not partitions:
         return store.read(SESSIONS)
-    reach = F.sequence(_day(F.col("ts") - SESSION_GAP), _day(F.col("ts") + SESSION_GAP))
-    days = sorted(day for (day,) in events.select(F.explode(reach)).distinct().collect())
+    reach = F.sequence(_week(F.col("ts") - SESSION_GAP), _week(F.col("ts") + SESSION_GAP))
+    weeks = {week for (week,) in events.select(F.explode(reach)).distinct().collect()}
 
     def is_near(label: str) -> bool:
-        first_day, last_day = map(int, label.split("_"))
-        return bisect_left(days, first_day) < bisect_right(days, last_day)
+        first_week, last_week = map(int, label.split("_"))
+        return not weeks.isdisjoint(range(first_week, last_week + 1))
 
     users = events.select("user_id").distinct()
     near = set(filter(is_near, partitions))
@@ -116,7 +118,8 @@ def _version(is_replaced: bool) -> Column:
         "session_end",
         "n_events",
         "sum_cents",
-        _day(F.col("session_end")).alias("last_day"),
+        _week(F.col("session_start")).alias("first_week"),
+        _week(F.col("session_end")).alias("last_week"),
         F.lit(is_replaced).alias("is_replaced"),
     )
 
@@ -125,5 +128,6 @@ def _standing(sessions: DataFrame) -> DataFrame:
     return sessions.where(~F.col("is_replaced")).drop("is_replaced")
 
 
-def _day(time: Column) -> Column:
-    return F.unix_date(time.cast("date"))
+def _week(time: Column) -> Column:
+    week = F.floor(F.unix_date(time.cast("date")) / 7).cast("int")
+    return F.greatest(F.least(week, F.lit(_LAST_WEEK)), F.lit(0))

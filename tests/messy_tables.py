@@ -14,7 +14,7 @@ from tests.support import add_file, at
 
 _TICK = timedelta(microseconds=1)
 _HOUR = timedelta(hours=1)
-_ODD_TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), at(days=-400)]
+_ODD_TIMES = [None, datetime(1970, 1, 1) - _TICK, datetime(1970, 1, 1), at(days=-400)]
 _DELAYS = [timedelta(seconds=2)] * 8 + [_HOUR, _HOUR + _TICK, -_HOUR, -_HOUR - _TICK, 100 * _HOUR]
 _TYPES = ["view", "view", "click", "purchase", "purchase", "error", "signup"]
 _ODD_TYPES = [None, "", "  ", " Purchase ", "purchase\t", "purchaſe", "VIEW", "ÉVALUÉ", "a\xa0"]
@@ -63,7 +63,7 @@ class _Dice(random.Random):
         return self.mostly(datetime(self.randint(1996, 1999), 9, self.randint(1, 3)), [None])
 
     def json_text(self, fields):
-        kept = {self.mostly(name, [name, name, name.title()]): value for name, value in fields.items()}
+        kept = {self.mostly(key, [key, key, key.title()]): value for key, value in fields.items()}
         text = json.dumps(kept, ensure_ascii=self.random() < 0.5)
         broken = ["", text[:-3], text * 2, f"[{text}]", f"{text}]", text[:-1] + ",}", "null"]
         return self.mostly(text, [*broken, text.replace('"', "'"), f" \n{text}\t"])

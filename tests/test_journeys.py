@@ -46,7 +46,7 @@ def test_every_purchase_goes_to_its_last_referrer_or_to_none(on_activity):
         purchase(6, at(days=7, microseconds=1), 100),
         purchase(7, None, 1000),
         purchase(8, at(1), None, user_id=None),
-        purchase(9, at(1), -5, user_id=2, props=r'{"page":{"ref":"own.example"}}'),
+        purchase(9, at(1), -5, user_id=2, props=r'{"page":{"r\u0065f":"own.example"}}'),
     ]
     assert_rows(
         on_activity(journeys.purchase_attribution, rows * 2),

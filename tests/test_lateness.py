@@ -24,8 +24,8 @@ def allowed_delays(delays, share):
 
 def assert_within_bounds(spark, data_dir):
     by_app = defaultdict(list)
-    events = run_sql(data_dir, "SELECT DISTINCT event_id, app_id, ts, received_at FROM activity_log")
-    for _, app_id, ts, received_at in tuples(events):
+    events = "SELECT DISTINCT event_id, app_id, ts, received_at FROM activity_log"
+    for _, app_id, ts, received_at in tuples(run_sql(data_dir, events)):
         by_app[app_id].append(ts and micros(received_at - ts))
 
     report = activity_lateness(spark, str(data_dir)).collect()

@@ -40,7 +40,9 @@ def test_accumulate(spark, dice, min_slice_rows, inclusive):
     def amount(key, time):
         if key == 7 and time == at(150):
             return None
-        return math.nan if time == at(300) and dice.random() < 0.02 else dice.choice([None, 2.5, -1.0])
+        if time == at(300) and dice.random() < 0.02:
+            return math.nan
+        return dice.choice([None, 2.5, -1.0])
 
     times = [None, at(0), at(150), at(150), at(150, microseconds=1), at(300)]
     places = [(skewed_key(dice), dice.choice(times)) for _ in range(1500)]
@@ -68,7 +70,8 @@ def test_accumulate(spark, dice, min_slice_rows, inclusive):
 
 @pytest.mark.parametrize("key", [[], ["name", "flag"]])
 def test_accumulate_with_no_key_column_or_several(spark, key):
-    rows = spark.range(1000).withColumns({"name": F.lit('"é\\'), "flag": F.lit(True), "n": F.lit(1)})
+    constants = {"name": F.lit('"é\\'), "flag": F.lit(True), "n": F.lit(1)}
+    rows = spark.range(1000).withColumns(constants)
     result = accumulate(rows, key, ["id"], {"n": F.sum}, min_slice_rows=20).select("id", "n")
     assert_sliced_as_asked(result, 20)
     assert_rows(result, [(n, n + 1) for n in range(1000)])
@@ -92,7 +95,7 @@ def test_even_keys_need_no_cuts(spark):
 @pytest.mark.parametrize("n_versions", [0, 6, 500])
 def test_asof_join(spark, dice, min_slice_rows, n_versions):
     def time():
-        return dice.choice([None, at(150), at(150), at(dice.randrange(300)), at(dice.randrange(300))])
+        return dice.choice([None, at(150), at(150), *(at(dice.randrange(300)) for _ in range(2))])
 
     rows = [(skewed_key(dice), time(), dice.randrange(500)) for _ in range(1200)]
     versions = [(skewed_key(dice), time(), n, dice.choice(["a", None])) for n in range(n_versions)]

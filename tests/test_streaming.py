@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -162,15 +163,28 @@ def test_late_events_extend_and_join_stored_sessions(feed_sessions):
 
 
 @pytest.mark.parametrize("minutes", [(-10, 20), (20, -10)])
-def test_sessions_are_found_across_midnight(feed_sessions, minutes):
-    files = [[event(number, at(minute))] for number, minute in enumerate(minutes)]
-    assert_rows(feed_sessions(*files), [(1, at(-10), at(20), 2, 0)])
+def test_sessions_are_found_across_the_midnight_between_partitions(out, feed_sessions, minutes):
+    files = [[event(number, at(minute, days=4))] for number, minute in enumerate(minutes)]
+    assert_rows(feed_sessions(*files), [(1, at(-10, days=4), at(20, days=4), 2, 0)])
+    assert list(Path(out).glob("sessions/*/part=2827_2828"))
 
 
-def test_a_session_of_many_days_is_found_from_its_middle(feed_sessions):
-    unbroken = [event(number, at(30 * number)) for number in range(481)]
-    found = feed_sessions(unbroken[:200], unbroken[200:], [event(999, at(700, days=5))])
-    assert_rows(found, [(1, at(0), at(days=10), 482, 0)])
+def test_a_session_of_many_weeks_is_found_from_its_middle(feed_sessions):
+    unbroken = [event(number, at(30 * number), received_at=at(0)) for number in range(1441)]
+    found = feed_sessions(unbroken[:600], unbroken[600:], [event(9999, at(700, days=15))])
+    assert_rows(found, [(1, at(0), at(days=30), 1442, 0)])
+
+
+def test_wild_clocks_share_partitions_but_not_sessions(out, feed_sessions):
+    starts = [datetime(year, 6, 1) for year in (*range(1, 1970, 50), *range(2101, 9999, 50))]
+    ends = [start.replace(minute=30) for start in starts]
+    files = [
+        [event(2 * n + half, ts, received_at=at(half)) for n, ts in enumerate(times)]
+        for half, times in enumerate([starts, ends])
+    ]
+    expected = [(1, start, end, 2, 0) for start, end in zip(starts, ends, strict=True)]
+    assert_rows(feed_sessions(*files), expected)
+    assert len({folder.name for folder in Path(out).glob("sessions/*/part=*")}) == 2
 
 
 def test_sessions_survive_a_crash(feed_sessions, crash_at_next_commit):
