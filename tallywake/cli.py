@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -26,6 +27,8 @@ _OUTPUT_FORMATS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallywake").setLevel(logging.INFO)
     args.command(args)
 
 

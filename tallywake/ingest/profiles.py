@@ -20,8 +20,8 @@ from tallywake.sources.tables import PROFILE_CHANGES
 
 PROFILES = Table(
     "profiles",
-    "user_id bigint, change_id bigint, changed_at timestamp_ntz, display_name string,"
-    " segment string, market string, is_deleted boolean",
+    "user_id bigint not null, change_id bigint not null, changed_at timestamp_ntz not null,"
+    " display_name string, segment string, market string, is_deleted boolean not null",
     key=("user_id",),
     version=("changed_at", "change_id"),
 )

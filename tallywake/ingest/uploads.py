@@ -28,7 +28,9 @@ EVENTS = Table(
     "events", f"{_EVENT}, {_ORIGIN}", key=("event_id",), version=("received_at", "line_id")
 )
 QUARANTINE = Table("quarantine", f"{_ORIGIN}, status string, raw_line string", key=("line_id",))
-LINES = ledger_table("lines", f"{_ORIGIN}, status string, {_EVENT}, raw_line string", key="line_id")
+LINES = ledger_table(
+    "lines", "line_id", f"file_name string, status string, {_EVENT}, raw_line string"
+)
 TABLES = (EVENTS, QUARANTINE, LINES)
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywake.functions.measures import sums
+from tallywake.functions.measures import sum_or_zero, sums
 
 
 def cube_with_distinct(
@@ -19,26 +18,31 @@ def cube_with_distinct(
     Returns ``rolled_up`` (one bit per dimension that is totalled over, the first one highest), the
     dimensions, ``n_rows``, ``n_members`` and the sums. ``member`` must be an integer column.
 
-    ``cube`` with ``count_distinct`` shuffles every row once per subset. Here members are first
-    packed into 64-bit words, one bit each, and only the words are copied to the subsets. That is
-    exact for any ids and saves the more, the closer together they lie.
+    ``cube`` with ``count_distinct`` shuffles every row once per subset. Here members are packed
+    into 64-bit words, one bit each, and a word's cells are brought into one task, which rolls them
+    up in place. That is exact for any ids and saves the more, the closer together they lie.
     """
     member_id = F.col(member).cast("bigint")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(member_id, 64).cast("int"))
     totals = sums("n_rows", *amounts)
-    merged_bits = F.bit_or("_bits").alias("_bits")
-    subsets = [
-        ["_word", *subset]
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    return (
+    unless_rolled_up = {
+        name: F.when(F.bit_get("rolled_up", F.lit(place)) == 0, F.col(name))
+        for place, name in enumerate(reversed(dimensions))
+    }
+    # Aggregating first leaves even a dominant member's word with only one row per cell.
+    cells_by_word = (
         rows.withColumns({"_word": F.shiftright(member_id, 6), "_bits": bit, "n_rows": F.lit(1)})
         .groupBy("_word", *dimensions)
-        .agg(merged_bits, *totals)
-        .groupingSets(subsets, "_word", *dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), merged_bits, *totals)
+        .agg(F.bit_or("_bits").alias("_bits"), *totals)
+        .repartition("_word")
+    )
+    subsets = F.explode(F.lit(list(range(2 ** len(dimensions)))))
+    return (
+        cells_by_word.withColumn("rolled_up", subsets)
+        .withColumns(unless_rolled_up)
+        .groupBy("_word", "rolled_up", *dimensions)
+        .agg(F.bit_count(F.bit_or("_bits")).alias("n_members"), *totals)
         .groupBy("rolled_up", *dimensions)
-        .agg(F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias("n_members"), *totals)
+        .agg(sum_or_zero("n_members").alias("n_members"), *totals)
         .select("rolled_up", *dimensions, "n_rows", "n_members", *amounts)
     )

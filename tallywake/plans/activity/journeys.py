@@ -117,16 +117,15 @@ def _funnel_progress(actions: DataFrame, n_steps: int, period: timedelta) -> Dat
     """The actions that start or continue an attempt, with ``entered_at``, its latest start."""
     reached = [actions.where(F.col("step") == 1).withColumn("entered_at", F.col("ts"))]
     for step in range(2, n_steps + 1):
-        # A later action never has an earlier start, so the last one is the best to continue from.
-        attempts = asof_join(
-            actions.where(F.col("step") == step),
-            reached[-1].drop("step").withColumnRenamed("ts", "reached_at"),
+        is_this_step = F.col("step") == step
+        timeline = reached[-1].unionByName(actions.where(is_this_step), allowMissingColumns=True)
+        attempts = accumulate(
+            timeline,
             key=["user_id", "app_id"],
-            time="ts",
-            valid_from="reached_at",
-            tie_break="entered_at",
+            order=["ts", "step"],
+            aggregates={"entered_at": F.max},
         )
-        in_time = attempts.where(_is_within(period, since="entered_at")).drop("reached_at")
+        in_time = attempts.where(is_this_step & _is_within(period, since="entered_at"))
         reached.append(materialized(in_time, "funnel-step") if step < n_steps else in_time)
     return reduce(DataFrame.unionByName, reached)
 

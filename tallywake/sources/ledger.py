@@ -13,8 +13,9 @@ from tallywake.operators.joins import broadcast_if_few
 from tallywake.sources.store import Store, Table
 
 
-def ledger_table(name: str, schema: str, key: str) -> Table:
-    """The declaration of a ledger. ``schema`` must have ``received_at`` and the integer ``key``."""
+def ledger_table(name: str, key: str, other_columns: str) -> Table:
+    """The declaration of a ledger with the columns ``key``, ``received_at`` and some others."""
+    schema = f"{key} bigint not null, received_at timestamp_ntz not null, {other_columns}"
     return Table(name, schema, key=(key,), partition="date(received_at)")
 
 

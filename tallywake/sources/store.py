@@ -14,6 +14,7 @@ ever deleted. A store takes one writer at a time; the second to commit gets ``Fi
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Collection
@@ -35,6 +36,8 @@ _GLOB_CHARACTERS = frozenset("*?[]{}\\")
 _LABEL = "part"
 _SMALL_FOLDER_BYTES = 128 * 2**20
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -56,9 +59,14 @@ class Table:
         return F.expr(self.partition).cast("string")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in its order and types."""
+        """The table's columns of ``rows``; a null in a ``not null`` column fails the write."""
         schema = StructType.fromDDL(self.schema)
-        return rows.select(*schema.names).to(schema)
+        required = {
+            field.name: F.coalesce(field.name, F.raise_error(f"{self.name}: {field.name} is null"))
+            for field in schema
+            if not field.nullable
+        }
+        return rows.select(*schema.names).to(schema.toNullable()).withColumns(required)
 
 
 class _Folder(NamedTuple):
@@ -135,6 +143,8 @@ class Store:
         listing = json.dumps([folder._asdict() for folder in self._folders], indent=1)
         self._root.publish_text(f"{_COMMITS}/{self.commit_number + 1:012d}.json", listing)
         self.commit_number += 1
+        changed = ", ".join(sorted(table.name for table in self._written))
+        _log.info("%s: commit %d changed %s", self._root.path, self.commit_number, changed)
         self._written.clear()
 
     def unused_folders(self, table: Table) -> list[str]:

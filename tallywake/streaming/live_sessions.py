@@ -35,10 +35,7 @@ SESSIONS = Table(
     partition="concat(first_week, '_', last_week)",
 )
 SEEN = ledger_table(
-    "session_events",
-    "event_id bigint, user_id bigint, ts timestamp_ntz, received_at timestamp_ntz,"
-    " amount_cents bigint",
-    key="event_id",
+    "session_events", "event_id", "user_id bigint, ts timestamp_ntz, amount_cents bigint"
 )
 TABLES = (SESSIONS, SEEN)
 

@@ -34,7 +34,12 @@ WINDOWS = Table(
     partition="trunc(date(window_start), 'month')",
 )
 UNTIMELY = Table("untimely_events", ACTIVITY_LOG.schema, key=("event_id",))
-SEEN = ledger_table("seen_events", f"{ACTIVITY_LOG.schema}, is_timely boolean", key="event_id")
+SEEN = ledger_table(
+    "seen_events",
+    "event_id",
+    "app_id bigint, ts timestamp_ntz, amount_cents bigint, is_timely boolean,"
+    " user_id bigint, event_type string, props string",
+)
 TABLES = (WINDOWS, UNTIMELY, SEEN)
 
 

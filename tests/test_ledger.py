@@ -5,7 +5,8 @@ from tallywake.sources.ledger import ledger_table, unseen_rows
 from tallywake.sources.store import Store
 from tests.support import assert_rows, at, folders_read, frame, physical_plan
 
-LEDGER = ledger_table("seen", "id bigint, received_at timestamp_ntz", key="id")
+LEDGER = ledger_table("seen", "id", "note string")
+OFFERED = "id bigint, received_at timestamp_ntz"
 SEEN = [(1, at(days=-2)), (2, at(days=-1)), (3, at(10)), (4, at(150))]
 LATER = [(5, at(150, microseconds=1)), (6, at(days=1))]
 
@@ -15,8 +16,8 @@ def offer(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     store = Store(session, str(tmp_path))
-    store.insert(LEDGER, frame(session, LEDGER.schema, SEEN))
-    return lambda rows: unseen_rows(store, LEDGER, frame(session, LEDGER.schema, rows))
+    store.insert(LEDGER, frame(session, OFFERED, SEEN).selectExpr("*", "'' AS note"))
+    return lambda rows: unseen_rows(store, LEDGER, frame(session, OFFERED, rows))
 
 
 def test_only_the_days_of_the_offered_rows_are_searched(offer):

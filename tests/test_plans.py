@@ -51,6 +51,12 @@ def test_the_table_is_scanned_once_for_the_columns_needed(plan_of, name, columns
     assert columns_read(plan_of(name)) == [set(columns.split())]
 
 
+def test_the_cube_shuffles_no_copies_of_its_rows(plan_of):
+    after_copying, _ = plan_of("order_value_cube").split("Generate explode")
+    (shuffle_key,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", after_copying)
+    assert "_word" not in shuffle_key
+
+
 def test_top_orders_are_picked_before_the_shuffle_too(plan_of):
     _, before_shuffle = plan_of("top_orders_per_customer").split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
