@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywake.catalog import JOBS, READERS, STORED_TABLES, STREAMS
 from tallywake.ingest.profiles import merge_profile_changes
 from tallywake.ingest.uploads import load_uploads
+from tallywake.sources.files import Location
 from tallywake.sources.store import Store
 from tallywake.sources.tables import PROFILE_CHANGES
 
@@ -62,12 +63,12 @@ def _stream(args: Namespace) -> None:
 
 def _read(args: Namespace) -> None:
     """Show or export what a load or a stream has stored."""
-    _deliver(READERS[args.table](_session(), args.store), args)
+    _deliver(READERS[args.table](_session(), _existing(args.store)), args)
 
 
 def _compact(args: Namespace) -> None:
     """Rewrite a store without its old row versions, and print the folders it no longer uses."""
-    store = Store(_session(), args.store)
+    store = Store(_session(), _existing(args.store))
     for table in STORED_TABLES:
         store.compact(table)
     store.commit()
@@ -81,6 +82,13 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def _existing(store_dir: str) -> str:
+    """A mistyped path would otherwise look like an empty store."""
+    if not Location(_session(), store_dir).exists():
+        raise SystemExit(f"there is no store at {store_dir}")
+    return store_dir
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out is None:
         result.show(truncate=False)

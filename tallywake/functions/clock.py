@@ -43,5 +43,5 @@ def parse_utc_time(text: Column) -> Column:
 
     The text must have seconds, at most six decimals, and ``Z`` or an offset of up to 18 hours.
     """
-    moment = F.regexp_extract(text, _TIME_WITH_ZONE, 0).try_cast("timestamp")
+    moment = F.regexp_extract(text, _TIME_WITH_ZONE, 0).try_cast("timestamp_ltz")
     return from_epoch_micros(F.unix_micros(moment))

@@ -11,10 +11,10 @@ SELECT received_at::DATE AS received_on,
        count(*) - count(DISTINCT event_id) AS n_copies,
        count(DISTINCT event_id) FILTER (user_id IS NULL) AS n_no_user,
        count(DISTINCT event_id) FILTER (ts IS NULL) AS n_no_time,
-       count(DISTINCT event_id) FILTER (apps.app_id IS NULL) AS n_unknown_app,
        count(DISTINCT event_id) FILTER (
            props IS NOT NULL AND json_type(doc) IS DISTINCT FROM 'OBJECT'
-       ) AS n_malformed_props
+       ) AS n_malformed_props,
+       count(DISTINCT event_id) FILTER (apps.app_id IS NULL) AS n_unknown_app
 FROM parsed
 LEFT JOIN apps ON apps.app_id = parsed.app_id
 GROUP BY received_on

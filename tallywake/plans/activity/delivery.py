@@ -18,6 +18,9 @@ LATE_AFTER = timedelta(hours=1)
 _SKETCH_SIZE = 16_384
 _MERGE_LANES = 256
 
+# Any value suits a variant and any key may be absent, so this checks the syntax alone.
+_ANY_OBJECT = "anything variant"
+
 
 def activity_lateness(
     spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER
@@ -58,26 +61,30 @@ def activity_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     A jump in one column points to its cause: the queue for copies, an app release for the rest.
     An app is unknown if the event names none or one that is not registered.
     """
-    deliveries = ACTIVITY_LOG.read(spark, data_dir)
-    registered = APPS.read(spark, data_dir).select("app_id", F.lit(True).alias("is_registered"))
     flaws = {
         "n_no_user": F.col("user_id").isNull(),
         "n_no_time": F.col("ts").isNull(),
-        "n_unknown_app": F.col("is_registered").isNull(),
         "n_malformed_props": F.col("props").isNotNull() & F.col("json").isNull(),
     }
+    received_on = F.col("received_at").cast("date").alias("received_on")
     events = (
-        with_json_object(deliveries, "json", F.col("props"), "load_ms bigint")
-        .join(registered, "app_id", "left")
+        with_json_object(ACTIVITY_LOG.read(spark, data_dir), "json", F.col("props"), _ANY_OBJECT)
         .withColumns(flaws)
-        .groupBy("event_id", F.col("received_at").cast("date").alias("received_on"), *flaws)
+        .groupBy("event_id", received_on, "app_id", *flaws)
         .agg((F.count("*") - 1).alias("n_copies"))
     )
-    return events.groupBy("received_on").agg(
+    per_app = events.groupBy("received_on", "app_id").agg(
         F.count("*").alias("n_events"),
         *sums("n_copies"),
         *(F.count_if(name).alias(name) for name in flaws),
     )
+    registered = APPS.read(spark, data_dir).select("app_id", F.lit(True).alias("is_registered"))
+    return (
+        per_app.join(registered, "app_id", "left")
+        .withColumn("n_unknown_app", F.when(F.col("is_registered"), 0).otherwise(F.col("n_events")))
+        .groupBy("received_on")
+        .agg(*sums("n_events", "n_copies", *flaws, "n_unknown_app"))
+    )
 
 
 def _delay_at(rank: float) -> Column:

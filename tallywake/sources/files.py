@@ -21,6 +21,9 @@ class Location:
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._at(""))
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._at(""))
 

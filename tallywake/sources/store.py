@@ -190,7 +190,9 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
         path = f"{table.name}/{uuid.uuid4().hex}"
         if table.partition is None:
-            rows.write.parquet(f"{self._root.path}/{path}")
+            # Rows with versions come out of a shuffle, which has already sized their files.
+            sized = rows if table.version else rows.hint("rebalance")
+            sized.write.parquet(f"{self._root.path}/{path}")
             paths = {"": path}
         else:
             labelled = rows.withColumn(_LABEL, F.expr(table.partition)).hint("rebalance", _LABEL)

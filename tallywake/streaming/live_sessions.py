@@ -7,11 +7,11 @@ links its new events with the stored sessions near them and writes back those th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywake.functions.measures import sum_or_zero, sums
+from tallywake.functions.measures import sum_or_zero
 from tallywake.operators.joins import broadcast_if_few
 from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans, with_user_and_time
 from tallywake.sources.files import new_work_folder
@@ -56,7 +56,7 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, store_dir: str) -> DataFrame:
     """The sessions as they stand, including those that may still go on."""
-    return _standing(Store(spark, store_dir).read(SESSIONS)).drop("first_week", "last_week")
+    return _standing(Store(spark, store_dir).read(SESSIONS))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,23 +73,32 @@ def _add_events(store: Store, events: DataFrame) -> None:
         F.count("*").alias("n_events"),
         sum_or_zero("amount_cents").alias("sum_cents"),
     )
-    together = spans.unionByName(_standing(_stored_near(store, events)), allowMissingColumns=True)
-    is_stored = F.col("last_week").isNotNull()
-    changed = (
+    changes = _session_changes(_standing(_stored_near(store, events)), spans)
+    weeks = {"first_week": _week(F.col("session_start")), "last_week": _week(F.col("session_end"))}
+    store.upsert(SESSIONS, changes.withColumns(weeks))
+
+
+def _session_changes(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
+    """The whole session around each new span, and the stored sessions that this replaces."""
+    together = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        new_spans.withColumn("is_stored", F.lit(False))
+    )
+    session = Window.partitionBy("user_id", "linked_start")
+    whole = F.struct(
+        F.col("linked_start").alias("session_start"),
+        F.max("session_end").over(session).alias("session_end"),
+        F.sum("n_events").over(session).alias("n_events"),
+        F.sum("sum_cents").over(session).alias("sum_cents"),
+    )
+    as_stored = F.struct("session_start", "session_end", "n_events", "sum_cents")
+    is_stored, has_grown = F.col("is_stored"), F.col("whole.n_events") > F.col("n_events")
+    return (
         link_spans(together, SESSION_GAP)
-        # Stored sessions lie more than a gap apart, so a day adds fewer than 48 to this list.
-        .withColumn("replaced", F.when(is_stored, _version(is_replaced=True)))
-        .groupBy("user_id", F.col("linked_start").alias("session_start"))
-        .agg(
-            F.max("session_end").alias("session_end"),
-            *sums("n_events", "sum_cents"),
-            F.bool_or(~is_stored).alias("has_new_events"),
-            F.collect_list("replaced").alias("replaced"),
-        )
-        .where("has_new_events")
+        .withColumn("whole", whole)
+        .where(~is_stored | has_grown)
+        .withColumn("change", F.when(is_stored, as_stored).otherwise(F.col("whole")))
+        .select("user_id", "change.*", is_stored.alias("is_replaced"))
     )
-    versions = F.array_append("replaced", _version(is_replaced=False))
-    store.upsert(SESSIONS, changed.select("user_id", F.inline(versions)))
 
 
 def _stored_near(store: Store, events: DataFrame) -> DataFrame:
@@ -109,20 +118,8 @@ def _stored_near(store: Store, events: DataFrame) -> DataFrame:
     return store.read(SESSIONS, near, keys=broadcast_if_few(users, users.count()))
 
 
-def _version(is_replaced: bool) -> Column:
-    return F.struct(
-        "session_start",
-        "session_end",
-        "n_events",
-        "sum_cents",
-        _week(F.col("session_start")).alias("first_week"),
-        _week(F.col("session_end")).alias("last_week"),
-        F.lit(is_replaced).alias("is_replaced"),
-    )
-
-
 def _standing(sessions: DataFrame) -> DataFrame:
-    return sessions.where(~F.col("is_replaced")).drop("is_replaced")
+    return sessions.where(~F.col("is_replaced")).drop("is_replaced", "first_week", "last_week")
 
 
 def _week(time: Column) -> Column:

@@ -61,6 +61,11 @@ def test_an_existing_folder_is_never_overwritten(report, tmp_path):
         report("--out", tmp_path)
 
 
+def test_a_missing_store_is_not_read_as_empty(export):
+    with pytest.raises(SystemExit, match="no store at"):
+        export("profiles")
+
+
 def test_uploads_are_loaded_and_exported(run, export, store, tmp_path):
     good = '{"event_id":5,"ts":"2024-03-10T00:00:00Z"}'
     lines = add_file(tmp_path, UPLOAD_LINES, [(1, "a", at(0), good), (2, "a", at(0), "{")])

@@ -36,7 +36,9 @@ def test_literals_keep_their_wall_clock_time(zoned):
     assert_rows(zoned.range(1).select(*map(clock.time_literal, MOMENTS)), [tuple(MOMENTS)])
 
 
-def test_only_real_times_with_a_zone_are_parsed(zoned):
+@pytest.mark.parametrize("default_type", ["TIMESTAMP_LTZ", "TIMESTAMP_NTZ"])
+def test_only_real_times_with_a_zone_are_parsed(zoned, default_type):
+    zoned.conf.set("spark.sql.timestampType", default_type)
     real = {
         "2024-03-10T02:30:00Z": at(150),
         "2024-03-10T02:30:00.5Z": at(150, milliseconds=500),
