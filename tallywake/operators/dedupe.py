@@ -1,6 +1,6 @@
 """Reducing repeated deliveries and competing versions to one row.
 
-Both are aggregations, so every task shrinks its own rows before the shuffle and a heavily repeated
+All are aggregations, so every task shrinks its own rows before the shuffle and a heavily repeated
 key never gathers in one place.
 """
 
@@ -20,6 +20,20 @@ def distinct_events(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     return deliveries.select("event_id", *columns).distinct()
 
 
+def distinct_events_and_users(
+    deliveries: DataFrame, group: Sequence[str], event_columns: Sequence[str] = ()
+) -> DataFrame:
+    """For each group, a row per event with ``n_events`` 1, and a row per ``user_id`` with 0.
+
+    Only event rows have ``event_columns``, and only user rows a ``user_id``. Finding both in one
+    shuffle saves a second one of nearly all rows: removing copies first would scatter each user's
+    events, which arrive close together and so collapse in the task that reads them.
+    """
+    event, user = [*group, "event_id", *event_columns], [*group, "user_id"]
+    either = deliveries.groupingSets([event, user], *event, "user_id")
+    return either.agg(F.grouping("user_id").alias("n_events"))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the whole row whose ``version`` columns are greatest, compared in order."""
     others = [name for name in rows.columns if name not in (*key, *version)]

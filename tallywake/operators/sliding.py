@@ -7,32 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywake.functions.measures import sums
+
 
 def sliding_distinct(
-    rows: DataFrame, group: Sequence[str], day: str, member: str, days: int
+    rows: DataFrame,
+    group: Sequence[str],
+    day: str,
+    member: str,
+    days: int,
+    amounts: Sequence[str] = (),
 ) -> DataFrame:
-    """``n_rows`` and ``n_members`` (distinct, non-null) per group and window of ``days`` days.
+    """Per group and window of ``days`` days, count rows and distinct ``member``; add ``amounts``.
 
-    A window runs from the date ``window_start`` up to but excluding the date ``window_end``.
+    Returns the dates ``window_start`` and ``window_end`` (exclusive), the group, ``n_rows``,
+    ``n_members`` and the sums. Null is no member.
 
     A member is counted in a window on its first active day there, which is known from how long it
     had been away. So the distinct count becomes a sum, and only daily totals, not rows, are copied
     into the overlapping windows.
     """
-    member_days = rows.groupBy(*group, member, day).agg(F.count("*").alias("n_rows"))
+    totals = sums("n_rows", *amounts)
+    member_days = rows.withColumn("n_rows", F.lit(1)).groupBy(*group, member, day).agg(*totals)
     previous_day = F.lag(day).over(Window.partitionBy(*group, member).orderBy(day))
     daily = (
         member_days.withColumn("_days_away", F.least(F.datediff(day, previous_day), F.lit(days)))
         .groupBy(*group, day, "_days_away")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count(member).alias("n_members"))
+        .agg(F.count(member).alias("n_members"), *totals)
     )
     is_first_visit = F.col("_days_into_window") < F.col("_days_away")
+    newcomers = F.when(is_first_visit, F.col("n_members")).otherwise(0)
+    window_end = F.date_add("window_start", days).alias("window_end")
     return (
         daily.withColumn("_days_into_window", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_sub(day, "_days_into_window").alias("window_start"), *group)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.when(is_first_visit, F.col("n_members")).otherwise(0)).alias("n_members"),
-        )
-        .withColumn("window_end", F.date_add("window_start", days))
+        .agg(F.sum(newcomers).alias("n_members"), *totals)
+        .select("window_start", window_end, *group, "n_rows", "n_members", *amounts)
     )

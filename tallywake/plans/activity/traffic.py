@@ -1,46 +1,57 @@
-"""How many events and users there were, over time and by kind of user."""
+"""How many events and users there were, over time and by kind of user.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+An event counts once, at the time that its device gave it, however late or implausible that is.
+Events without a time are left out. Anonymous events count as events but not as users.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywake.functions.event_types import cleaned_type
 from tallywake.functions.measures import sum_or_zero
 from tallywake.operators.asof import asof_join
-from tallywake.operators.dedupe import distinct_events
+from tallywake.operators.dedupe import distinct_events, distinct_events_and_users
 from tallywake.operators.sliding import sliding_distinct
 from tallywake.sources.tables import ACTIVITY_LOG, APPS, PROFILE_CHANGES
 
 
 def activity_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct users and money per clock hour and cleaned event type."""
-    events = distinct_events(
-        _with_time(ACTIVITY_LOG.read(spark, data_dir)),
-        F.window("ts", "1 hour").start.alias("window_start"),
-        cleaned_type().alias("event_kind"),
-        "user_id",
-        "amount_cents",
-    )
+    group = {"window_start": F.window("ts", "1 hour").start, "event_kind": cleaned_type()}
+    deliveries = _with_time(ACTIVITY_LOG.read(spark, data_dir)).withColumns(group)
     window_end = F.timestamp_add("HOUR", F.lit(1), "window_start").alias("window_end")
     return (
-        events.groupBy("window_start", "event_kind")
-        .agg(*_traffic_totals())
+        distinct_events_and_users(deliveries, list(group), event_columns=["amount_cents"])
+        .groupBy(*group)
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.count("user_id").alias("n_users"),
+            sum_or_zero("amount_cents").alias("sum_cents"),
+        )
         .select("window_start", window_end, "event_kind", "n_events", "n_users", "sum_cents")
     )
 
 
 def activity_sliding_users(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Each app's events and exact active users over windows that start at every midnight."""
-    events = distinct_events(
-        _with_time(ACTIVITY_LOG.read(spark, data_dir)),
-        "app_id",
-        "user_id",
-        F.col("ts").cast("date").alias("day"),
+    """Each app's events and exact active users over windows that start at every midnight.
+
+    Every window with an event has a row, also if it reaches beyond the first or the last day.
+    """
+    deliveries = _with_time(ACTIVITY_LOG.read(spark, data_dir))
+    dated = deliveries.withColumn("day", F.col("ts").cast("date"))
+    windows = sliding_distinct(
+        distinct_events_and_users(dated, ["app_id", "day"]),
+        group=["app_id"],
+        day="day",
+        member="user_id",
+        days=days,
+        amounts=["n_events"],
     )
-    return sliding_distinct(events, ["app_id"], day="day", member="user_id", days=days).select(
+    return windows.select(
         F.col("window_start").cast("timestamp_ntz"),
         F.col("window_end").cast("timestamp_ntz"),
         "app_id",
-        F.col("n_rows").alias("n_events"),
+        "n_events",
         F.col("n_members").alias("n_users"),
     )
 
@@ -65,17 +76,13 @@ def activity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         events.join(APPS.read(spark, data_dir), "app_id", "left")
         .groupBy(F.col("ts").cast("date").alias("event_date"), "platform", "segment")
-        .agg(*_traffic_totals())
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_distinct("user_id").alias("n_users"),
+            sum_or_zero("amount_cents").alias("sum_cents"),
+        )
     )
 
 
 def _with_time(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("ts").isNotNull())
-
-
-def _traffic_totals() -> list[Column]:
-    return [
-        F.count("*").alias("n_events"),
-        F.count_distinct("user_id").alias("n_users"),
-        sum_or_zero("amount_cents").alias("sum_cents"),
-    ]

@@ -51,6 +51,10 @@ def test_the_table_is_scanned_once_for_the_columns_needed(plan_of, name, columns
     assert columns_read(plan_of(name)) == [set(columns.split())]
 
 
+def test_hourly_windows_shuffle_their_rows_once_and_then_only_totals(plan_of):
+    assert plan_of("activity_hourly_windows").count("Exchange") == 2
+
+
 def test_the_cube_shuffles_no_copies_of_its_rows(plan_of):
     after_copying, _ = plan_of("order_value_cube").split("Generate explode")
     (shuffle_key,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", after_copying)
