@@ -1,31 +1,29 @@
 """JSON reading that accepts only the standard and converts nothing.
 
-``from_json`` is fast, but it ignores trailing text, reads any value as a string, and reports a
-mistyped value in the same way as broken syntax. So its answer is used only where it found no fault
-and no string looks converted. The few other texts are parsed again as variants, which keep every
-value's JSON type but are slower to read.
+``from_json`` ignores trailing text, reads any value as a string, and reports a mistyped value in
+the same way as broken syntax. So texts are parsed as variants, which keep each value's JSON type.
 
-Spark's parser refuses nesting about 1,000 deep, numbers of more than 1,000 digits and keys of more
-than 50,000 characters. An object that repeats a key gives either its last value or no object.
+Spark's parser also refuses objects that repeat a key, nesting about 1,000 deep, numbers of more
+than 1,000 digits and keys of more than 50,000 characters.
 """
 
 from __future__ import annotations
 
-import operator
 import secrets
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
-_MARK = f"_{secrets.token_hex(8)}"
-_STANDARD_ONLY = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
-_TEXT_OF_OTHER_TYPE = r'\A([\[{"]|(true|false|-?\d[-+.\deE]*)\z)'
+_END_MARK = secrets.randbits(63)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -36,24 +34,16 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     and arrays. Keys are case-sensitive. A value that is absent or of another type reads as null.
     """
     schema = StructType.fromDDL(fields)
-    # Both parsers stop after the first value, so they are given {MARK: [text, {MARK: 1}]}. No text
-    # knows the mark, so it stands second in the pair only if nothing trails the text's own value.
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":1}}]}}'))
-    element = StructType([*schema]).add(_MARK, "long")
-    wrapper = StructType().add(_MARK, ArrayType(element)).add("fault", "string")
-
-    quick, is_settled, exact = F.col("_quick"), F.col("_is_settled"), F.col("_exact")
-    quick_value = F.get(quick[_MARK], 0).dropFields(_MARK)
-    is_clean = quick["fault"].isNull() & F.get(quick[_MARK], 1)[_MARK].isNotNull()
-    is_whole = F.try_variant_get(exact, f"$.{_MARK}[1].{_MARK}", "variant").isNotNull()
-    value = F.when(is_settled, quick_value).when(is_whole, _read(exact, f"$.{_MARK}[0]", schema))
+    # The parser stops after the first value, so it is given [text, mark]. No text knows the mark,
+    # so the mark comes second only if nothing trails the text's own value.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == _END_MARK
+    untyped = F.try_variant_get(name, "$[0]", _with_variant_leaves(schema).simpleString())
     return (
-        rows.withColumn("_quick", F.from_json(wrapped, wrapper, _STANDARD_ONLY))
-        .withColumn("_is_settled", is_clean & ~_looks_converted(quick_value, schema))
-        .withColumn("_exact", F.when(~is_settled, F.try_parse_json(wrapped)))
+        rows.withColumn(name, pair)
+        .withColumn(name, F.when(is_whole, untyped))
         # Filters are not pushed through explode; otherwise each would parse the text again.
-        .withColumn(name, F.explode(F.array(value)))
-        .drop("_quick", "_is_settled", "_exact")
+        .withColumn(name, F.explode(F.array(_typed(F.col(name), schema))))
     )
 
 
@@ -62,32 +52,23 @@ def may_have_key(text: Column, key: str) -> Column:
     return text.contains(f'"{key}"') | text.contains("\\u")
 
 
-def _looks_converted(value: Column, kind: DataType) -> Column:
-    """Whether some string in the value might be ``from_json``'s rendering of a non-string."""
+def _with_variant_leaves(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
-        doubts = (_looks_converted(value[field.name], field.dataType) for field in kind)
-        return reduce(operator.or_, doubts)
-    if isinstance(kind, ArrayType) and kind.elementType != VariantType():
-        doubt = F.exists(value, lambda element: _looks_converted(element, kind.elementType))
-        return doubt.eqNullSafe(True)
-    if isinstance(kind, StringType):
-        return value.rlike(_TEXT_OF_OTHER_TYPE).eqNullSafe(True)
-    return F.lit(False)
+        return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_variant_leaves(kind.elementType))
+    return VariantType()
 
 
-def _read(variant: Column, path: str, kind: DataType) -> Column:
-    """The value at ``path`` as ``kind``, with null wherever the JSON type differs."""
-    if kind in (VariantType(), ArrayType(VariantType())):
-        return F.try_variant_get(variant, path, kind.simpleString())
+def _typed(value: Column, kind: DataType) -> Column:
+    """A value with variant leaves as ``kind``, with null wherever the JSON type differs."""
+    if kind == _with_variant_leaves(kind):
+        return value
     if isinstance(kind, StructType):
-        values = (_read(variant, f"{path}['{f.name}']", f.dataType).alias(f.name) for f in kind)
-        is_object = F.try_variant_get(variant, path, "struct<>").isNotNull()
-        return F.when(is_object, F.struct(*values))
+        fields = (_typed(value[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
-        elements = F.try_variant_get(variant, path, "array<variant>")
-        return F.transform(elements, lambda element: _read(element, "$", kind.elementType))
+        return F.transform(value, lambda element: _typed(element, kind.elementType))
     if kind not in (StringType(), LongType()):
         raise ValueError(f"JSON values cannot be read as {kind.simpleString()}")
-    wanted = kind.simpleString().upper()
-    found = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    return F.when(found == wanted, F.try_variant_get(variant, path, wanted))
+    return F.when(F.schema_of_variant(value) == kind.simpleString().upper(), value.try_cast(kind))

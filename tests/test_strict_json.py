@@ -27,7 +27,9 @@ TEXTS = [
     *('{"n":1},{"n":2}', '{"n":1},{}]}', '{"n":1}],"other":[{"n":2}', '{"n":"x"},{}', '{"n":1}]}'),
     *('{"n":"x"},"other":2', '{"n":1}//', '{"n":1', '{"s":"a\tb"}', '{"z":"a\tb"}'),
     *('\ufeff{"n":1}', '\x0c{"n":1}', '{"n":1}\x00', '{"n":1}\xa0', '{"N":1}', r'{"\u006e":1}'),
+    *('{"n":1},0', '{"n":1},0]', '{"n":1},null]', '{"n":1},1e999]', '{"n":1}],[{"n":2}'),
     '{"end":1,"fault":"x","value":2,"n":3}',
+    json.dumps({f"{letter}{n}": n for letter in "aé\uffff😀" for n in range(100)} | {"n": 1}),
     '{"z":"' + "long " * 200_000 + '","n":1}',
     '{"z":' + "[" * 500 + "]" * 500 + ',"n":1,"s":1}',
 ]
@@ -90,6 +92,12 @@ def test_randomly_damaged_texts(spark):
     assert_read_like_python(spark, [damaged() for _ in range(20_000)])
 
 
+def test_an_object_that_repeats_a_key_is_refused(spark):
+    rows = frame(spark, "text string", [('{"n":1,"n":2}',), ('{"n":1,"z":{"a":1,"a":1}}',)])
+    parsed = with_json_object(rows, "json", F.col("text"), FIELDS)
+    assert [row.json for row in parsed.collect()] == [None, None]
+
+
 def test_variant_arrays_keep_elements_of_every_type(spark):
     texts = ['{"a":[1,null,"x",[],{}]}', '{"a":[1,null],"n":"x"}', '{"a":[]}', '{"a":{}}', "{}"]
     rows = frame(spark, "text string", [(text,) for text in texts])
@@ -101,7 +109,7 @@ def test_variant_arrays_keep_elements_of_every_type(spark):
 def test_filters_do_not_repeat_the_parse(spark):
     parsed = with_json_object(spark.range(3), "json", F.col("id").cast("string"), FIELDS)
     plan = physical_plan(parsed.where("json.n > 0 AND json.s IS NOT NULL").select("json.o.s"))
-    assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
+    assert (plan.count("from_json("), plan.count("parseJson(")) == (0, 1)
 
 
 def test_types_that_would_need_converting_are_refused(spark):
