@@ -9,14 +9,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = timedelta(hours=1)
-
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 _TIME_WITH_ZONE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
 
 def micros(span: timedelta) -> int:
+    """A span as a whole number of microseconds."""
     return span // _MICROSECOND
 
 
@@ -31,10 +30,12 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def to_epoch_micros(time: Column) -> Column:
+    """The microseconds from 1970-01-01 to ``time``."""
     return micros_between(time_literal(_EPOCH), time)
 
 
 def from_epoch_micros(count: Column) -> Column:
+    """The time ``count`` microseconds after 1970-01-01."""
     return F.timestamp_add("MICROSECOND", count, time_literal(_EPOCH))
 
 

@@ -1,26 +1,30 @@
 """Noticing when an app starts to fail."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywake.functions.clock import HOUR, micros, to_epoch_micros
+from tallywake.functions.clock import micros, to_epoch_micros
 from tallywake.functions.event_types import has_type
 from tallywake.operators.dedupe import distinct_events
 from tallywake.sources.tables import ACTIVITY_LOG
 
+BASELINE = timedelta(hours=24)
+
 
 def activity_error_spikes(
     spark: SparkSession,
     data_dir: str,
-    baseline_hours: int = 24,
+    baseline: timedelta = BASELINE,
     factor: float = 2.0,
     min_errors: int = 5,
 ) -> DataFrame:
-    """Each app's errors per clock hour, set against its own error rate in the hours before.
+    """Each app's errors per clock hour, set against its own recent error rate.
 
-    ``expected_errors`` applies that earlier rate to this hour's events, so more traffic alone
-    raises no alarm; it is null if the app had no events then. An hour is a spike if it has at least
-    ``min_errors`` errors and more than ``factor`` times the expected number.
+    ``expected_errors`` applies the rate of the preceding ``baseline`` to this hour's events, so
+    more traffic alone raises no alarm; it is null if the app had no events then. An hour is a spike
+    if it has at least ``min_errors`` errors and more than ``factor`` times the expected number.
     """
     events = distinct_events(
         ACTIVITY_LOG.read(spark, data_dir).where(F.col("ts").isNotNull()),
@@ -34,7 +38,7 @@ def activity_error_spikes(
     before = (
         Window.partitionBy("app_id")
         .orderBy(to_epoch_micros(F.col("window_start")))
-        .rangeBetween(-micros(baseline_hours * HOUR), -1)
+        .rangeBetween(-micros(baseline), -1)
     )
     usual_rate = F.sum("n_errors").over(before) / F.sum("n_events").over(before)
     errors = F.col("n_errors")

@@ -98,6 +98,7 @@ class Store:
         return bool(self._written)
 
     def partitions(self, table: Table) -> set[str]:
+        """The labels of the partitions that have rows."""
         return {folder.partition for folder in self._folders_of(table)}
 
     def count_by_partition(self, table: Table, rows: DataFrame) -> dict[str, int]:
@@ -152,9 +153,12 @@ class Store:
 
         Their owner may delete them while no job is writing or reading the store.
         """
-        in_use = {folder.path.split("/")[1] for folder in self._folders_of(table)}
-        names = self._root.names_like(f"{table.name}/*")
-        return [f"{self._root.path}/{table.name}/{name}" for name in names if name not in in_use]
+        in_use, unused = {folder.path for folder in self._folders_of(table)}, set()
+        for name in self._root.names_like(f"{table.name}/*"):
+            write = f"{table.name}/{name}"
+            paths = set(self._paths_by_label(table, write).values())
+            unused |= paths - in_use if paths & in_use else {write}
+        return [f"{self._root.path}/{path}" for path in sorted(unused)]
 
     def _folders_of(self, table: Table) -> list[_Folder]:
         return [folder for folder in self._folders if folder.table == table.name]
@@ -191,23 +195,27 @@ class Store:
         path = f"{table.name}/{uuid.uuid4().hex}"
         if table.partition is None:
             # Rows with versions come out of a shuffle, which has already sized their files.
-            sized = rows if table.version else rows.hint("rebalance")
-            sized.write.parquet(f"{self._root.path}/{path}")
-            paths = {"": path}
+            writer = (rows if table.version else rows.hint("rebalance")).write
         else:
-            labelled = rows.withColumn(_LABEL, F.expr(table.partition)).hint("rebalance", _LABEL)
-            labelled.write.partitionBy(_LABEL).parquet(f"{self._root.path}/{path}")
-            names = self._root.names_like(f"{path}/{_LABEL}=*")
-            paths = {name.removeprefix(f"{_LABEL}="): f"{path}/{name}" for name in names}
+            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+            labelled = rows.withColumn(_LABEL, F.expr(table.partition))
+            writer = labelled.hint("rebalance", _LABEL).write.partitionBy(_LABEL)
+        writer.parquet(f"{self._root.path}/{path}")
         folders = [
             _Folder(table.name, label, folder, self._root.bytes_in(folder))
-            for label, folder in paths.items()
+            for label, folder in self._paths_by_label(table, path).items()
         ]
         if folders:
             self._folders += folders
             self._written.add(table)
         return folders
 
+    def _paths_by_label(self, table: Table, write: str) -> dict[str, str]:
+        if table.partition is None:
+            return {"": write}
+        names = self._root.names_like(f"{write}/{_LABEL}=*")
+        return {name.removeprefix(f"{_LABEL}="): f"{write}/{name}" for name in names}
+
     def _merge_folders(self, table: Table, groups: list[list[_Folder]]) -> None:
         """Replace each group, which holds folders of one partition, by a single folder."""
         if merged := {folder for group in groups if len(group) > 1 for folder in group}:

@@ -6,6 +6,7 @@ import math
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -96,7 +97,7 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def folders_read(result: DataFrame) -> set[Path]:
-    return {Path(name).parent for name in result.inputFiles()}
+    return {Path(unquote(urlparse(uri).path)).parent for uri in result.inputFiles()}
 
 
 def _exact_part(row: tuple) -> str:

@@ -90,7 +90,9 @@ def test_compacting_spares_readers_the_shuffle_and_disturbs_none(reopen, upsert)
     assert "Exchange" in physical_plan(before) and "Exchange" not in physical_plan(after)
     assert_rows(before, [(1, 2, "new"), (200, 1, "b")])
     assert_rows(after, [(1, 2, "new"), (200, 1, "b")])
-    assert len(reopen().unused_folders(LATEST)) == 1
+    unused = [Path(folder) for folder in reopen().unused_folders(LATEST)]
+    obsolete = {file.parent for folder in unused for file in folder.rglob("*.parquet")}
+    assert len(obsolete) == 2 and obsolete == folders_read(before) - folders_read(after)
 
 
 def test_lookups_read_only_the_partitions_they_need(spark, reopen, upsert):
