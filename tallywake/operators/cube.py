@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywake.functions.bits import word_with_bits
 from tallywake.functions.measures import sum_or_zero, sums
 
 
@@ -23,7 +24,7 @@ def cube_with_distinct(
     up in place. That is exact for any ids and saves the more, the closer together they lie.
     """
     member_id = F.col(member).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(member_id, 64).cast("int"))
+    packed = {"_word": F.shiftright(member_id, 6), "_bits": word_with_bits(member_id)}
     totals = sums("n_rows", *amounts)
     unless_rolled_up = {
         name: F.when(F.bit_get("rolled_up", F.lit(place)) == 0, F.col(name))
@@ -31,7 +32,7 @@ def cube_with_distinct(
     }
     # Aggregating first leaves even a dominant member's word with only one row per cell.
     cells_by_word = (
-        rows.withColumns({"_word": F.shiftright(member_id, 6), "_bits": bit, "n_rows": F.lit(1)})
+        rows.withColumns({**packed, "n_rows": F.lit(1)})
         .groupBy("_word", *dimensions)
         .agg(F.bit_or("_bits").alias("_bits"), *totals)
         .repartition("_word")

@@ -1,16 +1,44 @@
-"""Narrowing a large table down to a list of keys."""
+"""Narrowing a large table by a list of keys, with as little of the table shuffled as possible.
+
+The keys are compared in all their columns, which must be of fixed width; null agrees with null.
+``at_most`` is a counted bound on their number. No broadcast has over ``MAX_BROADCAST_KEYS`` rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywake.functions.bits import word_with_bits
+
 MAX_BROADCAST_KEYS = 2_000_000
 
+_BITS_PER_KEY = 3
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """The rows that have one of the keys."""
+    if at_most > MAX_BROADCAST_KEYS:
+        rows = _possible_matches(rows, keys)
+    return _join(rows, keys, at_most, "semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """The rows that have none of the keys."""
+    return _join(rows, keys, at_most, "anti")
+
+
+def _join(rows: DataFrame, keys: DataFrame, at_most: int, how: str) -> DataFrame:
+    agrees = [rows[name].eqNullSafe(keys[name]) for name in keys.columns]
+    return rows.join(F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys, agrees, how)
 
-def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
-    """Mark fixed-width ``keys`` for broadcast if their counted bound allows; else they shuffle."""
-    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
+def _possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All matching rows and a few others, found with a Bloom filter of fixed size.
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns; null agrees with null."""
-    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], "semi")
+    Each key sets some bits in one 64-bit word. At ten keys per word, 6% of the other rows pass.
+    """
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(digest, MAX_BROADCAST_KEYS)
+    bits = word_with_bits(*(F.xxhash64(digest, F.lit(n)) for n in range(_BITS_PER_KEY)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_possible = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_possible, "semi")

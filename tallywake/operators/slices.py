@@ -70,11 +70,14 @@ def find_cuts(
     probe_share = n_slices * _PROBES_PER_SLICE / n_rows
     is_probe = F.xxhash64(*key, *order) / 2.0**64 + 0.5 < probe_share
     probes = rows.select(*key, *order).where(is_probe).distinct()
+    # A key with less than a slice's worth of probes gets no cut. The limit guards against a far too
+    # low estimate of ``n_rows``; a key that it leaves uncut is still processed in full.
     cuts = (
         probes.withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
         .where(F.col("_place") % _PROBES_PER_SLICE == 0)
         .limit(MAX_SLICES)
     )
+    # The cuts travel as JSON text, which Spark folds into a single constant of their own types.
     key_hash = F.xxhash64(F.struct(*key))
     text, count, key_hashes = cuts.agg(
         F.to_json(F.collect_list(F.struct(*key, *order)), _FULL_PRECISION),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywake.functions.clock import from_epoch_micros, to_epoch_micros
-from tallywake.operators.joins import broadcast_if_few
+from tallywake.operators.joins import without_keys
 from tallywake.sources.store import Store, Table
 
 
@@ -29,9 +29,5 @@ def unseen_rows(store: Store, ledger: Table, rows: DataFrame) -> DataFrame:
     last_day = max(store.partitions(ledger))
     (latest,) = store.read(ledger, {last_day}).agg(to_epoch_micros(F.max("received_at"))).first()
     is_later = F.col("received_at") > from_epoch_micros(F.lit(latest))
-    suspects = rows.where(~((ledger.label() == last_day) & is_later))
-
-    per_day = store.count_by_partition(ledger, suspects)
-    key, n_suspects = list(ledger.key), sum(per_day.values())
-    seen = store.read(ledger, per_day, keys=broadcast_if_few(suspects.select(key), n_suspects))
-    return rows.join(broadcast_if_few(seen.select(key), n_suspects), key, "anti")
+    seen = store.matching(ledger, rows.where(~((ledger.label() == last_day) & is_later)))
+    return without_keys(rows, seen.rows.select(*ledger.key), seen.at_most)

@@ -17,8 +17,9 @@ import json
 import logging
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +70,13 @@ class Table:
         return rows.select(*schema.names).to(schema.toNullable()).withColumns(required)
 
 
+class Matches(NamedTuple):
+    """Stored rows that were looked up, and a counted bound on their number."""
+
+    rows: DataFrame
+    at_most: int
+
+
 class _Folder(NamedTuple):
     table: str
     partition: str
@@ -76,6 +84,10 @@ class _Folder(NamedTuple):
     size: int
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Store:
     """The tables under ``root`` as of their newest commit, plus this object's own writes."""
 
@@ -101,26 +113,36 @@ class Store:
         """The labels of the partitions that have rows."""
         return {folder.partition for folder in self._folders_of(table)}
 
-    def count_by_partition(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        """The stored partitions that some of ``rows`` belong in, and how many do."""
-        stored = self.partitions(table)
-        if not stored:
-            return {}
-        return dict(rows.where(table.label().isin(stored)).groupBy(table.label()).count().collect())
-
     def read(
-        self, table: Table, partitions: Collection[str] | None = None, keys: DataFrame | None = None
+        self,
+        table: Table,
+        partitions: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = _all_rows,
     ) -> DataFrame:
-        """One row per key; optionally only from ``partitions`` and only for ``keys``.
+        """One row per key, optionally only from ``partitions``.
 
-        ``keys`` has some or all of the table's key columns.
+        ``narrow`` drops unwanted keys before versions compete, and so before any shuffle.
         """
         folders = [
             folder
             for folder in self._folders_of(table)
             if partitions is None or folder.partition in partitions
         ]
-        return self._current_rows(table, folders, keys)
+        return self._current_rows(table, folders, narrow)
+
+    def matching(self, table: Table, rows: DataFrame) -> Matches:
+        """The stored rows of a partitioned table that have the key of one of ``rows``.
+
+        Only the partitions that ``rows`` belong in are read.
+        """
+        stored = self.partitions(table)
+        if not stored:
+            return Matches(self.read(table), 0)
+        candidates = rows.where(table.label().isin(stored))
+        counts = dict(candidates.groupBy(table.label()).count().collect())
+        at_most = sum(counts.values())
+        narrow = partial(with_keys, keys=candidates.select(*table.key), at_most=at_most)
+        return Matches(self.read(table, counts, narrow), at_most)
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows whose keys are distinct and new. Returns them, read from the written files."""
@@ -169,27 +191,24 @@ class Store:
             groups[folder.partition].append(folder)
         return list(groups.values())
 
-    def _scan(
-        self, table: Table, folders: list[_Folder], keys: DataFrame | None = None
-    ) -> DataFrame:
+    def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
         if not folders:
             # The limit lets the optimizer see that the relation is empty and drop it from plans.
             return self._spark.createDataFrame([], table.schema).limit(0)
         reader = self._spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{self._root.path}/{folder.path}" for folder in folders))
-        return rows if keys is None else with_keys(rows, keys)
+        return reader.parquet(*(f"{self._root.path}/{folder.path}" for folder in folders))
 
     def _current_rows(
-        self, table: Table, folders: list[_Folder], keys: DataFrame | None = None
+        self, table: Table, folders: list[_Folder], narrow: Callable = _all_rows
     ) -> DataFrame:
         """A folder holds a key once, so versions compete only in partitions of several folders."""
         per_partition = Counter(folder.partition for folder in folders)
         contested = [folder for folder in folders if per_partition[folder.partition] > 1]
         if not table.version or not contested:
-            return self._scan(table, folders, keys)
+            return narrow(self._scan(table, folders))
         settled = [folder for folder in folders if per_partition[folder.partition] == 1]
-        winners = latest_per_key(self._scan(table, contested, keys), table.key, table.version)
-        return winners.unionByName(self._scan(table, settled, keys))
+        winners = latest_per_key(narrow(self._scan(table, contested)), table.key, table.version)
+        return winners.unionByName(narrow(self._scan(table, settled)))
 
     def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
         path = f"{table.name}/{uuid.uuid4().hex}"

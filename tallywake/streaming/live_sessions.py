@@ -7,12 +7,14 @@ links its new events with the stored sessions near them and writes back those th
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywake.functions.measures import sum_or_zero
-from tallywake.operators.joins import broadcast_if_few
+from tallywake.operators.joins import with_keys
 from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans, with_user_and_time
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.ledger import ledger_table
@@ -114,8 +116,8 @@ def _stored_near(store: Store, events: DataFrame) -> DataFrame:
         return not weeks.isdisjoint(range(first_week, last_week + 1))
 
     users = events.select("user_id").distinct()
-    near = set(filter(is_near, partitions))
-    return store.read(SESSIONS, near, keys=broadcast_if_few(users, users.count()))
+    of_these_users = partial(with_keys, keys=users, at_most=users.count())
+    return store.read(SESSIONS, set(filter(is_near, partitions)), of_these_users)
 
 
 def _standing(sessions: DataFrame) -> DataFrame:

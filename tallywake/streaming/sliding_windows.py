@@ -83,9 +83,7 @@ def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _add_events(store: Store, events: DataFrame) -> None:
     store.insert(UNTIMELY, events.where(~F.col("is_timely")))
     gains = _window_totals(events.where(F.col("is_timely")))
-    months = store.count_by_partition(WINDOWS, gains)
-    before = store.read(WINDOWS, months, keys=gains.select(*WINDOWS.key))
-    store.upsert(WINDOWS, _summed(gains.unionByName(before)))
+    store.upsert(WINDOWS, _summed(gains.unionByName(store.matching(WINDOWS, gains).rows)))
 
 
 def _window_totals(events: DataFrame) -> DataFrame:

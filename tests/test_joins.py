@@ -1,0 +1,24 @@
+import pytest
+
+from tallywake.operators import joins
+from tests.support import assert_rows, at, frame
+
+
+@pytest.fixture(autouse=True)
+def low_broadcast_limit(monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 200)
+
+
+@pytest.mark.parametrize("n_keys", [0, 200, 3000])
+def test_every_row_is_either_with_or_without_the_keys(spark, n_keys):
+    pairs = [(k, t) for k in (None, *range(-2000, 2000)) for t in (None, at(150))]
+    keys = pairs[::3][:n_keys]
+    rows = frame(spark, "k bigint, t timestamp_ntz", pairs * 2)
+    wanted = frame(spark, "k int, t timestamp_ntz", keys)
+    assert_rows(joins.with_keys(rows, wanted, n_keys), keys * 2)
+    assert_rows(joins.without_keys(rows, wanted, n_keys), list(set(pairs) - set(keys)) * 2)
+
+
+def test_most_rows_are_spared_the_shuffle_at_ten_times_the_broadcast_limit(spark):
+    keys, strangers = spark.range(-2000, 0), spark.range(100_000)
+    assert joins._possible_matches(strangers, keys).count() < 8_000

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tallywake.operators import joins
@@ -38,5 +40,7 @@ def test_keys_are_broadcast_only_up_to_the_limit(offer, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     unseen = offer(SEEN[:2] + LATER)
     plan = physical_plan(unseen)
-    assert ("Broadcast" in plan, "hashpartitioning" in plan) == (limit == 2, limit == 1)
+    joins_on_id = re.findall(r"(\w+Join) \[(?:coalesce\()?id#", plan)
+    assert joins_on_id == ["BroadcastHashJoin" if limit == 2 else "SortMergeJoin"] * 2
+    assert ("hashpartitioning" in plan) == (limit == 1)
     assert_rows(unseen, LATER)

@@ -98,9 +98,8 @@ def test_compacting_spares_readers_the_shuffle_and_disturbs_none(reopen, upsert)
 def test_lookups_read_only_the_partitions_they_need(spark, reopen, upsert):
     upsert([(1, 1, "a"), (2, 1, "b"), (100, 1, "c"), (None, 1, "d")])
     wanted = frame(spark, "k bigint", [(1,), (3,), (None,), (900,)])
-    partitions = reopen().count_by_partition(LATEST, wanted)
-    assert partitions == {"0": 2, "-1": 1}
-    found = reopen().read(LATEST, partitions, keys=wanted)
+    found, at_most = reopen().matching(LATEST, wanted)
+    assert at_most == 3
     assert {folder.name for folder in folders_read(found)} == {"part=0", "part=-1"}
     assert_rows(found, [(1, 1, "a"), (None, 1, "d")])
 
