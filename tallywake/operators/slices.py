@@ -61,7 +61,7 @@ def find_cuts(
     A slice is about a quarter of an average shuffle partition. Runs one job, which shuffles a few
     dozen probe rows per slice. ``n_rows`` may be an estimate of the size of ``rows``.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows.sparkSession)
     n_slices = min(n_rows // min_slice_rows, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
     if n_slices < 2:
         return None
@@ -88,3 +88,8 @@ def find_cuts(
         return None
     positions = F.from_json(F.lit(text), ArrayType(probes.schema), _FULL_PRECISION)
     return Cuts(key, order, F.sort_array(positions), count, key_hash.isin(key_hashes))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,6 +27,9 @@ def activity_lateness(
 ) -> DataFrame:
     """How late each app's events arrive, to choose how long streams should wait.
 
+    An event's delay runs from ``ts`` to ``received_at``. The event is *ahead* if that is negative
+    and *late* if it is longer than ``late_after``; without a ``ts`` it has no delay.
+
     The counts are exact. The median and the 99th percentile are delays that really occurred,
     within 0.1% of the app's events from the exact rank, and may differ between runs.
     """

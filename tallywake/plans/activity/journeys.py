@@ -89,7 +89,8 @@ def activity_funnel(
     """For each app, how many users got to each step of a funnel of event types.
 
     A user gets to a step by doing all steps up to it in one app, in order or at the same instant,
-    within ``period`` of the first. Other events may come in between, and every attempt counts.
+    within ``period`` of the first. Other events may come in between, and the best attempt counts.
+    Events without an app are left out.
     """
     if not steps or len({kind.lower() for kind in steps}) < len(steps):
         raise ValueError("a funnel needs steps of different event types")

@@ -17,7 +17,11 @@ _CART = "cart array<struct<sku: string, qty: bigint, price_cents: bigint>>"
 
 
 def event_props_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event type, how many rows carry the integer property ``k``, and its range and mean."""
+    """Per event type, how many rows carry the integer property ``k``, and its range and mean.
+
+    Every row of ``events`` counts, also a repeated one. Broken JSON and a ``k`` of another type,
+    such as quoted digits, just mean that the row has none.
+    """
     return (
         with_json_object(EVENTS.read(spark, data_dir), "json", F.col("props"), "k bigint")
         .select("event_type", "json.k")

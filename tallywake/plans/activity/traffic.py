@@ -59,7 +59,9 @@ def activity_sliding_users(spark: SparkSession, data_dir: str, days: int = 7) ->
 def activity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily activity by app platform and by the segment the user was in at the time.
 
-    The segment is null for anonymous events and while the user has no profile.
+    The segment is that of the last profile change to take effect at or before the event, whenever
+    the change arrived. It is null for anonymous events and while the user has no profile, and the
+    platform is null for unknown apps, so every event counts in exactly one row.
     """
     deliveries = ACTIVITY_LOG.read(spark, data_dir)
     changes = PROFILE_CHANGES.read(spark, data_dir)

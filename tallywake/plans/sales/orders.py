@@ -9,7 +9,7 @@ from tallywake.sources.tables import LINEITEM, ORDERS
 
 
 def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that have at least one returned line."""
+    """The orders that have at least one returned line, flagged exactly ``R``."""
     returned = LINEITEM.read(spark, data_dir).where(F.col("l_returnflag") == "R")
     return (
         ORDERS.read(spark, data_dir)
@@ -19,7 +19,7 @@ def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders for which no line exists."""
+    """The orders for which no line exists, a sign of an incomplete load."""
     return (
         ORDERS.read(spark, data_dir)
         .join(_order_keys(LINEITEM.read(spark, data_dir)), "o_orderkey", "left_anti")
@@ -28,7 +28,10 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_orders_per_customer(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Each customer's most valuable orders; equal prices rank by order key."""
+    """Each customer's most valuable orders; equal prices rank by order key.
+
+    Orders without a customer or a price, NaN included, cannot be ranked and are left out.
+    """
     has_price = F.col("o_totalprice").isNotNull() & ~F.isnan("o_totalprice")
     priced = ORDERS.read(spark, data_dir).where(F.col("o_custkey").isNotNull() & has_price)
     by_value = [F.desc("o_totalprice"), F.asc("o_orderkey")]
@@ -40,7 +43,8 @@ def top_orders_per_customer(spark: SparkSession, data_dir: str, count: int = 3)
 def customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's place in its customer's history, and the spending up to and including it.
 
-    Orders run by date, undated ones last, and then by order key.
+    Orders run by date, undated ones last, and then by order key; those without a customer are left
+    out. The total is null until the first price, and NaN from a NaN price on.
     """
     orders = ORDERS.read(spark, data_dir)
     steps = orders.where(F.col("o_custkey").isNotNull()).select(

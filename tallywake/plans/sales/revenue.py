@@ -1,5 +1,8 @@
 """Totals of revenue and order value.
 
+Order lines have no key, so equal lines all count. Nothing is rounded. A total skips nulls, is null
+if nothing is left, and is NaN if any of its terms is. Null is a group like any other.
+
 Large tables are summed per join key before each join, so a huge order or a dominant customer
 enters it as one row or a few. Join strategies are left to Spark, which broadcasts by size.
 """
@@ -20,7 +23,10 @@ SHIPPED_BY = datetime(1998, 9, 2)
 def pricing_summary(
     spark: SparkSession, data_dir: str, shipped_by: datetime = SHIPPED_BY
 ) -> DataFrame:
-    """Quantity, discounted revenue and mean discount of shipped lines, by flag and status."""
+    """Quantity, discounted revenue and mean discount of shipped lines, by flag and status.
+
+    A line is shipped if it has a ship date at or before the instant ``shipped_by``.
+    """
     return (
         LINEITEM.read(spark, data_dir)
         .where(F.col("l_shipdate") <= time_literal(shipped_by))
@@ -37,7 +43,8 @@ def pricing_summary(
 def revenue_by_nation_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounted revenue by the customer's nation and the year of the order.
 
-    Lines that cannot be followed all the way to a region are left out.
+    Lines that cannot be followed all the way to a region are left out. ``n_orders`` counts only
+    orders that have lines.
     """
     per_order = (
         LINEITEM.read(spark, data_dir)

@@ -24,6 +24,7 @@ class Source:
     schema: str
 
     def path_in(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,7 @@ class Source:
         return self.read_from(spark, self.path_in(data_dir))
 
     def read_from(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table, or a part of it, from any file or folder."""
         return spark.read.schema(self.schema).parquet(path)
 
     def stream_from(

@@ -1,3 +1,5 @@
+"""Time arithmetic in several session zones. The impossible times are made up for the tests."""
+
 from datetime import datetime
 
 import pytest

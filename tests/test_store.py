@@ -1,3 +1,5 @@
+"""Stores and work folders. The cut-off commit file is made up for the tests."""
+
 from pathlib import Path
 from types import SimpleNamespace
 
