@@ -1,7 +1,7 @@
 """Taking in each row of a feed once, however often and however late it is offered again.
 
-A *ledger* is a stored table of all rows taken in so far, partitioned by day of arrival. A row that
-is offered again has the ``received_at`` of its original, so only that day has to be searched, and
+A *ledger* is a stored table of all rows taken in so far, partitioned by week of arrival. A row that
+is offered again has the ``received_at`` of its original, so only that week has to be searched, and
 a row that arrived after everything in the ledger needs no search at all.
 """
 
@@ -16,7 +16,7 @@ from tallywake.sources.store import Store, Table
 def ledger_table(name: str, key: str, other_columns: str) -> Table:
     """The declaration of a ledger with the columns ``key``, ``received_at`` and some others."""
     schema = f"{key} bigint not null, received_at timestamp_ntz not null, {other_columns}"
-    return Table(name, schema, key=(key,), partition="date(received_at)")
+    return Table(name, schema, key=(key,), partition="trunc(date(received_at), 'week')")
 
 
 def unseen_rows(store: Store, ledger: Table, rows: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ def unseen_rows(store: Store, ledger: Table, rows: DataFrame) -> DataFrame:
     """
     if not store.partitions(ledger):
         return rows
-    last_day = max(store.partitions(ledger))
-    (latest,) = store.read(ledger, {last_day}).agg(to_epoch_micros(F.max("received_at"))).first()
+    last_week = max(store.partitions(ledger))
+    (latest,) = store.read(ledger, {last_week}).agg(to_epoch_micros(F.max("received_at"))).first()
     is_later = F.col("received_at") > from_epoch_micros(F.lit(latest))
-    seen = store.matching(ledger, rows.where(~((ledger.label() == last_day) & is_later)))
+    seen = store.matching(ledger, rows.where(~((ledger.label() == last_week) & is_later)))
     return without_keys(rows, seen.rows.select(*ledger.key), seen.at_most)

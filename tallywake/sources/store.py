@@ -145,12 +145,16 @@ class Store:
         return Matches(self.read(table, counts, narrow), at_most)
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write rows whose keys are distinct and new. Returns them, read from the written files."""
-        return self._scan(table, self._write(table, table.conform(rows)))
+        """Write rows whose keys are distinct and new. Returns them, read from the written files.
+
+        The rows are not shuffled, so every task writes a file to each partition that it meets.
+        """
+        return self._scan(table, self._write(table, table.conform(rows), regroup=False))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Write rows, each replacing the stored row of its key if its version is greater."""
-        self._write(table, latest_per_key(table.conform(rows), table.key, table.version))
+        newest = latest_per_key(table.conform(rows), table.key, table.version)
+        self._write(table, newest, regroup=table.partition is not None)
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition as one folder, after which it is read without a shuffle."""
@@ -210,16 +214,14 @@ class Store:
         winners = latest_per_key(narrow(self._scan(table, contested)), table.key, table.version)
         return winners.unionByName(narrow(self._scan(table, settled)))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
+    def _write(self, table: Table, rows: DataFrame, regroup: bool) -> list[_Folder]:
         path = f"{table.name}/{uuid.uuid4().hex}"
-        if table.partition is None:
-            # Rows with versions come out of a shuffle, which has already sized their files.
-            writer = (rows if table.version else rows.hint("rebalance")).write
-        else:
-            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-            labelled = rows.withColumn(_LABEL, F.expr(table.partition))
-            writer = labelled.hint("rebalance", _LABEL).write.partitionBy(_LABEL)
-        writer.parquet(f"{self._root.path}/{path}")
+        labels = {} if table.partition is None else {_LABEL: F.expr(table.partition)}
+        labelled = rows.withColumns(labels)
+        if regroup:
+            # Gathers a small partition into one file and splits a large one over several tasks.
+            labelled = labelled.hint("rebalance", *labels)
+        labelled.write.partitionBy(*labels).parquet(f"{self._root.path}/{path}")
         folders = [
             _Folder(table.name, label, folder, self._root.bytes_in(folder))
             for label, folder in self._paths_by_label(table, path).items()
@@ -238,7 +240,7 @@ class Store:
     def _merge_folders(self, table: Table, groups: list[list[_Folder]]) -> None:
         """Replace each group, which holds folders of one partition, by a single folder."""
         if merged := {folder for group in groups if len(group) > 1 for folder in group}:
-            self._write(table, self._current_rows(table, sorted(merged)))
+            self._write(table, self._current_rows(table, sorted(merged)), regroup=True)
             self._folders = [folder for folder in self._folders if folder not in merged]
 
 

@@ -56,9 +56,10 @@ def test_the_key_is_divided_and_the_result_unchanged(spark, crowded_dir, monkeyp
     assert found and all(cuts.count >= 2 for cuts in found)
 
 
-def test_a_crowded_day_is_written_by_several_tasks(spark, crowded_dir, tmp_path):
+def test_a_crowded_week_is_written_by_several_tasks(spark, crowded_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     start_sessions(session, ACTIVITY_LOG.path_in(crowded_dir), str(tmp_path)).awaitTermination()
     assert len(list(tmp_path.glob("session_events/*/part=2024-01-15/*.parquet"))) > 2
+    assert len(list(tmp_path.glob("sessions/*/part=2819_2819/*.parquet"))) > 1

@@ -9,7 +9,7 @@ from tests.support import assert_rows, at, folders_read, frame, physical_plan
 
 LEDGER = ledger_table("seen", "id", "note string")
 OFFERED = "id bigint, received_at timestamp_ntz"
-SEEN = [(1, at(days=-2)), (2, at(days=-1)), (3, at(10)), (4, at(150))]
+SEEN = [(1, at(weeks=-2)), (2, at(weeks=-1)), (3, at(10)), (4, at(150))]
 LATER = [(5, at(150, microseconds=1)), (6, at(days=1))]
 
 
@@ -22,11 +22,11 @@ def offer(spark, tmp_path):
     return lambda rows: unseen_rows(store, LEDGER, frame(session, OFFERED, rows))
 
 
-def test_only_the_days_of_the_offered_rows_are_searched(offer):
-    stragglers = [(7, at(days=-9)), (8, at(days=-2)), (9, at(150))]
+def test_only_the_weeks_of_the_offered_rows_are_searched(offer):
+    stragglers = [(7, at(weeks=-9)), (8, at(weeks=-2)), (9, at(150))]
     unseen = offer([SEEN[0], SEEN[3], *stragglers, *LATER])
     assert_rows(unseen, stragglers + LATER)
-    assert {path.name for path in folders_read(unseen)} == {"part=2024-03-08", "part=2024-03-10"}
+    assert {path.name for path in folders_read(unseen)} == {"part=2024-02-19", "part=2024-03-04"}
 
 
 def test_rows_newer_than_the_ledger_need_no_search(offer):
