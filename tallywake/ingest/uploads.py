@@ -60,7 +60,11 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_uploads(spark: SparkSession, lines_path: str, store_dir: str) -> None:
-    """Load the uploaded lines at ``lines_path`` that the store has not seen before."""
+    """Load the uploaded lines at ``lines_path`` that the store has not seen before.
+
+    Of several valid lines for one event, the one received last stands, and among those the greatest
+    ``line_id``. Files may be loaded in any order and again, but one load may hold a line only once.
+    """
     store = Store(spark, store_dir)
     new_lines = unseen_rows(store, LINES, UPLOAD_LINES.read_from(spark, lines_path))
     checked = store.insert(LINES, validate_lines(new_lines))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywake.operators.asof import asof_join
 from tallywake.operators.cube import cube_with_distinct
-from tallywake.operators.dedupe import latest_per_key
+from tallywake.operators.dedupe import distinct_events_and_users, latest_per_key
 from tallywake.operators.running import accumulate
 from tallywake.operators.sessions import link_spans
 from tallywake.operators.slices import SLICE, find_cuts
@@ -165,6 +165,14 @@ def test_cube_counts_any_64_bit_ids_exactly(spark, dice):
     )
 
 
+def test_events_and_users_are_each_listed_once_per_group(spark):
+    rows = [("a", 1, 5, 7), ("a", 2, 5, 7), ("a", 3, None, None), (None, 4, 0, 7)]
+    table = frame(spark, "g string, event_id int, cents int, user_id int", rows * 2)
+    events = [(*row[:3], None, 1) for row in rows]
+    users = [("a", None, None, 7, 0), ("a", None, None, None, 0), (None, None, None, 7, 0)]
+    assert_rows(distinct_events_and_users(table, ["g"], ["cents"]), events + users)
+
+
 def test_latest_per_key_keeps_the_whole_winning_row(spark):
     rows = [("old", 1, 1, 9), ("tie", 1, 2, 1), (None, 1, 2, 2), (None, 1, 2, 2), ("x", None, 0, 0)]
     table = frame(spark, "note string, k int, major int, minor int", rows)

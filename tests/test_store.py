@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallywake.sources import store as store_module
-from tallywake.sources.files import new_work_folder
+from tallywake.sources.files import materialized, new_work_folder
 from tallywake.sources.store import Store, Table
 from tests.support import assert_rows, folders_read, frame, physical_plan
 
@@ -120,6 +120,13 @@ def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert str(Path(first).parent) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_materialized_rows_are_read_from_the_shared_folder(spark):
+    rows = materialized(frame(spark, SCHEMA, [(1, None, "")]), "job")
+    (folder,) = folders_read(rows)
+    assert str(folder.parent) == spark.conf.get("spark.checkpoint.dir")
+    assert_rows(rows, [(1, None, "")])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -142,6 +142,12 @@ def test_windows_survive_a_crash(spark, out, feed_windows, crash_at_next_commit)
     assert_rows(sliding_windows.read_untimely_events(spark, out).select("event_id"), [(3,)])
 
 
+def test_an_event_without_an_id_fails_its_whole_batch(spark, out, feed_windows):
+    with pytest.raises(StreamingQueryException, match="event_id is null"):
+        feed_windows([event(1, at(0)), event(None, at(1))])
+    assert_rows(sliding_windows.read_windows(spark, out), [])
+
+
 def test_windows_of_shuffled_batches_match_sql(messy_dir, feed_windows):
     expected = run_sql(messy_dir, sql_for(sliding_windows.stream_sliding_windows))
     assert_rows(feed_windows(*shuffled_files(messy_dir, 4)), tuples(expected))
