@@ -55,6 +55,12 @@ def messy_dir(tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=2)
 
 
+@pytest.fixture(params=["keys broadcast", "too many keys"])
+def either_lookup(request, monkeypatch):
+    if request.param == "too many keys":
+        monkeypatch.setattr("tallywake.operators.joins.MAX_BROADCAST_KEYS", 16)
+
+
 def shuffled_files(data_dir, count):
     rows = tuples(run_sql(data_dir, "FROM activity_log"))
     return [rows[number::count] for number in range(count)]
@@ -148,6 +154,7 @@ def test_an_event_without_an_id_fails_its_whole_batch(spark, out, feed_windows):
     assert_rows(sliding_windows.read_windows(spark, out), [])
 
 
+@pytest.mark.usefixtures("either_lookup")
 def test_windows_of_shuffled_batches_match_sql(messy_dir, feed_windows):
     expected = run_sql(messy_dir, sql_for(sliding_windows.stream_sliding_windows))
     assert_rows(feed_windows(*shuffled_files(messy_dir, 4)), tuples(expected))
@@ -201,6 +208,7 @@ def test_sessions_survive_a_crash(feed_sessions, crash_at_next_commit):
     assert_rows(feed_sessions([event(4, at(70))]), [(1, at(0), at(70), 4, 0)])
 
 
+@pytest.mark.usefixtures("either_lookup")
 def test_sessions_of_shuffled_batches_match_sql(messy_dir, feed_sessions, monkeypatch):
     monkeypatch.setattr("tallywake.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
     expected = run_sql(messy_dir, sql_for(live_sessions.stream_sessions))
