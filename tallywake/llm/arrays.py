@@ -64,6 +64,12 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def to_strings(texts: pa.Array) -> list[str]:
+    """Python strings, with null as empty and a stand-in for bytes that are not UTF-8."""
+    encoded = texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
@@ -79,11 +85,11 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
     codes: np.ndarray
-    vocabulary: list[bytes]
+    vocabulary: pa.Array
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary)
+        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
         return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.codes]
 
 
@@ -105,5 +111,5 @@ def find_words(
         edges[words + 1],
         np.searchsorted(starts, bounds),
         encoded.indices.to_numpy(),
-        encoded.dictionary.to_pylist(),
+        encoded.dictionary,
     )

@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywake.llm.arrays import bounds_of, portions, ranges, run_bounds, text_chunks, unpack
+from tallywake.llm.arrays import (
+    bounds_of,
+    portions,
+    ranges,
+    run_bounds,
+    text_chunks,
+    to_strings,
+    unpack,
+)
 from tallywake.llm.corpus import on_all_cores
 from tallywake.llm.tables import BENCHMARK, DOCUMENTS
 from tallywake.sources.files import materialized
@@ -152,13 +160,9 @@ def _normalised(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return chars[is_kept], is_kept
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
-
-
 def _passages(items: pa.RecordBatch, matching: Matching, folding: np.ndarray) -> pa.RecordBatch:
     rows, passages, size = [], [], matching.passage_chars
-    for row, text in enumerate(_strings(items["text"])):
+    for row, text in enumerate(to_strings(items["text"])):
         chars = _normalised(f"{text} ", folding)[0][:-1]
         if len(chars) >= matching.min_chars:
             last = max(0, len(chars) - size)
@@ -199,7 +203,7 @@ def _indexed(passages: pa.Table, q: int) -> _Block:
 def _leaks(texts: pa.Array, block: _Block, matching: Matching, folding: np.ndarray) -> pa.Array:
     """Searches all texts as one, with barriers between them that are too long to be edited out."""
     reach = int(matching.max_edits(matching.passage_chars)) + 1
-    strings = _strings(texts)
+    strings = to_strings(texts)
     lengths = np.array([len(text) for text in strings])
     chars, is_kept = _normalised((_BARRIER * reach).join([*strings, ""]), folding)
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from array import array
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallywake.llm.arrays import find_words, is_space, lower_ascii, unpack
+from tallywake.llm.arrays import find_words, is_space, lower_ascii, pack, to_strings, unpack
 
 _CACHED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 128
 _PROBE = " It's  one, two.\n\tÉté... 34,5 x.y "
 
 
@@ -28,39 +28,60 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._type = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "I"
-        self._end = array(self._type, [end_id]).tobytes()
+        tokens = self._tokenizer.get_vocab()
+        self.width = 2 if max(end_id, *tokens.values()) < 2**16 else 4
+        self._end = end_id.to_bytes(self.width, "little")
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in tokens.items() if token.endswith(suffix)]] = True
+
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        self.width = len(self._end)
-        if by_word and self._from_words(pa.array([_PROBE])) != self._ids([_PROBE.encode()]):
+        self._known = self._known_ids = pa.array([], pa.binary())
+        if by_word and self._from_words(pa.array([_PROBE])) != [self._ids(_PROBE).tobytes()]:
             raise ValueError("this tokenizer does not encode a text word by word")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if self._by_word:
             return [ids + self._end for ids in self._from_words(texts)]
-        whole = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return [ids + self._end for ids in self._ids(whole)]
+        return [self._ids(text).tobytes() + self._end for text in to_strings(texts)]
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [array(self._type, encoding.ids).tobytes() for encoding in encodings]
-        return packed
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, f"<u{self.width}")
 
     def _from_words(self, texts: pa.Array) -> list[bytes]:
         data, bounds = unpack(texts)
-        before = np.roll(lower_ascii(data), 1)
-        follows_letter = (before >= ord("a")) & (before <= ord("z"))
+        follows_letter = np.roll(lower_ascii(data), 1) - np.uint8(ord("a")) < 26
         is_mark = (data == ord(".")) | (data == ord(","))
         words = find_words(data, bounds, ~is_space(data), cut_before=follows_letter & is_mark)
-
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words.vocabulary if word not in self._known]
-        self._known.update(zip(new, self._ids(new)))
-        per_word = pa.array([self._known[word] for word in words.vocabulary], pa.large_binary())
-        ids, word_bounds = unpack(per_word.take(words.codes))
+        ids, word_bounds = unpack(self._look_up(words.vocabulary).take(words.codes))
         return [ids[start:end].tobytes() for start, end in pairwise(word_bounds[words.bounds])]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, encoding and keeping those that are not known yet."""
+        known, known_ids = self._known[:_CACHED_WORDS], self._known_ids[:_CACHED_WORDS]
+        # Known words that do not occur here all go to a spare last place.
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(known, words).fill_null(-1).to_numpy()] = np.arange(len(known))
+        new = np.flatnonzero(places[:-1] < 0)
+        strings = np.array(to_strings(words.take(new)), object)
+        is_plain = np.fromiter(map(str.isalpha, strings), bool, len(new))
+        new, plain = np.concatenate((new[is_plain], new[~is_plain])), strings[is_plain]
+
+        calls = (plain[at : at + _WORDS_PER_CALL] for at in range(0, len(plain), _WORDS_PER_CALL))
+        encoded = [*map(self._together, calls), self._one_by_one(strings[~is_plain])]
+        places[new] = len(known) + np.arange(len(new))
+        self._known = pa.concat_arrays([known, words.take(new)])
+        self._known_ids = pa.concat_arrays([known_ids, *encoded])
+        return self._known_ids.take(places[:-1])
+
+    def _together(self, plain_words: np.ndarray) -> pa.Array:
+        """Words of letters in one call, if the tokens mark just one end for each."""
+        ids = self._ids(" ".join(plain_words))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(plain_words):
+            return self._one_by_one(plain_words)
+        return pack(ids, np.append(0, ends))
+
+    def _one_by_one(self, words: np.ndarray) -> pa.Array:
+        return pa.array([self._ids(word).tobytes() for word in words], pa.binary())

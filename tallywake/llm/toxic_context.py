@@ -40,8 +40,8 @@ class Reading:
 
         self.words = find_words(lower, bounds, in_word)
         plain = bytes.maketrans(_DISGUISES, _DISGUISED)
-        listed = b"\n".join([*self.words.vocabulary, b""]).translate(plain)
-        self.vocabulary = listed.decode(errors="replace").lower().split("\n")[:-1]
+        listed = b"\n".join([*self.words.vocabulary.to_numpy(zero_copy_only=False), b""])
+        self.vocabulary = listed.translate(plain).decode(errors="replace").lower().split("\n")[:-1]
 
     def rows_of(self, places: np.ndarray) -> np.ndarray:
         """The text in which each of the words at ``places`` stands."""
