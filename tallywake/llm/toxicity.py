@@ -1,9 +1,9 @@
 """Toxicity scores from a lexicon that is learnt from labels and tolerates misspellings.
 
-Spark counts the words and word stems of the examples; those found mostly in toxic ones join a few
-common insults in the lexicon. Each term then gets, for every number of edits, the chance that one
-use of it makes a text toxic. So a term that resembles harmless words counts only when spelt right,
-and one that merely accompanies abuse fades out. Scoring is a single pass without a shuffle.
+Spark counts the words and word stems of the examples. Of those found mostly in toxic ones, the ones
+that best account for these examples join a few common insults in the lexicon. Each term then gets,
+for every number of edits, the chance that one use of it makes a text toxic, so a term that resembles
+harmless words counts only when spelt right. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +35,9 @@ SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "m
 _MIN_TOXIC_USES = 3
 _TOXIC_PER_CLEAN_USE = 4
 _STEM_LETTERS = range(4, 10)
-_SEED_CHANCE, _KEPT_PER_EDIT, _LEAST_CHANCE = 0.9, 0.75, 0.1
-_PRIOR_USES = 2.0
-_ITERATIONS = 30
+_LEAST_GAIN, _EVEN_GAIN = 1.5, 5.0
+_SEED_CHANCE, _PRIOR_USES, _ITERATIONS = 0.9, 4.0, 20
+_SPELLINGS = MAX_EDITS + 1
 
 
 class ToxicityModel(NamedTuple):
@@ -62,10 +63,10 @@ def fit_toxicity_model(
     examples = labelled_examples(docs, labels, "toxic", max_examples)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     examples = materialized(examples.repartition(cores), "toxic-examples")
-    terms = list(dict.fromkeys([*seed_terms, *_candidate_terms(examples, max_terms)]))
-    chances = _fit_chances(_uses(examples, terms), np.isin(terms, list(seed_terms)))
-    useful = np.flatnonzero(chances[:, 0] >= _LEAST_CHANCE)
-    return ToxicityModel([terms[number] for number in useful], chances[useful])
+    candidates = _candidate_terms(examples, max_terms)
+    priors = _chosen_terms(candidates, _uses(examples.where("label = 1"), list(candidates)))
+    priors |= dict.fromkeys(seed_terms, _SEED_CHANCE)
+    return ToxicityModel(list(priors), _fit_chances(priors, _uses(examples, list(priors))))
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -77,7 +78,8 @@ def toxicity_score(model: ToxicityModel) -> Column:
     terms, chances = model.terms, model.chances.tolist()
 
     def chance(matches: tuple) -> float:
-        return min(0.999, 1 - math.prod(1 - chances[term][edits] for term, edits in matches))
+        misses = (1 - chances[term][edits] for term, edits in _counted(matches))
+        return min(0.999, 1 - math.prod(misses))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -113,6 +115,11 @@ def _is_held_out() -> Column:
     return in_fold(0, 5)
 
 
+def _counted(matches: tuple) -> list[tuple[int, int]]:
+    """A word's exact matches or, if it has none, the one term that it most likely misspells."""
+    return [match for match in matches if match[1] == 0] or [min(matches, key=lambda m: m[1])]
+
+
 def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Reading, pa.RecordBatch]]:
     for batch in batches:
         for texts in text_chunks(batch["text"]):
@@ -136,8 +143,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidate_terms(examples: DataFrame, at_most: int) -> list[str]:
-    """Words, and stems from which several toxic words branch off, that clean texts seldom use."""
+def _candidate_terms(examples: DataFrame, at_most: int) -> dict[str, int]:
+    """Words, and stems from which several toxic words branch off, with their few clean uses."""
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     words = examples.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
     word, toxic = F.col("word"), F.col("toxic")
@@ -155,7 +162,7 @@ def _candidate_terms(examples: DataFrame, at_most: int) -> list[str]:
         .where(F.col("branches") | ~F.col("term").endswith(STEM))
         .where((toxic >= _MIN_TOXIC_USES) & (toxic >= _TOXIC_PER_CLEAN_USE * F.col("clean")))
     )
-    return [row.term for row in terms.orderBy(F.desc("toxic"), "term").limit(at_most).collect()]
+    return dict(terms.orderBy(F.desc("toxic"), "term").limit(at_most)["term", "clean"].collect())
 
 
 def _uses(examples: DataFrame, terms: list[str]) -> pa.Table:
@@ -167,9 +174,9 @@ def _uses(examples: DataFrame, terms: list[str]) -> pa.Table:
             matches, codes = list(map(lexicon.matches, reading.vocabulary)), reading.words.codes
             hits = np.flatnonzero(np.array(list(map(bool, matches)), bool)[codes])
             uses = Counter(
-                (row, term * (MAX_EDITS + 1) + edits)
+                (row, term * _SPELLINGS + edits)
                 for row, code in zip(reading.rows_of(hits).tolist(), codes[hits].tolist())
-                for term, edits in matches[code]
+                for term, edits in _counted(matches[code])
             )
             rows, spellings = np.array(list(uses), np.int64).reshape(-1, 2).T
             columns = {name: some[name].take(rows) for name in ("example", "label")}
@@ -181,25 +188,44 @@ def _uses(examples: DataFrame, terms: list[str]) -> pa.Table:
     return uses.toArrow().sort_by([("example", "ascending"), ("spelling", "ascending")])
 
 
-def _fit_chances(uses: pa.Table, is_seed: np.ndarray) -> np.ndarray:
+def _chosen_terms(clean_uses: dict[str, int], toxic_uses: pa.Table) -> dict[str, float]:
+    """A greedy cover of the toxic examples, with a first guess at each term's chance.
+
+    An example is worth less the more uses of chosen terms it holds. So the ordinary words of a toxic
+    text with many near copies, which all look as telling as its insults, are mostly passed over.
+    """
+    terms, cost = list(clean_uses), np.array(list(clean_uses.values())) / 2
+    exact = toxic_uses.filter(toxic_uses["spelling"].to_numpy() % _SPELLINGS == 0)
+    example = np.unique(exact["example"].to_numpy(), return_inverse=True)[1]
+    term, count = exact["spelling"].to_numpy() // _SPELLINGS, exact["uses"].to_numpy()
+    covered, chosen = np.ones(len(example)), {}
+    while len(exact):
+        gains = np.bincount(term, np.log2(1 + count / covered[example]), len(terms)) - cost
+        if gains[best := gains.argmax()] < _LEAST_GAIN:
+            break
+        chosen[terms[best]] = gains[best] / (gains[best] + _EVEN_GAIN)
+        covered[example[term == best]] += count[term == best]
+        cost[[fnmatchcase(other, terms[best]) for other in terms]] = np.inf
+    return chosen
+
+
+def _fit_chances(priors: dict[str, float], uses: pa.Table) -> np.ndarray:
     """Expectation-maximisation for a model in which any one use can make a text toxic.
 
-    Each chance is drawn towards a prior: 0 for a learnt term, high for a seed term, and for a
-    misspelling a share of the chance of the right spelling.
+    Each chance is drawn towards its prior, which falls with every edit, and faster for short terms.
     """
     example, label, spelling, count = (column.to_numpy() for column in uses.columns)
     example = np.unique(example, return_inverse=True)[1]
-    discounts = _KEPT_PER_EDIT ** np.arange(MAX_EDITS + 1)
-    chances = np.outer(np.full(len(is_seed), 0.5), discounts)
+    per_edit = np.array([max(0, 1 - 2.5 / len(term)) for term in priors])
+    prior = np.array(list(priors.values()))[:, None] * per_edit[:, None] ** np.arange(_SPELLINGS)
 
     def per_spelling(values: np.ndarray) -> np.ndarray:
-        return np.bincount(spelling, values, chances.size).reshape(chances.shape)
+        return np.bincount(spelling, values, prior.size).reshape(prior.shape)
 
+    chances = prior
     for _ in range(_ITERATIONS):
         chance = chances.ravel()[spelling]
         explained = 1 - 0.99 * np.exp(np.bincount(example, count * np.log1p(-chance)))
         credit = per_spelling(label * count * chance / explained[example])
-        prior = np.outer(chances[:, 0], discounts)
-        prior[:, 0] = _SEED_CHANCE * is_seed
         chances = (credit + _PRIOR_USES * prior) / (per_spelling(count) + _PRIOR_USES)
     return chances
