@@ -3,8 +3,8 @@
 ``from_json`` ignores trailing text, reads any value as a string, and reports a mistyped value in
 the same way as broken syntax. So texts are parsed as variants, which keep each value's JSON type.
 
-Spark's parser also refuses objects that repeat a key, nesting about 1,000 deep, numbers of more
-than 1,000 digits and keys of more than 50,000 characters.
+A long text that the parser refuses gets a second try without the parts that are too large for it.
+An object that repeats a key is refused.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from tallywake.functions.oversized_json import PIECES, within_parser_limits
+
 _END_MARK = secrets.randbits(63)
+_SHORTEST_OVERSIZED = 1_000
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -34,9 +37,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     and arrays. Keys are case-sensitive. A value that is absent or of another type reads as null.
     """
     schema = StructType.fromDDL(fields)
-    # The parser stops after the first value, so it is given [text, mark]. No text knows the mark,
-    # so the mark comes second only if nothing trails the text's own value.
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+    inner = F.trim(text, F.lit(" \t\r\n"))
+    may_be_oversized = (
+        (F.octet_length(text) > _SHORTEST_OVERSIZED) & inner.startswith("{") & inner.endswith("}")
+    )
+    pair = F.coalesce(_marked(text), F.when(may_be_oversized, _marked(within_parser_limits(text))))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == _END_MARK
     untyped = F.try_variant_get(name, "$[0]", _with_variant_leaves(schema).simpleString())
     return (
@@ -52,6 +57,14 @@ def may_have_key(text: Column, key: str) -> Column:
     return text.contains(f'"{key}"') | text.contains("\\u")
 
 
+def _marked(text: Column) -> Column:
+    """The parser stops after the first value, so it is given [text, mark].
+
+    No text knows the mark, so the mark comes second only if nothing trails the text's own value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+
+
 def _with_variant_leaves(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in kind])
@@ -71,4 +84,7 @@ def _typed(value: Column, kind: DataType) -> Column:
         return F.transform(value, lambda element: _typed(element, kind.elementType))
     if kind not in (StringType(), LongType()):
         raise ValueError(f"JSON values cannot be read as {kind.simpleString()}")
-    return F.when(F.schema_of_variant(value) == kind.simpleString().upper(), value.try_cast(kind))
+    exact = F.when(F.schema_of_variant(value) == kind.simpleString().upper(), value.try_cast(kind))
+    if kind == LongType():
+        return exact
+    return exact.otherwise(F.array_join(F.try_variant_get(value, f"$.{PIECES}", "array<string>"), ""))

@@ -92,6 +92,34 @@ def test_randomly_damaged_texts(spark):
     assert_read_like_python(spark, [damaged() for _ in range(20_000)])
 
 
+def test_a_second_try_changes_nothing_but_the_oversized_part(spark):
+    places = ['"n":@', '"s":@', '"o":@', '"a":[@,{"s":@}]']
+    texts = ["{" + place.replace("@", value) + "}" for place in places for value in VALUES]
+    texts += [text for text in TEXTS if text and "{" in text]
+    assert_read_like_python(spark, [t.replace("{", f'{{"big":{"9" * 1_001},', 1) for t in texts])
+
+
+def test_long_numbers_keys_and_strings(spark):
+    digits, letters = "9" * 1_200, r'a\"]\ud83d\ude00' * 30_000
+    numbers = ["@", "-@", "0.@", "1e-@", "0@", "@.", "@-1", "+@", "@x", '"@"', "@ @"]
+    keys = ['"@":1', '"@" :1,"@2":1', '"@"', '"@\t":1', r'"@\u12":1', '"@:1', '"@":1,"s":"@"']
+    assert_read_like_python(
+        spark,
+        [f'{{"s":"x","n":{number.replace("@", digits)}}}' for number in numbers]
+        + [f'{{"n":1,{key.replace("@", letters)}}}' for key in keys]
+        + [f'{{"s":"{"x" * 20_000_001}"}}'],
+    )
+
+
+@pytest.mark.parametrize("depth", [510, 511, 512, 513, 1_500])
+def test_deep_nesting_is_checked_at_every_level(spark, depth):
+    def nested(core, last=""):
+        return '{"n":1,"z":' + '[{"k":' * depth + core + "}]" * (depth - 1) + (last or "}]") + "}"
+
+    cores = ["[]", '"]}"', "7", "", "[7,]", "[}", "7}]7[{", "[", "]", "null null"]
+    assert_read_like_python(spark, [*map(nested, cores), nested("7", "]}"), nested("7", "}}")])
+
+
 def test_an_object_that_repeats_a_key_is_refused(spark):
     rows = frame(spark, "text string", [('{"n":1,"n":2}',), ('{"n":1,"z":{"a":1,"a":1}}',)])
     parsed = with_json_object(rows, "json", F.col("text"), FIELDS)
@@ -109,7 +137,7 @@ def test_variant_arrays_keep_elements_of_every_type(spark):
 def test_filters_do_not_repeat_the_parse(spark):
     parsed = with_json_object(spark.range(3), "json", F.col("id").cast("string"), FIELDS)
     plan = physical_plan(parsed.where("json.n > 0 AND json.s IS NOT NULL").select("json.o.s"))
-    assert (plan.count("from_json("), plan.count("parseJson(")) == (0, 1)
+    assert (plan.count("from_json("), plan.count("parseJson(concat([, cast(id#")) == (0, 1)
 
 
 def test_types_that_would_need_converting_are_refused(spark):
