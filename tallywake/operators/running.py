@@ -34,7 +34,31 @@ def accumulate(
     aggregate of all earlier slices, so the rows are still shuffled only once. Finding the cuts runs
     a small job at once; give ``n_rows``, even roughly, where counting ``rows`` would be costly.
     """
-    cuts = find_cuts(rows, key, order, rows.count() if n_rows is None else n_rows, min_slice_rows)
+    cuts = cuts_for(rows, key, order, n_rows, min_slice_rows)
+    return accumulate_in_slices(rows, key, order, aggregates, cuts, inclusive=inclusive)
+
+
+def cuts_for(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    n_rows: int | None = None,
+    min_slice_rows: int = MIN_SLICE_ROWS,
+) -> Cuts | None:
+    """The cuts for ``accumulate_in_slices``. ``rows`` may be a cheaper stand-in for its input."""
+    return find_cuts(rows, key, order, rows.count() if n_rows is None else n_rows, min_slice_rows)
+
+
+def accumulate_in_slices(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    aggregates: Aggregates,
+    cuts: Cuts | None,
+    *,
+    inclusive: bool = True,
+) -> DataFrame:
+    """``accumulate`` with given cuts. Without any, successive calls share one shuffle."""
     if cuts is None:
         return _running(rows, aggregates, Window.partitionBy(*key).orderBy(*order), inclusive)
 

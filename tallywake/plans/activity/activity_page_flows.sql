@@ -8,16 +8,17 @@ WITH parsed AS (
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
         AND translate(trim(event_type, ' '), 'VIEW', 'view') = 'view'
 ), views AS (
-    SELECT event_id, user_id, ts, doc ->> '$.page.path' AS path
+    SELECT event_id, user_id, ts,
+           CASE WHEN json_type(doc, '$.page.path') = 'VARCHAR'
+                THEN nullif(doc ->> '$.page.path', '') END AS path
     FROM parsed
-    WHERE json_type(doc, '$.page.path') = 'VARCHAR' AND path <> ''
 ), moves AS (
-    SELECT user_id, path AS to_path,
-           CASE WHEN ts <= lag(ts) OVER in_order + INTERVAL 30 MINUTE
-                THEN lag(path) OVER in_order END AS from_path
+    SELECT user_id, path AS to_path, lag(path) OVER in_order AS previous,
+           coalesce(ts > lag(ts) OVER in_order + INTERVAL 30 MINUTE, true) AS is_landing
     FROM views
     WINDOW in_order AS (PARTITION BY user_id ORDER BY ts, event_id)
 )
-SELECT from_path, to_path, count(*) AS n_views, count(DISTINCT user_id) AS n_users
+SELECT is_landing, if(is_landing, NULL, previous) AS from_path, to_path,
+       count(*) AS n_views, count(DISTINCT user_id) AS n_users
 FROM moves
-GROUP BY from_path, to_path
+GROUP BY ALL

@@ -1,16 +1,18 @@
-WITH cohorts AS (
-    SELECT user_id, min(received_at)::DATE AS cohort_date
+WITH active AS (
+    SELECT DISTINCT user_id,
+           if(ts BETWEEN received_at - INTERVAL 30 DAY AND received_at, ts, received_at)::DATE AS day
     FROM activity_log
     WHERE user_id IS NOT NULL
-    GROUP BY user_id
+), cohorts AS (
+    SELECT user_id, min(day) AS cohort_date FROM active GROUP BY user_id
 ), sizes AS (
     SELECT cohort_date, count(*) AS cohort_size FROM cohorts GROUP BY cohort_date
 )
 SELECT cohort_date,
-       (received_at::DATE - cohort_date)::INTEGER AS days_later,
-       count(DISTINCT user_id) AS n_users,
-       count(DISTINCT user_id) / cohort_size AS share_of_cohort
-FROM activity_log
+       (day - cohort_date)::INTEGER AS days_later,
+       count(*) AS n_users,
+       count(*) / cohort_size AS share_of_cohort
+FROM active
 JOIN cohorts USING (user_id)
 JOIN sizes USING (cohort_date)
 GROUP BY cohort_date, days_later, cohort_size

@@ -1,23 +1,21 @@
 """What users do next: from page to page, from a referrer to a purchase, and through a funnel.
 
-Only events with a user and a time are part of a journey. Ordering a dominant user's events takes
-several passes, so each report first writes the few columns that it needs to the shared folder.
+Only events with a user and a time are part of a journey.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywake.functions.event_types import has_type
-from tallywake.functions.measures import sum_or_zero
 from tallywake.functions.strict_json import may_have_key, with_json_object
 from tallywake.operators.asof import asof_join
 from tallywake.operators.dedupe import distinct_events
-from tallywake.operators.running import accumulate
+from tallywake.operators.running import accumulate_in_slices, cuts_for
 from tallywake.operators.sessions import SESSION_GAP, with_user_and_time
+from tallywake.operators.slices import Cuts
 from tallywake.sources.files import materialized
 from tallywake.sources.tables import ACTIVITY_LOG
 
@@ -25,28 +23,32 @@ ATTRIBUTION_PERIOD = timedelta(days=7)
 FUNNEL_STEPS = ("view", "click", "purchase")
 FUNNEL_PERIOD = timedelta(days=1)
 
+_FUNNEL_TIMELINE = ["user_id", "app_id"], ["ts", "step"]
+
 
 def activity_page_flows(
     spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
     """How often, and by how many users, each page was viewed straight after each other page.
 
-    ``from_path`` is null where the user had viewed no page for longer than ``gap``, so those rows
-    are the landing pages. Simultaneous views run by ``event_id``.
+    A view is a landing if the user had viewed nothing for longer than ``gap``; it then has no
+    ``from_path``. Any other null path is a view whose page is unknown, which still takes its place
+    in the user's journey. Simultaneous views run by ``event_id``.
     """
-    deliveries = ACTIVITY_LOG.read(spark, data_dir).where(has_type("view"))
-    views = materialized(_events_with_page_field(deliveries, "path"), "page-views")
-    moves = accumulate(
-        views.withColumn("previous", F.struct("ts", "event_id", "path")),
-        key=["user_id"],
-        order=["ts", "event_id"],
-        aggregates={"previous": F.max},
-        inclusive=False,
-    )
-    from_path = F.when(_is_within(gap, since="previous.ts"), F.col("previous.path"))
-    return moves.groupBy(from_path.alias("from_path"), F.col("path").alias("to_path")).agg(
-        F.count("*").alias("n_views"), F.count_distinct("user_id").alias("n_users")
-    )
+    deliveries = ACTIVITY_LOG.read(spark, data_dir)
+    viewed = with_user_and_time(deliveries.where(has_type("view")))
+    timeline = ["user_id"], ["ts", "event_id"]
+    cuts = cuts_for(viewed, *timeline, n_rows=deliveries.count())
+
+    views = distinct_events(_with_page_field(viewed, "path"), "user_id", "ts", "path")
+    views = views.withColumn("previous", F.struct("ts", "event_id", "path"))
+    moves = accumulate_in_slices(views, *timeline, {"previous": F.max}, cuts, inclusive=False)
+    goes_on = F.coalesce(_is_within(gap, since="previous.ts"), F.lit(False))
+    return moves.groupBy(
+        (~goes_on).alias("is_landing"),
+        F.when(goes_on, F.col("previous.path")).alias("from_path"),
+        F.col("path").alias("to_path"),
+    ).agg(F.count("*").alias("n_views"), F.count_distinct("user_id").alias("n_users"))
 
 
 def purchase_attribution(
@@ -54,29 +56,41 @@ def purchase_attribution(
 ) -> DataFrame:
     """Purchases, buyers and money by the site that last referred the buyer.
 
-    A referral is an event with a ``page.ref``, at the time of the purchase or up to ``period``
-    before it. Purchases without one count under a null ``referrer``, so every purchase counts once.
+    A referral is an event whose ``page.ref`` is a URL with a host, at the time of the purchase or up
+    to ``period`` before it; the ``site`` is that host in lower case. Purchases without one count
+    under a null site, so each counts once. A negative amount is a refund and no purchase. Nothing
+    says which purchase it undoes, so refunds are placed like purchases, in columns of their own.
     """
     deliveries = ACTIVITY_LOG.read(spark, data_dir)
     bought = distinct_events(
         deliveries.where(has_type("purchase")), "user_id", "ts", "amount_cents"
     )
-    referrals = _events_with_page_field(deliveries, "ref").withColumnsRenamed(
-        {"ts": "referred_at", "event_id": "referral_id"}
+    referred = with_user_and_time(deliveries).where(may_have_key(F.col("props"), "ref"))
+    # Only the origin is parsed, so that a stray character further on does not hide the host.
+    origin = F.regexp_extract("ref", "^[^/?#]*//[^/?#]*", 0)
+    referrals = _with_page_field(referred, "ref").select(
+        "user_id",
+        F.col("ts").alias("referred_at"),
+        F.col("event_id").alias("referral_id"),
+        F.lower(F.try_parse_url(origin, F.lit("HOST"))).alias("host"),
     )
-    purchases = asof_join(
-        materialized(bought, "purchases"),
-        materialized(referrals, "referrals"),
+    payments = asof_join(
+        bought,
+        referrals.where(F.col("host").isNotNull()),
         key=["user_id"],
         time="ts",
         valid_from="referred_at",
         tie_break="referral_id",
+        n_rows=deliveries.count(),
     )
-    referrer = F.when(_is_within(period, since="referred_at"), F.col("ref"))
-    return purchases.groupBy(referrer.alias("referrer")).agg(
-        F.count("*").alias("n_purchases"),
-        F.count_distinct("user_id").alias("n_buyers"),
-        sum_or_zero("amount_cents").alias("sum_cents"),
+    site, cents = F.when(_is_within(period, since="referred_at"), F.col("host")), F.col("amount_cents")
+    is_refund = F.coalesce(cents < 0, F.lit(False))
+    return payments.groupBy(site.alias("site")).agg(
+        F.count_if(~is_refund).alias("n_purchases"),
+        F.count_distinct(F.when(~is_refund, F.col("user_id"))).alias("n_buyers"),
+        F.sum(F.greatest(cents, F.lit(0))).alias("sum_cents"),
+        F.count_if(is_refund).alias("n_refunds"),
+        F.sum(F.least(cents, F.lit(0))).alias("refund_cents"),
     )
 
 
@@ -96,9 +110,14 @@ def activity_funnel(
         raise ValueError("a funnel needs steps of different event types")
     numbered = dict(enumerate(steps, start=1))
     step = F.coalesce(*(F.when(has_type(kind), number) for number, kind in numbered.items()))
-    deliveries = with_user_and_time(ACTIVITY_LOG.read(spark, data_dir))
+    deliveries = ACTIVITY_LOG.read(spark, data_dir)
     actions = deliveries.select("app_id", "user_id", "ts", step.alias("step")).dropna().distinct()
-    progress = _funnel_progress(materialized(actions, "funnel-actions"), len(steps), period)
+    if cuts := cuts_for(actions, *_FUNNEL_TIMELINE, n_rows=deliveries.count()):
+        ordinary = _funnel_progress(actions.where(~cuts.is_cut_key), len(steps), period)
+        dominant = _funnel_progress(actions.where(cuts.is_cut_key), len(steps), period, cuts)
+        progress = ordinary.unionByName(dominant)
+    else:
+        progress = _funnel_progress(actions, len(steps), period)
     furthest = progress.groupBy("app_id", "user_id").agg(F.max("step").alias("furthest"))
 
     def outcome(number: int, kind: str) -> Column:
@@ -114,29 +133,29 @@ def activity_funnel(
     return furthest.groupBy("app_id").agg(F.inline(outcomes))
 
 
-def _funnel_progress(actions: DataFrame, n_steps: int, period: timedelta) -> DataFrame:
-    """The actions that start or continue an attempt, with ``entered_at``, its latest start."""
-    reached = [actions.where(F.col("step") == 1).withColumn("entered_at", F.col("ts"))]
-    for step in range(2, n_steps + 1):
-        is_this_step = F.col("step") == step
-        timeline = reached[-1].unionByName(actions.where(is_this_step), allowMissingColumns=True)
-        attempts = accumulate(
-            timeline,
-            key=["user_id", "app_id"],
-            order=["ts", "step"],
-            aggregates={"entered_at": F.max},
-        )
-        in_time = attempts.where(is_this_step & _is_within(period, since="entered_at"))
-        reached.append(materialized(in_time, "funnel-step") if step < n_steps else in_time)
-    return reduce(DataFrame.unionByName, reached)
-
+def _funnel_progress(
+    actions: DataFrame, n_steps: int, period: timedelta, cuts: Cuts | None = None
+) -> DataFrame:
+    """The actions that start or continue an attempt, with ``entered_at``, its latest start.
 
-def _events_with_page_field(deliveries: DataFrame, field: str) -> DataFrame:
-    """The events whose properties hold a non-empty string at ``page.<field>``, with that string."""
-    candidates = with_user_and_time(deliveries).where(may_have_key(F.col("props"), field))
-    parsed = with_json_object(candidates, "json", F.col("props"), f"page struct<{field}: string>")
-    text = F.col("json.page")[field]
-    return distinct_events(parsed.where(text != ""), "user_id", "ts", text.alias(field))
+    All steps share one shuffle. Users who are cut into slices are read twice per step, so their
+    rows are written out in between.
+    """
+    entered_at = F.col("entered_at")
+    rows = actions.withColumn("entered_at", F.when(F.col("step") == 1, F.col("ts")))
+    for step in range(2, n_steps + 1):
+        rows = rows.withColumn("offered", F.when(F.col("step") == step - 1, entered_at))
+        rows = materialized(rows, "funnel-step") if cuts else rows
+        rows = accumulate_in_slices(rows, *_FUNNEL_TIMELINE, {"offered": F.max}, cuts)
+        goes_on = (F.col("step") == step) & _is_within(period, since="offered")
+        rows = rows.withColumn("entered_at", F.when(goes_on, F.col("offered")).otherwise(entered_at))
+    return rows.where(entered_at.isNotNull())
+
+
+def _with_page_field(deliveries: DataFrame, field: str) -> DataFrame:
+    """Add the string at ``page.<field>`` of the properties; null if there is none or it is empty."""
+    parsed = with_json_object(deliveries, "json", F.col("props"), f"page struct<{field}: string>")
+    return parsed.withColumn(field, F.nullif(F.col("json.page")[field], F.lit("")))
 
 
 def _is_within(period: timedelta, since: str) -> Column:

@@ -67,19 +67,19 @@ def activity_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     does not fit 64 bits is null, so one absurd cart cannot fail the report for all products.
     """
     deliveries = ACTIVITY_LOG.read(spark, data_dir).where(has_type("purchase"))
-    # This shuffle leaves each purchase in one task, which can then total it per product in place.
-    once = deliveries.select("event_id", "props").dropDuplicates(["event_id"])
-    entries = with_json_object(once, "json", F.col("props"), _CART).select(
-        "event_id", F.inline("json.cart")
+    complete = F.filter(
+        "json.cart",
+        lambda entry: entry.sku.isNotNull() & entry.qty.isNotNull() & entry.price_cents.isNotNull(),
     )
+    parsed = with_json_object(deliveries, "json", F.col("props"), _CART)
+    carts = distinct_events(parsed, F.sort_array(complete).alias("cart"))
+    # In a sorted cart, a product's first entry stands for the purchase.
+    is_first = ~F.col("col.sku").eqNullSafe(F.get("cart", F.col("pos") - 1)["sku"])
+    entries = carts.select("cart", F.posexplode("cart")).select("col.*", is_first.alias("is_first"))
     qty, price = widened(F.col("qty")), widened(F.col("price_cents"))
-    return (
-        entries.dropna()
-        .groupBy("sku")
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.count_distinct("event_id").alias("n_purchases"),
-            F.try_sum(qty).try_cast("bigint").alias("units"),
-            F.try_sum(qty * price).try_cast("bigint").alias("revenue_cents"),
-        )
+    return entries.groupBy("sku").agg(
+        F.count("*").alias("n_entries"),
+        F.count_if("is_first").alias("n_purchases"),
+        F.try_sum(qty).try_cast("bigint").alias("units"),
+        F.try_sum(qty * price).try_cast("bigint").alias("revenue_cents"),
     )

@@ -6,20 +6,26 @@ WITH parsed AS (
            ) THEN props END AS doc
     FROM activity_log
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
-), referrals AS (
-    SELECT user_id, ts AS referred_at, arg_max(doc ->> '$.page.ref', event_id) AS ref
+), hosts AS (
+    SELECT *, lower(regexp_extract(doc ->> '$.page.ref',
+        '(?i)^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([a-z0-9.-]+)(?::\d*)?(?:[/?#]|$)', 1)) AS host
     FROM parsed
-    WHERE json_type(doc, '$.page.ref') = 'VARCHAR' AND (doc ->> '$.page.ref') <> ''
+), referrals AS (
+    SELECT user_id, ts AS referred_at, arg_max(host, event_id) AS host
+    FROM hosts
+    WHERE host <> ''
     GROUP BY user_id, ts
 ), purchases AS (
-    SELECT DISTINCT event_id, user_id, ts, amount_cents
+    SELECT DISTINCT event_id, user_id, ts, coalesce(amount_cents, 0) AS cents
     FROM activity_log
     WHERE translate(trim(event_type, ' '), 'PURCHASE', 'purchase') = 'purchase'
 )
-SELECT CASE WHEN ts <= referred_at + INTERVAL 7 DAY THEN ref END AS referrer,
-       count(*) AS n_purchases,
-       count(DISTINCT purchases.user_id) AS n_buyers,
-       coalesce(sum(amount_cents), 0)::BIGINT AS sum_cents
+SELECT CASE WHEN ts <= referred_at + INTERVAL 7 DAY THEN host END AS site,
+       count(*) FILTER (cents >= 0) AS n_purchases,
+       count(DISTINCT purchases.user_id) FILTER (cents >= 0) AS n_buyers,
+       coalesce(sum(cents) FILTER (cents >= 0), 0)::BIGINT AS sum_cents,
+       count(*) FILTER (cents < 0) AS n_refunds,
+       coalesce(sum(cents) FILTER (cents < 0), 0)::BIGINT AS refund_cents
 FROM purchases
 ASOF LEFT JOIN referrals ON purchases.user_id = referrals.user_id AND ts >= referred_at
-GROUP BY referrer
+GROUP BY site

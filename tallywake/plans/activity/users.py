@@ -1,5 +1,7 @@
 """What becomes of users over time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tallywake.operators.dedupe import latest_per_key
 from tallywake.operators.running import accumulate
 from tallywake.sources.tables import ACTIVITY_LOG, PROFILE_CHANGES
 
+LONGEST_DELAY = timedelta(days=30)
+
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every profile, with the period in which it was in force.
@@ -32,16 +36,22 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def activity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_retention(
+    spark: SparkSession, data_dir: str, longest_delay: timedelta = LONGEST_DELAY
+) -> DataFrame:
     """Of the users first seen on each day, how many were active again so many days later.
 
-    Days are days of arrival, because one event from a device with a reset clock would otherwise
-    move its user into a cohort of 1970. Days on which none of a cohort came back have no row.
+    An event counts on the day of its ``ts``, so a late delivery is no return. Its day of arrival is
+    taken only where the device's clock cannot be right: ``ts`` is null, after the arrival, or more
+    than ``longest_delay`` before it. Days on which none of a cohort came back have no row.
     """
+    arrival = F.col("received_at")
+    is_plausible = F.col("ts").between(arrival - longest_delay, arrival)
+    time = F.when(is_plausible, F.col("ts")).otherwise(arrival)
     user_days = (
         ACTIVITY_LOG.read(spark, data_dir)
         .where(F.col("user_id").isNotNull())
-        .select("user_id", F.col("received_at").cast("date").alias("day"))
+        .select("user_id", time.cast("date").alias("day"))
         .distinct()
     )
     # Both windows hold at most one row per calendar day.

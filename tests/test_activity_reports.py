@@ -84,6 +84,18 @@ def test_a_reset_clock_does_not_move_a_user_to_another_cohort(on_activity):
     assert_rows(on_activity(users.activity_retention, rows), [(day, 0, 2, 1.0), (day, 2, 1, 0.5)])
 
 
+def test_a_late_delivery_is_no_return(on_activity):
+    rows = [event(1, at(0)), event(2, at(1), received_at=at(days=3))]
+    assert_rows(on_activity(users.activity_retention, rows), [(at(0).date(), 0, 1, 1.0)])
+
+
+def test_a_clock_that_cannot_be_right_makes_no_cohort(on_activity):
+    clocks = [datetime(1970, 1, 1), None, at(days=2), at(days=-30, microseconds=-1), at(days=-30)]
+    rows = [event(n, ts, user_id=n, received_at=at(0)) for n, ts in enumerate(clocks)]
+    cohorts = [(at(0).date(), 0, 4, 1.0), (at(days=-30).date(), 0, 1, 1.0)]
+    assert_rows(on_activity(users.activity_retention, rows), cohorts)
+
+
 def test_a_spike_needs_a_higher_rate_and_not_just_more_traffic(on_activity):
     hours = {-30: (8, 8), 0: (8, 2), 1: (80, 20), 24: (8, 5)}
     moments = [

@@ -32,28 +32,55 @@ def test_a_long_pause_makes_the_next_page_a_landing_page(on_activity):
     ]
     assert_rows(
         on_activity(journeys.activity_page_flows, rows * 2),
-        [(None, "/a", 3, 2), ("/a", "/b", 1, 1), ("/b", "/a", 1, 1)],
+        [
+            (True, None, "/a", 3, 2),
+            (False, "/a", "/b", 1, 1),
+            (False, "/b", None, 1, 1),
+            (False, None, "/a", 1, 1),
+        ],
+    )
+
+
+@pytest.mark.parametrize("minutes", [1, 20])
+def test_a_view_of_an_unknown_page_makes_no_landing_and_no_false_move(on_activity, minutes):
+    rows = [view(1, at(0), path="/a"), view(2, at(minutes)), view(3, at(2 * minutes), path="/b")]
+    assert_rows(
+        on_activity(journeys.activity_page_flows, rows),
+        [(True, None, "/a", 1, 1), (False, "/a", None, 1, 1), (False, None, "/b", 1, 1)],
     )
 
 
 def test_every_purchase_goes_to_its_last_referrer_or_to_none(on_activity):
     rows = [
         purchase(1, at(-1), 1),
-        view(3, at(0), ref="second.example"),
-        view(2, at(0), ref="first.example"),
+        view(3, at(0), ref="https://second.example"),
+        view(2, at(0), ref="https://first.example"),
         view(4, at(5), ref=""),
         purchase(5, at(days=7), 10),
         purchase(6, at(days=7, microseconds=1), 100),
         purchase(7, None, 1000),
         purchase(8, at(1), None, user_id=None),
-        purchase(9, at(1), -5, user_id=2, props=r'{"page":{"r\u0065f":"own.example"}}'),
+        purchase(9, at(1), 5, user_id=2, props=r'{"page":{"r\u0065f":"https://own.example"}}'),
     ]
     assert_rows(
-        on_activity(journeys.purchase_attribution, rows * 2),
-        [(None, 4, 1, 1101), ("second.example", 1, 1, 10), ("own.example", 1, 1, -5)],
+        on_activity(journeys.purchase_attribution, rows * 2).drop("n_refunds", "refund_cents"),
+        [(None, 4, 1, 1101), ("second.example", 1, 1, 10), ("own.example", 1, 1, 5)],
     )
 
 
+def test_a_site_is_a_host_and_a_refund_is_no_purchase(on_activity):
+    rows = [
+        view(1, at(0), ref="https://a.example/x?q=1 2"),
+        view(2, at(1), ref="the newsletter"),
+        purchase(3, at(2), 10),
+        view(4, at(0), user_id=2, ref="http://me@A.Example:8080/y"),
+        purchase(5, at(1), 0, user_id=2),
+        view(6, at(0), user_id=3, ref="https://a.example"),
+        purchase(7, at(1), -4, user_id=3),
+    ]
+    assert_rows(on_activity(journeys.purchase_attribution, rows), [("a.example", 2, 2, 10, 1, -4)])
+
+
 def test_a_funnel_agrees_with_trying_every_choice_of_events(on_activity):
     dice, period = random.Random(6), timedelta(minutes=40)
     steps = ["signup", "view", "click", "purchase"]

@@ -43,7 +43,7 @@ def test_the_pricing_summary_filters_in_the_scan_and_shuffles_once(plan_of):
         ("activity_sessions", "event_id user_id ts amount_cents"),
         ("activity_lateness", "event_id app_id ts received_at"),
         ("activity_props_extract", "event_id props"),
-        ("activity_retention", "user_id received_at"),
+        ("activity_retention", "user_id ts received_at"),
         ("order_value_cube", "o_custkey o_orderstatus o_totalprice o_orderdate o_orderpriority"),
     ],
 )
@@ -64,3 +64,15 @@ def test_the_cube_shuffles_no_copies_of_its_rows(plan_of):
 def test_top_orders_are_picked_before_the_shuffle_too(plan_of):
     _, before_shuffle = plan_of("top_orders_per_customer").split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_all_steps_of_a_funnel_share_one_shuffle_and_one_sort(plan_of):
+    plan = plan_of("activity_funnel")
+    assert plan.count("Window ") == 2 and plan.count("Sort ") == 1
+    assert len(re.findall(r"hashpartitioning\(user_id#\w+, app_id#\w+, \d+\)", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["activity_cart_totals", "activity_props_extract"])
+def test_raw_json_is_never_shuffled(plan_of, name):
+    after_first_shuffle, _ = plan_of(name).rsplit("Exchange", 1)
+    assert "props#" not in after_first_shuffle and "Sort " not in plan_of(name)
