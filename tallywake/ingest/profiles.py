@@ -29,7 +29,10 @@ TABLES = (PROFILES,)
 
 
 def merge_profile_changes(changes: DataFrame, store_dir: str) -> None:
-    """Merge one batch of changes into the profile table, wholly or not at all."""
+    """Merge one batch of changes into the profile table, wholly or not at all.
+
+    Only changes that beat the stored ones are written, so a replay adds no row and no commit.
+    """
     store = Store(changes.sparkSession, store_dir)
     store.upsert(PROFILES, changes)
     store.commit()

@@ -25,7 +25,11 @@ _ORIGIN = "line_id bigint, file_name string, received_at timestamp_ntz"
 _EVENT = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, amount_cents bigint"
 
 EVENTS = Table(
-    "events", f"{_EVENT}, {_ORIGIN}", key=("event_id",), version=("received_at", "line_id")
+    "events",
+    f"{_EVENT}, {_ORIGIN}",
+    key=("event_id",),
+    version=("received_at", "line_id"),
+    time="received_at",
 )
 QUARANTINE = Table("quarantine", f"{_ORIGIN}, status string, raw_line string", key=("line_id",))
 LINES = ledger_table(

@@ -2,20 +2,26 @@
 
 A *span* is a stretch of one user's events without a long pause: ``user_id``, ``session_start``,
 ``session_end`` and any aggregates. Events are first reduced to short spans and those are then
-linked, so a user's sorted rows are bounded by the calendar and not by the number of events.
+linked, so a user's sorted rows are bounded by the calendar and not by the number of events. A user
+whose clock is scattered over centuries is cut into slices, which are linked across their borders.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywake.functions.clock import micros
+from tallywake.operators.running import accumulate_in_slices, cuts_for
+from tallywake.operators.slices import Cuts
+from tallywake.sources.files import materialized
 
 SESSION_GAP = timedelta(minutes=30)
 
+_TIMELINE = ["user_id"], ["session_start", "_is_later"]
+
 
 def with_user_and_time(events: DataFrame) -> DataFrame:
     """The events that have a place in some user's timeline."""
@@ -24,23 +30,40 @@ def with_user_and_time(events: DataFrame) -> DataFrame:
 
 def event_spans(events: DataFrame, gap: timedelta, *aggregates: Column) -> DataFrame:
     """One span per user and clock slot of length ``gap``; no longer pause fits inside a slot."""
-    slot = F.window("ts", f"{micros(gap)} microseconds").start
     return (
-        events.withColumn("_slot", slot)
+        events.withColumn("_slot", _slot(gap))
         .groupBy("user_id", "_slot")
         .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), *aggregates)
         .drop("_slot")
     )
 
 
-def link_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+def span_cuts(events: DataFrame, gap: timedelta) -> Cuts | None:
+    """Where to cut the users whose events fill too many clock slots for one task, if any."""
+    slots = with_user_and_time(events).select("user_id", _slot(gap).alias("session_start"))
+    return cuts_for(slots.withColumn("_is_later", F.lit(False)), *_TIMELINE, n_rows=events.count())
+
+
+def link_spans(spans: DataFrame, gap: timedelta, cuts: Cuts | None = None) -> DataFrame:
     """Add ``linked_start``, the start of the whole session that each span belongs to.
 
     Spans belong together if they overlap or lie at most ``gap`` apart.
     """
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    pause = F.col("session_start") - F.max("session_end").over(earlier)
+
+    def carry(rows: DataFrame, value: Column, inclusive: bool) -> DataFrame:
+        # Of spans that start together, one with a value has to come first.
+        rows = rows.withColumns({"linked_start": value, "_is_later": value.isNull()})
+        rows = materialized(rows, "spans") if cuts else rows
+        latest = {"linked_start": F.max}
+        return accumulate_in_slices(rows, *_TIMELINE, latest, cuts, inclusive=inclusive)
+
+    # The column first holds the latest earlier end, then the latest start that follows a pause.
+    after_ends = carry(spans, F.col("session_end"), inclusive=False)
+    pause = F.col("session_start") - F.col("linked_start")
     continues = F.coalesce(pause <= F.lit(gap), F.lit(False))
-    marked = spans.withColumn("linked_start", F.when(~continues, F.col("session_start")))
-    return marked.withColumn("linked_start", F.max("linked_start").over(in_order))
+    opening = F.when(~continues, F.col("session_start"))
+    return carry(after_ends, opening, inclusive=True).drop("_is_later")
+
+
+def _slot(gap: timedelta) -> Column:
+    return F.window("ts", f"{micros(gap)} microseconds").start

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tallywake.functions.measures import sum_or_zero, sums
 from tallywake.operators.dedupe import distinct_events
-from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans, with_user_and_time
+from tallywake.operators.sessions import (
+    SESSION_GAP,
+    event_spans,
+    link_spans,
+    span_cuts,
+    with_user_and_time,
+)
 from tallywake.sources.tables import ACTIVITY_LOG
 
 
@@ -19,10 +25,10 @@ def activity_sessions(
     A pause longer than ``gap`` starts a new session. Simultaneous events run by ``event_id``.
     Events without a user or a time belong to no session.
     """
-    deliveries = with_user_and_time(ACTIVITY_LOG.read(spark, data_dir))
+    deliveries = ACTIVITY_LOG.read(spark, data_dir)
     position = F.struct("ts", "event_id")
     spans = event_spans(
-        distinct_events(deliveries, "user_id", "ts", "amount_cents"),
+        distinct_events(with_user_and_time(deliveries), "user_id", "ts", "amount_cents"),
         gap,
         F.min(position)["event_id"].alias("first_event_id"),
         F.max(position)["event_id"].alias("last_event_id"),
@@ -30,7 +36,7 @@ def activity_sessions(
         sum_or_zero("amount_cents").alias("sum_cents"),
     )
     return (
-        link_spans(spans, gap)
+        link_spans(spans, gap, span_cuts(deliveries, gap))
         .groupBy("user_id", F.col("linked_start").alias("session_start"))
         .agg(
             F.max("session_end").alias("session_end"),

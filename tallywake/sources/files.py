@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,8 @@ class Location:
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._at(""))
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._at(name))
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._at(""))
@@ -43,7 +44,11 @@ class Location:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Raises if the name is taken."""
+        """Create a file that appears whole or not at all. Raises if the name is taken.
+
+        Of two calls at the same instant, one fails only where a rename refuses to overwrite, as on
+        HDFS. On S3 and local disks both may succeed.
+        """
         draft, target = self._at(f"{name}.{uuid.uuid4().hex}.draft"), self._at(name)
         stream = self._fs.create(draft, False)
         try:
@@ -64,13 +69,31 @@ def new_work_folder(spark: SparkSession, job: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="tallywake-")
-        context.setCheckpointDir(shared)
+        shared = _local_work_root()
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+class OwnFolder(Location):
+    """A new work folder. All that it holds was written by this run, which may remove it again."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        super().__init__(spark, new_work_folder(spark, job))
+
+    def remove(self, subfolder: str) -> None:
+        relative = subfolder.removeprefix(f"{self.path}/")
+        if relative == subfolder or ".." in relative.split("/"):
+            raise ValueError(f"{subfolder} does not lie in {self.path}")
+        if not self._fs.delete(self._at(relative), True):
+            raise OSError(f"could not remove {subfolder}")
+
+
 def materialized(rows: DataFrame, name: str) -> DataFrame:
     """The same rows, computed once and kept in the shared folder, where they outlive executors."""
     folder = new_work_folder(rows.sparkSession, name)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _local_work_root() -> str:
+    return tempfile.mkdtemp(prefix="tallywake-")

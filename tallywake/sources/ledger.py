@@ -1,33 +1,22 @@
 """Taking in each row of a feed once, however often and however late it is offered again.
 
-A *ledger* is a stored table of all rows taken in so far, partitioned by week of arrival. A row that
-is offered again has the ``received_at`` of its original, so only that week has to be searched, and
-a row that arrived after everything in the ledger needs no search at all.
+A *ledger* is a stored table of all rows taken in so far, in order of arrival. A row that is offered
+again has the ``received_at`` of its original, so only the pages around that moment are searched,
+and a row that arrived after everything in the ledger needs no search at all.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallywake.functions.clock import from_epoch_micros, to_epoch_micros
-from tallywake.operators.joins import without_keys
 from tallywake.sources.store import Store, Table
 
 
 def ledger_table(name: str, key: str, other_columns: str) -> Table:
     """The declaration of a ledger with the columns ``key``, ``received_at`` and some others."""
     schema = f"{key} bigint not null, received_at timestamp_ntz not null, {other_columns}"
-    return Table(name, schema, key=(key,), partition="trunc(date(received_at), 'week')")
+    week = "trunc(date(received_at), 'week')"
+    return Table(name, schema, key=(key,), partition=week, time="received_at")
 
 
 def unseen_rows(store: Store, ledger: Table, rows: DataFrame) -> DataFrame:
-    """Those of ``rows`` that the ledger does not hold.
-
-    As long as few rows need a search, neither they nor the ledger are shuffled.
-    """
-    if not store.partitions(ledger):
-        return rows
-    last_week = max(store.partitions(ledger))
-    (latest,) = store.read(ledger, {last_week}).agg(to_epoch_micros(F.max("received_at"))).first()
-    is_later = F.col("received_at") > from_epoch_micros(F.lit(latest))
-    seen = store.matching(ledger, rows.where(~((ledger.label() == last_week) & is_later)))
-    return without_keys(rows, seen.rows.select(*ledger.key), seen.at_most)
+    """Those of ``rows`` that the ledger does not hold."""
+    return rows.join(store.matching(ledger, rows), list(ledger.key), "anti")

@@ -8,7 +8,10 @@ tables. Readers follow the newest commit, so a job that stops midway changes not
 
 A write costs as much as its own rows, not as much as the table: a newer version of a key is added
 beside the older one and wins when read, and small folders are merged once they pile up. Nothing is
-ever deleted. A store takes one writer at a time; the second to commit gets ``FileExistsError``.
+ever deleted.
+
+A store takes one writer at a time, and its owner has to see to that. A writer that was overtaken
+gets ``FileExistsError``, but only HDFS also refuses one of two commits made at the same instant.
 """
 
 from __future__ import annotations
@@ -16,19 +19,19 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywake.functions.clock import from_epoch_micros, to_epoch_micros
 from tallywake.operators.dedupe import latest_per_key
-from tallywake.operators.joins import with_keys
 from tallywake.sources.files import Location
+from tallywake.sources.periods import periods_of
 
 MAX_FOLDERS_PER_PARTITION = 8
 
@@ -36,6 +39,8 @@ _COMMITS = "_commits"
 _GLOB_CHARACTERS = frozenset("*?[]{}\\")
 _LABEL = "part"
 _SMALL_FOLDER_BYTES = 128 * 2**20
+# A lookup by time reads whole pages, so they are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 128}
 
 _log = logging.getLogger(__name__)
 
@@ -44,9 +49,9 @@ _log = logging.getLogger(__name__)
 class Table:
     """The declaration of a stored table.
 
-    With ``version`` columns, the row whose version is greatest stands for its ``key``, in whatever
-    order rows were written. Without, each key is written only once. ``partition`` is a SQL
-    expression for a non-null label of letters, digits, ``-`` and ``_``, equal for equal keys.
+    With ``version`` columns, the row whose version is greatest stands for its ``key``. Without,
+    each key is written only once. ``partition`` is a SQL expression for a non-null label of letters,
+    digits, ``-`` and ``_``, equal for equal keys. Files are sorted by the column ``time``, if any.
     """
 
     name: str
@@ -54,6 +59,7 @@ class Table:
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
     partition: str | None = None
+    time: str | None = None
 
     def label(self) -> Column:
         """The label of the partition that a row belongs in."""
@@ -70,18 +76,12 @@ class Table:
         return rows.select(*schema.names).to(schema.toNullable()).withColumns(required)
 
 
-class Matches(NamedTuple):
-    """Stored rows that were looked up, and a counted bound on their number."""
-
-    rows: DataFrame
-    at_most: int
-
-
 class _Folder(NamedTuple):
     table: str
     partition: str
     path: str
     size: int
+    latest: int | None
 
 
 def _all_rows(rows: DataFrame) -> DataFrame:
@@ -98,15 +98,14 @@ class Store:
         self._root = Location(spark, root)
         self._written: set[Table] = set()
         self._folders: list[_Folder] = []
-        self.commit_number = 0
-        if newest := next(self._root.names_like(f"{_COMMITS}/*.json"), None):
-            listed = json.loads(self._root.read_text(f"{_COMMITS}/{newest}"))
+        self.commit_number = self._newest_commit()
+        if self.commit_number:
+            listed = json.loads(self._root.read_text(_commit_file(self.commit_number)))
             self._folders = [_Folder(**entry) for entry in listed]
-            self.commit_number = int(newest.removesuffix(".json"))
 
     @property
     def has_writes(self) -> bool:
-        """Whether there is anything to commit. An empty write to a partitioned table is nothing."""
+        """Whether there is anything to commit. An empty write is nothing."""
         return bool(self._written)
 
     def partitions(self, table: Table) -> set[str]:
@@ -121,7 +120,7 @@ class Store:
     ) -> DataFrame:
         """One row per key, optionally only from ``partitions``.
 
-        ``narrow`` drops unwanted keys before versions compete, and so before any shuffle.
+        ``narrow`` drops unwanted keys, in all their versions, before any shuffle.
         """
         folders = [
             folder
@@ -130,31 +129,48 @@ class Store:
         ]
         return self._current_rows(table, folders, narrow)
 
-    def matching(self, table: Table, rows: DataFrame) -> Matches:
-        """The stored rows of a partitioned table that have the key of one of ``rows``.
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key, and so the ``time``, of one of ``rows``.
 
-        Only the partitions that ``rows`` belong in are read.
+        Only the pages around these times are read, and none for rows newer than the table.
         """
-        stored = self.partitions(table)
-        if not stored:
-            return Matches(self.read(table), 0)
-        candidates = rows.where(table.label().isin(stored))
-        counts = dict(candidates.groupBy(table.label()).count().collect())
-        at_most = sum(counts.values())
-        narrow = partial(with_keys, keys=candidates.select(*table.key), at_most=at_most)
-        return Matches(self.read(table, counts, narrow), at_most)
+        if not self.partitions(table):
+            return self.read(table)
+        wanted = rows.where(self._is_not_newer(table))
+        periods = periods_of(wanted, table.time, table.label())
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            nearby = stored.where(periods.overlap(table.time, table.time))
+            return _join_on_key(table, nearby, wanted, "semi")
+
+        return self.read(table, periods.labels, narrow)
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write rows whose keys are distinct and new. Returns them, read from the written files.
+        """Write rows with distinct keys, each known to be new or newer than its stored version.
 
-        The rows are not shuffled, so every task writes a file to each partition that it meets.
+        Returns them, read from the written files.
         """
-        return self._scan(table, self._write(table, table.conform(rows), regroup=False))
+        return self._scan(table, self._write(table, table.conform(rows)))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Write rows, each replacing the stored row of its key if its version is greater."""
-        newest = latest_per_key(table.conform(rows), table.key, table.version)
-        self._write(table, newest, regroup=table.partition is not None)
+        """Write those rows whose version beats all others of their key, given or stored."""
+        rivals = rows = table.conform(rows)
+        newest = latest_per_key(rows, table.key, table.version)
+        if self.partitions(table) and table.time == table.version[0]:
+            rivals = rows.where(self._is_not_newer(table))
+        if self.partitions(table) and not rivals.isEmpty():
+            # Outdated stored versions do no harm here: whatever they beat, the current ones do too.
+            stored = _join_on_key(table, self._scan(table, self._folders_of(table)), rivals, "semi")
+            is_no_newer = F.struct(*table.version) <= F.col("_version")
+            newest = _join_on_key(table, newest, stored, "anti", is_no_newer)
+        self._write(table, newest)
+
+    def replace(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all that ``partitions`` hold."""
+        if old := {folder for folder in self._folders_of(table) if folder.partition in partitions}:
+            self._folders = [folder for folder in self._folders if folder not in old]
+            self._written.add(table)
+        self._write(table, table.conform(rows))
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition as one folder, after which it is read without a shuffle."""
@@ -168,7 +184,7 @@ class Store:
             due = [_piled_up(table, folders) for folders in self._by_partition(table)]
             self._merge_folders(table, due)
         listing = json.dumps([folder._asdict() for folder in self._folders], indent=1)
-        self._root.publish_text(f"{_COMMITS}/{self.commit_number + 1:012d}.json", listing)
+        self._root.publish_text(_commit_file(self.commit_number + 1), listing)
         self.commit_number += 1
         changed = ", ".join(sorted(table.name for table in self._written))
         _log.info("%s: commit %d changed %s", self._root.path, self.commit_number, changed)
@@ -186,6 +202,20 @@ class Store:
             unused |= paths - in_use if paths & in_use else {write}
         return [f"{self._root.path}/{path}" for path in sorted(unused)]
 
+    def _newest_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without listing any."""
+        newest, step = 0, 1
+        while step:
+            if self._root.exists(_commit_file(newest + step)):
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        return newest
+
+    def _is_not_newer(self, table: Table) -> Column:
+        latest = max(folder.latest for folder in self._folders_of(table))
+        return F.col(table.time) <= from_epoch_micros(F.lit(latest))
+
     def _folders_of(self, table: Table) -> list[_Folder]:
         return [folder for folder in self._folders if folder.table == table.name]
 
@@ -205,30 +235,36 @@ class Store:
     def _current_rows(
         self, table: Table, folders: list[_Folder], narrow: Callable = _all_rows
     ) -> DataFrame:
-        """A folder holds a key once, so versions compete only in partitions of several folders."""
-        per_partition = Counter(folder.partition for folder in folders)
-        contested = [folder for folder in folders if per_partition[folder.partition] > 1]
-        if not table.version or not contested:
+        """A folder holds a key once and beats older ones, so the oldest only loses some keys."""
+        oldest = list({folder.partition: folder for folder in reversed(folders)}.values())
+        changes = sorted(set(folders) - set(oldest))
+        if not table.version or not changes:
             return narrow(self._scan(table, folders))
-        settled = [folder for folder in folders if per_partition[folder.partition] == 1]
-        winners = latest_per_key(narrow(self._scan(table, contested)), table.key, table.version)
-        return winners.unionByName(narrow(self._scan(table, settled)))
-
-    def _write(self, table: Table, rows: DataFrame, regroup: bool) -> list[_Folder]:
-        path = f"{table.name}/{uuid.uuid4().hex}"
+        changed = narrow(self._scan(table, changes))
+        unchanged = _join_on_key(table, narrow(self._scan(table, oldest)), changed, "anti")
+        if len(changes) > len({folder.partition for folder in changes}):
+            changed = latest_per_key(changed, table.key, table.version)
+        return unchanged.unionByName(changed)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
+        path, written = f"{table.name}/{uuid.uuid4().hex}", Observation()
         labels = {} if table.partition is None else {_LABEL: F.expr(table.partition)}
-        labelled = rows.withColumns(labels)
-        if regroup:
-            # Gathers a small partition into one file and splits a large one over several tasks.
-            labelled = labelled.hint("rebalance", *labels)
-        labelled.write.partitionBy(*labels).parquet(f"{self._root.path}/{path}")
+        # Gathers a small partition into one file and splits a large one over several tasks.
+        rows = rows.withColumns(labels).hint("rebalance", *labels)
+        measures, options = [F.count("*").alias("n_rows")], {}
+        if table.time:
+            rows, options = rows.sortWithinPartitions(*labels, table.time), _SHORT_PAGES
+            measures.append(to_epoch_micros(F.max(table.time)).alias("latest"))
+        writer = rows.observe(written, *measures).write.options(**options)
+        writer.partitionBy(*labels).parquet(f"{self._root.path}/{path}")
+        if not (facts := written.get)["n_rows"]:
+            return []
         folders = [
-            _Folder(table.name, label, folder, self._root.bytes_in(folder))
+            _Folder(table.name, label, folder, self._root.bytes_in(folder), facts.get("latest"))
             for label, folder in self._paths_by_label(table, path).items()
         ]
-        if folders:
-            self._folders += folders
-            self._written.add(table)
+        self._folders += folders
+        self._written.add(table)
         return folders
 
     def _paths_by_label(self, table: Table, write: str) -> dict[str, str]:
@@ -240,20 +276,32 @@ class Store:
     def _merge_folders(self, table: Table, groups: list[list[_Folder]]) -> None:
         """Replace each group, which holds folders of one partition, by a single folder."""
         if merged := {folder for group in groups if len(group) > 1 for folder in group}:
-            self._write(table, self._current_rows(table, sorted(merged)), regroup=True)
+            by_age = [folder for folder in self._folders if folder in merged]
+            self._write(table, self._current_rows(table, by_age))
             self._folders = [folder for folder in self._folders if folder not in merged]
 
 
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:012d}.json"
+
+
+def _join_on_key(table: Table, rows: DataFrame, others: DataFrame, how: str, *more) -> DataFrame:
+    """Null agrees with null. Further conditions find the other row's version in ``_version``."""
+    keys = (F.col(name).alias(f"_{name}") for name in table.key)
+    others = others.select(*keys, F.struct(*table.version if more else ()).alias("_version"))
+    same_key = (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key)
+    return rows.join(others, [*same_key, *more], how)
+
+
 def _piled_up(table: Table, folders: list[_Folder]) -> list[_Folder]:
-    """The folders of one partition that are due to be merged.
+    """The newest folders of one partition, if they are due to be merged.
 
-    A folder larger than all smaller ones together is left alone, so a row is rewritten only each
-    time the data around it has doubled. Without old versions to shed, only small folders count.
+    A folder larger than all newer ones together is left alone, so a row is rewritten only each time
+    the data around it has doubled. Without old versions to shed, only small folders count.
     """
     chosen = [folder for folder in folders if table.version or folder.size < _SMALL_FOLDER_BYTES]
     if len(chosen) <= MAX_FOLDERS_PER_PARTITION:
         return []
-    chosen.sort(key=lambda folder: folder.size)
-    while chosen and chosen[-1].size > sum(folder.size for folder in chosen[:-1]):
-        chosen.pop()
+    while chosen and chosen[0].size > sum(folder.size for folder in chosen[1:]):
+        del chosen[0]
     return chosen

@@ -74,6 +74,12 @@ CUSTOMER = Source(
     "customer",
     "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
 )
+PART = Source(
+    "part",
+    "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int,"
+    " p_retailprice double",
+)
+SUPPLIER = Source("supplier", "s_suppkey bigint, s_name string, s_nationkey int, s_acctbal double")
 ORDERS = Source(
     "orders",
     "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,"

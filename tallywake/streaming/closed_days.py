@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywake.functions.clock import from_epoch_micros, micros, to_epoch_micros
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.tables import EVENTS
-from tallywake.streaming.runner import start_stream
+from tallywake.streaming.runner import start_stream, wait_for
 
 WAIT = timedelta(hours=1)
 STATE_PARTITIONS = 16
@@ -42,9 +40,10 @@ def start_closed_days(
 
     Open days live in the stream's checkpoint and survive a stop. Events for a day that has been
     published are discarded, so files should arrive in order of event time, give or take ``wait``.
+    ``runner.wait_for`` logs a warning for every batch in which that happens.
     """
     totals = (
-        EVENTS.stream_from(spark, events_path, files_per_batch)
+        EVENTS.stream_from(_own_session(spark, state_partitions), events_path, files_per_batch)
         .where(F.col("ts").isNotNull())
         .select(_to_stream_clock(F.col("ts")).alias("clock"), "event_type", "value")
         .withWatermark("clock", f"{micros(wait)} microseconds")
@@ -59,8 +58,7 @@ def start_closed_days(
         )
     )
     writer = totals.writeStream.outputMode("append").format("parquet").option("path", output_dir)
-    with _shuffle_partitions_at_most(spark, state_partitions):
-        return start_stream(writer, output_dir, every)
+    return start_stream(writer, output_dir, every)
 
 
 def read_closed_days(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -71,24 +69,21 @@ def read_closed_days(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all events into a new folder and return the days that closed."""
     output_dir = new_work_folder(spark, "closed-days")
-    start_closed_days(spark, EVENTS.path_in(data_dir), output_dir).awaitTermination()
+    wait_for(start_closed_days(spark, EVENTS.path_in(data_dir), output_dir))
     return read_closed_days(spark, output_dir)
 
 
-@contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream keeps a state store per shuffle partition of the session that first started it.
+def _own_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session with the caller's settings, but with at most so many shuffle partitions.
 
-    The state here is one row per open day and type, so a setting meant for large batch jobs would
-    only make every batch write thousands of empty state files.
+    A stream keeps a state store for each. The state here is one row per open day and type, so a
+    setting meant for large batch jobs would only make every batch write thousands of empty files.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), count))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(setting, min(int(spark.conf.get(setting)), state_partitions))
+    return session
 
 
 def _to_stream_clock(time: Column) -> Column:

@@ -7,34 +7,44 @@ links its new events with the stored sessions near them and writes back those th
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywake.functions.clock import micros
 from tallywake.functions.measures import sum_or_zero
-from tallywake.operators.joins import with_keys
-from tallywake.operators.sessions import SESSION_GAP, event_spans, link_spans, with_user_and_time
+from tallywake.operators.sessions import (
+    SESSION_GAP,
+    event_spans,
+    link_spans,
+    span_cuts,
+    with_user_and_time,
+)
 from tallywake.sources.files import new_work_folder
 from tallywake.sources.ledger import ledger_table
+from tallywake.sources.periods import periods_of
 from tallywake.sources.store import Store, Table
 from tallywake.sources.tables import ACTIVITY_LOG
 from tallywake.streaming.runner import FILES_PER_BATCH, for_new_events, start_stream
 
-# Weeks are numbered from 1970 to 2100. Times beyond count to the first or the last week, which
-# bounds the number of partitions that devices with wild clocks can create.
-_LAST_WEEK = 6_783
+# Sessions that end further than this from the arrival of their newest event share one partition, so
+# devices with wild clocks cannot create thousands.
+_PLAUSIBLE = timedelta(weeks=5)
+_STRAY = "stray"
+_WEEK = micros(timedelta(weeks=1))
 
 # Partitioned by first and last week, so that the sessions near a moment are found without a limit
 # on their length. Every change adds events, so the count serves as the version.
 SESSIONS = Table(
     "sessions",
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint,"
-    " sum_cents bigint, first_week int, last_week int, is_replaced boolean",
-    key=("user_id", "session_start", "last_week"),
+    " sum_cents bigint, weeks string, is_replaced boolean",
+    key=("user_id", "session_start", "session_end", "weeks"),
     version=("n_events", "is_replaced"),
-    partition="concat(first_week, '_', last_week)",
+    partition="weeks",
+    time="session_end",
 )
 SEEN = ledger_table(
     "session_events", "event_id", "user_id bigint, ts timestamp_ntz, amount_cents bigint"
@@ -58,7 +68,7 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, store_dir: str) -> DataFrame:
     """The sessions as they stand, including those that may still go on."""
-    return _standing(Store(spark, store_dir).read(SESSIONS))
+    return _standing(Store(spark, store_dir).read(SESSIONS)).drop("weeks")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,56 +84,71 @@ def _add_events(store: Store, events: DataFrame) -> None:
         SESSION_GAP,
         F.count("*").alias("n_events"),
         sum_or_zero("amount_cents").alias("sum_cents"),
+        F.max("received_at").alias("received_at"),
     )
-    changes = _session_changes(_standing(_stored_near(store, events)), spans)
-    weeks = {"first_week": _week(F.col("session_start")), "last_week": _week(F.col("session_end"))}
-    store.upsert(SESSIONS, changes.withColumns(weeks))
+    together = _standing(_stored_near(store, events)).unionByName(spans, allowMissingColumns=True)
+    changes = _session_changes(link_spans(together, SESSION_GAP, span_cuts(events, SESSION_GAP)))
+    store.insert(SESSIONS, changes)
 
 
-def _session_changes(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
+def _session_changes(linked: DataFrame) -> DataFrame:
     """The whole session around each new span, and the stored sessions that this replaces."""
-    together = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        new_spans.withColumn("is_stored", F.lit(False))
-    )
     session = Window.partitionBy("user_id", "linked_start")
+    start, end = F.col("linked_start"), F.max("session_end").over(session)
+    arrival = F.max("received_at").over(session)
+    weeks = F.when(F.abs(arrival - end) <= _PLAUSIBLE, F.concat_ws("_", _week(start), _week(end)))
     whole = F.struct(
-        F.col("linked_start").alias("session_start"),
-        F.max("session_end").over(session).alias("session_end"),
+        start.alias("session_start"),
+        end.alias("session_end"),
         F.sum("n_events").over(session).alias("n_events"),
         F.sum("sum_cents").over(session).alias("sum_cents"),
+        weeks.otherwise(_STRAY).alias("weeks"),
+    )
+    as_stored = F.struct("session_start", "session_end", "n_events", "sum_cents", "weeks")
+    is_stored = F.col("weeks").isNotNull()
+    first_new_start = F.min(F.when(~is_stored, F.col("session_start"))).over(session)
+    # A stored session that keeps its key needs no mark: its new version beats it.
+    key = SESSIONS.key[1:]
+    is_replaced = (F.col("whole.n_events") > F.col("n_events")) & (
+        F.struct(*key) != F.struct(*(f"whole.{name}" for name in key))
     )
-    as_stored = F.struct("session_start", "session_end", "n_events", "sum_cents")
-    is_stored, has_grown = F.col("is_stored"), F.col("whole.n_events") > F.col("n_events")
     return (
-        link_spans(together, SESSION_GAP)
-        .withColumn("whole", whole)
-        .where(~is_stored | has_grown)
+        linked.withColumns({"whole": whole, "speaks": F.col("session_start") == first_new_start})
+        .where(F.when(is_stored, is_replaced).otherwise(F.col("speaks")))
         .withColumn("change", F.when(is_stored, as_stored).otherwise(F.col("whole")))
         .select("user_id", "change.*", is_stored.alias("is_replaced"))
     )
 
 
 def _stored_near(store: Store, events: DataFrame) -> DataFrame:
-    """The events' users' stored sessions that touch a week within one gap of some event."""
-    partitions = store.partitions(SESSIONS)
-    if not partitions:
+    """The stored sessions that lie within one gap of an event of their user, and a few more."""
+    if not store.partitions(SESSIONS):
         return store.read(SESSIONS)
-    reach = F.sequence(_week(F.col("ts") - SESSION_GAP), _week(F.col("ts") + SESSION_GAP))
-    weeks = {week for (week,) in events.select(F.explode(reach)).distinct().collect()}
+    periods, gap = periods_of(events, "ts"), micros(SESSION_GAP)
 
     def is_near(label: str) -> bool:
-        first_week, last_week = map(int, label.split("_"))
-        return not weeks.isdisjoint(range(first_week, last_week + 1))
+        if label == _STRAY:
+            return True
+        start, end = (_WEEK * int(week) for week in label.split("_"))
+        return any(start <= last + gap and first - gap < end + _WEEK for first, last in periods.ranges)
+
+    # A session near an event ends within days of it, unless it is long; those go by a null day.
+    day = F.unix_date(F.col("ts").cast("date"))
+    days = F.array(F.lit(None), *(day + offset for offset in range(-1, 3)))
+    wanted = events.select(F.col("user_id").alias("user"), F.explode(days).alias("day")).distinct()
+    first_day, last_day = (F.unix_date(F.col(name).cast("date")) for name in SESSIONS.key[1:3])
+    is_wanted = F.col("day").eqNullSafe(F.when(last_day - first_day <= 1, last_day))
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        nearby = stored.where(periods.overlap("session_start", "session_end", SESSION_GAP))
+        return nearby.join(wanted, (F.col("user_id") == F.col("user")) & is_wanted, "semi")
 
-    users = events.select("user_id").distinct()
-    of_these_users = partial(with_keys, keys=users, at_most=users.count())
-    return store.read(SESSIONS, set(filter(is_near, partitions)), of_these_users)
+    return store.read(SESSIONS, set(filter(is_near, store.partitions(SESSIONS))), narrow)
 
 
 def _standing(sessions: DataFrame) -> DataFrame:
-    return sessions.where(~F.col("is_replaced")).drop("is_replaced", "first_week", "last_week")
+    return sessions.where(~F.col("is_replaced")).drop("is_replaced")
 
 
 def _week(time: Column) -> Column:
-    week = F.floor(F.unix_date(time.cast("date")) / 7).cast("int")
-    return F.greatest(F.least(week, F.lit(_LAST_WEEK)), F.lit(0))
+    return F.floor(F.unix_date(time.cast("date")) / 7)

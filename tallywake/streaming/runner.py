@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,10 @@ from tallywake.sources.store import Store, Table
 # A long backlog is worked off in batches of this size, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
 
+_POLL_SECONDS = 5
+
+_log = logging.getLogger(__name__)
+
 
 def start_stream(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream that keeps its progress in ``output_dir``.
@@ -25,6 +30,18 @@ def start_stream(writer: DataStreamWriter, output_dir: str, every: str | None) -
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
+def wait_for(stream: StreamingQuery) -> None:
+    """Wait until a stream ends, and warn of each batch in which its watermark discards input."""
+    has_ended, last_reported = False, -1
+    while not has_ended:
+        has_ended = stream.awaitTermination(_POLL_SECONDS)
+        for batch in stream.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and batch.batchId > last_reported:
+                _log.warning("batch %d discarded %d groups of late events", batch.batchId, dropped)
+                last_reported = batch.batchId
+
+
 def for_new_events(
     deliveries: DataFrame,
     store_dir: str,

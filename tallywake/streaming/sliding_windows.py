@@ -32,6 +32,7 @@ WINDOWS = Table(
     key=("window_start", "window_end", "app_id"),
     version=("n_events",),
     partition="trunc(date(window_start), 'month')",
+    time="window_start",
 )
 UNTIMELY = Table("untimely_events", ACTIVITY_LOG.schema, key=("event_id",))
 SEEN = ledger_table(
@@ -83,7 +84,7 @@ def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _add_events(store: Store, events: DataFrame) -> None:
     store.insert(UNTIMELY, events.where(~F.col("is_timely")))
     gains = _window_totals(events.where(F.col("is_timely")))
-    store.upsert(WINDOWS, _summed(gains.unionByName(store.matching(WINDOWS, gains).rows)))
+    store.insert(WINDOWS, _summed(gains.unionByName(store.matching(WINDOWS, gains))))
 
 
 def _window_totals(events: DataFrame) -> DataFrame:

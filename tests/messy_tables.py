@@ -19,6 +19,7 @@ _DELAYS = [timedelta(seconds=2)] * 8 + [_HOUR, _HOUR + _TICK, -_HOUR, -_HOUR - _
 _TYPES = ["view", "view", "click", "purchase", "purchase", "error", "signup"]
 _ODD_TYPES = [None, "", "  ", " Purchase ", "purchase\t", "purchaſe", "VIEW", "ÉVALUÉ", "a\xa0"]
 _ODD_VALUES = [None, "7", 7.0, 1.5, 1e30, True, [7], {"n": 7}, 2**63, -(2**40), "", 'é\n"😀']
+_REFERRERS = [None, "", 3, "mail", "https://a.example/", "http://A.example:80/x y", "//b.example"]
 _ODD_STAMPS = ["2024-02-30T10:00:00Z", "2024-03-10T02:30:00", "2024-03-10T24:00:00Z", 1_700_000_000]
 
 
@@ -33,6 +34,8 @@ def write_messy_tables(data_dir: Path, seed: int) -> Path:
         tables.REGION: [(0, "EAST"), (1, "WEST"), (2, None)],
         tables.NATION: [(0, "A", 0), (1, "A", 0), (2, "B", 1), (3, None, 2), (4, "C", 7)],
         tables.CUSTOMER: [dice.customer(n) for n in range(25)],
+        tables.PART: [(key, "name", brand, None, 1, 0.0) for key, brand in enumerate(["A", None])],
+        tables.SUPPLIER: [(0, "S", 0, 0.0), (1, None, 0, 0.0), (2, "S", None, 0.0)],
         tables.ORDERS: [dice.order(n) for n in range(300)],
         tables.LINEITEM: dice.with_copies([dice.line() for _ in range(700)]),
     }.items():
@@ -79,7 +82,7 @@ class _Dice(random.Random):
     def activity(self, event_id):
         moment = self.moment()
         page = {"path": self.value(self.choice(["/", "/shop", "/help"]))}
-        page["ref"] = self.choice([None, None, "", "https://a.example/", "https://b.example/", 3])
+        page["ref"] = self.choice(_REFERRERS)
         props = {
             "page": self.value(page),
             "device": {"os": self.value("tornux")},
@@ -140,4 +143,5 @@ class _Dice(random.Random):
         flag, status = self.choice(["R", "N", "N", "r", "R ", None]), self.choice(["F", "O", None])
         price = math.nan if self.random() < 0.005 else self.price()
         amounts = self.choice([None, 3.0]), price, self.choice([None, 0.0, 0.07]), 0.0
-        return self.key(330), 1, 1, 1, *amounts, flag, status, self.order_date()
+        part, supplier = self.mostly(self.key(2), [None, 9]), self.mostly(self.key(3), [None, 9])
+        return self.key(330), part, supplier, 1, *amounts, flag, status, self.order_date()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -100,6 +102,23 @@ def folders_read(result: DataFrame) -> set[Path]:
     return {Path(unquote(urlparse(uri).path)).parent for uri in result.inputFiles()}
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks read from files and caches while ``work`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_stages_first():
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(stages.apply, range(stages.size()))
+
+    spark.range(1).count()
+    last = next(newest_stages_first()).stageId()
+    work()
+    stages = takewhile(lambda stage: stage.stageId() > last, newest_stages_first())
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def _exact_part(row: tuple) -> str:
     return repr([math.inf if isinstance(value, float) else value for value in row])
 

@@ -8,7 +8,7 @@ from tallywake.operators import running
 from tallywake.operators.slices import find_cuts
 from tallywake.sources.tables import ACTIVITY_LOG
 from tallywake.streaming.live_sessions import start_sessions
-from tests.support import assert_matches_sql, run_sql
+from tests.support import add_file, assert_matches_sql, at, event, run_sql
 
 
 def crowded(table, row_id, keys, times):
@@ -33,6 +33,19 @@ def crowded_dir(data_root, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def close_cuts(monkeypatch):
+    """Lets even small keys be cut, and lists the cuts that jobs then find."""
+    found = []
+
+    def find_close_cuts(rows, key, order, n_rows, _min_slice_rows):
+        found.append(find_cuts(rows, key, order, n_rows, min_slice_rows=50))
+        return found[-1]
+
+    monkeypatch.setattr(running, "find_cuts", find_close_cuts)
+    return found
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -44,16 +57,20 @@ def crowded_dir(data_root, tmp_path_factory):
         "profile_history",
     ],
 )
-def test_the_key_is_divided_and_the_result_unchanged(spark, crowded_dir, monkeypatch, name):
-    found = []
+def test_the_key_is_divided_and_the_result_unchanged(spark, crowded_dir, close_cuts, name):
+    assert_matches_sql(spark, JOBS[name], crowded_dir)
+    assert close_cuts and all(cuts.count >= 2 for cuts in close_cuts)
 
-    def find_close_cuts(rows, key, order, n_rows, _min_slice_rows):
-        found.append(find_cuts(rows, key, order, n_rows, min_slice_rows=50))
-        return found[-1]
 
-    monkeypatch.setattr(running, "find_cuts", find_close_cuts)
-    assert_matches_sql(spark, JOBS[name], crowded_dir)
-    assert found and all(cuts.count >= 2 for cuts in found)
+@pytest.mark.parametrize("name", ["activity_sessions", "stream_sessions"])
+def test_sessions_are_linked_across_the_slices_of_a_scattered_clock(
+    spark, tmp_path, close_cuts, name
+):
+    # Each of ten sessions, twenty years apart, is longer than a slice.
+    times = [at(days=7_300 * (n // 300 - 5), seconds=1_700 * (n % 300)) for n in range(3_000)]
+    add_file(tmp_path, ACTIVITY_LOG, [event(n, ts, received_at=at(0)) for n, ts in enumerate(times)])
+    assert_matches_sql(spark, JOBS[name], tmp_path)
+    assert close_cuts[0].count >= 20
 
 
 def test_a_crowded_week_is_written_by_several_tasks(spark, crowded_dir, tmp_path):

@@ -1,11 +1,9 @@
-import re
-
 import pytest
 
-from tallywake.operators import joins
+from tallywake.sources import periods
 from tallywake.sources.ledger import ledger_table, unseen_rows
 from tallywake.sources.store import Store
-from tests.support import assert_rows, at, folders_read, frame, physical_plan
+from tests.support import assert_rows, at, folders_read, frame
 
 LEDGER = ledger_table("seen", "id", "note string")
 OFFERED = "id bigint, received_at timestamp_ntz"
@@ -35,12 +33,7 @@ def test_rows_newer_than_the_ledger_need_no_search(offer):
     assert folders_read(unseen) == set()
 
 
-@pytest.mark.parametrize("limit", [1, 2])
-def test_keys_are_broadcast_only_up_to_the_limit(offer, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    unseen = offer(SEEN[:2] + LATER)
-    plan = physical_plan(unseen)
-    joins_on_id = re.findall(r"(\w+Join) \[(?:coalesce\()?id#", plan)
-    assert joins_on_id == ["BroadcastHashJoin" if limit == 2 else "SortMergeJoin"] * 2
-    assert ("hashpartitioning" in plan) == (limit == 1)
-    assert_rows(unseen, LATER)
+@pytest.mark.parametrize("limit", ["MAX_PERIODS", "_MAX_SLOTS"])
+def test_too_many_moments_are_searched_as_longer_periods(offer, monkeypatch, limit):
+    monkeypatch.setattr(periods, limit, 3)
+    assert_rows(offer(SEEN + LATER), LATER)

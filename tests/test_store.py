@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tallywake.sources import store as store_module
-from tallywake.sources.files import materialized, new_work_folder
+from tallywake.sources.files import Location, OwnFolder, materialized, new_work_folder
 from tallywake.sources.store import Store, Table
-from tests.support import assert_rows, folders_read, frame, physical_plan
+from tests.support import assert_rows, at, folders_read, frame, physical_plan
 
 SCHEMA = "k bigint, v bigint, note string"
 LATEST = Table("latest", SCHEMA, key=("k",), version=("v",), partition="nvl(k div 100, -1)")
@@ -97,13 +97,29 @@ def test_compacting_spares_readers_the_shuffle_and_disturbs_none(reopen, upsert)
     assert len(obsolete) == 2 and obsolete == folders_read(before) - folders_read(after)
 
 
-def test_lookups_read_only_the_partitions_they_need(spark, reopen, upsert):
-    upsert([(1, 1, "a"), (2, 1, "b"), (100, 1, "c"), (None, 1, "d")])
-    wanted = frame(spark, "k bigint", [(1,), (3,), (None,), (900,)])
-    found, at_most = reopen().matching(LATEST, wanted)
-    assert at_most == 3
+def test_lookups_read_only_the_partitions_they_need(spark, reopen):
+    schema, store = "k bigint, t timestamp_ntz", reopen()
+    table = Table("timed", schema, key=("k", "t"), partition="nvl(k div 100, -1)", time="t")
+    store.insert(table, frame(spark, schema, [(k, at(0)) for k in (1, 2, 100, None)]))
+    found = store.matching(table, frame(spark, schema, [(k, at(0)) for k in (1, 3, None, 900)]))
     assert {folder.name for folder in folders_read(found)} == {"part=0", "part=-1"}
-    assert_rows(found, [(1, 1, "a"), (None, 1, "d")])
+    assert_rows(found, [(1, at(0)), (None, at(0))])
+
+
+def test_a_small_change_does_not_make_readers_shuffle(reopen, upsert):
+    upsert([(k, 1, "old") for k in range(50)])
+    upsert([(1, 2, "new"), (2, 1, "replayed"), (3, 0, "late")])
+    table = reopen().read(LATEST)
+    assert "hashpartitioning" not in physical_plan(table)
+    assert_rows(table, [(k, 2, "new") if k == 1 else (k, 1, "old") for k in range(50)])
+
+
+def test_the_newest_commit_is_found_without_a_listing(tmp_path, reopen, monkeypatch):
+    monkeypatch.delattr(Location, "names_like")
+    (commits := tmp_path / "a store" / "_commits").mkdir(parents=True)
+    for number in range(1, 35):
+        (commits / f"{number:012d}.json").write_text("[]")
+        assert reopen().commit_number == number
 
 
 def test_an_unfinished_commit_file_is_ignored(tmp_path, reopen, upsert):
@@ -127,6 +143,13 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert_rows(rows, [(1, None, "")])
 
 
+def test_nothing_outside_its_own_folder_can_be_removed(spark, tmp_path):
+    folder = OwnFolder(spark, "job")
+    for other in (str(tmp_path), f"{folder.path}/../other", f"{folder.path}-too"):
+        with pytest.raises(ValueError, match="does not lie in"):
+            folder.remove(other)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallywake.sources.tables import ACTIVITY_LOG, EVENTS
 from tallywake.sql_checks import sql_for
 from tallywake.streaming import closed_days, live_sessions, sliding_windows
+from tallywake.streaming.runner import wait_for
 from tests.messy_tables import write_messy_tables
 from tests.support import add_file, assert_rows, at, event, run_sql, tuples
 
@@ -55,10 +56,11 @@ def messy_dir(tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=2)
 
 
-@pytest.fixture(params=["keys broadcast", "too many keys"])
-def either_lookup(request, monkeypatch):
-    if request.param == "too many keys":
-        monkeypatch.setattr("tallywake.operators.joins.MAX_BROADCAST_KEYS", 16)
+@pytest.fixture(params=["10m", "-1"], ids=["keys broadcast", "too many keys"])
+def either_lookup(request, spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffled_files(data_dir, count):
@@ -98,6 +100,13 @@ def test_a_day_is_not_appended_again_when_its_batch_is_rerun(tmp_path, feed_days
     assert_rows(feed_days(), published)
 
 
+def test_discarded_events_are_logged(spark, tmp_path, out, feed_days, caplog):
+    feed_days([reading(at(days=400))])
+    path = add_file(tmp_path, EVENTS, [reading(at(0)), reading(at(0), event_type="click")])
+    wait_for(closed_days.start_closed_days(spark, path, out))
+    assert "discarded 2 groups of late events" in caplog.text
+
+
 def test_daily_state_stays_in_few_partitions(spark, tmp_path, out):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 5000)
@@ -189,7 +198,7 @@ def test_a_session_of_many_weeks_is_found_from_its_middle(feed_sessions):
 
 
 def test_wild_clocks_share_partitions_but_not_sessions(out, feed_sessions):
-    starts = [datetime(year, 6, 1) for year in (*range(1, 1970, 50), *range(2101, 9999, 50))]
+    starts = [datetime(year, 6, 1) for year in range(1, 9999, 10)]
     ends = [start.replace(minute=30) for start in starts]
     files = [
         [event(2 * n + half, ts, received_at=at(half)) for n, ts in enumerate(times)]
@@ -197,7 +206,7 @@ def test_wild_clocks_share_partitions_but_not_sessions(out, feed_sessions):
     ]
     expected = [(1, start, end, 2, 0) for start, end in zip(starts, ends, strict=True)]
     assert_rows(feed_sessions(*files), expected)
-    assert len({folder.name for folder in Path(out).glob("sessions/*/part=*")}) == 2
+    assert {folder.name for folder in Path(out).glob("sessions/*/part=*")} == {"part=stray"}
 
 
 def test_sessions_survive_a_crash(feed_sessions, crash_at_next_commit):
