@@ -1,7 +1,8 @@
 """Everything that the command line can run, by name."""
 
-from tallywake.ingest import profiles, uploads
+from tallywake.ingest import erasure, profiles, sales_facts, uploads
 from tallywake.plans.activity import (
+    baskets,
     delivery,
     errors,
     journeys,
@@ -40,8 +41,11 @@ JOBS = {
         properties.event_props_summary,
         properties.activity_props_extract,
         properties.activity_cart_totals,
+        baskets.products_bought_together,
         uploads.upload_ingest,
         profiles.profile_merge,
+        erasure.activity_user_erasure,
+        sales_facts.sales_fact_load,
         closed_days.stream_closed_days,
         sliding_windows.stream_sliding_windows,
         live_sessions.stream_sessions,
@@ -61,10 +65,17 @@ READERS = {
     "quarantine": uploads.read_quarantine,
     "line-outcomes": uploads.read_line_outcomes,
     "profiles": profiles.read_profiles,
+    "erasable-events": erasure.read_erasable_events,
+    "sales": sales_facts.read_sales,
+    "sales-quarantine": sales_facts.read_sales_quarantine,
     "closed-days": closed_days.read_closed_days,
     "sliding-windows": sliding_windows.read_windows,
     "untimely-events": sliding_windows.read_untimely_events,
     "sessions": live_sessions.read_sessions,
 }
 
-STORED_TABLES = (*uploads.TABLES, *profiles.TABLES, *sliding_windows.TABLES, *live_sessions.TABLES)
+STORED_TABLES = [
+    table
+    for job in (uploads, profiles, erasure, sales_facts, sliding_windows, live_sessions)
+    for table in job.TABLES
+]

@@ -6,15 +6,19 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywake.catalog import JOBS, READERS, STORED_TABLES, STREAMS
+from tallywake.ingest.erasure import erase_users, store_events
 from tallywake.ingest.profiles import merge_profile_changes
+from tallywake.ingest.sales_facts import load_sales
 from tallywake.ingest.uploads import load_uploads
 from tallywake.sources.files import Location
 from tallywake.sources.store import Store
-from tallywake.sources.tables import PROFILE_CHANGES
+from tallywake.sources.tables import ACTIVITY_LOG, PROFILE_CHANGES
+from tallywake.streaming.runner import wait_for
 
 # Spark's text formats would otherwise cut times to milliseconds and trim the values in CSV files.
 _FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -54,11 +58,26 @@ def _merge_profiles(args: Namespace) -> None:
     merge_profile_changes(PROFILE_CHANGES.read_from(_session(), args.input), args.store)
 
 
+def _store_events(args: Namespace) -> None:
+    """Add activity to a table from which users can be erased."""
+    store_events(ACTIVITY_LOG.read_from(_session(), args.input), args.store)
+
+
+def _erase_users(args: Namespace) -> None:
+    """Erase the users that some profile changes delete, and print the old folders to remove."""
+    erase_users(PROFILE_CHANGES.read_from(_session(), args.input), _existing(args.store), print)
+
+
+def _load_sales(args: Namespace) -> None:
+    """Load or reload order lines into a sales table."""
+    load_sales(_session(), args.data, args.store, args.months)
+
+
 def _stream(args: Namespace) -> None:
     """Start or resume a stream."""
     pace = {"files_per_batch": args.files_per_batch, "every": args.every}
     given = {name: value for name, value in pace.items() if value is not None}
-    STREAMS[args.stream](_session(), args.input, args.store, **given).awaitTermination()
+    wait_for(STREAMS[args.stream](_session(), args.input, args.store, **given))
 
 
 def _read(args: Namespace) -> None:
@@ -96,8 +115,13 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.write.format(args.format).options(**_OUTPUT_FORMATS[args.format]).save(args.out)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> ArgumentParser:
-    reads, stores, delivers = (ArgumentParser(add_help=False) for _ in range(3))
+    tables, reads, stores, delivers = (ArgumentParser(add_help=False) for _ in range(4))
+    tables.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     reads.add_argument("--input", required=True, help="a Parquet file or a folder of them")
     stores.add_argument("--store", required=True, help="the folder that keeps the job's tables")
     delivers.add_argument("--out", help="a new folder for the result; without it, show a few rows")
@@ -113,11 +137,13 @@ def _parser() -> ArgumentParser:
         return added
 
     add("list", _list)
-    run = add("run", _run, delivers)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
+    add("run", _run, tables, delivers).add_argument("job", choices=JOBS, metavar="JOB")
     add("load-uploads", _load_uploads, reads, stores)
     add("merge-profiles", _merge_profiles, reads, stores)
+    add("store-events", _store_events, reads, stores)
+    add("erase-users", _erase_users, reads, stores)
+    sales = add("load-sales", _load_sales, tables, stores)
+    sales.add_argument("--months", nargs="+", type=_month, help="such as 1995-01; by default all")
     stream = add("stream", _stream, reads, stores)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="such as '15 minutes'; without it, catch up and end")
