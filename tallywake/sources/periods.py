@@ -23,16 +23,16 @@ class Periods(NamedTuple):
     labels: set[str]
     ranges: list[tuple[int, int]]
 
-    def overlap(self, start: str, end: str, slack: timedelta = timedelta(0)) -> Column:
-        """Whether the time from ``start`` to ``end`` comes within ``slack`` of a period."""
+    def widened(self, margin: timedelta) -> Periods:
+        more = micros(margin)
+        return self._replace(ranges=[(first - more, last + more) for first, last in self.ranges])
 
-        def moment(count: int) -> str:
-            return f"timestampadd(MICROSECOND, {count}L, TIMESTAMP_NTZ '1970-01-01')"
+    def touch(self, start: int, end: int) -> bool:
+        return any(end >= first and start <= last for first, last in self.ranges)
 
-        tests = [
-            f"{end} >= {moment(first - micros(slack))} AND {start} <= {moment(last + micros(slack))}"
-            for first, last in self.ranges
-        ]
+    def touched_by(self, start: str, end: str) -> Column:
+        """``touch`` for two columns of microseconds."""
+        tests = (f"{end} >= {first}L AND {start} <= {last}L" for first, last in self.ranges)
         return F.expr(" OR ".join(tests) or "false")
 
 

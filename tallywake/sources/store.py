@@ -22,6 +22,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,7 +32,7 @@ from pyspark.sql.types import StructType
 from tallywake.functions.clock import from_epoch_micros, to_epoch_micros
 from tallywake.operators.dedupe import latest_per_key
 from tallywake.sources.files import Location
-from tallywake.sources.periods import periods_of
+from tallywake.sources.periods import Periods, periods_of
 
 MAX_FOLDERS_PER_PARTITION = 8
 
@@ -39,7 +40,9 @@ _COMMITS = "_commits"
 _GLOB_CHARACTERS = frozenset("*?[]{}\\")
 _LABEL = "part"
 _SMALL_FOLDER_BYTES = 128 * 2**20
-# A lookup by time reads whole pages, so they are kept short.
+# Spark skips Parquet pages by numbers but not by zone-free times, so these are also kept as numbers.
+# A lookup reads whole pages, so they are short.
+_SINCE, _UNTIL = "_since_us", "_until_us"
 _SHORT_PAGES = {"parquet.page.row.count.limit": 128}
 
 _log = logging.getLogger(__name__)
@@ -52,6 +55,7 @@ class Table:
     With ``version`` columns, the row whose version is greatest stands for its ``key``. Without,
     each key is written only once. ``partition`` is a SQL expression for a non-null label of letters,
     digits, ``-`` and ``_``, equal for equal keys. Files are sorted by the column ``time``, if any.
+    For rows that last a while, it is their end and ``since`` their start.
     """
 
     name: str
@@ -60,6 +64,7 @@ class Table:
     version: tuple[str, ...] = ()
     partition: str | None = None
     time: str | None = None
+    since: str | None = None
 
     def label(self) -> Column:
         """The label of the partition that a row belongs in."""
@@ -117,8 +122,9 @@ class Store:
         table: Table,
         partitions: Collection[str] | None = None,
         narrow: Callable[[DataFrame], DataFrame] = _all_rows,
+        during: Periods | None = None,
     ) -> DataFrame:
-        """One row per key, optionally only from ``partitions``.
+        """One row per key, optionally only from ``partitions`` and ``during`` some periods.
 
         ``narrow`` drops unwanted keys, in all their versions, before any shuffle.
         """
@@ -127,7 +133,7 @@ class Store:
             for folder in self._folders_of(table)
             if partitions is None or folder.partition in partitions
         ]
-        return self._current_rows(table, folders, narrow)
+        return self._current_rows(table, folders, narrow, during)
 
     def matching(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key, and so the ``time``, of one of ``rows``.
@@ -138,12 +144,8 @@ class Store:
             return self.read(table)
         wanted = rows.where(self._is_not_newer(table))
         periods = periods_of(wanted, table.time, table.label())
-
-        def narrow(stored: DataFrame) -> DataFrame:
-            nearby = stored.where(periods.overlap(table.time, table.time))
-            return _join_on_key(table, nearby, wanted, "semi")
-
-        return self.read(table, periods.labels, narrow)
+        narrow = partial(_join_on_key, table, others=wanted, how="semi")
+        return self.read(table, periods.labels, narrow, periods)
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows with distinct keys, each known to be new or newer than its stored version.
@@ -225,23 +227,33 @@ class Store:
             groups[folder.partition].append(folder)
         return list(groups.values())
 
-    def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
+    def _scan(
+        self, table: Table, folders: list[_Folder], during: Periods | None = None
+    ) -> DataFrame:
         if not folders:
             # The limit lets the optimizer see that the relation is empty and drop it from plans.
             return self._spark.createDataFrame([], table.schema).limit(0)
-        reader = self._spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._root.path}/{folder.path}" for folder in folders))
+        reader = self._spark.read.schema(f"{table.schema}, {_SINCE} bigint, {_UNTIL} bigint")
+        paths = (f"{self._root.path}/{folder.path}" for folder in folders)
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        if during is not None:
+            rows = rows.where(during.touched_by(_SINCE, _UNTIL))
+        return rows.drop(_SINCE, _UNTIL)
 
     def _current_rows(
-        self, table: Table, folders: list[_Folder], narrow: Callable = _all_rows
+        self,
+        table: Table,
+        folders: list[_Folder],
+        narrow: Callable = _all_rows,
+        during: Periods | None = None,
     ) -> DataFrame:
         """A folder holds a key once and beats older ones, so the oldest only loses some keys."""
         oldest = list({folder.partition: folder for folder in reversed(folders)}.values())
         changes = sorted(set(folders) - set(oldest))
         if not table.version or not changes:
-            return narrow(self._scan(table, folders))
-        changed = narrow(self._scan(table, changes))
-        unchanged = _join_on_key(table, narrow(self._scan(table, oldest)), changed, "anti")
+            return narrow(self._scan(table, folders, during))
+        base, changed = (narrow(self._scan(table, some, during)) for some in (oldest, changes))
+        unchanged = _join_on_key(table, base, changed, "anti")
         if len(changes) > len({folder.partition for folder in changes}):
             changed = latest_per_key(changed, table.key, table.version)
         return unchanged.unionByName(changed)
@@ -253,8 +265,10 @@ class Store:
         rows = rows.withColumns(labels).hint("rebalance", *labels)
         measures, options = [F.count("*").alias("n_rows")], {}
         if table.time:
-            rows, options = rows.sortWithinPartitions(*labels, table.time), _SHORT_PAGES
-            measures.append(to_epoch_micros(F.max(table.time)).alias("latest"))
+            bounds = {_SINCE: table.since or table.time, _UNTIL: table.time}
+            rows = rows.withColumns({name: to_epoch_micros(F.col(t)) for name, t in bounds.items()})
+            rows, options = rows.sortWithinPartitions(*labels, _UNTIL), _SHORT_PAGES
+            measures.append(F.max(_UNTIL).alias("latest"))
         writer = rows.observe(written, *measures).write.options(**options)
         writer.partitionBy(*labels).parquet(f"{self._root.path}/{path}")
         if not (facts := written.get)["n_rows"]:

@@ -45,6 +45,7 @@ SESSIONS = Table(
     version=("n_events", "is_replaced"),
     partition="weeks",
     time="session_end",
+    since="session_start",
 )
 SEEN = ledger_table(
     "session_events", "event_id", "user_id bigint, ts timestamp_ntz, amount_cents bigint"
@@ -124,13 +125,13 @@ def _stored_near(store: Store, events: DataFrame) -> DataFrame:
     """The stored sessions that lie within one gap of an event of their user, and a few more."""
     if not store.partitions(SESSIONS):
         return store.read(SESSIONS)
-    periods, gap = periods_of(events, "ts"), micros(SESSION_GAP)
+    periods = periods_of(events, "ts").widened(SESSION_GAP)
 
     def is_near(label: str) -> bool:
         if label == _STRAY:
             return True
-        start, end = (_WEEK * int(week) for week in label.split("_"))
-        return any(start <= last + gap and first - gap < end + _WEEK for first, last in periods.ranges)
+        first_week, last_week = map(int, label.split("_"))
+        return periods.touch(first_week * _WEEK, (last_week + 1) * _WEEK)
 
     # A session near an event ends within days of it, unless it is long; those go by a null day.
     day = F.unix_date(F.col("ts").cast("date"))
@@ -140,10 +141,9 @@ def _stored_near(store: Store, events: DataFrame) -> DataFrame:
     is_wanted = F.col("day").eqNullSafe(F.when(last_day - first_day <= 1, last_day))
 
     def narrow(stored: DataFrame) -> DataFrame:
-        nearby = stored.where(periods.overlap("session_start", "session_end", SESSION_GAP))
-        return nearby.join(wanted, (F.col("user_id") == F.col("user")) & is_wanted, "semi")
+        return stored.join(wanted, (F.col("user_id") == F.col("user")) & is_wanted, "semi")
 
-    return store.read(SESSIONS, set(filter(is_near, store.partitions(SESSIONS))), narrow)
+    return store.read(SESSIONS, set(filter(is_near, store.partitions(SESSIONS))), narrow, periods)
 
 
 def _standing(sessions: DataFrame) -> DataFrame:
