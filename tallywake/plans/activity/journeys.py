@@ -62,9 +62,7 @@ def purchase_attribution(
     says which purchase it undoes, so refunds are placed like purchases, in columns of their own.
     """
     deliveries = ACTIVITY_LOG.read(spark, data_dir)
-    bought = distinct_events(
-        deliveries.where(has_type("purchase")), "user_id", "ts", "amount_cents"
-    )
+    bought = deliveries.where(has_type("purchase"))
     referred = with_user_and_time(deliveries).where(may_have_key(F.col("props"), "ref"))
     # Only the origin is parsed, so that a stray character further on does not hide the host.
     origin = F.regexp_extract("ref", "^[^/?#]*//[^/?#]*", 0)
@@ -74,16 +72,19 @@ def purchase_attribution(
         F.col("event_id").alias("referral_id"),
         F.lower(F.try_parse_url(origin, F.lit("HOST"))).alias("host"),
     )
+    # The join reads both sides more than once, and these few columns spare it the JSON.
+    referrals = materialized(referrals.where(F.col("host").isNotNull()), "referrals")
     payments = asof_join(
-        bought,
-        referrals.where(F.col("host").isNotNull()),
+        distinct_events(bought, "user_id", "ts", "amount_cents"),
+        referrals,
         key=["user_id"],
         time="ts",
         valid_from="referred_at",
         tie_break="referral_id",
-        n_rows=deliveries.count(),
+        n_rows=bought.count() + referrals.count(),
     )
-    site, cents = F.when(_is_within(period, since="referred_at"), F.col("host")), F.col("amount_cents")
+    site = F.when(_is_within(period, since="referred_at"), F.col("host"))
+    cents = F.col("amount_cents")
     is_refund = F.coalesce(cents < 0, F.lit(False))
     return payments.groupBy(site.alias("site")).agg(
         F.count_if(~is_refund).alias("n_purchases"),
