@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,64 +30,64 @@ _OUTPUT_FORMATS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    args = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallywake").setLevel(logging.INFO)
     args.command(args)
 
 
-def _list(_args: Namespace) -> None:
+def _list(args: Namespace) -> None:
     """Name the jobs that `run` accepts."""
-    for name, job in JOBS.items():
+    for name, job in args.jobs.items():
         print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(args: Namespace) -> None:
     """Run one job over a folder of input tables."""
-    _deliver(JOBS[args.job](_session(), args.data), args)
+    _deliver(args.jobs[args.job](session(), args.data), args)
 
 
 def _load_uploads(args: Namespace) -> None:
     """Load the uploaded lines that a store has not seen yet."""
-    load_uploads(_session(), args.input, args.store)
+    load_uploads(session(), args.input, args.store)
 
 
 def _merge_profiles(args: Namespace) -> None:
     """Merge one batch of profile changes into a store."""
-    merge_profile_changes(PROFILE_CHANGES.read_from(_session(), args.input), args.store)
+    merge_profile_changes(PROFILE_CHANGES.read_from(session(), args.input), args.store)
 
 
 def _store_events(args: Namespace) -> None:
     """Add activity to a table from which users can be erased."""
-    store_events(ACTIVITY_LOG.read_from(_session(), args.input), args.store)
+    store_events(ACTIVITY_LOG.read_from(session(), args.input), args.store)
 
 
 def _erase_users(args: Namespace) -> None:
     """Erase the users that some profile changes delete, and print the old folders to remove."""
-    erase_users(PROFILE_CHANGES.read_from(_session(), args.input), _existing(args.store), print)
+    erase_users(PROFILE_CHANGES.read_from(session(), args.input), _existing(args.store), print)
 
 
 def _load_sales(args: Namespace) -> None:
     """Load or reload order lines into a sales table."""
-    load_sales(_session(), args.data, args.store, args.months)
+    load_sales(session(), args.data, args.store, args.months)
 
 
 def _stream(args: Namespace) -> None:
     """Start or resume a stream."""
     pace = {"files_per_batch": args.files_per_batch, "every": args.every}
     given = {name: value for name, value in pace.items() if value is not None}
-    wait_for(STREAMS[args.stream](_session(), args.input, args.store, **given))
+    wait_for(STREAMS[args.stream](session(), args.input, args.store, **given))
 
 
 def _read(args: Namespace) -> None:
     """Show or export what a load or a stream has stored."""
-    _deliver(READERS[args.table](_session(), _existing(args.store)), args)
+    _deliver(READERS[args.table](session(), _existing(args.store)), args)
 
 
 def _compact(args: Namespace) -> None:
     """Rewrite a store without its old row versions, and print the folders it no longer uses."""
-    store = Store(_session(), _existing(args.store))
+    store = Store(session(), _existing(args.store))
     for table in STORED_TABLES:
         store.compact(table)
     store.commit()
@@ -96,14 +96,15 @@ def _compact(args: Namespace) -> None:
             print(folder)
 
 
-def _session() -> SparkSession:
+def session() -> SparkSession:
+    """The active session, or a new one without Spark's web page."""
     builder = SparkSession.builder.appName("tallywake").config("spark.ui.enabled", "false")
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def _existing(store_dir: str) -> str:
     """A mistyped path would otherwise look like an empty store."""
-    if not Location(_session(), store_dir).exists():
+    if not Location(session(), store_dir).exists():
         raise SystemExit(f"there is no store at {store_dir}")
     return store_dir
 
@@ -119,7 +120,7 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
-def _parser() -> ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> ArgumentParser:
     tables, reads, stores, delivers = (ArgumentParser(add_help=False) for _ in range(4))
     tables.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     reads.add_argument("--input", required=True, help="a Parquet file or a folder of them")
@@ -128,6 +129,7 @@ def _parser() -> ArgumentParser:
     delivers.add_argument("--format", choices=_OUTPUT_FORMATS, default="parquet")
 
     parser = ArgumentParser(prog="tallywake", description=__doc__)
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *options: ArgumentParser) -> ArgumentParser:
@@ -137,7 +139,7 @@ def _parser() -> ArgumentParser:
         return added
 
     add("list", _list)
-    add("run", _run, tables, delivers).add_argument("job", choices=JOBS, metavar="JOB")
+    add("run", _run, tables, delivers).add_argument("job", choices=jobs, metavar="JOB")
     add("load-uploads", _load_uploads, reads, stores)
     add("merge-profiles", _merge_profiles, reads, stores)
     add("store-events", _store_events, reads, stores)

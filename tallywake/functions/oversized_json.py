@@ -62,7 +62,8 @@ def _append(layers: Column, part: Column) -> Column:
     longer = F.concat(layers["inner"], part)
     verdict = F.when(F.try_parse_json(longer).isNull(), " broken ").otherwise(" null ")
     opened = _layers(depth + 1, part, F.concat(F.array(layers["inner"]), outer))
-    closed = _layers(depth - 1, F.concat(F.get(outer, 0), verdict), F.slice(outer, 2, F.size(outer)))
+    resumed = F.concat(F.get(outer, 0), verdict)
+    closed = _layers(depth - 1, resumed, F.slice(outer, 2, F.size(outer)))
     return (
         F.when((depth > 0) & (depth % _LAYER_DEPTH == 0) & (step == 1), opened)
         .when((depth > 1) & (depth % _LAYER_DEPTH == 1) & (step == -1), closed)

@@ -87,4 +87,5 @@ def _typed(value: Column, kind: DataType) -> Column:
     exact = F.when(F.schema_of_variant(value) == kind.simpleString().upper(), value.try_cast(kind))
     if kind == LongType():
         return exact
-    return exact.otherwise(F.array_join(F.try_variant_get(value, f"$.{PIECES}", "array<string>"), ""))
+    pieces = F.try_variant_get(value, f"$.{PIECES}", "array<string>")
+    return exact.otherwise(F.array_join(pieces, ""))

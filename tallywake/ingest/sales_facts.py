@@ -82,7 +82,7 @@ def _judged(lines: DataFrame, data_dir: str) -> DataFrame:
         dimension = source.read(lines.sparkSession, data_dir)
         lines = lines.join(dimension, F.col(reference) == F.col(key), "left")
 
-    has_amounts = _is_finite("l_quantity") & _is_finite("l_extendedprice") & _is_finite("l_discount")
+    has_amounts = _finite("l_quantity") & _finite("l_extendedprice") & _finite("l_discount")
     status = (
         F.when(F.col("o_orderkey").isNull(), "no_order")
         .when(F.col("order_month").isNull(), "no_date")
@@ -98,7 +98,7 @@ def _judged(lines: DataFrame, data_dir: str) -> DataFrame:
     )
 
 
-def _is_finite(column: str) -> Column:
+def _finite(column: str) -> Column:
     """Spark orders NaN above infinity."""
     return F.abs(column) < float("inf")
 

@@ -56,8 +56,8 @@ def purchase_attribution(
 ) -> DataFrame:
     """Purchases, buyers and money by the site that last referred the buyer.
 
-    A referral is an event whose ``page.ref`` is a URL with a host, at the time of the purchase or up
-    to ``period`` before it; the ``site`` is that host in lower case. Purchases without one count
+    A referral is an event whose ``page.ref`` is a URL with a host, at the time of the purchase or
+    up to ``period`` before it; the ``site`` is that host in lower case. Purchases without one count
     under a null site, so each counts once. A negative amount is a refund and no purchase. Nothing
     says which purchase it undoes, so refunds are placed like purchases, in columns of their own.
     """
@@ -149,12 +149,13 @@ def _funnel_progress(
         rows = materialized(rows, "funnel-step") if cuts else rows
         rows = accumulate_in_slices(rows, *_FUNNEL_TIMELINE, {"offered": F.max}, cuts)
         goes_on = (F.col("step") == step) & _is_within(period, since="offered")
-        rows = rows.withColumn("entered_at", F.when(goes_on, F.col("offered")).otherwise(entered_at))
+        entry = F.when(goes_on, F.col("offered")).otherwise(entered_at)
+        rows = rows.withColumn("entered_at", entry)
     return rows.where(entered_at.isNotNull())
 
 
 def _with_page_field(deliveries: DataFrame, field: str) -> DataFrame:
-    """Add the string at ``page.<field>`` of the properties; null if there is none or it is empty."""
+    """Add the string at ``page.<field>`` of the properties; null if it is missing or empty."""
     parsed = with_json_object(deliveries, "json", F.col("props"), f"page struct<{field}: string>")
     return parsed.withColumn(field, F.nullif(F.col("json.page")[field], F.lit("")))
 

@@ -40,8 +40,8 @@ _COMMITS = "_commits"
 _GLOB_CHARACTERS = frozenset("*?[]{}\\")
 _LABEL = "part"
 _SMALL_FOLDER_BYTES = 128 * 2**20
-# Spark skips Parquet pages by numbers but not by zone-free times, so these are also kept as numbers.
-# A lookup reads whole pages, so they are short.
+# Spark skips Parquet pages by numbers but not by zone-free times, so these are also kept as
+# numbers. A lookup reads whole pages, so they are short.
 _SINCE, _UNTIL = "_since_us", "_until_us"
 _SHORT_PAGES = {"parquet.page.row.count.limit": 128}
 
@@ -53,9 +53,9 @@ class Table:
     """The declaration of a stored table.
 
     With ``version`` columns, the row whose version is greatest stands for its ``key``. Without,
-    each key is written only once. ``partition`` is a SQL expression for a non-null label of letters,
-    digits, ``-`` and ``_``, equal for equal keys. Files are sorted by the column ``time``, if any.
-    For rows that last a while, it is their end and ``since`` their start.
+    each key is written only once. ``partition`` is a SQL expression for a non-null label of
+    letters, digits, ``-`` and ``_``, equal for equal keys. Files are sorted by the column ``time``,
+    if any. For rows that last a while, it is their end and ``since`` their start.
     """
 
     name: str

@@ -74,7 +74,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     """The same rows in any order; floats may differ by the order in which they were added."""
-    actual, expected = sorted(tuples(result), key=_exact_part), sorted(expected, key=_exact_part)
+    actual, expected = sorted(tuples(result), key=_sort_key), sorted(expected, key=_sort_key)
     assert list(map(_exact_part, actual)) == list(map(_exact_part, expected))
     assert _floats(actual) == pytest.approx(_floats(expected), rel=1e-9, abs=1e-6, nan_ok=True)
 
@@ -119,6 +119,10 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in stages)
 
 
+def _sort_key(row: tuple) -> tuple:
+    return _exact_part(row), [math.inf if math.isnan(value) else value for value in _floats([row])]
+
+
 def _exact_part(row: tuple) -> str:
     return repr([math.inf if isinstance(value, float) else value for value in row])
 

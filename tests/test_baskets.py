@@ -16,8 +16,9 @@ def test_partners_rank_by_shared_baskets_and_then_by_name(on_activity, monkeypat
     monkeypatch.setattr(baskets, "TILE_PRODUCTS", tile)
     rows = [purchase(1, "a", "c", "B", "b", "a"), purchase(2, "c", "a"), purchase(3, "a", "c")]
     rows += [purchase(4, "a"), purchase(5, 1, None), purchase(6, "a", "b", event_type="view")]
+    found = on_activity(baskets.products_bought_together, rows * 2, partners=2)
     assert_rows(
-        on_activity(baskets.products_bought_together, rows * 2, partners=2).where("sku in ('a', 'b')"),
+        found.where("sku in ('a', 'b')"),
         [
             ("a", 1, "c", 3, 0.75, 1.0),
             ("a", 2, "B", 1, 0.25, 1.0),

@@ -1,6 +1,7 @@
 """The commands, from arguments to files. The uploaded lines are made up for the tests."""
 
 import csv
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException
 from tallywake import cli
 from tallywake.catalog import JOBS
 from tallywake.sources.tables import ACTIVITY_LOG, LINEITEM, ORDERS, PROFILE_CHANGES, UPLOAD_LINES
-from tests.support import add_file, assert_rows, at, event
+from tests.support import add_file, assert_rows, at, event, tuples
 
 
 @pytest.fixture
@@ -85,6 +86,21 @@ def test_profiles_are_merged_and_compacted(run, export, store, tmp_path, capsys)
     assert_rows(export("profiles", "user_id", "segment"), [(1, "plus")])
 
 
+def test_erasing_names_the_folders_that_still_hold_the_user(run, export, store, tmp_path, capsys):
+    activity = add_file(tmp_path, ACTIVITY_LOG, [event(1, at(0))])
+    deletes = add_file(tmp_path, PROFILE_CHANGES, [(1, 1, at(5), at(5), True, None, None, None)])
+    run("store-events", "--input", activity, "--store", store)
+    written = set((store / "erasable_events").iterdir())
+    run("erase-users", "--input", deletes, "--store", store)
+    assert set(map(Path, capsys.readouterr().out.splitlines())) == written
+    assert_rows(export("erasable-events", "user_id", "is_erased"), [(None, True)])
+
+
+def test_sales_are_loaded_for_the_months_given(run, export, store, data_root):
+    run("load-sales", "--data", data_root / "sf0.001", "--store", store, "--months", "1996-02")
+    assert set(tuples(export("sales", "order_month"))) == {(date(1996, 2, 1),)}
+
+
 def test_a_stream_catches_up_and_ends(run, export, store, tmp_path):
     activity = add_file(tmp_path, ACTIVITY_LOG, [event(1, at(0)), event(2, at(5))])
     run("stream", "sessions", "--input", activity, "--store", store)

@@ -1,3 +1,5 @@
+"""Erasing users. The broken JSON is made up for the tests."""
+
 import shutil
 
 import pytest
@@ -8,7 +10,8 @@ from tests.support import assert_rows, at, event, folders_read, frame
 
 
 def whole(event_id, user_id, received_at):
-    return event(event_id, at(99), user_id=user_id, received_at=received_at, props="{", amount_cents=5)
+    details = {"props": "{", "amount_cents": 5}
+    return event(event_id, at(99), user_id=user_id, received_at=received_at, **details)
 
 
 def change(user_id, minute, is_deleted=True):
@@ -36,7 +39,8 @@ def erase(spark, tmp_path):
 def assert_table_and_all_files_hold(spark, store_dir, expected):
     files = spark.read.option("recursiveFileLookup", True).parquet(f"{store_dir}/{EVENTS.name}")
     for rows in (read_erasable_events(spark, store_dir), files):
-        assert_rows(rows.where("amount_cents = 5")["event_id", "user_id", "props", "is_erased"], expected)
+        with_amounts = rows.where("amount_cents = 5")
+        assert_rows(with_amounts["event_id", "user_id", "props", "is_erased"], expected)
 
 
 def test_only_affected_partitions_change_and_later_loads_are_erased_too(spark, tmp_path, erase):

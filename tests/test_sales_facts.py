@@ -25,7 +25,7 @@ def load(spark, tmp_path):
     def load_and_read(lines, months=None):
         folder = next(folders)
         add_file(folder, LINEITEM, lines)
-        add_file(folder, ORDERS, [(key, buyer, None, None, day, None) for key, buyer, day in placed])
+        add_file(folder, ORDERS, [(key, who, None, None, day, None) for key, who, day in placed])
         add_file(folder, CUSTOMER, [{"c_custkey": 1, "c_mktsegment": "auto"}])
         add_file(folder, PART, [{"p_partkey": 1}])
         add_file(folder, SUPPLIER, [{"s_suppkey": 1, "s_name": "S"}])

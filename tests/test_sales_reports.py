@@ -106,8 +106,9 @@ def test_an_order_has_returns_once_and_only_by_the_exact_flag(run):
 
 
 def test_any_line_at_all_excludes_an_order_from_those_without(run):
-    order_rows, lines = [order(1), order(2, None, 5.0, NEW_YEAR)], [{"l_orderkey": 1}] * 2 + [line(9)]
-    assert_rows(run(orders.orders_without_lines, order_rows, lines), [(2, None, None, NEW_YEAR, 5.0)])
+    order_rows = [order(1), order(2, None, 5.0, NEW_YEAR)]
+    found = run(orders.orders_without_lines, order_rows, [{"l_orderkey": 1}] * 2 + [line(9)])
+    assert_rows(found, [(2, None, None, NEW_YEAR, 5.0)])
 
 
 def test_top_orders_break_ties_by_key_and_pass_over_unpriced_ones(run):
