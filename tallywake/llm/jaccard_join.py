@@ -6,14 +6,15 @@ from its own, so only such boundary documents are replicated. The cells are join
 by Spark while they are too large for a task, and inside the task from there on.
 
 Pivots cannot tell apart documents that are all equally far from them, or all near. Unrelated texts
-are of the first kind, so the join starts from the exact neighbourhoods of ``shingles``, not from the
-whole corpus. Masses of near copies are of the second, so documents that are known to be connected
-are not compared, and those left outside are compared with the rest in tiles.
+are of the first kind, so the join starts from the exact neighbourhoods of ``shingles`` and not from
+the whole corpus. Masses of near copies are of the second, and are compared in tiles. Where only
+classes are wanted, documents known to be connected are not compared, so such a mass is cheap.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,67 +26,66 @@ from tallywake.llm.arrays import bounds_of, ranges
 from tallywake.llm.components import connected_components
 from tallywake.llm.corpus import one_row_per_id
 from tallywake.llm.groups import join_groups
-from tallywake.llm.shingles import SLICE_BYTES, neighbourhoods, shingle_profiles
+from tallywake.llm.shingles import ShingleSets
 from tallywake.llm.tables import DOCUMENTS
 from tallywake.sources.files import materialized
 
-SHINGLE_WORDS = 5
-THRESHOLD = 0.8
-TASK_LOAD = 2**20
 PIVOTS = 8
 
 # A document's load is its shingles plus this, which also bounds the documents in a task.
 _LOAD_PER_DOCUMENT = 2**12
 # Cells are worth joining one by one if they hold at most this share of their region's pairs.
 _WORTHWHILE = 0.8
-_SOLVED = "region bigint, doc_id bigint, load bigint, label bigint, cells bigint"
+_SOLVED = "region bigint, doc_id bigint, load bigint, cells bigint, partners array<bigint>"
 
 
-def near_duplicate_classes(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
-    task_load: int = TASK_LOAD,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for ``docs(doc_id, text)``.
+class Joining(NamedTuple):
+    """When two documents are linked, and two sizes of tasks, which do not change the result.
 
-    A document is the set of its runs of ``shingle_words`` words, split at ASCII white space and with
-    A-Z in lower case; fewer words make one shingle. Two are linked if their Jaccard similarity is
-    ``threshold`` or more, and ``component_id`` is the smallest id that links lead to.
+    A document is the set of its runs of ``shingle_words`` words, split at ASCII white space and
+    with A-Z in lower case; fewer words make one shingle. Two are linked if their Jaccard similarity
+    is ``threshold`` or more. Null texts and those without words have no shingle and no link.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    task_load: int = 2**20
+    slice_bytes: int = 2**24
+
+    @property
+    def ratio(self) -> Fraction:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        return Fraction(self.threshold).limit_denominator(10_000)
 
-    Null texts and those without words have no shingle and no link. Rows without an id are left out,
-    rows that share one count once, and other columns are ignored. ``task_load`` and ``slice_bytes``
-    size the tasks and do not change the result.
+
+def near_duplicate_classes(docs: DataFrame, joining: Joining = Joining()) -> DataFrame:
+    """``doc_id, n_shingles, component_id``, the smallest id that links lead to, for ``docs``.
+
+    Rows without an id are left out, rows that share one count once, and columns other than
+    ``doc_id`` and ``text`` are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    profiles = materialized(shingle_profiles(docs, shingle_words, ratio, slice_bytes), "shingles")
-
-    # Equal sets are joined once, under their smallest id.
-    linkable = profiles.where(F.col("digest").isNotNull())
-    twins = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    twins = materialized(twins, "equal-sets")
-    sets = linkable.where(F.col("shared").isNotNull()).drop("digest").join(twins, "doc_id", "semi")
-    load = (F.size("shared").cast("long") + _LOAD_PER_DOCUMENT).alias("load")
-    sets = materialized(sets.select("*", load), "distinct-sets")
-
-    regions = neighbourhoods(sets, ratio).withColumnRenamed("component_id", "region")
-    regions = regions.join(sets.select("doc_id", "load"), "doc_id")
-    classes = twins.join(_join_regions(regions, sets, ratio, task_load), "doc_id", "left").select(
-        "digest", "n", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
-    linked = join_groups(linkable, materialized(classes, "classes"), "digest", "n")
-    alone = profiles.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "n_shingles", "component_id"]
-    return linked.select(columns).union(alone.select(columns))
+    sets = ShingleSets(docs, joining.shingle_words, joining.ratio, joining.slice_bytes)
+    return sets.documents_in(_join(sets, joining, every_link=False))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def similarity_join(docs: DataFrame, joining: Joining = Joining()) -> tuple[DataFrame, DataFrame]:
+    """All links ``(doc_id, other_id)`` between different sets, and which documents have each set.
+
+    A set goes by the smallest id that has it, and ``other_id`` is the smaller of a link. The second
+    table is ``doc_id, n_shingles, set_id``. Odd rows are treated as in ``near_duplicate_classes``,
+    which is far cheaper for masses of near copies, whose links grow quadratically.
+    """
+    sets = ShingleSets(docs, joining.shingle_words, joining.ratio, joining.slice_bytes)
+    links = _join(sets, joining, every_link=True)
+    members = sets.documents_in(links.limit(0).toDF("doc_id", "component_id"))
+    return links.distinct(), members.withColumnRenamed("component_id", "set_id")
+
+
+def drop_near_duplicates(docs: DataFrame, joining: Joining = Joining()) -> DataFrame:
     """The document with the smallest id of each of ``near_duplicate_classes``, with all columns."""
     docs = one_row_per_id(docs)
-    copies = near_duplicate_classes(docs, **options).where("doc_id != component_id")
+    copies = near_duplicate_classes(docs, joining).where("doc_id != component_id")
     return docs.join(copies.select("doc_id"), "doc_id", "anti")
 
 
@@ -94,21 +94,30 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(DOCUMENTS.read(spark, data_dir))
 
 
-def _join_regions(regions: DataFrame, sets: DataFrame, ratio: Fraction, task_load: int) -> DataFrame:
-    """The components of all links that lie within one of ``regions(region, doc_id, load)``."""
-    tasks, components = _pieces(regions, task_load), None
+def _join(sets: ShingleSets, joining: Joining, every_link: bool) -> DataFrame:
+    """The links between the distinct sets, some repeatedly, or else just their components."""
+    ratio, task_load = joining.ratio, joining.task_load
+    load = (F.col("n_shingles") + _LOAD_PER_DOCUMENT).alias("load")
+    regions = sets.neighbourhoods().join(sets.distinct.select("doc_id", load), "doc_id")
+    tasks, found = _pieces(regions.withColumnRenamed("component_id", "region"), task_load), None
     while True:
-        pieces = tasks.join(sets.drop("load"), "doc_id").groupBy("region", "piece")
-        solved = materialized(pieces.applyInArrow(lambda t: _solve(t, ratio), _SOLVED), "regions")
-        links = solved.select("doc_id", "label")
-        components = connected_components(links if components is None else links.union(components))
-
-        # A region of several pieces is finished once all its documents are connected.
-        members = solved.where(F.col("cells") > 0).join(components, "doc_id", "left")
-        members = members.withColumn("label", F.coalesce("component_id", "doc_id"))
+        pieces = tasks.join(sets.distinct, "doc_id").groupBy("region", "piece")
+        solved = pieces.applyInArrow(lambda rows: _solve(rows, ratio, every_link), _SOLVED)
+        solved = materialized(solved, "regions")
+        links = solved.select("doc_id", F.explode("partners").alias("other_id"))
+        found = links if found is None else links.union(found)
+
+        # A region of one piece is finished, and so is one whose documents all have one label.
+        members = solved.where(F.col("cells") > 0).drop("partners")
+        if every_link:
+            members = members.withColumn("label", F.col("doc_id"))
+        else:
+            found = connected_components(found)
+            members = members.join(found, "doc_id", "left")
+            members = members.withColumn("label", F.coalesce("component_id", "doc_id"))
         unfinished = materialized(_unfinished(members, task_load), "open-regions")
         if unfinished.count() == 0:
-            return components
+            return found
         members = materialized(join_groups(members, unfinished, "region", "total"), "open-members")
         tasks = _pieces(_cells(members.where("splits")), task_load).unionByName(
             _tiles(members.where("not splits"), task_load), allowMissingColumns=True
@@ -182,26 +191,27 @@ def _tiles(members: DataFrame, task_load: int) -> DataFrame:
     return outsiders.union(everyone).select("region", "doc_id", "load", tile)
 
 
-def _solve(rows: pa.Table, ratio: Fraction) -> pa.Table:
-    """Labels each document with its component in this piece and, given pivots, with its cells."""
+def _solve(rows: pa.Table, ratio: Fraction, every_link: bool) -> pa.Table:
+    """Each document's partners in this piece and, given pivots, its cells as bits."""
     ids, first, of_row = np.unique(
         rows["doc_id"].to_numpy(), return_index=True, return_inverse=True
     )
-    piece, everyone = _Piece(rows.take(first), ratio), np.arange(len(ids))
+    piece, everyone = _Piece(rows.take(first), ratio, every_link), np.arange(len(ids))
     cells = np.zeros(len(rows), np.int64)
     if (rank := rows["pivot"].fill_null(0).to_numpy()).any():
         pivots = of_row[np.argsort(rank)[-np.count_nonzero(rank) :]]
         bits = (1 << np.arange(len(pivots))) @ piece.cells(pivots, everyone)
         cells = bits[of_row] * (rank == 0)
     piece.join(everyone)
-    added = {"label": ids[piece.labels[of_row]], "cells": cells}
+    partners = [ids[piece.partners(member)] for member in of_row]
+    added = {"cells": cells, "partners": pa.array(partners, pa.list_(pa.int64()))}
     return pa.table({name: rows[name] for name in ("region", "doc_id", "load")} | added)
 
 
 class _Piece:
-    """The sets in one task. Every comparison that finds a link merges two ``labels``."""
+    """The sets in one task. A link is either listed or merges the labels of its ends."""
 
-    def __init__(self, sets: pa.Table, ratio: Fraction):
+    def __init__(self, sets: pa.Table, ratio: Fraction, every_link: bool):
         shingles = pc.list_flatten(sets["shared"]).combine_chunks().dictionary_encode()
         self._shingles = shingles.indices.to_numpy()
         self._is_marked = np.zeros(len(shingles.dictionary), bool)
@@ -209,30 +219,38 @@ class _Piece:
         self._starts = bounds_of(self._lengths)
         self._sizes = sets["n_shingles"].to_numpy()
         self._ratio = ratio
-        self.labels = np.arange(len(sets))
+        self._labels = np.arange(len(sets))
+        self._links = np.zeros((len(sets), len(sets)), bool) if every_link else None
+
+    def partners(self, member: int) -> np.ndarray:
+        """The earlier members that it is linked to, or else the first that it is connected to."""
+        if self._links is None:
+            return self._labels[[member]]
+        return np.flatnonzero(self._links[member, :member] | self._links[:member, member])
 
     def join(self, members: np.ndarray) -> None:
         """Connects all linked members: cell by cell while that pays, then directly."""
-        if len(members) > PIVOTS and np.ptp(self.labels[members]):
+        if len(members) > PIVOTS and np.ptp(self._labels[members]):
             cells = self.cells(members[np.arange(PIVOTS) * len(members) // PIVOTS], members)
             if (cells.sum(axis=1) ** 2).sum() <= _WORTHWHILE * len(members) ** 2:
                 for cell in cells[cells.any(axis=1)]:
                     self.join(members[cell])
                 return
         # Of two unconnected members, at least one lies outside the largest component.
-        largest = np.bincount(self.labels[members]).argmax()
+        largest = np.bincount(self._labels[members]).argmax()
         for member in members:
-            if self.labels[member] != self.labels[largest]:
-                self._distances(member, members[self.labels[members] != self.labels[member]])
+            if self._labels[member] != self._labels[largest]:
+                self._distances(member, members[self._labels[members] != self._labels[member]])
 
     def cells(self, pivots: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """For each pivot, the members of its cell and of the windows that later cells open on it."""
+        """For each pivot, the members of its cell and those of later cells within its window."""
         distances = np.stack([self._distances(pivot, members) for pivot in pivots])
         in_window = distances <= distances.min(axis=0) + 2 * float(1 - self._ratio) + 1e-9
         return in_window & (np.arange(len(pivots))[:, None] <= distances.argmin(axis=0))
 
     def _distances(self, one: int, others: np.ndarray) -> np.ndarray:
-        own, lengths = self._shingles[self._starts[one] : self._starts[one + 1]], self._lengths[others]
+        own = self._shingles[self._starts[one] : self._starts[one + 1]]
+        lengths = self._lengths[others]
         self._is_marked[own] = True
         is_shared = self._is_marked[self._shingles[ranges(self._starts[others], lengths)]]
         self._is_marked[own] = False
@@ -241,7 +259,10 @@ class _Piece:
         union = self._sizes[one] + self._sizes[others] - overlap
 
         linked = others[self._ratio.denominator * overlap >= self._ratio.numerator * union]
-        merges = np.zeros(len(self.labels), bool)
-        merges[self.labels[linked]] = merges[self.labels[one]] = True
-        self.labels[merges[self.labels]] = merges.argmax()
+        if self._links is None:
+            merges = np.zeros(len(self._labels), bool)
+            merges[self._labels[linked]] = merges[self._labels[one]] = True
+            self._labels[merges[self._labels]] = merges.argmax()
+        else:
+            self._links[one, linked] = True
         return 1 - overlap / union

@@ -24,45 +24,58 @@ from tallywake.llm.groups import join_groups
 from tallywake.llm.slicing import RepeatCounts, SlicedCorpus
 from tallywake.sources.files import materialized
 
-SLICE_BYTES = 2**24
-
 _PROFILES = "doc_id bigint, n_shingles bigint, digest binary, shared array<bigint>"
 
 
-def shingle_profiles(
-    docs: DataFrame, shingle_words: int, threshold: Fraction, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
-    """``doc_id, n_shingles, digest, shared`` for every document.
+class ShingleSets:
+    """The sets of a corpus, written to the shared folder.
 
-    ``digest`` identifies the set; it is null if too much of the set is unique for any link.
-    ``shared`` lists the 64-bit hashes of the shingles that are not unique, rarest first. Of equal
-    sets in a slice, only that of the smallest id has this list.
+    ``distinct`` holds ``doc_id, n_shingles, shared`` once for every set that could have a link,
+    under its smallest id. ``shared`` lists the 64-bit hashes of those of its shingles that are not
+    unique, rarest first.
     """
-    corpus = SlicedCorpus(docs, slice_bytes)
-    repeats = corpus.repeats(lambda docs: np.concatenate(list(_sets(docs, shingle_words))))
-    profile = partial(_profile_slice, shingle_words, threshold, corpus.count)
-    return corpus.each(profile, repeats, _PROFILES)
-
-
-def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``doc_id, component_id``: disjoint groups of profiles such that no link leaves its group."""
-    top, bottom = threshold.numerator, threshold.denominator
-    n_shared, size = F.size("shared"), F.col("n_shingles")
-    least_overlap = F.expr(f"({top} * n_shingles + {bottom - 1}) div {bottom}")
-    rarest = F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int"))
-    entries = sets.select("doc_id", size, n_shared.alias("n_shared"), F.posexplode(rarest))
-    entries = entries.select(
-        "doc_id", size, F.col("col").alias("shingle"), (F.col("n_shared") - F.col("pos")).alias("rest")
-    )
-    holders = entries.groupBy("shingle").agg(
-        F.min("doc_id").alias("hub"), F.min(size).alias("smallest"), F.count("*").alias("n_docs")
-    )
-    holders = materialized(holders.where(F.col("n_docs") > 1), "rare-shingles")
-    # If this is the first shingle that two sets share, the rest must hold all their overlap.
-    rest = F.col("rest").cast("long")
-    can_overlap = (top + bottom) * rest >= top * (size + F.col("smallest"))
-    spokes = join_groups(entries, holders, "shingle", "n_docs").where(can_overlap)
-    return connected_components(spokes.select("doc_id", "hub"))
+
+    def __init__(self, docs: DataFrame, k: int, threshold: Fraction, slice_bytes: int):
+        corpus, self._threshold = SlicedCorpus(docs, slice_bytes), threshold
+        repeats = corpus.repeats(lambda some: np.concatenate(list(_sets(some, k))))
+        profile = partial(_profile_slice, k, threshold, corpus.count)
+        self._profiles = materialized(corpus.each(profile, repeats, _PROFILES), "shingles")
+
+        self._linkable = self._profiles.where(F.col("digest").isNotNull())
+        copies = self._linkable.groupBy("digest")
+        firsts = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
+        self._firsts = materialized(firsts, "equal-sets")
+        listed = self._linkable.where(F.col("shared").isNotNull()).drop("digest")
+        self.distinct = materialized(listed.join(self._firsts, "doc_id", "semi"), "distinct-sets")
+
+    def neighbourhoods(self) -> DataFrame:
+        """``doc_id, component_id``: disjoint groups of sets such that no link leaves its group."""
+        top, bottom = self._threshold.as_integer_ratio()
+        size = F.col("n_shingles")
+        least_overlap = F.expr(f"({top} * n_shingles + {bottom - 1}) div {bottom}")
+        rarest = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
+        entries = self.distinct.select(
+            "doc_id", size, F.size("shared").cast("long").alias("n_shared"), rarest.alias("rarest")
+        ).select("doc_id", size, "n_shared", F.posexplode("rarest").alias("place", "shingle"))
+        holders = entries.groupBy("shingle").agg(
+            F.min("doc_id").alias("hub"), F.min(size).alias("smallest"), F.count("*").alias("n")
+        )
+        holders = materialized(holders.where(F.col("n") > 1), "rare-shingles")
+        # If this is the first shingle that two sets share, the rest must hold all their overlap.
+        rest = F.col("n_shared") - F.col("place")
+        can_overlap = (top + bottom) * rest >= top * (size + F.col("smallest"))
+        spokes = join_groups(entries, holders, "shingle", "n").where(can_overlap)
+        return connected_components(spokes.select("doc_id", "hub"))
+
+    def documents_in(self, components: DataFrame) -> DataFrame:
+        """Every document with the component of its set; a set that has none is its own."""
+        classes = self._firsts.join(components, "doc_id", "left").select(
+            "digest", "n_copies", F.coalesce("component_id", "doc_id").alias("component_id")
+        )
+        linked = join_groups(self._linkable, materialized(classes, "classes"), "digest", "n_copies")
+        alone = self._profiles.where(F.col("digest").isNull())
+        columns = ["doc_id", "n_shingles"]
+        return linked.select(*columns, "component_id").union(alone.select(*columns, "doc_id"))
 
 
 def _sets(docs: pa.Table, k: int) -> Iterator[np.ndarray]:
@@ -88,6 +101,7 @@ def _sets(docs: pa.Table, k: int) -> Iterator[np.ndarray]:
 def _profile_slice(
     k: int, threshold: Fraction, n_buckets: int, docs: pa.Table, repeats: pa.Table
 ) -> pa.Table:
+    """A set has a ``digest`` if it could have a link, and ``shared`` only where it first occurs."""
     corpus, seen = RepeatCounts(repeats, n_buckets), set()
     sizes, digests, lists = [], [], []
     for shingles in _sets(docs, k):

@@ -6,7 +6,13 @@ import pytest
 
 from tallywake.llm import groups, jaccard_join
 from tallywake.llm.components import connected_components
-from tallywake.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from tallywake.llm.jaccard_join import (
+    Joining,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similarity_join,
+)
+from tallywake.llm.shingles import ShingleSets
 from tests.llm.texts import ascii_lower, documents, odd_texts, split_words, untidy, words
 from tests.support import assert_rows, frame
 
@@ -19,11 +25,16 @@ def smallest_connected(nodes, links):
     return {node: min(members[node]) for node in nodes}
 
 
-def brute_force(texts, threshold=Fraction(4, 5), k=5):
+def sets_and_links(texts, threshold=Fraction(4, 5), k=5):
     split = [split_words(ascii_lower(text)) for text in texts]
     sets = [{tuple(w[i : i + k]) for i in range(max(len(w) - k + 1, bool(w)))} for w in split]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= threshold * len(a | b)]
+    return sets, links
+
+
+def brute_force(texts, *options, **named):
+    sets, links = sets_and_links(texts, *options, **named)
     component = smallest_connected(range(len(sets)), links)
     return [(n, len(own), component[n]) for n, own in enumerate(sets)]
 
@@ -43,7 +54,7 @@ def test_equals_brute_force(spark):
     ladder = words(rng, 30)
     texts += [" ".join(ladder[:n]) for n in (8, 9, 11, 24, 29)]
     rng.shuffle(texts)
-    result = near_duplicate_classes(untidy(documents(spark, texts)), slice_bytes=100_000)
+    result = near_duplicate_classes(untidy(documents(spark, texts)), Joining(slice_bytes=100_000))
     assert_rows(result, brute_force(texts))
 
 
@@ -63,20 +74,23 @@ def test_regions_too_large_for_a_task_are_split_and_tiled(spark, monkeypatch):
     # Windows on a ring of words form one neighbourhood with many distances and several components.
     ring = [f"w{n}" for n in range(300)] * 2
     texts = [" ".join(ring[at : at + 60]) for at in rng.sample(range(300), 110)]
-    options = {"threshold": 0.8, "shingle_words": 1, "task_load": 70_000}
+    joining = Joining(shingle_words=1, task_load=70_000)
     expected = brute_force(texts, k=1)
     assert len({component for *_, component in expected}) > 2
-    monkeypatch.setattr(
-        jaccard_join, "neighbourhoods", lambda sets, _: sets.selectExpr("doc_id", "0L component_id")
-    )
-    assert_rows(near_duplicate_classes(documents(spark, texts), **options), expected)
+    everyone = ("doc_id", "0L AS component_id")
+    monkeypatch.setattr(ShingleSets, "neighbourhoods", lambda s: s.distinct.selectExpr(*everyone))
+    assert_rows(near_duplicate_classes(documents(spark, texts), joining), expected)
     assert used == {"_cells", "_tiles"}
 
+    links, members = similarity_join(documents(spark, [*texts, texts[5], None]), joining)
+    assert_rows(links["other_id", "doc_id"], sets_and_links(texts, k=1)[1])
+    assert_rows(members, [*((n, 60, n) for n in range(110)), (110, 60, 5), (111, 0, 111)])
+
 
 def test_a_small_vocabulary_and_another_threshold(spark):
-    rng = random.Random(3)
-    texts = [" ".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(1, 14))) for _ in range(150)]
-    result = near_duplicate_classes(documents(spark, texts), 0.6, 1, task_load=200_000)
+    rng, letters = random.Random(3), "abcdefghijklmnopqrst"
+    texts = [" ".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(150)]
+    result = near_duplicate_classes(documents(spark, texts), Joining(0.6, 1, task_load=200_000))
     assert_rows(result, brute_force(texts, Fraction(3, 5), 1))
 
 
