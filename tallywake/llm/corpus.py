@@ -48,7 +48,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def on_all_cores(docs: DataFrame) -> DataFrame:
-    """The same rows, dealt out if they are too few for Spark to split, as work on text is costly."""
+    """The same rows, dealt out if they are too few for Spark to split; work on text is costly."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     is_small = _SMALLEST_TASK_BYTES < size < cores * _SMALL_INPUT_BYTES_PER_CORE
@@ -56,7 +56,7 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
 
 
 def count_parts(docs: DataFrame, part_bytes: int) -> int:
-    """Into how many parts of at most about ``part_bytes`` the texts go; more if cores would idle."""
+    """Into how many parts of about ``part_bytes`` the texts go; more if cores would idle."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return max(1, math.ceil(total / part_bytes), min(cores, total // _SMALLEST_TASK_BYTES))

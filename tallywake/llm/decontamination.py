@@ -247,7 +247,8 @@ def _promising_bands(
         part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + shift + reach))
         postings = ranges(first[part], n_hits[part])
         diagonals = np.repeat(places[part] + shift, n_hits[part]) - block.posting_offsets[postings]
-        cells = np.sort(block.posting_passages[postings].astype(np.int64) << 32 | diagonals // reach)
+        passages = block.posting_passages[postings].astype(np.int64)
+        cells = np.sort(passages << 32 | diagonals // reach)
         runs = run_bounds(cells)
         cells, counts = cells[runs[:-1]], np.diff(runs)
         counts[:-1] += counts[1:] * (np.diff(cells) == 1)

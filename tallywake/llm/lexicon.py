@@ -73,7 +73,7 @@ class Lexicon:
                     yield child, edits + (expected != letter)
 
     def _state(self, reached: Iterable[tuple[int, int]]) -> int:
-        """Adds what leaving out letters reaches. A passed stem stays as the negative of its node."""
+        """Adds what leaving out letters reaches. A passed stem stays as its node, negated."""
         fewest, pending = {}, list(reached)
         while pending:
             node, edits = pending.pop()

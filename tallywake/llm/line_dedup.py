@@ -76,7 +76,7 @@ class LineIndex:
             raise ValueError(f"the index in {folder} was made with {stored}")
 
     def insert(self, docs: DataFrame) -> None:
-        """Count ``docs(doc_id, text)``. A known id gets its new text, so a replay changes nothing."""
+        """Count ``docs(doc_id, text)``. A known id gets its new text, so a replay is harmless."""
         keys = F.sort_array(F.array_distinct(F.array_compact(self._keys())))
         self._replace(_split(docs).select("doc_id", keys.alias("keys")))
 
@@ -111,7 +111,8 @@ class LineIndex:
             digest = F.unhex(F.substring(F.sha2(ascii_lower(line), 256), 1, 32))
             return F.when(F.length(line) >= self._min_chars, digest)
 
-        return F.transform(F.transform("lines", lambda line: F.trim(line, F.lit(_WHITE_SPACE))), key)
+        stripped = F.transform("lines", lambda line: F.trim(line, F.lit(_WHITE_SPACE)))
+        return F.transform(stripped, key)
 
     def _sharded(self, keys: DataFrame) -> DataFrame:
         shard = F.pmod(F.xxhash64(F.lit("shard"), "key"), self._shards)

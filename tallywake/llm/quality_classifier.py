@@ -98,7 +98,7 @@ def quality_score(spark: SparkSession, model: QualityModel, neighbours: int = NE
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, learnt from two thirds of the labels; the rest is held out."""
+    """Every document's quality score, learnt from two thirds of the labels."""
     docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(1, 3)
     model = fit_quality_model(docs, LABELS.read(spark, data_dir).where(~held_out))
     return score_report(docs, quality_score(spark, model), held_out)

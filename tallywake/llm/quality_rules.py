@@ -88,7 +88,7 @@ def adaptive_thresholds(
     """``lang, source, n_docs, scope`` and, for each signal, its fences ``(low, high)``.
 
     They lie ``spreads`` interquartile ranges outside the quartiles of all texts that pass the base
-    rules in the narrowest ``scope`` (group, language or corpus) that has ``min_group_docs`` of them.
+    rules in the narrowest ``scope`` (group, language or corpus) with ``min_group_docs`` of them.
     """
     names = [signal.name for signal in SIGNALS]
     is_usable = ~F.col("base_failed")

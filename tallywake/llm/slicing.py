@@ -28,7 +28,8 @@ class SlicedCorpus:
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
         self.count = count_parts(docs, slice_bytes)
         number = F.pmod(F.xxhash64("doc_id"), self.count).alias("slice")
-        self._texts = self._dealt(docs.select(number, "doc_id", whole_text().alias("text")), "slice")
+        texts = docs.select(number, "doc_id", whole_text().alias("text"))
+        self._texts = self._dealt(texts, "slice")
 
     def grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Other rows by a ``number`` below ``count``, one group to a task."""

@@ -1,9 +1,9 @@
 """Removing repeated substrings with a suffix order built by prefix-free parsing.
 
 A *trigger* is a window of text picked by its rolling hashes alone, and a *phrase* runs from just
-after the start of one trigger to the end of the next. Every suffix of the corpus is thus a suffix of
-a phrase followed by a suffix of the parse, and no such phrase suffix is a prefix of another. So the
-corpus order is the order of the dictionary's suffixes, with ties broken by that of the parse's.
+after the start of one trigger to the end of the next. Every suffix of the corpus is thus a suffix
+of a phrase followed by a suffix of the parse, and no such phrase suffix is a prefix of another. So
+the corpus order is the order of the dictionary's suffixes, with ties broken by that of the parse's.
 
 Three things fit this to a cluster:
 
@@ -85,7 +85,8 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes must be at least 16")
     parsing, corpus = _Parsing(min_bytes), SlicedCorpus(docs, slice_bytes)
     triggers = corpus.repeats(partial(_trigger_hashes, parsing))
-    parse = corpus.each(partial(_parse_slice, parsing, corpus.count, hot_trigger), triggers, _SHARDS)
+    parse_slice = partial(_parse_slice, parsing, corpus.count, hot_trigger)
+    parse = corpus.each(parse_slice, triggers, _SHARDS)
     repeats = corpus.grouped(parse, "shard").applyInArrow(
         lambda shard: _order_shard(parsing, shard), "slice bigint, repeats binary"
     )

@@ -23,12 +23,11 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, at_most: i
     """
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     usable = usable.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = (
-        usable.groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(at_most)
-    )
+    usable = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning first spares one task the best draws of all others.
+    share = (2 * at_most + 100) / max(1, usable.count())
+    chosen = usable.where(draw <= share).orderBy(draw, "doc_id").limit(at_most)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return examples.select("text", "label").distinct()

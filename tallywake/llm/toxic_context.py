@@ -30,7 +30,7 @@ class Reading:
     def __init__(self, texts: pa.Array):
         self._data, self._bounds = data, bounds = unpack(texts)
         lower = lower_ascii(data)
-        in_word = (lower - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 127)
+        in_word = (lower - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)
         # Latin-1 signs, general punctuation and CJK punctuation.
         for lead, length in ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3)):
             in_word.put(self._find(lead)[:, None] + np.arange(length), False, mode="clip")
@@ -67,9 +67,9 @@ class Reading:
         evidence = -np.log1p(-chance) * _ADDRESSED ** (is_addressed & ~is_quoted & ~is_reported)
         # Whole numbers keep a text's sums independent of the texts that share its batch.
         total = np.append(0, np.cumsum(np.rint(evidence * 1e6).astype(np.int64)))
-        passages = total[np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, stop))] - total[:-1]
+        passage_ends = np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, stop))
         worst = np.zeros(len(self._bounds) - 1, np.int64)
-        np.maximum.at(worst, rows, passages)
+        np.maximum.at(worst, rows, total[passage_ends] - total[:-1])
         return 1 - np.exp(-worst / 1e6)
 
     def _find(self, pattern: bytes) -> np.ndarray:
@@ -90,5 +90,5 @@ class Reading:
         marks = np.sort(np.concatenate([*marks, [len(self._data)]]))
         closing = np.searchsorted(marks, at)
         is_opened = (closing - np.searchsorted(marks, lines[line])) % 2 == 1
-        is_closed = marks[closing] < np.minimum(lines[line + 1], marks[closing - 1] + _QUOTATION_BYTES)
-        return is_opened & is_closed | (self._data[lines[line]] == ord(">"))
+        limit = np.minimum(lines[line + 1], marks[closing - 1] + _QUOTATION_BYTES)
+        return is_opened & (marks[closing] < limit) | (self._data[lines[line]] == ord(">"))

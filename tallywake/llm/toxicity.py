@@ -2,8 +2,8 @@
 
 Spark counts the words and word stems of the examples. Of those found mostly in toxic ones, the ones
 that best account for these examples join a few common insults in the lexicon. Each term then gets,
-for every number of edits, the chance that one use of it makes a text toxic, so a term that resembles
-harmless words counts only when spelt right. Scoring is a single pass without a shuffle.
+for every number of edits, the chance that one use of it makes a text toxic, so a term that
+resembles harmless words counts only when spelt right. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -191,8 +191,8 @@ def _uses(examples: DataFrame, terms: list[str]) -> pa.Table:
 def _chosen_terms(clean_uses: dict[str, int], toxic_uses: pa.Table) -> dict[str, float]:
     """A greedy cover of the toxic examples, with a first guess at each term's chance.
 
-    An example is worth less the more uses of chosen terms it holds. So the ordinary words of a toxic
-    text with many near copies, which all look as telling as its insults, are mostly passed over.
+    An example is worth less the more uses of chosen terms it holds. So the ordinary words of a
+    toxic text with many near copies, which look as telling as its insults, are mostly passed over.
     """
     terms, cost = list(clean_uses), np.array(list(clean_uses.values())) / 2
     exact = toxic_uses.filter(toxic_uses["spelling"].to_numpy() % _SPELLINGS == 0)

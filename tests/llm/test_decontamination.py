@@ -74,7 +74,8 @@ def test_places_count_code_points_whatever_the_case_and_punctuation(spark):
 def test_any_long_stretch_of_a_long_item_is_a_leak(spark):
     item = normal(prose(random.Random(2), 300))
     docs = documents(spark, [item[at : at + 150] for at in range(0, len(item) - 151, 7)])
-    assert drop_contaminated(docs, benchmark(spark, [item]), matching=Matching(edit_share=0)).isEmpty()
+    verbatim = Matching(edit_share=0)
+    assert drop_contaminated(docs, benchmark(spark, [item]), matching=verbatim).isEmpty()
 
 
 def test_odd_rows_and_odd_items_leave_everything_clean(spark):

@@ -63,7 +63,7 @@ def test_edited_notices_are_found_across_diagonals_and_verified(spark):
 
 
 def test_labels_add_to_the_base_labels(spark):
-    texts = ["GNU Lesser General Public License. All rights reserved.", "CC BY-NC 4.0", "none", None]
+    texts = ["GNU Lesser General Public License. All rights reserved.", "CC BY-NC 4.0", "no", None]
     assert_rows(
         scan_licenses(documents(spark, texts))["doc_id", "base_labels", "labels", "score"],
         [

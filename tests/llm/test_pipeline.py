@@ -14,7 +14,8 @@ def data_dir(tmp_path):
     """Twenty clean texts, then a made-up insult (20), two copies (21, 22) and a leak (23)."""
     rng = random.Random(1)
     texts, item = [prose(rng, 100) for _ in range(20)], prose(rng, 30)
-    texts += [f"{prose(rng, 50)} You idiot.", texts[0], f"{texts[1]} ba", f"{prose(rng, 80)} {item}"]
+    texts += [f"{prose(rng, 50)} You idiot.", texts[0], f"{texts[1]} ba"]
+    texts += [f"{prose(rng, 80)} {item}"]
     rows = [(n, text, None, "ab"[n % 2], None) for n, text in enumerate(texts)]
     add_file(tmp_path, DOCUMENTS, rows)
     add_file(tmp_path, LABELS, [(n, 1, int(n == 20)) for n in range(24)])

@@ -51,8 +51,8 @@ def test_blocked_votes_equal_brute_force_and_ties_all_vote(monkeypatch):
 def test_the_sample_is_bounded_and_every_odd_row_gets_a_score(spark):
     texts, labels = corpus(60)
     docs = untidy(documents(spark, texts + odd_texts()))
-    labels = frame(spark, LABELS.schema, [*labels, *labels, (60, None, 1), (None, 1, 1), (999, 1, 1)])
-    model = fit_quality_model(docs, labels, max_examples=25)
+    labels = [*labels, *labels, (60, None, 1), (None, 1, 1), (999, 1, 1)]
+    model = fit_quality_model(docs, frame(spark, LABELS.schema, labels), max_examples=25)
     assert len(model.labels) == 25
     scored = tuples(docs.select("text", quality_score(spark, model)))
     assert len(scored) == docs.count() and all(0 <= score <= 1 for _, score in scored)

@@ -22,7 +22,7 @@ def brute_force(texts, length):
 
 
 def patchwork(rng, count):
-    """Texts glued from pieces of one text, so that repeats of every length begin and end anywhere."""
+    """Texts glued from pieces of one, so that repeats of every length begin and end anywhere."""
     stock = prose(rng, 600)
     cuts = (rng.sample(range(len(stock)), rng.randint(1, 5)) for _ in range(count))
     return ["".join(stock[at : at + rng.randint(5, 260)] for at in starts) for starts in cuts]
@@ -58,7 +58,8 @@ def test_a_hundred_bytes_repeat_but_not_ninety_nine_nor_across_documents(spark):
 
 def test_untidy_rows_are_no_repeats(spark):
     texts = patchwork(random.Random(3), 20)
-    assert_rows(remove_repeated_substrings(untidy(documents(spark, texts))), brute_force(texts, 100))
+    docs = untidy(documents(spark, texts))
+    assert_rows(remove_repeated_substrings(docs), brute_force(texts, 100))
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["", "short"]], ids=str)
@@ -68,6 +69,7 @@ def test_tables_without_long_texts(spark, texts):
 
 def test_the_texts_are_shuffled_once(spark, tmp_path):
     documents(spark, patchwork(random.Random(4), 50)).write.parquet(str(tmp_path / "docs"))
-    result = remove_repeated_substrings(spark.read.parquet(str(tmp_path / "docs")), slice_bytes=5000)
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    result = remove_repeated_substrings(docs, slice_bytes=5000)
     result.collect()
     assert physical_plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1

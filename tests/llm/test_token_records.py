@@ -2,7 +2,7 @@ import os
 import random
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, count
 from pathlib import Path
 
 import pytest
@@ -48,7 +48,7 @@ def test_round_trip_over_several_files(spark, tmp_path, name, by_word, end_id):
 
     expected = sequences(texts, name, end_id)
     assert len(list(Path(folder, "records").glob("*.rec"))) > 2
-    assert_rows(read_token_records(spark, folder), zip(range(len(texts)), starts(expected), expected))
+    assert_rows(read_token_records(spark, folder), zip(count(), starts(expected), expected))
     first, again, other = (
         tuples(read_shuffled(spark, folder, seed)["doc_id", "ids"]) for seed in (1, 1, 2)
     )
@@ -58,7 +58,7 @@ def test_round_trip_over_several_files(spark, tmp_path, name, by_word, end_id):
 def test_every_row_gets_a_record_in_id_order(spark):
     texts = [prose(random.Random(2), 30), None]
     ids, packed = [None, 0, 0, 1, 1], sequences([texts[0]] * 3 + [None] * 2)
-    expected = [(n, at, len(p) // 4, zlib.crc32(p)) for n, at, p in zip(ids, starts(packed), packed)]
+    expected = zip(ids, starts(packed), [len(p) // 4 for p in packed], map(zlib.crc32, packed))
     assert_rows(export_tokens(untidy(documents(spark, texts))), expected)
 
 

@@ -48,7 +48,7 @@ def test_misspelt_and_disguised_insults_are_caught(spark, seed_model):
 
 
 def test_quotation_is_told_from_abuse(spark, seed_model):
-    quoting = ['The sign read "keep out, you moron".', "“idiot” is rude", "> you idiot\nPlease stop"]
+    quoting = ['The sign read "keep out, you moron".', "“idiot” is rude", "> you idiot\nStop"]
     quoting += ["Someone called the referee an idiot."]
     abusive = ['"Fine" is not enough, idiot, "ok"?', 'A 5" nail, moron\nand "more"', "> hi\nidiot"]
     assert max(scores(spark, seed_model, quoting)) < 0.5 <= min(scores(spark, seed_model, abusive))
