@@ -4,8 +4,11 @@ Each stage takes the session, the documents that its predecessor kept and the da
 result is written as Parquet and read back for the next, so a lost executor costs at most one stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywake.cli import session
 from tallywake.llm.corpus import on_all_cores
 from tallywake.llm.decontamination import drop_contaminated
 from tallywake.llm.jaccard_join import drop_near_duplicates
@@ -50,9 +53,11 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mix_documents(docs.select(_COLUMNS))
 
 
-def as_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes a record for every row, a null text as empty, and lists them as read from the files."""
-    return export_tokens(docs)
+def as_token_records(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Writes a record for every row, a null text as empty, and lists them as read back."""
+    return export_tokens(docs, folder)
 
 
 STAGES = [
@@ -64,9 +69,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's documents and returns the result of the last."""
+def run(spark: SparkSession, sf_dir: str, records_dir: str | None = None) -> DataFrame:
+    """Applies all stages to the folder's documents and returns the result of the last.
+
+    The token records go to ``records_dir``, or else to a new work folder.
+    """
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
+        output = {"folder": records_dir} if stage is as_token_records else {}
+        docs = materialized(stage(spark, docs, sf_dir, **output), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the token records")
+    args = parser.parse_args()
+    print(f"{run(session(), args.data, args.out).count()} records written to {args.out}")
