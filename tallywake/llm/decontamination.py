@@ -51,9 +51,9 @@ class Matching(NamedTuple):
     is ignored. The edit budget always leaves one q-gram of a passage whole.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 64
     min_chars: int = 24
-    edit_share: float = 0.1
+    edit_share: float = 0.08
     q: int = 8
 
     def max_edits(self, length):

@@ -52,7 +52,8 @@ def test_equals_brute_force(spark, monkeypatch, small_steps):
     expected = [row for row in distances if row[2] <= len(items[row[1]]) // 10]
     assert 30 < len(expected) < 100
 
-    leaks = benchmark_leaks(benchmark(spark, items), block_passages=2 if small_steps else 100)
+    matching = Matching(passage_chars=100, edit_share=0.1)
+    leaks = benchmark_leaks(benchmark(spark, items), matching, 2 if small_steps else 100)
     found = documents(spark, texts).select("doc_id", leaks.alias("leaks"))
     assert_rows(found.selectExpr("doc_id", "inline(leaks)").drop("start", "end"), expected)
 
@@ -73,7 +74,7 @@ def test_places_count_code_points_whatever_the_case_and_punctuation(spark):
 
 def test_any_long_stretch_of_a_long_item_is_a_leak(spark):
     item = normal(prose(random.Random(2), 300))
-    docs = documents(spark, [item[at : at + 150] for at in range(0, len(item) - 151, 7)])
+    docs = documents(spark, [item[at : at + 96] for at in range(0, len(item) - 97, 7)])
     verbatim = Matching(edit_share=0)
     assert drop_contaminated(docs, benchmark(spark, [item]), matching=verbatim).isEmpty()
 
