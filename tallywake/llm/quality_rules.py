@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywake.llm.corpus import WORD, on_all_cores, whole_text
+from tallywake.llm.corpus import WORD, on_all_cores, one_row_per_id, whole_text
 from tallywake.llm.groups import group_key, join_groups
 from tallywake.llm.tables import DOCUMENTS
 from tallywake.sources.files import materialized
@@ -157,6 +157,13 @@ def apply_quality_rules(
     )
 
 
+def drop_rule_breakers(docs: DataFrame, **options) -> DataFrame:
+    """The documents that ``apply_quality_rules`` keeps, with all columns and each id once."""
+    docs = one_row_per_id(docs)
+    failed = apply_quality_rules(docs, **options).where(~F.col("kept"))
+    return docs.join(failed.select("doc_id"), "doc_id", "anti")
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and whether the quality rules keep it."""
     return apply_quality_rules(DOCUMENTS.read(spark, data_dir))

@@ -19,6 +19,8 @@ from tallywake.llm.arrays import bounds_of, pack, run_bounds, unpack
 from tallywake.llm.corpus import count_parts, one_row_per_id, whole_text
 
 _COUNTS = "slice bigint, bucket bigint, keys binary, counts binary"
+# Beyond this, tasks take several slices in turn, as Spark tracks every pair of tasks in a shuffle.
+_MAX_TASKS = 50_000
 
 
 class SlicedCorpus:
@@ -32,7 +34,7 @@ class SlicedCorpus:
         self._texts = self._dealt(texts, "slice")
 
     def grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        """Other rows by a ``number`` below ``count``, one group to a task."""
+        """Other rows by a ``number`` below ``count``, dealt out like the slices."""
         return self._dealt(rows, number).groupBy(number)
 
     def each(self, step: Callable, given: DataFrame, schema: str) -> DataFrame:
@@ -64,13 +66,13 @@ class SlicedCorpus:
 
     def _dealt(self, rows: DataFrame, number: str) -> DataFrame:
         rows = rows.withColumn(number, F.col(number).cast("int"))
-        return rows.repartitionById(self.count, number)
+        return rows.repartitionById(min(self.count, _MAX_TASKS), number)
 
 
 class RepeatCounts:
     """How often the corpus holds the hashes of one slice, from its rows of ``repeats``.
 
-    Two hashes in a few thousand share a shortened key with another, so a count may be too high. It
+    About one hash in a thousand shares a short key with another, so a count may be too high. It
     is never too low, and is the same in every slice.
     """
 
