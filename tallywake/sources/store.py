@@ -258,11 +258,13 @@ class Store:
             changed = latest_per_key(changed, table.key, table.version)
         return unchanged.unionByName(changed)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
+    def _write(self, table: Table, rows: DataFrame, regroup: bool = False) -> list[_Folder]:
         path, written = f"{table.name}/{uuid.uuid4().hex}", Observation()
         labels = {} if table.partition is None else {_LABEL: F.expr(table.partition)}
-        # Gathers a small partition into one file and splits a large one over several tasks.
-        rows = rows.withColumns(labels).hint("rebalance", *labels)
+        rows = rows.withColumns(labels)
+        if labels or regroup:
+            # Gathers a small partition into one file and splits a large one over several tasks.
+            rows = rows.hint("rebalance", *labels)
         measures, options = [F.count("*").alias("n_rows")], {}
         if table.time:
             bounds = {_SINCE: table.since or table.time, _UNTIL: table.time}
@@ -291,7 +293,7 @@ class Store:
         """Replace each group, which holds folders of one partition, by a single folder."""
         if merged := {folder for group in groups if len(group) > 1 for folder in group}:
             by_age = [folder for folder in self._folders if folder in merged]
-            self._write(table, self._current_rows(table, by_age))
+            self._write(table, self._current_rows(table, by_age), regroup=True)
             self._folders = [folder for folder in self._folders if folder not in merged]
 
 
