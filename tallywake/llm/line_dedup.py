@@ -77,8 +77,10 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> None:
         """Count ``docs(doc_id, text)``. A known id gets its new text, so a replay is harmless."""
-        keys = F.sort_array(F.array_distinct(F.array_compact(self._keys())))
-        self._replace(_split(docs).select("doc_id", keys.alias("keys")))
+        keys = F.sort_array(F.array_compact(self._keys())).alias("keys")
+        # Spark's own array_distinct takes quadratic time on binary values.
+        distinct = F.filter("keys", lambda key, i: ~key.eqNullSafe(F.get("keys", i - 1)))
+        self._replace(_split(docs).select("doc_id", keys).withColumn("keys", distinct))
 
     def delete(self, doc_ids: DataFrame) -> None:
         """Forget the documents in the column ``doc_id``; unknown ones are no error."""
