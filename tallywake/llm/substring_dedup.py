@@ -38,6 +38,7 @@ HOT_TRIGGER = 20_000
 
 _HASHED_BYTES = 4
 _SCAN_BYTES = 2**17
+_PHRASES_AT_ONCE = 2**19
 _SORT_BYTES = 2**24
 _SHARDS = "shard bigint, occurrences binary, repeats binary"
 _RESULT = (
@@ -118,8 +119,8 @@ def _fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     return hashes
 
 
-def _triggers(parsing: _Parsing, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The start of every trigger, and the row whose text holds it."""
+def _triggers(parsing: _Parsing, data: np.ndarray) -> np.ndarray:
+    """The start of every trigger, whether or not it lies within one text."""
     found, span = [np.empty(0, np.int64)], parsing.gap + 1
     for origin in range(0, len(data) - parsing.window + 1, _SCAN_BYTES):
         grams = _integers(data, _HASHED_BYTES)[origin : origin + _SCAN_BYTES + parsing.gap]
@@ -130,15 +131,26 @@ def _triggers(parsing: _Parsing, data: np.ndarray, bounds: np.ndarray) -> tuple[
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         at_an_end = (least == hashes[: -parsing.gap]) | (least == hashes[parsing.gap :])
         found.append(origin + np.flatnonzero(at_an_end))
-    starts = np.concatenate(found)
-    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(starts, bounds)))
-    fits = starts + parsing.window <= bounds[rows + 1]
-    return starts[fits], rows[fits]
+    return np.concatenate(found)
+
+
+def _phrases(parsing: _Parsing, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of where a phrase's trigger starts, its text, and how far before it the phrase begins.
+
+    They come a bounded number at a time, as periodic text can have a trigger at every byte.
+    """
+    triggers = np.append(-1, _triggers(parsing, data))
+    for first in range(0, len(triggers), _PHRASES_AT_ONCE):
+        some = triggers[first : first + _PHRASES_AT_ONCE + 1]
+        at, rows = some[1:], np.searchsorted(bounds, some[1:], "right") - 1
+        phrases = np.stack((at, rows, np.minimum(np.diff(some) - 1, at - bounds[rows])))
+        yield phrases[:, at + parsing.window <= bounds[rows + 1]]
 
 
 def _trigger_hashes(parsing: _Parsing, docs: pa.Table) -> np.ndarray:
     data, bounds = unpack(docs["text"])
-    return _fingerprints(data, _triggers(parsing, data, bounds)[0], parsing.window)
+    starts = (at for at, *_ in _phrases(parsing, data, bounds))
+    return np.concatenate([_fingerprints(data, at, parsing.window) for at in starts])
 
 
 def _occurrences(
@@ -149,33 +161,32 @@ def _occurrences(
     A hot trigger would overfill its shard, so each of its suffixes goes by its own first bytes.
     """
     data, bounds = unpack(docs["text"])
-    at, rows = _triggers(parsing, data, bounds)
-    nearest = np.maximum(at + parsing.min_bytes - bounds[rows + 1], 0)
-    farthest = np.minimum(np.diff(at, prepend=-1) - 1, at - bounds[rows])
-    hashes = _fingerprints(data, at, parsing.window)
-    count = counts.of(hashes)
-    n_suffixes = np.maximum(farthest + 1 - nearest, 0) * (count > 1)
-    n_parts = np.where(count > hot_trigger, n_suffixes, np.minimum(n_suffixes, 1))
-
     lead, width = parsing.gap - 1, parsing.gap - 1 + parsing.min_bytes
     around = sliding_window_view(np.pad(data, (lead, parsing.min_bytes)), width)
     columns = np.arange(-lead, parsing.min_bytes, dtype=np.int32)
-    for part in portions(n_parts * width, _SORT_BYTES):
-        phrase = np.repeat(np.arange(part.start, part.stop), n_parts[part])
-        is_hot = count[phrase] > hot_trigger
-        low = ranges(nearest[part], n_parts[part])
-        high = np.where(is_hot, low, farthest[phrase])
-        keys = hashes[phrase]
-        keys[is_hot] = _fingerprints(data, (at[phrase] - low)[is_hot], parsing.min_bytes)
-
-        found = np.empty(len(phrase), parsing.occurrence)
-        found["slice"], found["at"] = docs["slice"][0].as_py(), at[phrase]
-        found["doc_id"] = docs["doc_id"].to_numpy()[rows[phrase]]
-        found["suffixes"] = (2 << high) - (1 << low)
-        # Bytes that no suffix reaches are blanked, so that equal phrases are equal rows.
-        is_reached = (columns >= -high[:, None]) & (columns < parsing.min_bytes - low[:, None])
-        found["text"] = around[at[phrase]] * is_reached
-        yield found, keys
+
+    for at, rows, farthest in _phrases(parsing, data, bounds):
+        nearest = np.maximum(at + parsing.min_bytes - bounds[rows + 1], 0)
+        hashes = _fingerprints(data, at, parsing.window)
+        count = counts.of(hashes)
+        n_suffixes = np.maximum(farthest + 1 - nearest, 0) * (count > 1)
+        n_parts = np.where(count > hot_trigger, n_suffixes, np.minimum(n_suffixes, 1))
+        for part in portions(n_parts * width, _SORT_BYTES):
+            phrase = np.repeat(np.arange(part.start, part.stop), n_parts[part])
+            is_hot = count[phrase] > hot_trigger
+            low = ranges(nearest[part], n_parts[part])
+            high = np.where(is_hot, low, farthest[phrase])
+            keys = hashes[phrase]
+            keys[is_hot] = _fingerprints(data, (at[phrase] - low)[is_hot], parsing.min_bytes)
+
+            found = np.empty(len(phrase), parsing.occurrence)
+            found["slice"], found["at"] = docs["slice"][0].as_py(), at[phrase]
+            found["doc_id"] = docs["doc_id"].to_numpy()[rows[phrase]]
+            found["suffixes"] = (2 << high) - (1 << low)
+            # Bytes that no suffix reaches are blanked, so that equal phrases are equal rows.
+            is_reached = (columns >= -high[:, None]) & (columns < parsing.min_bytes - low[:, None])
+            found["text"] = around[at[phrase]] * is_reached
+            yield found, keys
 
 
 def _as_strings(rows: np.ndarray) -> np.ndarray:

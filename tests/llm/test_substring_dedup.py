@@ -56,6 +56,11 @@ def test_a_hundred_bytes_repeat_but_not_ninety_nine_nor_across_documents(spark):
     assert [result[n].decode() for n in range(6)] == [*texts[:3], "", "", "!"]
 
 
+def test_a_long_run_of_one_letter_leaves_one_byte(spark):
+    result = remove_repeated_substrings(documents(spark, ["a" * 1_200_000]))
+    assert_rows(result, [(0, 1_200_000, [{"start": 1, "end": 1_200_000}], b"a")])
+
+
 def test_untidy_rows_are_no_repeats(spark):
     texts = patchwork(random.Random(3), 20)
     docs = untidy(documents(spark, texts))
