@@ -24,6 +24,7 @@ from tallywake.llm.lexicon import MAX_EDITS, STEM, Lexicon
 from tallywake.llm.supervision import DECISION_THRESHOLD, in_fold, labelled_examples, score_report
 from tallywake.llm.tables import DOCUMENTS, LABELS
 from tallywake.llm.toxic_context import Reading
+from tallywake.operators.ranking import top_per_group
 from tallywake.sources.files import materialized
 
 MAX_EXAMPLES = 20_000
@@ -32,7 +33,7 @@ MAX_TERMS = 2_000
 # Common English insults, which count even without labels.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "scumbag")
 
-_MIN_TOXIC_USES = 3
+_MIN_TOXIC_USES, _MIN_EXAMPLES = 3, 2
 _TOXIC_PER_CLEAN_USE = 4
 _STEM_LETTERS = range(4, 10)
 _LEAST_GAIN, _EVEN_GAIN = 1.5, 5.0
@@ -60,7 +61,7 @@ def fit_toxicity_model(
     and shipped. Null labels are ignored and repeated texts count once. Without labels, the lexicon
     is ``seed_terms``: words in lower case, or stems that end in ``*``.
     """
-    examples = labelled_examples(docs, labels, "toxic", max_examples)
+    examples = _varied(labelled_examples(docs, labels, "toxic", max_examples))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     examples = materialized(examples.repartition(cores), "toxic-examples")
     candidates = _candidate_terms(examples, max_terms)
@@ -115,6 +116,16 @@ def _is_held_out() -> Column:
     return in_fold(0, 5)
 
 
+def _varied(examples: DataFrame) -> DataFrame:
+    """Thins out near copies, whose every word would look telling, by two min-hashes in turn."""
+    hashes = "transform(words, (word, i) -> xxhash64('{}', slice(words, i + 1, 3)))"
+    least = {name: F.array_min(F.expr(hashes.format(name))) for name in ("first", "second")}
+    signed = examples.withColumn("words", F.split("text", " ")).withColumns(least).drop("words")
+    for name in least:
+        signed = top_per_group(signed, ["label", name], [F.xxhash64("text")], 1, "rank")
+    return signed.select("text", "label")
+
+
 def _counted(matches: tuple) -> list[tuple[int, int]]:
     """A word's exact matches or, if it has none, the one term that it most likely misspells."""
     return [match for match in matches if match[1] == 0] or [min(matches, key=lambda m: m[1])]
@@ -191,13 +202,14 @@ def _uses(examples: DataFrame, terms: list[str]) -> pa.Table:
 def _chosen_terms(clean_uses: dict[str, int], toxic_uses: pa.Table) -> dict[str, float]:
     """A greedy cover of the toxic examples, with a first guess at each term's chance.
 
-    An example is worth less the more uses of chosen terms it holds. So the ordinary words of a
-    toxic text with many near copies, which look as telling as its insults, are mostly passed over.
+    An example is worth less the more uses of chosen terms it holds. So rare words that happen to
+    stand beside insults are mostly passed over.
     """
     terms, cost = list(clean_uses), np.array(list(clean_uses.values())) / 2
     exact = toxic_uses.filter(toxic_uses["spelling"].to_numpy() % _SPELLINGS == 0)
     example = np.unique(exact["example"].to_numpy(), return_inverse=True)[1]
     term, count = exact["spelling"].to_numpy() // _SPELLINGS, exact["uses"].to_numpy()
+    cost[np.bincount(term, minlength=len(terms)) < _MIN_EXAMPLES] = np.inf
     covered, chosen = np.ones(len(example)), {}
     while len(exact):
         gains = np.bincount(term, np.log2(1 + count / covered[example]), len(terms)) - cost

@@ -74,6 +74,13 @@ def test_new_insults_are_learnt_without_the_held_out_labels(spark, tmp_path):
     assert_rows(toxicity_scores(spark, str(tmp_path)), result)
 
 
+def test_a_mass_of_near_copies_does_not_taint_its_ordinary_words(spark):
+    text = prose(random.Random(3), 200)
+    docs = documents(spark, [f"{text} idiot {n}" for n in range(300)])
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "1 AS toxic"))
+    assert scores(spark, model, [text]) == [0]
+
+
 def test_odd_rows_stay_with_all_their_columns(spark, seed_model):
     for texts in (odd_texts(), [None], []):
         docs = untidy(documents(spark, texts))
