@@ -162,7 +162,8 @@ class Store:
             rivals = rows.where(self._is_not_newer(table))
         if self.partitions(table) and not rivals.isEmpty():
             # Outdated stored versions do no harm here: whatever they beat, the current ones do too.
-            stored = _join_on_key(table, self._scan(table, self._folders_of(table)), rivals, "semi")
+            keys = rivals.select(*table.key).distinct()
+            stored = _join_on_key(table, self._scan(table, self._folders_of(table)), keys, "semi")
             is_no_newer = F.struct(*table.version) <= F.col("_version")
             newest = _join_on_key(table, newest, stored, "anti", is_no_newer)
         self._write(table, newest)
