@@ -138,16 +138,16 @@ def _rounded_up(shares: DataFrame, most_docs: int, seed: int, fan_in: int) -> Da
     """The ids whose chance becomes 1. A node of the tree holds about ``fan_in`` duellists."""
     leaf = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("n_docs") / fan_in))
     duellist = F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"),
         "size",
+        F.col("doc_id").cast("long").alias("doc_id"),
         (F.col("chance") * F.col("size")).alias("words"),
     )
     undecided = shares.select("key", leaf.alias("node"), duellist.alias("open"))
     winners, reach = [], 1
     while reach < most_docs:
-        nodes = undecided.groupBy("key", "node").agg(
-            F.sort_array(F.collect_list("open")).alias("field")
-        )
+        # Large documents go first, so that the one left undecided tends to be small.
+        field = F.sort_array(F.collect_list("open"), asc=False).alias("field")
+        nodes = undecided.groupBy("key", "node").agg(field)
         played = nodes.select("key", "node", _tournament(F.col("field"), seed, reach).alias("end"))
         played = materialized(played, "mix-duels")
         winners.append(played.select(F.explode("end.won").alias("doc_id")))
