@@ -4,10 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def word_with_bits(*numbers: Column) -> Column:
-    """The word that has one bit set for each of the numbers, at its remainder by 64."""
-    word = F.lit(0).cast("bigint")
-    for number in numbers:
-        place = F.pmod(number, 64).cast("int")
-        word = word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    return word
+def word_with_bit(number: Column) -> Column:
+    """The word that has one bit set, at the number's remainder by 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywake.functions.bits import word_with_bits
+from tallywake.functions.bits import word_with_bit
 from tallywake.functions.measures import sum_or_zero, sums
 
 
@@ -24,7 +24,7 @@ def cube_with_distinct(
     up in place. That is exact for any ids and saves the more, the closer together they lie.
     """
     member_id = F.col(member).cast("bigint")
-    packed = {"_word": F.shiftright(member_id, 6), "_bits": word_with_bits(member_id)}
+    packed = {"_word": F.shiftright(member_id, 6), "_bits": word_with_bit(member_id)}
     totals = sums("n_rows", *amounts)
     unless_rolled_up = {
         name: F.when(F.bit_get("rolled_up", F.lit(place)) == 0, F.col(name))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +27,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._at(""))
 
-    def names_like(self, pattern: str) -> Iterator[str]:
-        """The names of what matches a relative glob, from last to first and fetched as needed."""
-        for entry in reversed(self._fs.globStatus(self._at(pattern))):
-            yield entry.getPath().getName()
+    def names_like(self, pattern: str) -> list[str]:
+        """The names of what matches a relative glob."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._at(pattern))]
 
     def bytes_in(self, folder: str) -> int:
         return self._fs.getContentSummary(self._at(folder)).getLength()

@@ -109,13 +109,13 @@ def _session_changes(linked: DataFrame) -> DataFrame:
     is_stored = F.col("weeks").isNotNull()
     first_new_start = F.min(F.when(~is_stored, F.col("session_start"))).over(session)
     # A stored session that keeps its key needs no mark: its new version beats it.
-    key = SESSIONS.key[1:]
+    key = ("session_start", "session_end", "weeks")
     is_replaced = (F.col("whole.n_events") > F.col("n_events")) & (
         F.struct(*key) != F.struct(*(f"whole.{name}" for name in key))
     )
     return (
-        linked.withColumns({"whole": whole, "speaks": F.col("session_start") == first_new_start})
-        .where(F.when(is_stored, is_replaced).otherwise(F.col("speaks")))
+        linked.withColumns({"whole": whole, "leads": F.col("session_start") == first_new_start})
+        .where(F.when(is_stored, is_replaced).otherwise(F.col("leads")))
         .withColumn("change", F.when(is_stored, as_stored).otherwise(F.col("whole")))
         .select("user_id", "change.*", is_stored.alias("is_replaced"))
     )
@@ -134,10 +134,9 @@ def _stored_near(store: Store, events: DataFrame) -> DataFrame:
         return periods.touch(first_week * _WEEK, (last_week + 1) * _WEEK)
 
     # A session near an event ends within days of it, unless it is long; those go by a null day.
-    day = F.unix_date(F.col("ts").cast("date"))
-    days = F.array(F.lit(None), *(day + offset for offset in range(-1, 3)))
+    days = F.array(F.lit(None), *(_day(F.col("ts")) + offset for offset in range(-1, 3)))
     wanted = events.select(F.col("user_id").alias("user"), F.explode(days).alias("day")).distinct()
-    first_day, last_day = (F.unix_date(F.col(name).cast("date")) for name in SESSIONS.key[1:3])
+    first_day, last_day = _day(F.col("session_start")), _day(F.col("session_end"))
     is_wanted = F.col("day").eqNullSafe(F.when(last_day - first_day <= 1, last_day))
 
     def narrow(stored: DataFrame) -> DataFrame:
@@ -150,5 +149,9 @@ def _standing(sessions: DataFrame) -> DataFrame:
     return sessions.where(~F.col("is_replaced")).drop("is_replaced")
 
 
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
+
+
 def _week(time: Column) -> Column:
-    return F.floor(F.unix_date(time.cast("date")) / 7)
+    return F.floor(_day(time) / 7)
