@@ -10,7 +10,6 @@ where they are read; only the rest is shuffled and held against the exact counts
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
 

@@ -2,8 +2,6 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
-import pytest
-
 from tallywake.llm import groups, jaccard_join
 from tallywake.llm.components import connected_components
 from tallywake.llm.jaccard_join import (
