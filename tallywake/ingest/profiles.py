@@ -24,6 +24,7 @@ PROFILES = Table(
     " display_name string, segment string, market string, is_deleted boolean not null",
     key=("user_id",),
     version=("changed_at", "change_id"),
+    time="changed_at",
 )
 TABLES = (PROFILES,)
 

@@ -18,10 +18,10 @@ _FINEST_SLOT = micros(timedelta(minutes=1))
 
 
 class Periods(NamedTuple):
-    """The labels that the rows have, and first and last microseconds that enclose their times."""
+    """First and last microseconds that enclose the times of some rows, and those rows' labels."""
 
-    labels: set[str]
     ranges: list[tuple[int, int]]
+    labels: frozenset[str] = frozenset()
 
     def widened(self, margin: timedelta) -> Periods:
         more = micros(margin)
@@ -54,4 +54,4 @@ def periods_of(rows: DataFrame, time: str, label: Column | None = None) -> Perio
     pauses = sorted((ranges[n][0] - reach[n - 1], n) for n in range(1, len(ranges)))
     cuts = sorted(n for pause, n in pauses[1 - MAX_PERIODS :] if pause > _FINEST_SLOT)
     merged = [(ranges[a][0], reach[b - 1]) for a, b in pairwise([0, *cuts, len(ranges)]) if a < b]
-    return Periods({row.label for row in found}, merged)
+    return Periods(merged, frozenset(row.label for row in found))

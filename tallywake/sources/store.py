@@ -142,7 +142,7 @@ class Store:
         """
         if not self.partitions(table):
             return self.read(table)
-        wanted = rows.where(self._is_not_newer(table))
+        wanted = rows.where(F.col(table.time) <= from_epoch_micros(F.lit(self._latest(table))))
         periods = periods_of(wanted, table.time, table.label())
         narrow = partial(_join_on_key, table, others=wanted, how="semi")
         return self.read(table, periods.labels, narrow, periods)
@@ -156,17 +156,12 @@ class Store:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Write those rows whose version beats all others of their key, given or stored."""
-        rivals = rows = table.conform(rows)
+        rows = table.conform(rows)
+        keys = rows.select(*table.key).distinct()
+        stored = _join_on_key(table, self._rivals(table, rows), keys, "semi")
         newest = latest_per_key(rows, table.key, table.version)
-        if self.partitions(table) and table.time == table.version[0]:
-            rivals = rows.where(self._is_not_newer(table))
-        if self.partitions(table) and not rivals.isEmpty():
-            # Outdated stored versions do no harm here: whatever they beat, the current ones do too.
-            keys = rivals.select(*table.key).distinct()
-            stored = _join_on_key(table, self._scan(table, self._folders_of(table)), keys, "semi")
-            is_no_newer = F.struct(*table.version) <= F.col("_version")
-            newest = _join_on_key(table, newest, stored, "anti", is_no_newer)
-        self._write(table, newest)
+        is_no_newer = F.struct(*table.version) <= F.col("_version")
+        self._write(table, _join_on_key(table, newest, stored, "anti", is_no_newer))
 
     def replace(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
         """Let ``rows`` take the place of all that ``partitions`` hold."""
@@ -215,9 +210,17 @@ class Store:
                 step //= 2
         return newest
 
-    def _is_not_newer(self, table: Table) -> Column:
-        latest = max(folder.latest for folder in self._folders_of(table))
-        return F.col(table.time) <= from_epoch_micros(F.lit(latest))
+    def _latest(self, table: Table) -> int:
+        return max(folder.latest for folder in self._folders_of(table))
+
+    def _rivals(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Stored rows, outdated ones too. Where versions go by time, older ones cannot win."""
+        folders = self._folders_of(table)
+        if not folders or table.time != table.version[0]:
+            return self._scan(table, folders)
+        (oldest,) = rows.agg(to_epoch_micros(F.min(table.time))).first()
+        folders = [folder for folder in folders if oldest is not None and oldest <= folder.latest]
+        return self._scan(table, folders, Periods([(oldest, self._latest(table))]))
 
     def _folders_of(self, table: Table) -> list[_Folder]:
         return [folder for folder in self._folders if folder.table == table.name]
