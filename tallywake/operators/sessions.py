@@ -49,6 +49,14 @@ def link_spans(spans: DataFrame, gap: timedelta, cuts: Cuts | None = None) -> Da
 
     Spans belong together if they overlap or lie at most ``gap`` apart.
     """
+    if cuts is None:
+        return _linked(spans, gap, None)
+    ordinary = _linked(spans.where(~cuts.is_cut_key), gap, None)
+    return ordinary.unionByName(_linked(spans.where(cuts.is_cut_key), gap, cuts))
+
+
+def _linked(spans: DataFrame, gap: timedelta, cuts: Cuts | None) -> DataFrame:
+    """Two passes, which share one shuffle. Slices are read twice in each, so they are written."""
 
     def carry(rows: DataFrame, value: Column, inclusive: bool) -> DataFrame:
         # Of spans that start together, one with a value has to come first.

@@ -69,7 +69,7 @@ def test_sessions_are_linked_across_the_slices_of_a_scattered_clock(
     # Each of ten sessions, twenty years apart, is longer than a slice.
     times = [at(days=7_300 * (n // 300 - 5), seconds=1_700 * (n % 300)) for n in range(3_000)]
     rows = [event(n, ts, received_at=at(0)) for n, ts in enumerate(times)]
-    add_file(tmp_path, ACTIVITY_LOG, rows)
+    add_file(tmp_path, ACTIVITY_LOG, [*rows, event(-1, at(0), user_id=2)])
     assert_matches_sql(spark, JOBS[name], tmp_path)
     assert close_cuts[0].count >= 20
 
