@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         a, b = links.columns
         pointers = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("target"))
-        pointers = pointers.where(F.col("node") != F.col("target")).distinct()
+        pointers = pointers.where(F.col("node") != F.col("target"))
         pointers = materialized(pointers.mapInArrow(_stars, "node bigint, target bigint"), "links")
 
         arrivals = pointers.select(F.col("target").alias("node"), "target")
