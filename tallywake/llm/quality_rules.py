@@ -1,8 +1,10 @@
 """Quality rules whose thresholds adapt to each language and source, in built-in functions only.
 
 What is a normal word length or share of capitals depends on the language and the site. So each
-signal is held against fences around its own group's quartiles, which come from KLL sketches. A
-group too small to judge by borrows from its language, and that from the corpus, by merging them.
+signal is held against fences around its own group's quartiles. These come from sketches that count
+values in buckets of logarithmic width. Sketches merge by adding their counts, in any order and
+without loss, so reruns agree. A group too small to judge by borrows the merged sketches of its
+language, and that those of the corpus.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywake.llm.corpus import WORD, on_all_cores, one_row_per_id, whole_text
@@ -25,8 +27,9 @@ WINDOW_WORDS = 5
 FENCE_SPREADS = 3.0
 MIN_GROUP_DOCS = 50
 
-_SKETCH_SIZE = 1_024
-_MERGE_LANES = 64
+# Each bucket is this much wider than the one before, which puts quantiles within 1% of the truth.
+_BUCKET_GROWTH = 1.02
+_SCOPES = ["group", "language", "corpus"]
 
 
 class Signal(NamedTuple):
@@ -82,46 +85,52 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return measures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
 
+def signal_sketches(measures: DataFrame) -> DataFrame:
+    """``lang, source, signal, bucket, n_docs``: a quantile sketch for each group and signal.
+
+    Texts that fail the base rules count in a null bucket. A signal is a ratio of counts below
+    2**31, so no sketch has over 2,200 buckets. The union of such tables sketches all their texts,
+    so those of earlier deliveries can be kept in place of the texts.
+    """
+
+    def bucket(signal: Signal) -> Column:
+        power = F.rint(F.log(_BUCKET_GROWTH, F.expr(signal.value)))
+        return F.when(~F.col("base_failed"), F.coalesce(power, F.lit(float("-inf"))))
+
+    entries = (F.struct(F.lit(s.name).alias("signal"), bucket(s).alias("bucket")) for s in SIGNALS)
+    placed = measures.select("lang", "source", F.inline(F.array(*entries)))
+    return placed.groupBy(placed.columns).agg(F.count("*").alias("n_docs"))
+
+
 def adaptive_thresholds(
-    measures: DataFrame, spreads: float = FENCE_SPREADS, min_group_docs: int = MIN_GROUP_DOCS
+    sketches: DataFrame, spreads: float = FENCE_SPREADS, min_group_docs: int = MIN_GROUP_DOCS
 ) -> DataFrame:
-    """``lang, source, n_docs, scope`` and, for each signal, its fences ``(low, high)``.
+    """From ``signal_sketches``: ``lang, source, n_docs, scope`` and each signal's ``(low, high)``.
 
-    They lie ``spreads`` interquartile ranges outside the quartiles of all texts that pass the base
-    rules in the narrowest ``scope`` (group, language or corpus) with ``min_group_docs`` of them.
+    These fences lie ``spreads`` interquartile ranges outside the quartiles of all texts that pass
+    the base rules in the narrowest ``scope`` (group, language or corpus) with ``min_group_docs``.
     """
-    names = [signal.name for signal in SIGNALS]
-    is_usable = ~F.col("base_failed")
-    merged = [
-        F.sum("n_usable").alias("n_usable"),
-        *(F.kll_merge_agg_double(name, _SKETCH_SIZE).alias(name) for name in names),
-    ]
-    # Every task yields a sketch per group. Merging them in two steps keeps the last task small.
-    in_lanes = measures.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
-    per_lane = in_lanes.groupBy("lang", "source", "lane").agg(
-        F.count("*").alias("n_docs"),
-        F.count_if(is_usable).alias("n_usable"),
-        *(
-            F.kll_sketch_agg_double(F.when(is_usable, F.expr(value)), _SKETCH_SIZE).alias(name)
-            for name, value, *_ in SIGNALS
-        ),
+    sketches = materialized(sketches, "rule-sketches")
+    n_usable = F.sum(F.when(F.col("bucket").isNotNull(), F.col("n_docs")))
+    sketch = Window.partitionBy("scope_key", "signal")
+    merged = (
+        _in_every_scope(sketches)
+        .groupBy("scope_key", "level", "signal", "bucket")
+        .agg(F.sum("n_docs").alias("n_docs"))
+        .withColumn("n_up_to", n_usable.over(sketch.orderBy("bucket")))
+        .withColumn("n_usable", n_usable.over(sketch))
     )
-    groups = per_lane.groupBy("lang", "source").agg(F.sum("n_docs").alias("n_docs"), *merged)
-
-    keys = F.array(group_key("lang", "source"), group_key("lang"), group_key(F.lit("corpus")))
-    scoped = materialized(groups, "rule-sketches").select("*", F.posexplode(keys))
-    scoped = scoped.withColumn("scope_key", group_key("pos", "col"))
+    # Every signal's sketch counts all documents.
+    n_docs = F.sum(F.when(F.col("signal") == SIGNALS[0].name, F.col("n_docs"))).alias("n_docs")
     fences = (
-        scoped.groupBy("scope_key", "pos")
-        .agg(F.count("*").alias("n_groups"), *merged)
-        .where((F.col("n_usable") >= min_group_docs) | (F.col("pos") == 2))
-        .select("scope_key", "n_groups", *(_fences(signal, spreads) for signal in SIGNALS))
+        merged.where((F.col("n_usable") >= min_group_docs) | (F.col("level") == len(_SCOPES) - 1))
+        .groupBy("scope_key")
+        .agg(n_docs.alias("scope_docs"), *(_fences(signal, spreads) for signal in SIGNALS))
     )
-    offers = join_groups(
-        scoped.drop(*names), materialized(fences, "rule-fences"), "scope_key", "n_groups"
-    )
-    scope = F.get(F.lit(["group", "language", "corpus"]), "pos").alias("scope")
-    narrowest = F.min_by(F.struct(scope, *names), "pos").alias("narrowest")
+    groups = _in_every_scope(sketches.groupBy("lang", "source").agg(n_docs))
+    offers = join_groups(groups, materialized(fences, "rule-fences"), "scope_key", "scope_docs")
+    scope = F.get(F.lit(_SCOPES), "level").alias("scope")
+    narrowest = F.min_by(F.struct(scope, *(s.name for s in SIGNALS)), "level").alias("narrowest")
     chosen = offers.groupBy("lang", "source", "n_docs").agg(narrowest)
     return chosen.select("lang", "source", "n_docs", "narrowest.*")
 
@@ -134,13 +143,13 @@ def apply_quality_rules(
     A text is kept unless it fails the base rules or lies strictly outside a fence, so a group of
     clean texts loses none. Null and empty texts fail the base rules. A null language or source is
     a group like any other. Repeated rows and rows without an id all count and all get a verdict;
-    other columns are ignored. Quartiles of groups of over a thousand texts are estimates, so a
-    text that all but touches a fence may fall on either side in another run.
+    other columns are ignored. The result does not depend on the rows' order or partitioning.
     """
     measures = materialized(measure_texts(on_all_cores(docs)), "rule-measures")
     group = group_key("lang", "source").alias("group")
-    thresholds = adaptive_thresholds(measures, spreads, min_group_docs).select(group, "*")
-    thresholds = materialized(thresholds.drop("lang", "source"), "rule-thresholds")
+    thresholds = adaptive_thresholds(signal_sketches(measures), spreads, min_group_docs)
+    thresholds = thresholds.select(group, "*").drop("lang", "source")
+    thresholds = materialized(thresholds, "rule-thresholds")
     judged = join_groups(measures.select(group, "*"), thresholds, "group", "n_docs")
 
     outside = {signal.name: _is_outside(signal) for signal in SIGNALS}
@@ -190,12 +199,23 @@ def _starts_of_repeats(windows: Column) -> Column:
     return F.sort_array(F.filter(windows, has_twin)["start"])
 
 
+def _in_every_scope(groups: DataFrame) -> DataFrame:
+    """Each row once for its group, its language and the corpus, with ``level`` counting these."""
+    keys = F.array(group_key("lang", "source"), group_key("lang"), group_key(F.lit("corpus")))
+    scoped = groups.select("*", F.posexplode(keys).alias("level", "scope_key"))
+    return scoped.withColumn("scope_key", group_key("level", "scope_key"))
+
+
 def _fences(signal: Signal, spreads: float) -> Column:
-    first, third = (F.kll_sketch_get_quantile_double(signal.name, F.lit(q)) for q in (0.25, 0.75))
+    def quantile(share: float) -> Column:
+        is_reached = F.col("n_up_to") >= share * F.col("n_usable")
+        bucket = F.min(F.when((F.col("signal") == signal.name) & is_reached, F.col("bucket")))
+        return F.pow(_BUCKET_GROWTH, bucket)
+
+    first, third = quantile(0.25), quantile(0.75)
     margin = spreads * F.greatest(third - first, F.lit(signal.least_spread))
     low = first - margin if signal.can_be_too_low else F.lit(0.0)
-    fences = F.struct(low.alias("low"), (third + margin).alias("high"))
-    return F.when(F.col("n_usable") > 0, fences).alias(signal.name)
+    return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
 
 
 def _is_outside(signal: Signal) -> Column:
