@@ -4,10 +4,15 @@ Duplicate detection has a key for every word or every few bytes, and most occur
 them a row each would shuffle several times the corpus. Here each slice sends every counting task
 one row with its distinct keys packed into four bytes each, and gets back only those that repeat.
 A key is sent once per slice however common it is, so no counting task is overloaded.
+
+There are as many counting tasks, or *buckets*, as slices. Among millions of them a row would hold a
+single key, so the keys of a large corpus take two hops. A *relay* merges what some slices have for
+a *span* of buckets and hands the answers back, and everyone talks to only the square root of all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -21,6 +26,8 @@ from tallywake.llm.corpus import count_parts, one_row_per_id, whole_text
 _COUNTS = "slice bigint, bucket bigint, keys binary, counts binary"
 # Beyond this, tasks take several slices in turn, as Spark tracks every pair of tasks in a shuffle.
 _MAX_TASKS = 50_000
+# Up to here, a row from a slice straight to a bucket still holds some dozens of keys.
+MAX_DIRECT_BUCKETS = 2**14
 
 
 class SlicedCorpus:
@@ -48,21 +55,29 @@ class SlicedCorpus:
     def repeats(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """For each slice, the counts of its 64-bit hashes that repeat; see ``RepeatCounts``."""
         n_buckets = self.count
+        span = 1 if n_buckets <= MAX_DIRECT_BUCKETS else math.ceil(math.sqrt(n_buckets))
 
         def send(docs: pa.Table) -> pa.Table:
             keys = np.sort(_short_keys(hashes_of(docs), n_buckets))
             runs = run_bounds(keys)
-            keys, counts = keys[runs[:-1]], np.diff(runs)
-            bounds = run_bounds(keys >> 32)
-            slices = np.full(len(bounds) - 1, docs["slice"][0].as_py())
-            return _count_rows(slices, keys[bounds[:-1]] >> 32, keys, counts, bounds)
+            return _questions(docs["slice"][0].as_py(), keys[runs[:-1]], np.diff(runs), span)
 
         sent = self._slices().applyInArrow(send, _COUNTS)
+        return self._counted(sent) if span == 1 else self._relayed(sent, span)
+
+    def _counted(self, sent: DataFrame) -> DataFrame:
         return self.grouped(sent, "bucket").applyInArrow(_reply, _COUNTS)
 
+    def _relayed(self, sent: DataFrame, span: int) -> DataFrame:
+        """To the buckets, a relay looks like a slice."""
+        number = F.expr(f"(slice div {span}) * {span} + bucket div {span}")
+        received = self._dealt(sent.withColumn("relay", number), "relay")
+        totals = self._counted(_regrouped(received, "relay").applyInArrow(_pass_on, _COUNTS))
+        answered = _regrouped(received, "relay").cogroup(self.grouped(totals, "slice"))
+        return answered.applyInArrow(_hand_back, _COUNTS)
+
     def _slices(self) -> GroupedData:
-        # New column identities let one query read the slices several times.
-        return self._texts.toDF(*self._texts.columns).groupBy("slice")
+        return _regrouped(self._texts, "slice")
 
     def _dealt(self, rows: DataFrame, number: str) -> DataFrame:
         rows = rows.withColumn(number, F.col(number).cast("int"))
@@ -77,17 +92,15 @@ class RepeatCounts:
     """
 
     def __init__(self, rows: pa.Table, n_buckets: int):
-        rows = rows.sort_by("bucket")
-        keys, bounds = unpack(rows["keys"], np.uint32)
-        buckets = np.repeat(rows["bucket"].to_numpy().astype(np.int64), np.diff(bounds))
-        self._keys = np.append(buckets << 32 | keys, np.iinfo(np.int64).max)
-        self._counts = np.append(unpack(rows["counts"], np.uint32)[0], np.uint32(1))
-        self._n_buckets = n_buckets
+        self._counts_of, self._n_buckets = _look_up(rows), n_buckets
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        keys = _short_keys(hashes, self._n_buckets)
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._counts[places], 1)
+        return self._counts_of(_short_keys(hashes, self._n_buckets))
+
+
+def _regrouped(dealt: DataFrame, number: str) -> GroupedData:
+    """New column identities let one query read the same shuffle several times."""
+    return dealt.toDF(*dealt.columns).groupBy(number)
 
 
 def _short_keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -100,18 +113,67 @@ def _count_rows(slices, buckets, keys, counts, bounds) -> pa.Table:
         {
             "slice": slices.astype(np.int64),
             "bucket": buckets.astype(np.int64),
-            "keys": pack(keys.astype(np.uint32), bounds),
+            "keys": pack(keys, bounds),
             "counts": pack(np.minimum(counts, 2**32 - 1).astype(np.uint32), bounds),
         }
     )
 
 
-def _reply(sent: pa.Table) -> pa.Table:
-    keys, bounds = unpack(sent["keys"], np.uint32)
-    distinct = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(distinct, unpack(sent["counts"], np.uint32)[0])[distinct]
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys as they travel, their counts and the rows' bounds. Keys for a relay are wider."""
+    keys, (counts, bounds) = unpack(rows["keys"])[0], unpack(rows["counts"], np.uint32)
+    return keys.view(np.uint32 if keys.nbytes == counts.nbytes else np.int64), counts, bounds
+
+
+def _with_buckets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The whole short keys of some rows, and their counts."""
+    keys, counts, bounds = _unpacked(rows)
+    buckets = np.repeat(rows["bucket"].to_numpy().astype(np.int64), np.diff(bounds))
+    return (buckets << 32) + keys, counts
+
+
+def _look_up(answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """From short keys to their counts; one that is not among the answers occurs once."""
+    known, counts = _with_buckets(answers.sort_by("bucket"))
+    known, counts = np.append(known, np.iinfo(np.int64).max), np.append(counts, np.uint32(1))
+
+    def counts_of(keys: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(known, keys)
+        return np.where(known[places] == keys, counts[places], 1)
+
+    return counts_of
+
+
+def _questions(sender: int, keys: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Ascending short keys in a row for each span of buckets, counted from the span's first."""
+    firsts = (keys >> 32) // span * span
+    bounds = run_bounds(firsts)
+    within = (keys - (firsts << 32)).astype(np.uint32 if span == 1 else np.int64)
+    senders = np.full(len(bounds) - 1, sender)
+    return _count_rows(senders, firsts[bounds[:-1]], within, counts, bounds)
+
+
+def _answers(questions: pa.Table, totals: np.ndarray) -> pa.Table:
+    """The same rows with the keys' ``totals`` as counts, and only the keys that repeat."""
+    keys, _, bounds = _unpacked(questions)
     repeats = totals > 1
     bounds = bounds_of(repeats)[bounds]
-    slices, buckets = sent["slice"].to_numpy(), sent["bucket"].to_numpy()
+    slices, buckets = questions["slice"].to_numpy(), questions["bucket"].to_numpy()
     rows = _count_rows(slices, buckets, keys[repeats], totals[repeats], bounds)
     return rows.filter(np.diff(bounds) > 0)
+
+
+def _reply(questions: pa.Table) -> pa.Table:
+    keys, counts, _ = _unpacked(questions)
+    distinct = np.unique(keys, return_inverse=True)[1]
+    return _answers(questions, np.bincount(distinct, counts)[distinct])
+
+
+def _pass_on(questions: pa.Table) -> pa.Table:
+    keys, counts = _with_buckets(questions)
+    keys, distinct = np.unique(keys, return_inverse=True)
+    return _questions(questions["relay"][0].as_py(), keys, np.bincount(distinct, counts), 1)
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answers(questions, _look_up(answers)(_with_buckets(questions)[0]))
