@@ -13,7 +13,7 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywake.llm.corpus import WORD, on_all_cores, one_row_per_id, whole_text
@@ -88,14 +88,14 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def signal_sketches(measures: DataFrame) -> DataFrame:
     """``lang, source, signal, bucket, n_docs``: a quantile sketch for each group and signal.
 
-    Texts that fail the base rules count in a null bucket. A signal is a ratio of counts below
-    2**31, so no sketch has over 2,200 buckets. The union of such tables sketches all their texts,
-    so those of earlier deliveries can be kept in place of the texts.
+    A bucket goes by the value in its middle, and texts that fail the base rules count in a null
+    one. A signal is a ratio of counts below 2**31, so no sketch has over 2,200 buckets. The union
+    of such tables sketches all their texts, so earlier deliveries need not be read again.
     """
 
     def bucket(signal: Signal) -> Column:
         power = F.rint(F.log(_BUCKET_GROWTH, F.expr(signal.value)))
-        return F.when(~F.col("base_failed"), F.coalesce(power, F.lit(float("-inf"))))
+        return F.when(~F.col("base_failed"), F.coalesce(F.pow(_BUCKET_GROWTH, power), F.lit(0.0)))
 
     entries = (F.struct(F.lit(s.name).alias("signal"), bucket(s).alias("bucket")) for s in SIGNALS)
     placed = measures.select("lang", "source", F.inline(F.array(*entries)))
@@ -111,23 +111,17 @@ def adaptive_thresholds(
     the base rules in the narrowest ``scope`` (group, language or corpus) with ``min_group_docs``.
     """
     sketches = materialized(sketches, "rule-sketches")
-    n_usable = F.sum(F.when(F.col("bucket").isNotNull(), F.col("n_docs")))
-    sketch = Window.partitionBy("scope_key", "signal")
-    merged = (
-        _in_every_scope(sketches)
-        .groupBy("scope_key", "level", "signal", "bucket")
-        .agg(F.sum("n_docs").alias("n_docs"))
-        .withColumn("n_up_to", n_usable.over(sketch.orderBy("bucket")))
-        .withColumn("n_usable", n_usable.over(sketch))
-    )
     # Every signal's sketch counts all documents.
-    n_docs = F.sum(F.when(F.col("signal") == SIGNALS[0].name, F.col("n_docs"))).alias("n_docs")
+    counted = F.when(F.col("signal") == SIGNALS[0].name, F.col("n_docs"))
+    n_usable = F.sum(F.when(F.col("bucket").isNotNull(), counted)).alias("n_usable")
     fences = (
-        merged.where((F.col("n_usable") >= min_group_docs) | (F.col("level") == len(_SCOPES) - 1))
-        .groupBy("scope_key")
-        .agg(n_docs.alias("scope_docs"), *(_fences(signal, spreads) for signal in SIGNALS))
+        _in_every_scope(sketches)
+        .groupBy("scope_key", "level")
+        .agg(F.sum(counted).alias("scope_docs"), n_usable, *(_fences(s, spreads) for s in SIGNALS))
+        .where((F.col("n_usable") >= min_group_docs) | (F.col("level") == len(_SCOPES) - 1))
+        .drop("level")
     )
-    groups = _in_every_scope(sketches.groupBy("lang", "source").agg(n_docs))
+    groups = _in_every_scope(sketches.groupBy("lang", "source").agg(F.sum(counted).alias("n_docs")))
     offers = join_groups(groups, materialized(fences, "rule-fences"), "scope_key", "scope_docs")
     scope = F.get(F.lit(_SCOPES), "level").alias("scope")
     narrowest = F.min_by(F.struct(scope, *(s.name for s in SIGNALS)), "level").alias("narrowest")
@@ -207,12 +201,9 @@ def _in_every_scope(groups: DataFrame) -> DataFrame:
 
 
 def _fences(signal: Signal, spreads: float) -> Column:
-    def quantile(share: float) -> Column:
-        is_reached = F.col("n_up_to") >= share * F.col("n_usable")
-        bucket = F.min(F.when((F.col("signal") == signal.name) & is_reached, F.col("bucket")))
-        return F.pow(_BUCKET_GROWTH, bucket)
-
-    first, third = quantile(0.25), quantile(0.75)
+    own = F.when(F.col("signal") == signal.name, F.col("bucket"))
+    quartiles = F.percentile(own, [0.25, 0.75], F.col("n_docs"))
+    first, third = quartiles[0], quartiles[1]
     margin = spreads * F.greatest(third - first, F.lit(signal.least_spread))
     low = first - margin if signal.can_be_too_low else F.lit(0.0)
     return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
