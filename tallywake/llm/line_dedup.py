@@ -4,13 +4,13 @@ An index keeps three tables, which change in one commit: the line keys of each d
 number of documents per key, and a cuckoo filter for each shard of the keys that are common enough
 to be dropped. A key enters its filter when its count rises to the limit and leaves it when the
 count falls below, so deleting documents brings lines back. The filters clear nearly all other lines
-where they are read; only the rest is shuffled and held against the exact counts.
+where they are read; only the rest is shuffled and held against the exact counts. Filters that have
+outgrown a broadcast stay on the executors, and the lines' keys are brought to them instead.
 """
 
 from __future__ import annotations
 
 import json
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywake.llm.arrays import portions, run_bounds
+from tallywake.llm.arrays import run_bounds
 from tallywake.llm.corpus import ascii_lower, on_all_cores, one_row_per_id, whole_text
 from tallywake.llm.cuckoo import CuckooFilter
 from tallywake.llm.groups import join_groups
@@ -30,6 +30,7 @@ MIN_DOCS = 10
 MIN_CHARS = 1
 SHARDS = 256
 BROADCAST_BYTES = 2**27
+LINES_PER_TASK = 2**21
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SETTINGS = "settings.json"
@@ -153,16 +154,11 @@ class LineIndex:
         store.commit()
 
     def _in_filters(self, store: Store, lines: DataFrame) -> DataFrame:
-        """The lines that the filters hold, which are broadcast a bounded few shards at a time."""
-        filters, lines = store.read(_FILTERS), self._sharded(lines)
-        sizes = sorted(filters.select("shard", F.octet_length("slots")).collect())
-        shards, sizes = np.array(sizes, np.int64).reshape(-1, 2).T
-        waves = [shards[wave].tolist() for wave in portions(sizes, BROADCAST_BYTES)]
-        if len(waves) > 1:
-            lines = materialized(lines.sortWithinPartitions("shard"), "line-keys")
-        in_waves = (F.col("shard").between(wave[0], wave[-1]) for wave in waves)
-        found = (_probed(lines.where(wave), filters.where(wave)) for wave in in_waves)
-        return reduce(DataFrame.union, found, lines.limit(0)).select("doc_id", "line", "key")
+        """The lines that the filters hold. These are broadcast only up to ``BROADCAST_BYTES``."""
+        filters = store.read(_FILTERS).select("shard", "slots")
+        n_bytes = filters.agg(F.sum(F.octet_length("slots"))).first()[0] or 0
+        probed = _probed if n_bytes <= BROADCAST_BYTES else _probed_by_shard
+        return probed(self._sharded(lines), filters).select("doc_id", "line", "key")
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,3 +209,22 @@ def _probed(lines: DataFrame, filters: DataFrame) -> DataFrame:
         return pa.array(held)
 
     return lines.where(is_held("shard", "hash"))
+
+
+def _probed_by_shard(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each shard's lines are dealt into parts by their place, so a frequent key fills no task."""
+    parts = lines.groupBy("shard").agg(F.ceil(F.count("*") / LINES_PER_TASK).alias("n_parts"))
+    parts, n_parts = materialized(parts, "line-parts"), F.col("n_parts")
+    dealt = join_groups(lines, parts, "shard", "n_parts")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "line"), n_parts))
+    copies = filters.join(parts.toDF(*parts.columns), "shard")
+    copies = copies.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+
+    def held(some: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(stored):
+            return some[:0]
+        shard = CuckooFilter(stored["slots"][0].as_py())
+        return some.filter(shard.contains(some["hash"].to_numpy()))
+
+    by_part = dealt.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+    return by_part.applyInArrow(held, dealt.schema)
