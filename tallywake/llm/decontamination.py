@@ -3,18 +3,23 @@
 If a passage of ``m`` characters occurs with at most ``k`` edits, at least ``m + 1 - q(k + 1)`` of
 its q-grams survive, on at most ``k + 1`` neighbouring diagonals. So shared q-grams are counted in
 overlapping bands of diagonals, and only bands that reach this bound are aligned. No occurrence
-within the budget is lost. The benchmark is broadcast in blocks of bounded size and the documents
-are never shuffled.
+within the budget is lost.
+
+A benchmark that fits one block is broadcast, and the documents are not shuffled. A larger one takes
+a pass over the documents for each block, so that no machine holds more than one block at a time.
+Only what the passes find is written, and joined back to the documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +32,8 @@ from tallywake.llm.arrays import (
     to_strings,
     unpack,
 )
-from tallywake.llm.corpus import on_all_cores
+from tallywake.llm.corpus import on_all_cores, scratch_name
+from tallywake.llm.groups import group_key
 from tallywake.llm.tables import BENCHMARK, DOCUMENTS
 from tallywake.sources.files import materialized
 
@@ -73,15 +79,19 @@ class _Block(NamedTuple):
     posting_offsets: np.ndarray
 
 
-def benchmark_leaks(
-    benchmark: DataFrame, matching: Matching = Matching(), block_passages: int = BLOCK_PASSAGES
-) -> Column:
-    """For the column ``text``: the best occurrence of each passage of ``benchmark(item_id, text)``.
+def with_benchmark_leaks(
+    docs: DataFrame,
+    name: str,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_passages: int = BLOCK_PASSAGES,
+) -> DataFrame:
+    """Add to ``docs(doc_id, text)`` the best match of each passage of ``benchmark(item_id, text)``.
 
-    Gives a sorted array of ``(item_id, start, end, edits)``, with code point offsets from 0 and an
-    exclusive end; of equally good occurrences the first is taken. Null and empty texts have no
-    leaks, and null and empty items leak nowhere. Repeated items count once. No other column is
-    read, so repeated rows and rows with other nulls are treated like any other.
+    The column ``name`` is a sorted array of ``(item_id, start, end, edits)``, with code point
+    offsets from 0 and an exclusive end; of equally good matches the first is taken. Null and empty
+    texts have no leaks, and null and empty items leak nowhere. Repeated items count once. Repeated
+    rows and rows with other nulls are treated like any other, and all other columns stay.
     """
     if not 0 < matching.q <= matching.min_chars <= matching.passage_chars:
         raise ValueError("q, min_chars and passage_chars must be positive and in ascending order")
@@ -93,34 +103,36 @@ def benchmark_leaks(
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     passages = items.mapInArrow(cut, "item_id bigint, chars binary").distinct()
     passages = materialized(passages, "benchmark-passages")
-    n_blocks = max(1, math.ceil(passages.count() / block_passages))
-    block_of = F.pmod(F.xxhash64("item_id", "chars"), n_blocks)
-    found = [_search(passages.where(block_of == n), matching) for n in range(n_blocks)]
-    return F.sort_array(F.concat(*found))
+    n_blocks = math.ceil(passages.count() / block_passages)
+    if n_blocks <= 1:
+        return docs.withColumn(name, F.sort_array(_search(_shared(passages, matching), matching)))
+
+    key, found = scratch_name(), scratch_name()
+    keyed = docs.withColumn(key, group_key("doc_id", F.md5("text")))
+    leaks = _search_in_passes(keyed.select(key, "text"), passages, n_blocks, matching)
+    joined = keyed.join(leaks.toDF(key, found), key, "left")
+    return joined.withColumn(name, F.coalesce(found, F.array().cast(_LEAKS))).drop(key, found)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """For every row of ``docs(doc_id, text)``, a summary of its ``benchmark_leaks``."""
-    leaks = benchmark_leaks(benchmark, **options).alias("leaks")
-    items = F.array_distinct("leaks.item_id")
-    return (
-        on_all_cores(docs)
-        .select("doc_id", leaks)
-        .select(
-            "doc_id",
-            (F.size("leaks") > 0).alias("contaminated"),
-            F.size(items).cast("long").alias("n_items"),
-            F.array_join(items.cast("array<string>"), ",").alias("items"),
-            F.array_min("leaks.edits").alias("fewest_edits"),
-            F.array_min("leaks.start").alias("leak_start"),
-            F.array_max("leaks.end").alias("leak_end"),
-        )
+    """For every row of ``docs(doc_id, text)``, a summary of ``with_benchmark_leaks``."""
+    texts, items = on_all_cores(docs).select("doc_id", "text"), F.array_distinct("leaks.item_id")
+    return with_benchmark_leaks(texts, "leaks", benchmark, **options).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(items).cast("long").alias("n_items"),
+        F.array_join(items.cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+        F.array_min("leaks.start").alias("leak_start"),
+        F.array_max("leaks.end").alias("leak_end"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows without ``benchmark_leaks``, with all their columns."""
-    return docs.where(F.size(benchmark_leaks(benchmark, **options)) == 0)
+    """The rows in which ``with_benchmark_leaks`` finds nothing, with all their columns."""
+    name = scratch_name()
+    searched = with_benchmark_leaks(docs, name, benchmark, **options)
+    return searched.where(F.size(name) == 0).drop(name)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +140,27 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
-def _search(passages: DataFrame, matching: Matching) -> Column:
+def _search_in_passes(
+    texts: DataFrame, passages: DataFrame, n_blocks: int, matching: Matching
+) -> DataFrame:
+    """For pairs of a key and a text: each key that has leaks, once, with those of all blocks."""
+    texts, block_of = texts.toDF("key", "text"), F.pmod(F.xxhash64("item_id", "chars"), n_blocks)
+    passes = []
+    for block in range(n_blocks):
+        shared = _shared(passages.where(block_of == block), matching)
+        found = texts.select("key", F.posexplode(_search(shared, matching)).alias("place", "leak"))
+        passes.append(materialized(found, "block-leaks").distinct())
+        shared.destroy()
+    leaks = reduce(DataFrame.union, passes).groupBy("key").agg(F.sort_array(F.collect_list("leak")))
+    return materialized(leaks.toDF("key", "leaks"), "leaks")
+
+
+def _shared(passages: DataFrame, matching: Matching) -> Broadcast:
     block = _indexed(passages.toArrow(), matching.q)
-    shared = passages.sparkSession.sparkContext.broadcast(tuple(block))
+    return passages.sparkSession.sparkContext.broadcast(tuple(block))
+
 
+def _search(shared: Broadcast, matching: Matching) -> Column:
     @F.arrow_udf(_LEAKS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folding = _folding()

@@ -2,13 +2,14 @@ import random
 import re
 
 import pytest
+from pyspark import Broadcast
 
 from tallywake.llm import decontamination
 from tallywake.llm.decontamination import (
     Matching,
-    benchmark_leaks,
     drop_contaminated,
     find_contamination,
+    with_benchmark_leaks,
 )
 from tallywake.llm.tables import BENCHMARK
 from tests.llm.texts import documents, edit_distance, odd_texts, prose, untidy
@@ -52,12 +53,28 @@ def test_equals_brute_force(spark, monkeypatch, small_steps):
     expected = [row for row in distances if row[2] <= len(items[row[1]]) // 10]
     assert 30 < len(expected) < 100
 
-    matching = Matching(passage_chars=100, edit_share=0.1)
-    leaks = benchmark_leaks(benchmark(spark, items), matching, 2 if small_steps else 100)
-    found = documents(spark, texts).select("doc_id", leaks.alias("leaks"))
+    options = Matching(passage_chars=100, edit_share=0.1), 2 if small_steps else 100
+    docs = documents(spark, texts)
+    found = with_benchmark_leaks(docs, "leaks", benchmark(spark, items), *options)
     assert_rows(found.selectExpr("doc_id", "inline(leaks)").drop("start", "end"), expected)
 
 
+def test_a_large_benchmark_is_held_one_block_at_a_time(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [prose(rng, 25) for _ in range(3)]
+    texts = [" ".join(items), f"{prose(rng, 30)} {items[1]}", prose(rng, 30), *odd_texts()]
+    docs, items = untidy(documents(spark, texts)), benchmark(spark, items)
+    report, kept = tuples(find_contamination(docs, items)), tuples(drop_contaminated(docs, items))
+    assert len(report) - len(kept) == 5
+
+    calls, share, destroy = [], decontamination._shared, Broadcast.destroy
+    monkeypatch.setattr(decontamination, "_shared", lambda *a: calls.append("share") or share(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: calls.append("free") or destroy(block))
+    assert_rows(find_contamination(docs, items, block_passages=5), report)
+    assert_rows(drop_contaminated(docs, items, block_passages=5), kept)
+    assert len(calls) >= 8 and calls == ["share", "free"] * (len(calls) // 2)
+
+
 def test_places_count_code_points_whatever_the_case_and_punctuation(spark):
     item = "Which made-up river is the longest of all"
     leak, long = "WHICH made up river -- is the\nlongest, of all", odd_texts()[-1]
