@@ -20,7 +20,7 @@ _QUOTATION_MARKS = '"«»“”„'
 
 _CUE_WORDS = 4
 _QUOTATION_BYTES = 400
-_PASSAGE_WORDS = 400
+_PASSAGE_WORDS, _CLUSTER_WORDS = 400, 50
 _QUOTED, _REPORTED, _ADDRESSED = 0.15, 0.4, 2.0
 
 
@@ -52,8 +52,9 @@ class Reading:
 
         ``chances`` holds that of each word of the vocabulary on its own. Quotation marks around a
         word, ``>`` at the start of its line, or a reporting word before it lower the chance. A
-        nearby address to the reader makes the word count twice. As only the worst passage counts,
-        a long text neither dilutes abuse nor adds up stray hits.
+        nearby address to the reader makes the word count twice. Stray hits are seldom close, so of
+        two different words that are, the weaker counts once more, unless one is quoted or reported.
+        As only the worst passage counts, a long text neither dilutes abuse nor adds up stray hits.
         """
         hits = np.flatnonzero((chances > 0)[self.words.codes])
         rows = self.rows_of(hits)
@@ -64,14 +65,24 @@ class Reading:
         is_addressed = self._has_cue(ADDRESSING, before, np.minimum(hits + _CUE_WORDS + 1, stop))
 
         chance = chances[self.words.codes[hits]] * _QUOTED**is_quoted * _REPORTED**is_reported
-        evidence = -np.log1p(-chance) * _ADDRESSED ** (is_addressed & ~is_quoted & ~is_reported)
+        is_own = ~is_quoted & ~is_reported
+        evidence = -np.log1p(-chance) * _ADDRESSED ** (is_addressed & is_own)
         # Whole numbers keep a text's sums independent of the texts that share its batch.
-        total = np.append(0, np.cumsum(np.rint(evidence * 1e6).astype(np.int64)))
+        evidence = np.rint(evidence * 1e6).astype(np.int64)
+        total = np.append(0, np.cumsum(evidence + self._support(hits, rows, evidence * is_own)))
         passage_ends = np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, stop))
         worst = np.zeros(len(self._bounds) - 1, np.int64)
         np.maximum.at(worst, rows, total[passage_ends] - total[:-1])
         return 1 - np.exp(-worst / 1e6)
 
+    def _support(self, hits: np.ndarray, rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+        """For each hit that closely follows one of another word, the lesser evidence of the two."""
+        is_close = (np.diff(hits) < _CLUSTER_WORDS) & (np.diff(rows) == 0)
+        differs = np.diff(self.words.codes[hits]) != 0
+        support = np.zeros_like(evidence)
+        support[1:] = np.minimum(evidence[1:], evidence[:-1]) * (is_close & differs)
+        return support
+
     def _find(self, pattern: bytes) -> np.ndarray:
         places = np.flatnonzero(self._data == pattern[0])
         for offset, byte in enumerate(pattern[1:], start=1):

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallywake.llm.lexicon import Lexicon, allowed_edits
 from tallywake.llm.tables import DOCUMENTS, LABELS
+from tallywake.llm.toxic_context import Reading
 from tallywake.llm.toxicity import drop_toxic, fit_toxicity_model, toxicity_score, toxicity_scores
 from tests.llm.texts import documents, edit_distance, odd_texts, prose, untidy
 from tests.support import add_file, assert_rows, frame, tuples
@@ -56,6 +59,19 @@ def test_quotation_is_told_from_abuse(spark, seed_model):
     assert addressed > plain
 
 
+def scores_by_chance(chances, texts):
+    reading = Reading(pa.array(texts, pa.string()))
+    return reading.scores(np.array([chances.get(word, 0.0) for word in reading.vocabulary]))
+
+
+def test_different_doubtful_words_close_together_support_each_other():
+    texts = ["grolk", "snarf", "grolk and grolk", f"grolk {'ba ' * 60} snarf", '"grolk and snarf"']
+    one, next_text, repeated, apart, quoted, close = scores_by_chance(
+        {"grolk": 0.25, "snarf": 0.25}, [*texts, "grolk and snarf"]
+    )
+    assert quoted < one == next_text < repeated == apart < 0.5 < close
+
+
 def test_new_insults_are_learnt_without_the_held_out_labels(spark, tmp_path):
     rng = random.Random(2)
     is_toxic = [n % 4 == 0 for n in range(240)]
