@@ -34,6 +34,8 @@ PIVOTS = 8
 
 # A document's load is its shingles plus this, which also bounds the documents in a task.
 _LOAD_PER_DOCUMENT = 2**12
+# A tile takes more documents, as larger tiles need fewer copies of each.
+_TILE_LOAD_PER_DOCUMENT = 2**9
 # Cells are worth joining one by one if they hold at most this share of their region's pairs.
 _WORTHWHILE = 0.8
 _SOLVED = "region bigint, doc_id bigint, load bigint, cells bigint, partners array<bigint>"
@@ -152,10 +154,11 @@ def _pieces(regions: DataFrame, task_load: int) -> DataFrame:
 
 
 def _unfinished(members: DataFrame, task_load: int) -> DataFrame:
-    """The regions with several components: the largest, the load outside it, and what to do."""
+    """The regions with several components: the largest, the loads to tile, and what to do."""
     cells = [f"cell{n}" for n in range(PIVOTS)]
     per_label = members.groupBy("region", "label").agg(
         F.sum("load").alias("load"),
+        F.sum(F.col("load") - _LOAD_PER_DOCUMENT + _TILE_LOAD_PER_DOCUMENT).alias("tile_load"),
         *(F.sum(F.col("load") * F.getbit("cells", F.lit(n))).alias(c) for n, c in enumerate(cells)),
     )
     total, outside = F.sum("load"), F.sum("load") - F.max("load")
@@ -165,8 +168,9 @@ def _unfinished(members: DataFrame, task_load: int) -> DataFrame:
         per_label.groupBy("region")
         .agg(
             total.alias("total"),
-            outside.alias("outside"),
-            F.max_by("label", "load").alias("largest"),
+            F.max_by("label", "tile_load").alias("largest"),
+            F.max("tile_load").alias("inside"),
+            (F.sum("tile_load") - F.max("tile_load")).alias("outside"),
             splits.alias("splits"),
         )
         .where(F.col("outside") > 0)
@@ -180,15 +184,15 @@ def _cells(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, task_load: int) -> DataFrame:
-    """Every piece of the documents outside the largest component, with every piece of all."""
-    outsiders = members.where(F.col("label") != F.col("largest")).select(
-        "*", _piece("outside", task_load).alias("i"), _every_piece("total", task_load).alias("j")
-    )
-    everyone = members.select(
-        "*", _every_piece("outside", task_load).alias("i"), _piece("total", task_load).alias("j")
-    )
-    tile = (F.col("i") * _n_pieces("total", task_load) + F.col("j")).alias("piece")
-    return outsiders.union(everyone).select("region", "doc_id", "load", tile)
+    """Every piece of the documents outside the largest component, once with every other piece."""
+    is_outside, n_outside = F.col("label") != F.col("largest"), _n_pieces("outside", task_load)
+    n_all = n_outside + _n_pieces("inside", task_load)
+    own = F.when(is_outside, _piece("outside", task_load))
+    own = own.otherwise(n_outside + _piece("inside", task_load))
+    others = F.sequence(F.lit(0), F.when(is_outside, n_all).otherwise(n_outside) - 1)
+    paired = members.withColumn("other", F.explode(others)).where(F.col("other") != own)
+    tile = F.least(own, "other") * n_all + F.greatest(own, "other")
+    return paired.select("region", "doc_id", "load", tile.alias("piece"))
 
 
 def _solve(rows: pa.Table, ratio: Fraction, every_link: bool) -> pa.Table:
@@ -217,6 +221,7 @@ class _Piece:
         self._is_marked = np.zeros(len(shingles.dictionary), bool)
         self._lengths = pc.list_value_length(sets["shared"]).to_numpy()
         self._starts = bounds_of(self._lengths)
+        self._bitmaps = self._as_bitmaps()
         self._sizes = sets["n_shingles"].to_numpy()
         self._ratio = ratio
         self._labels = np.arange(len(sets))
@@ -238,9 +243,11 @@ class _Piece:
                 return
         # Of two unconnected members, at least one lies outside the largest component.
         largest = np.bincount(self._labels[members]).argmax()
+        pending = members
         for member in members:
             if self._labels[member] != self._labels[largest]:
-                self._distances(member, members[self._labels[members] != self._labels[member]])
+                pending = pending[pending != member]
+                self._distances(member, pending[self._labels[pending] != self._labels[member]])
 
     def cells(self, pivots: np.ndarray, members: np.ndarray) -> np.ndarray:
         """For each pivot, the members of its cell and those of later cells within its window."""
@@ -248,13 +255,29 @@ class _Piece:
         in_window = distances <= distances.min(axis=0) + 2 * float(1 - self._ratio) + 1e-9
         return in_window & (np.arange(len(pivots))[:, None] <= distances.argmin(axis=0))
 
-    def _distances(self, one: int, others: np.ndarray) -> np.ndarray:
+    def _as_bitmaps(self) -> np.ndarray | None:
+        """A column of bits for each set, if the sets are so alike that this takes no more room."""
+        shape = len(self._is_marked) // 64 + 1, len(self._lengths)
+        if shape[0] * shape[1] > len(self._shingles):
+            return None
+        bitmaps, (word, bit) = np.zeros(shape, np.uint64), np.divmod(self._shingles, 64)
+        member = np.repeat(np.arange(shape[1]), self._lengths)
+        np.bitwise_or.at(bitmaps, (word, member), np.uint64(1) << bit.astype(np.uint64))
+        return bitmaps
+
+    def _overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        if self._bitmaps is not None:
+            both = self._bitmaps.take(others, axis=1) & self._bitmaps[:, one, None]
+            return np.bitwise_count(both).sum(axis=0, dtype=np.int64)
         own = self._shingles[self._starts[one] : self._starts[one + 1]]
         lengths = self._lengths[others]
         self._is_marked[own] = True
         is_shared = self._is_marked[self._shingles[ranges(self._starts[others], lengths)]]
         self._is_marked[own] = False
-        overlap = np.add.reduceat(is_shared, bounds_of(lengths)[:-1], dtype=np.int64)
+        return np.add.reduceat(is_shared, bounds_of(lengths)[:-1], dtype=np.int64)
+
+    def _distances(self, one: int, others: np.ndarray) -> np.ndarray:
+        overlap = self._overlaps(one, others)
         overlap[others == one] = self._sizes[one]
         union = self._sizes[one] + self._sizes[others] - overlap
 

@@ -2,6 +2,10 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tallywake.llm import groups, jaccard_join
 from tallywake.llm.components import connected_components
 from tallywake.llm.jaccard_join import (
@@ -85,6 +89,32 @@ def test_regions_too_large_for_a_task_are_split_and_tiled(spark, monkeypatch):
     assert_rows(members, [*((n, 60, n) for n in range(110)), (110, 60, 5), (111, 0, 111)])
 
 
+def test_texts_of_one_template_meet_in_some_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_WORTHWHILE", 0)
+    rng, template = random.Random(5), [f"w{n}" for n in range(40)]
+    texts = [" ".join(rng.sample(template, 31)) for _ in range(150)]
+    joining, expected = Joining(shingle_words=1, task_load=8_000), brute_force(texts, k=1)
+    assert 30 < len({component for *_, component in expected}) < 140
+    assert_rows(near_duplicate_classes(documents(spark, texts), joining), expected)
+    links, _ = similarity_join(documents(spark, texts), joining)
+    assert_rows(links["other_id", "doc_id"], sets_and_links(texts, k=1)[1])
+
+
+@pytest.mark.parametrize(("n_shingles", "as_bitmaps"), [(150, True), (3_000, False)])
+def test_a_task_finds_all_links_by_bitmaps_or_by_lists(n_shingles, as_bitmaps):
+    rng = random.Random(6)
+    sets = [set(range(at, at + rng.randint(9, 12))) for at in rng.choices(range(n_shingles), k=300)]
+    rows = pa.table({"shared": list(map(list, sets)), "n_shingles": list(map(len, sets))})
+    piece = jaccard_join._Piece(rows, Fraction(4, 5), every_link=True)
+    assert (piece._bitmaps is not None) == as_bitmaps
+    piece.join(np.arange(len(sets)))
+    expected = [
+        [j for j, b in enumerate(sets[:i]) if 5 * len(a & b) >= 4 * len(a | b)]
+        for i, a in enumerate(sets)
+    ]
+    assert any(expected) and [piece.partners(n).tolist() for n in range(len(sets))] == expected
+
+
 def test_a_small_vocabulary_and_another_threshold(spark):
     rng, letters = random.Random(3), "abcdefghijklmnopqrst"
     texts = [" ".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(150)]
