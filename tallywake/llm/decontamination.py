@@ -1,9 +1,10 @@
 """Finding benchmark text in documents, verbatim or edited, by q-gram lemma filtering.
 
 If a passage of ``m`` characters occurs with at most ``k`` edits, at least ``m + 1 - q(k + 1)`` of
-its q-grams survive, on at most ``k + 1`` neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only bands that reach this bound are aligned. No occurrence
-within the budget is lost.
+its q-grams survive, on at most ``k + 1`` neighbouring diagonals. So an item's q-grams are indexed
+at their offsets, and those that a text shares are sorted into overlapping bands of diagonals. A
+window of ``m`` characters slides along each band and is aligned wherever it reaches this bound. No
+occurrence within the budget is lost, at whatever offset of the item it begins.
 
 A benchmark that fits one block is broadcast, and the documents are not shuffled. A larger one takes
 a pass over the documents for each block, so that no machine holds more than one block at a time.
@@ -46,15 +47,16 @@ _BARRIER = "\ud800"
 _CHUNK_BYTES = 2**20
 _HITS_AT_ONCE = 2**21
 _BANDS_AT_ONCE = 2**12
+_SECTION_PASSAGES = 2**12
 
 
 class Matching(NamedTuple):
     """What counts as a leak: a passage of an item, with at most ``edit_share`` of it edited.
 
-    Case is ignored, and anything between letters and digits counts as one space. Items are cut into
-    passages of ``passage_chars`` that overlap by half, so any stretch of one and a half times that
-    is found. A shorter item is one passage, but below ``min_chars`` it would match by chance and
-    is ignored. The edit budget always leaves one q-gram of a passage whole.
+    Case is ignored, and anything between letters and digits counts as one space. Every stretch of
+    ``passage_chars`` of an item is a passage, wherever it begins. A shorter item is one passage,
+    but below ``min_chars`` it would match by chance and is ignored. The edit budget always leaves
+    one q-gram of a passage whole.
     """
 
     passage_chars: int = 64
@@ -67,7 +69,7 @@ class Matching(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Passages, and for each q-gram hash the passages and offsets at which it occurs."""
+    """Sections of items, and for each q-gram hash the sections and offsets at which it occurs."""
 
     item_ids: np.ndarray
     chars: np.ndarray
@@ -75,7 +77,7 @@ class _Block(NamedTuple):
     hash_bits: int
     is_listed: np.ndarray
     posting_bounds: np.ndarray
-    posting_passages: np.ndarray
+    posting_sections: np.ndarray
     posting_offsets: np.ndarray
 
 
@@ -86,30 +88,35 @@ def with_benchmark_leaks(
     matching: Matching = Matching(),
     block_passages: int = BLOCK_PASSAGES,
 ) -> DataFrame:
-    """Add to ``docs(doc_id, text)`` the best match of each passage of ``benchmark(item_id, text)``.
+    """Add to ``docs(doc_id, text)`` where it holds passages of ``benchmark(item_id, text)``.
 
     The column ``name`` is a sorted array of ``(item_id, start, end, edits)``, with code point
-    offsets from 0 and an exclusive end; of equally good matches the first is taken. Null and empty
-    texts have no leaks, and null and empty items leak nowhere. Repeated items count once. Repeated
-    rows and rows with other nulls are treated like any other, and all other columns stay.
+    offsets from 0 and an exclusive end. There is an entry for each leaked item, or for each leaked
+    section of 4,096 passages of a longer one. It spans the best match of every passage found, the
+    first of equally good ones, and has the fewest edits of any. Null and empty texts have no leaks,
+    and null and empty items leak nowhere. Repeated items count once. Repeated rows and rows with
+    other nulls are treated like any other, and all other columns stay.
+
+    A block holds about as much text as ``block_passages`` passages laid end to end.
     """
     if not 0 < matching.q <= matching.min_chars <= matching.passage_chars:
         raise ValueError("q, min_chars and passage_chars must be positive and in ascending order")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = _folding()
-        return (_passages(batch, matching, folding) for batch in batches)
+        return (_sections(batch, matching, folding) for batch in batches)
 
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    passages = items.mapInArrow(cut, "item_id bigint, chars binary").distinct()
-    passages = materialized(passages, "benchmark-passages")
-    n_blocks = math.ceil(passages.count() / block_passages)
+    sections = items.mapInArrow(cut, "item_id bigint, chars binary").distinct()
+    sections = materialized(sections, "benchmark-sections")
+    n_chars = (sections.agg(F.sum(F.octet_length("chars"))).first()[0] or 0) // np.uint32().itemsize
+    n_blocks = math.ceil(n_chars / (block_passages * matching.passage_chars))
     if n_blocks <= 1:
-        return docs.withColumn(name, F.sort_array(_search(_shared(passages, matching), matching)))
+        return docs.withColumn(name, F.sort_array(_search(_shared(sections, matching), matching)))
 
     key, found = scratch_name(), scratch_name()
     keyed = docs.withColumn(key, group_key("doc_id", F.md5("text")))
-    leaks = _search_in_passes(keyed.select(key, "text"), passages, n_blocks, matching)
+    leaks = _search_in_passes(keyed.select(key, "text"), sections, n_blocks, matching)
     joined = keyed.join(leaks.toDF(key, found), key, "left")
     return joined.withColumn(name, F.coalesce(found, F.array().cast(_LEAKS))).drop(key, found)
 
@@ -141,13 +148,13 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search_in_passes(
-    texts: DataFrame, passages: DataFrame, n_blocks: int, matching: Matching
+    texts: DataFrame, sections: DataFrame, n_blocks: int, matching: Matching
 ) -> DataFrame:
     """For pairs of a key and a text: each key that has leaks, once, with those of all blocks."""
     texts, block_of = texts.toDF("key", "text"), F.pmod(F.xxhash64("item_id", "chars"), n_blocks)
     passes = []
     for block in range(n_blocks):
-        shared = _shared(passages.where(block_of == block), matching)
+        shared = _shared(sections.where(block_of == block), matching)
         found = texts.select("key", F.posexplode(_search(shared, matching)).alias("place", "leak"))
         passes.append(materialized(found, "block-leaks").distinct())
         shared.destroy()
@@ -155,9 +162,9 @@ def _search_in_passes(
     return materialized(leaks.toDF("key", "leaks"), "leaks")
 
 
-def _shared(passages: DataFrame, matching: Matching) -> Broadcast:
-    block = _indexed(passages.toArrow(), matching.q)
-    return passages.sparkSession.sparkContext.broadcast(tuple(block))
+def _shared(sections: DataFrame, matching: Matching) -> Broadcast:
+    block = _indexed(sections.toArrow(), matching.q)
+    return sections.sparkSession.sparkContext.broadcast(tuple(block))
 
 
 def _search(shared: Broadcast, matching: Matching) -> Column:
@@ -189,17 +196,17 @@ def _normalised(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return chars[is_kept], is_kept
 
 
-def _passages(items: pa.RecordBatch, matching: Matching, folding: np.ndarray) -> pa.RecordBatch:
-    rows, passages, size = [], [], matching.passage_chars
+def _sections(items: pa.RecordBatch, matching: Matching, folding: np.ndarray) -> pa.RecordBatch:
+    """Cuts long items so that none outgrows a block. Each passage lies whole in one section."""
+    rows, sections, size = [], [], _SECTION_PASSAGES + matching.passage_chars - 1
     for row, text in enumerate(to_strings(items["text"])):
         chars = _normalised(f"{text} ", folding)[0][:-1]
         if len(chars) >= matching.min_chars:
-            last = max(0, len(chars) - size)
-            starts = [*range(0, last, (size + 1) // 2), last]
+            starts = range(0, max(0, len(chars) - matching.passage_chars) + 1, _SECTION_PASSAGES)
             rows += [row] * len(starts)
-            passages += [chars[start : start + size].tobytes() for start in starts]
+            sections += [chars[start : start + size].tobytes() for start in starts]
     item_ids = items["item_id"].take(pa.array(rows, pa.int64()))
-    return pa.record_batch({"item_id": item_ids, "chars": pa.array(passages, pa.binary())})
+    return pa.record_batch({"item_id": item_ids, "chars": pa.array(sections, pa.binary())})
 
 
 def _gram_hashes(chars: np.ndarray, q: int, bits: int) -> np.ndarray:
@@ -211,14 +218,14 @@ def _gram_hashes(chars: np.ndarray, q: int, bits: int) -> np.ndarray:
     return hashes >> np.uint32(32 - bits)
 
 
-def _indexed(passages: pa.Table, q: int) -> _Block:
-    chars, bounds = unpack(passages["chars"], np.uint32)
+def _indexed(sections: pa.Table, q: int) -> _Block:
+    chars, bounds = unpack(sections["chars"], np.uint32)
     n_grams = np.diff(bounds) - q + 1
     bits = min(int(n_grams.sum()).bit_length() + 4, 23)
     hashes = _gram_hashes(chars, q, bits)[ranges(bounds[:-1], n_grams)]
     order, counts = np.argsort(hashes), np.bincount(hashes, minlength=2**bits)
     return _Block(
-        np.array(passages["item_id"].to_pylist(), object),
+        np.array(sections["item_id"].to_pylist(), object),
         chars,
         bounds,
         bits,
@@ -234,81 +241,122 @@ def _leaks(texts: pa.Array, block: _Block, matching: Matching, folding: np.ndarr
     reach = int(matching.max_edits(matching.passage_chars)) + 1
     strings = to_strings(texts)
     lengths = np.array([len(text) for text in strings])
-    chars, is_kept = _normalised((_BARRIER * reach).join([*strings, ""]), folding)
-
-    found = [np.empty((4, 0), np.int64)]
-    for passages, diagonals in _promising_bands(chars, block, matching, reach):
-        for some in portions(np.ones(len(passages), np.int64), _BANDS_AT_ONCE):
-            found.append(_align(chars, block, matching, passages[some], diagonals[some], reach))
-    passage, start, end, edits = np.concatenate(found, axis=1)
-
-    place, origins = np.flatnonzero(is_kept), bounds_of(lengths + reach)
-    row = np.searchsorted(origins, place[(start + end) // 2], "right") - 1
-    order = np.lexsort((start, edits, passage, row))
-    best = order[run_bounds((row * len(block.item_ids) + passage)[order])[:-1]]
-    row = row[best]
-    start = place.take(start[best], mode="clip") - origins[row]
-    end = place.take(end[best] - 1, mode="clip") + 1 - origins[row]
+    chars, is_kept = _normalised((_BARRIER * reach).join(["", *strings, ""]), folding)
+    place, origins = np.flatnonzero(is_kept), bounds_of(lengths + reach) + reach
+
+    best = np.empty((6, 0), np.int64)
+    for candidates in _promising_passages(chars, block, matching, reach):
+        found = [best]
+        for some in portions(np.ones(candidates.shape[1], np.int64), _BANDS_AT_ONCE):
+            matches = _align(chars, block, matching, candidates[:, some], reach)
+            *_, start, end = matches
+            row = np.searchsorted(origins, place[(start + end) // 2], "right") - 1
+            found.append(np.vstack((row, matches)))
+        best = _best_matches(np.concatenate(found, axis=1))
+
+    row, section, _, edits, start, end = best
+    firsts = run_bounds(row * len(block.item_ids) + section)[:-1]
+    row = row[firsts]
+    start = place.take(np.minimum.reduceat(start, firsts), mode="clip") - origins[row]
+    end = place.take(np.maximum.reduceat(end, firsts) - 1, mode="clip") + 1 - origins[row]
     columns = {
-        "item_id": pa.array(block.item_ids[passage[best]], pa.int64()),
+        "item_id": pa.array(block.item_ids[section[firsts]], pa.int64()),
         "start": np.maximum(start, 0),
         "end": np.minimum(end, lengths[row]),
-        "edits": edits[best],
+        "edits": np.minimum.reduceat(edits, firsts),
     }
     leaks = pa.StructArray.from_arrays(list(columns.values()), list(columns))
     return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(texts) + 1)), leaks)
 
 
-def _promising_bands(
+def _best_matches(matches: np.ndarray) -> np.ndarray:
+    """Sorts rows of text, section, offset, edits, start and end, and keeps each passage's first."""
+    matches = matches[:, np.lexsort(matches[::-1])]
+    return matches[:, np.diff(matches[:3], prepend=-1).any(axis=0)]
+
+
+def _promising_passages(
     chars: np.ndarray, block: _Block, matching: Matching, reach: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The passage and first diagonal of each band of ``2 * reach`` that meets the lemma's bound."""
+) -> Iterator[np.ndarray]:
+    """Rows of section, offset and diagonal for the passages that meet the lemma's bound in a band.
+
+    A band is ``2 * reach`` diagonals wide and goes by the first of them.
+    """
     hashes = _gram_hashes(chars, matching.q, block.hash_bits)
     places = np.flatnonzero(block.is_listed.take(hashes))
     hashes = hashes[places]
     first = block.posting_bounds[hashes]
     n_hits = block.posting_bounds[hashes + 1] - first
-    lengths, shift = np.diff(block.bounds), matching.passage_chars
-    needed = lengths + 1 - matching.q * (matching.max_edits(lengths) + 1)
+    lengths = np.diff(block.bounds)
+    sizes, shift = np.minimum(lengths, matching.passage_chars), int(lengths.max(initial=0))
+    needed = sizes + 1 - matching.q * (matching.max_edits(sizes) + 1)
+    n_cells = (len(chars) + shift) // reach + 2
 
     for part in portions(n_hits, _HITS_AT_ONCE):
         # Reaching a passage further keeps all hits of an occurrence together.
-        part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + shift + reach))
+        stop = np.searchsorted(places, places[part.stop - 1] + matching.passage_chars + reach)
+        part = slice(part.start, stop)
         postings = ranges(first[part], n_hits[part])
-        diagonals = np.repeat(places[part] + shift, n_hits[part]) - block.posting_offsets[postings]
-        passages = block.posting_passages[postings].astype(np.int64)
-        cells = np.sort(passages << 32 | diagonals // reach)
+        offsets = block.posting_offsets[postings]
+        cells = (np.repeat(places[part] + shift, n_hits[part]) - offsets) // reach
+        cells += block.posting_sections[postings].astype(np.int64) * n_cells
+        hits = np.sort(cells * shift + offsets)
+        cells = hits // shift
         runs = run_bounds(cells)
         cells, counts = cells[runs[:-1]], np.diff(runs)
         counts[:-1] += counts[1:] * (np.diff(cells) == 1)
-        cells = cells[counts >= needed[cells >> 32]]
-        yield cells >> 32, (cells & 0xFFFFFFFF) * reach - shift
+        bands = np.flatnonzero(counts >= needed[cells // n_cells])
+        sections, cells = np.divmod(cells[bands], n_cells)
+        band, offsets = _full_windows(
+            hits[ranges(runs[bands], counts[bands])] % shift,
+            counts[bands],
+            needed[sections],
+            (lengths - sizes)[sections],
+            matching.passage_chars - matching.q,
+        )
+        yield np.stack((sections[band], offsets, cells[band] * reach - shift))
+
+
+def _full_windows(
+    offsets: np.ndarray, counts: np.ndarray, needed: np.ndarray, last: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The band and start of each window ``[start, start + span]`` with ``needed`` distinct offsets.
+
+    Each band has ``counts`` of the ``offsets``, and its windows start from 0 to its ``last``.
+    """
+    hits = np.sort(np.repeat(np.arange(len(counts)), counts) << 32 | offsets)
+    band, offsets = np.divmod(hits[run_bounds(hits)[:-1]], 2**32)
+    # A window goes by its first hit: it starts after the one before and reaches the last needed.
+    after = np.where(np.diff(band, prepend=-1) == 0, np.roll(offsets, 1) + 1, 0)
+    enough = np.arange(len(band)) + needed[band] - 1
+    starts = np.maximum(after, offsets.take(enough, mode="clip") - span)
+    n_windows = np.maximum(np.minimum(offsets, last[band]) + 1 - starts, 0)
+    n_windows *= enough < np.searchsorted(band, band, "right")
+    return np.repeat(band, n_windows), ranges(starts, n_windows)
 
 
 def _align(
-    chars: np.ndarray,
-    block: _Block,
-    matching: Matching,
-    passages: np.ndarray,
-    diagonals: np.ndarray,
-    reach: int,
+    chars: np.ndarray, block: _Block, matching: Matching, candidates: np.ndarray, reach: int
 ) -> np.ndarray:
-    """Rows of passage, start, end and edits for the bands that hold their passage within budget.
+    """Rows of section, offset, edits, start and end for the candidates that are within budget.
 
     All bands are aligned together, one character of the passages at a time. A cell's cost is its
     edits times the band's width, plus the diagonal on which its alignment began.
     """
-    width, origins = 4 * reach, diagonals - reach
-    starts, lengths = block.bounds[passages], np.diff(block.bounds)[passages]
-    places = origins + np.arange(lengths.max() + width)[:, None]
-    text = np.where(places < 0, ord(_BARRIER), chars.take(places, mode="clip"))
-    lanes = np.arange(width)[:, None]
-    cost = np.repeat(lanes, len(passages), axis=1)
+    sections, offsets, diagonals = candidates
+    width, origins = 4 * reach, diagonals + offsets - reach
+    starts = block.bounds[sections] + offsets
+    lengths = np.minimum(np.diff(block.bounds)[sections], matching.passage_chars)
+    text = chars.take(origins + np.arange(lengths.max() + width)[:, None], mode="clip")
+    cost = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(sections), axis=1)
     for i in range(lengths.max()):
-        step = cost + width * (text[i : i + width] != block.chars.take(starts + i, mode="clip"))
+        differs = text[i : i + width] != block.chars.take(starts + i, mode="clip")
+        step = cost + np.int32(width) * differs
         np.minimum(step[:-1], cost[1:] + width, out=step[:-1])
-        step = np.minimum.accumulate(step - lanes * width) + lanes * width
+        for lane in range(1, width):
+            np.minimum(step[lane], step[lane - 1] + width, out=step[lane])
         np.copyto(cost, step, where=i < lengths)
     edits, began = np.divmod(cost.min(axis=0), width)
-    found = np.stack((passages, origins + began, origins + cost.argmin(axis=0) + lengths, edits))
+    ends = origins + cost.argmin(axis=0) + lengths
+    found = np.stack((sections, offsets, edits, origins + began, ends))
     return found[:, edits <= matching.max_edits(lengths)]

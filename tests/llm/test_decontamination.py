@@ -96,6 +96,35 @@ def test_any_long_stretch_of_a_long_item_is_a_leak(spark):
     assert drop_contaminated(docs, benchmark(spark, [item]), matching=verbatim).isEmpty()
 
 
+@pytest.mark.parametrize("n_words", [60, 800])
+def test_a_verbatim_passage_is_a_leak_at_every_offset(spark, n_words):
+    item = normal(prose(random.Random(6), n_words)).strip()
+    texts = [item[at : at + 64] for at in range(len(item) - 63)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, [item]))
+    assert_rows(found, [(n, True, 1, "0", 0, 0, 64) for n in range(len(texts))])
+
+
+@pytest.mark.parametrize("small_steps", [False, True])
+def test_edited_excerpts_at_every_offset_equal_brute_force(spark, monkeypatch, small_steps):
+    if small_steps:
+        monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 16)
+        monkeypatch.setattr(decontamination, "_SECTION_PASSAGES", 20)
+    rng = random.Random(7)
+    item = normal(prose(rng, 40))[:110].strip()
+    passages = [item[at : at + 64] for at in range(len(item) - 63)]
+    # The excerpts and their typing errors are made up for the test.
+    texts = [f"xx{misspelt(rng, passage, rng.randint(3, 8))}xx" for passage in passages]
+    texts += [item[9:40] + "z" * 5 + item[40:73], item[9:40] + item[45:73], item[9:68], item[9:67]]
+    fewest = [
+        min(edit_distance(passage, normal(text), anywhere_in_b=True) for passage in passages)
+        for text in texts
+    ]
+    assert {4, 5, 6} <= set(fewest)
+    found = find_contamination(documents(spark, texts), benchmark(spark, [item]))
+    expected = [(n, edits if edits <= 5 else None) for n, edits in enumerate(fewest)]
+    assert_rows(found["doc_id", "fewest_edits"], expected)
+
+
 def test_odd_rows_and_odd_items_leave_everything_clean(spark):
     docs = untidy(documents(spark, odd_texts()))
     for items in ([], [None, "", "x", "?!", prose(random.Random(3), 40)]):
