@@ -12,8 +12,8 @@ _DEAD, _START = 0, 1
 
 
 def allowed_edits(term: str) -> int:
-    """None for stems and for words so short that any edit gives another real word."""
-    return 0 if term.endswith(STEM) else min(MAX_EDITS, (len(term) - 1) // 4)
+    """At most one for stems, and none for terms so short that any edit gives another real word."""
+    return min(1 if term.endswith(STEM) else MAX_EDITS, (len(term.removesuffix(STEM)) - 1) // 4)
 
 
 class Lexicon:
@@ -22,14 +22,15 @@ class Lexicon:
     A state is the set of trie nodes that the letters read so far can reach, each with its fewest
     edits. States and transitions are worked out when first needed and then kept, so a word costs
     one lookup per letter until no node is left, whatever the size of the lexicon. The first letter
-    has to be right. A term that ends in ``*`` matches every word that begins with it.
+    has to be right. A term that ends in ``*`` matches every word that begins with it or with an
+    allowed misspelling of it.
     """
 
     def __init__(self, terms: Sequence[str]):
         self._children: list[dict[str, int]] = [{}]
         self._budget = [0]
         self._words: dict[int, tuple[int, int]] = {}
-        self._stems: dict[int, int] = {}
+        self._stems: dict[int, tuple[int, int]] = {}
         for number, term in enumerate(terms):
             self._add(number, term)
         self._numbers: dict[frozenset, int] = {}
@@ -58,14 +59,14 @@ class Lexicon:
             node = self._children[node][letter]
             self._budget[node] = max(self._budget[node], allowed_edits(term))
         if term.endswith(STEM):
-            self._stems[node] = number
+            self._stems[node] = number, allowed_edits(term)
         else:
             self._words[node] = number, allowed_edits(term)
 
     def _step(self, nodes: frozenset, letter: str) -> Iterable[tuple[int, int]]:
         for node, edits in nodes:
             if node < 0:
-                yield node, 0
+                yield node, edits
                 continue
             yield node, edits + 1
             for expected, child in self._children[node].items():
@@ -78,11 +79,11 @@ class Lexicon:
         while pending:
             node, edits = pending.pop()
             if node < 0:
-                fewest[node] = 0
+                fewest[node] = min(edits, fewest.get(node, edits))
             elif edits <= self._budget[node] and edits < fewest.get(node, MAX_EDITS + 1):
                 fewest[node] = edits
-                if edits == 0 and node in self._stems:
-                    fewest[-node] = 0
+                if node in self._stems and edits <= self._stems[node][1]:
+                    pending.append((-node, edits))
                 if node != _ROOT:
                     pending += [(child, edits + 1) for child in self._children[node].values()]
         nodes = frozenset(fewest.items())
@@ -94,6 +95,6 @@ class Lexicon:
     def _accepted(self, nodes: frozenset) -> Iterable[tuple[int, int]]:
         for node, edits in nodes:
             if node < 0:
-                yield self._stems[-node], 0
+                yield self._stems[-node][0], edits
             elif node in self._words and edits <= self._words[node][1]:
                 yield self._words[node][0], edits

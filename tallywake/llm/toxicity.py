@@ -228,7 +228,7 @@ def _fit_chances(priors: dict[str, float], uses: pa.Table) -> np.ndarray:
     """
     example, label, spelling, count = (column.to_numpy() for column in uses.columns)
     example = np.unique(example, return_inverse=True)[1]
-    per_edit = np.array([max(0, 1 - 2.5 / len(term)) for term in priors])
+    per_edit = np.array([max(0, 1 - 2.5 / len(term.removesuffix(STEM))) for term in priors])
     prior = np.array(list(priors.values()))[:, None] * per_edit[:, None] ** np.arange(_SPELLINGS)
 
     def per_spelling(values: np.ndarray) -> np.ndarray:

@@ -41,6 +41,33 @@ def test_the_automaton_equals_brute_force():
         assert list(lexicon.matches(text)) == expected
 
 
+def test_stems_of_five_or_more_letters_accept_one_edit():
+    rng = random.Random(4)
+
+    def word(longest):
+        return "".join(rng.choices("abé", k=rng.randint(3, longest)))
+
+    stems = sorted({word(9) for _ in range(40)})
+    lexicon = Lexicon([f"{stem}*" for stem in stems] + [f"{stem}ababab" for stem in stems])
+    for text in (word(12) for _ in range(400)):
+        expected = []
+        for number, stem in enumerate(stems):
+            edits = min(edit_distance(stem, text[: n + 1]) for n in range(len(text)))
+            if stem[0] == text[0] and edits <= (len(stem) >= 5):
+                expected.append((number, edits))
+        assert [match for match in lexicon.matches(text) if match[0] < len(stems)] == expected
+
+
+def test_a_typo_inside_a_learnt_stem_is_caught_at_a_lower_chance(spark):
+    rng = random.Random(5)
+    texts = [f"{prose(rng, 60)} achlich{rng.choice('aeiouxyz')}" for _ in range(40)]
+    docs = documents(spark, texts + [prose(rng, 60) for _ in range(120)])
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 40) AS toxic"))
+    assert "achlich*" in model.terms
+    exact, one_typo, two_typos = scores(spark, model, ["achlichkeit", "achlchkeit", "ahlchkeit"])
+    assert exact > one_typo >= 0.5 and two_typos == 0
+
+
 def test_misspelt_and_disguised_insults_are_caught(spark, seed_model):
     abusive = ["What an IDIOT.", "you idiott", "1d10t", "u mor*n!", "a$shole", "«hi» imbecille…"]
     abusive += [odd_texts()[-1] + " moron"]
