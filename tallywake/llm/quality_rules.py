@@ -30,22 +30,32 @@ MIN_GROUP_DOCS = 50
 # Each bucket is this much wider than the one before, which puts quantiles within 1% of the truth.
 _BUCKET_GROWTH = 1.02
 _SCOPES = ["group", "language", "corpus"]
+_QUANTILE_STEPS, _TAIL_QUANTILE = 1000, 0.99
 
 
 class Signal(NamedTuple):
-    """A SQL expression over the measures. Most clean texts tie on some, hence a least spread."""
+    """A ratio of two measures. Clean texts vary more than the quartiles show, hence a least spread.
+
+    A rare signal is 0 in most texts. Its quartiles tie, so its spread comes from its upper tail.
+    """
 
     name: str
-    value: str
+    part: str
+    whole: str
     least_spread: float
     can_be_too_low: bool = False
+    is_rare: bool = False
+
+    @property
+    def value(self) -> str:
+        return f"{self.part} / {self.whole}"
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.75, can_be_too_low=True),
-    Signal("symbols", "n_symbols / n_words", 0.05),
-    Signal("capitals", "n_capitals / word_chars", 0.08),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.17),
+    Signal("word_length", "word_chars", "n_words", 0.75, can_be_too_low=True),
+    Signal("symbols", "n_symbols", "n_words", 0.05, is_rare=True),
+    Signal("capitals", "n_capitals", "word_chars", 0.08),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.17, is_rare=True),
 )
 
 
@@ -109,6 +119,8 @@ def adaptive_thresholds(
 
     These fences lie ``spreads`` interquartile ranges outside the quartiles of all texts that pass
     the base rules in the narrowest ``scope`` (group, language or corpus) with ``min_group_docs``.
+    A range below the signal's least spread is widened to that or, for a rare signal, only as far as
+    the 99th percentile of the texts that are no gross outliers.
     """
     sketches = materialized(sketches, "rule-sketches")
     # Every signal's sketch counts all documents.
@@ -134,10 +146,11 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Each row's measures, the signals on which it is an outlier, and whether it is ``kept``.
 
-    A text is kept unless it fails the base rules or lies strictly outside a fence, so a group of
-    clean texts loses none. Null and empty texts fail the base rules. A null language or source is
-    a group like any other. Repeated rows and rows without an id all count and all get a verdict;
-    other columns are ignored. The result does not depend on the rows' order or partitioning.
+    A text is kept unless it fails the base rules or lies strictly outside a fence; a few stray
+    symbols or repeated lines never count against it. Null and empty texts fail the base rules. A
+    null language or source is a group like any other. Repeated rows and rows without an id all
+    count and all get a verdict; other columns are ignored. The result does not depend on the rows'
+    order or partitioning.
     """
     measures = materialized(measure_texts(on_all_cores(docs)), "rule-measures")
     group = group_key("lang", "source").alias("group")
@@ -202,9 +215,15 @@ def _in_every_scope(groups: DataFrame) -> DataFrame:
 
 def _fences(signal: Signal, spreads: float) -> Column:
     own = F.when(F.col("signal") == signal.name, F.col("bucket"))
-    quartiles = F.percentile(own, [0.25, 0.75], F.col("n_docs"))
-    first, third = quartiles[0], quartiles[1]
+    levels = ", ".join(f"{step / _QUANTILE_STEPS}D" for step in range(_QUANTILE_STEPS + 1))
+    quantiles = F.percentile(own, F.expr(f"array({levels})"), F.col("n_docs"))
+    first, third = quantiles[_QUANTILE_STEPS // 4], quantiles[3 * _QUANTILE_STEPS // 4]
     margin = spreads * F.greatest(third - first, F.lit(signal.least_spread))
+    if signal.is_rare:
+        # Junk can fill a tenth of a group, and would set the tail if it were not left out first.
+        n_inside = F.size(F.filter(quantiles, lambda value: value <= third + margin))
+        tail = F.get(quantiles, (_TAIL_QUANTILE * (n_inside - 1)).cast("int"))
+        margin = F.least(margin, spreads * (F.greatest(third, tail) - first))
     low = first - margin if signal.can_be_too_low else F.lit(0.0)
     return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
 
@@ -212,4 +231,8 @@ def _fences(signal: Signal, spreads: float) -> Column:
 def _is_outside(signal: Signal) -> Column:
     fences = F.col(signal.name)
     is_inside = F.expr(signal.value).between(fences["low"], fences["high"])
+    if signal.is_rare:
+        # A fence may lie at 0, so a count within the noise for a text of this length is let pass.
+        noise = F.sqrt(signal.least_spread * F.col(signal.whole))
+        is_inside |= F.col(signal.part) <= F.greatest(noise, F.lit(1))
     return F.when(F.col("base_failed"), False).otherwise(~is_inside)
