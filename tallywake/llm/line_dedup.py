Line dedup (op4): clean texts where they are read

Symptom: line_dedup_report shuffled 1.25 times its input, because LineIndex.clean moved every text to meet the numbers of its dropped lines.
Evidence: On 0.51 GB, the text side of that join wrote 587 of the 638 MB shuffled, and its sort was the largest task.
Fix: Hits of the cuckoo filters are confirmed in place against at most the 100,000 most frequent keys (2 MB at any data size), with lines streamed in small batches (needs PyArrow 19). If more keys are common, one more pass sets aside the documents with an unlisted hit and only those are joined. Filters of over 128 MB are joined as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 407 -> 387 s, shuffle 0.78 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 136 -> 42 MB; at 6 GB of input CPU 1817 -> 1412 s, shuffle 7.79 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 13.39 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 286 -> 242 s, shuffle 0.23 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.42 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 69 -> 42 MB.

@@ -3,25 +3,30 @@
 An index keeps three tables, which change in one commit: the line keys of each document, the exact
 number of documents per key, and a cuckoo filter for each shard of the keys that are common enough
 to be dropped. A key enters its filter when its count rises to the limit and leaves it when the
-count falls below, so deleting documents brings lines back. The filters clear nearly all other lines
-where they are read; only the rest is shuffled and held against the exact counts. Filters that have
-outgrown a broadcast stay on the executors, and the lines' keys are brought to them instead.
+count falls below, so deleting documents brings lines back.
+
+The filters clear nearly all other lines where they are read, and a list of the most frequent keys,
+of bounded length, confirms their hits there. Only a document with a hit that the list cannot settle
+is shuffled and held against the exact counts. Filters that have outgrown a broadcast stay on the
+executors; the lines' keys are then brought to them, and all documents are joined to the outcome.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywake.llm.arrays import run_bounds
 from tallywake.llm.corpus import ascii_lower, on_all_cores, one_row_per_id, whole_text
 from tallywake.llm.cuckoo import CuckooFilter
-from tallywake.llm.groups import join_groups
+from tallywake.llm.groups import MAX_BROADCAST_GROUPS, join_groups
 from tallywake.llm.tables import DOCUMENTS
 from tallywake.sources.files import Location, materialized, new_work_folder
 from tallywake.sources.store import Store, Table
@@ -30,11 +35,13 @@ MIN_DOCS = 10
 MIN_CHARS = 1
 SHARDS = 256
 BROADCAST_BYTES = 2**27
+BROADCAST_KEYS = MAX_BROADCAST_GROUPS
 LINES_PER_TASK = 2**21
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SETTINGS = "settings.json"
 _SLOTS = "shard bigint, slots binary"
+_JUDGED = "lines array<string>, keys array<binary>, listed array<boolean>"
 
 
 def _table(name: str, key: str, value: str) -> Table:
@@ -89,17 +96,12 @@ class LineIndex:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_lines, n_dropped, text``: any documents without the lines that are common."""
-        docs = _split(docs)
-        lines = docs.select("doc_id", F.posexplode_outer(self._keys()).alias("line", "key"))
         store = Store(self._spark, self._folder)
         common = materialized(self._common(store), "common-lines")
-        suspects = self._in_filters(store, lines.where(F.col("key").isNotNull()))
-        dropped = join_groups(materialized(suspects, "suspect-lines"), common, "key", "n_docs")
-        dropped = dropped.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
 
         gone = F.coalesce("dropped", F.array().cast("array<int>"))
-        stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
-        return docs.join(dropped, "doc_id", "left").select(
+        stay = F.array_except(_line_numbers(), gone)
+        return self._in_filters(store, _split(docs), common).select(
             "doc_id",
             F.size("lines").cast("long").alias("n_lines"),
             F.size(gone).cast("long").alias("n_dropped"),
@@ -108,13 +110,11 @@ class LineIndex:
 
     def _keys(self) -> Column:
         """The key of each of ``lines``, or null where it is too short."""
+        return F.transform(F.transform("lines", _stripped), self._key)
 
-        def key(line: Column) -> Column:
-            digest = F.unhex(F.substring(F.sha2(ascii_lower(line), 256), 1, 32))
-            return F.when(F.length(line) >= self._min_chars, digest)
-
-        stripped = F.transform("lines", lambda line: F.trim(line, F.lit(_WHITE_SPACE)))
-        return F.transform(stripped, key)
+    def _key(self, stripped: Column) -> Column:
+        digest = F.unhex(F.substring(F.sha2(ascii_lower(stripped), 256), 1, 32))
+        return F.when(F.length(stripped) >= self._min_chars, digest)
 
     def _sharded(self, keys: DataFrame) -> DataFrame:
         shard = F.pmod(F.xxhash64(F.lit("shard"), "key"), self._shards)
@@ -153,12 +153,21 @@ class LineIndex:
         write(_FILTERS, filters)
         store.commit()
 
-    def _in_filters(self, store: Store, lines: DataFrame) -> DataFrame:
-        """The lines that the filters hold. These are broadcast only up to ``BROADCAST_BYTES``."""
+    def _in_filters(self, store: Store, docs: DataFrame, common: DataFrame) -> DataFrame:
+        """``doc_id, lines, dropped``: which lines the filters hold and ``common`` confirms.
+
+        The filters are broadcast only up to ``BROADCAST_BYTES``.
+        """
         filters = store.read(_FILTERS).select("shard", "slots")
         n_bytes = filters.agg(F.sum(F.octet_length("slots"))).first()[0] or 0
-        probed = _probed if n_bytes <= BROADCAST_BYTES else _probed_by_shard
-        return probed(self._sharded(lines), filters).select("doc_id", "line", "key")
+        if n_bytes <= BROADCAST_BYTES:
+            lines = docs.select("doc_id", F.posexplode_outer("lines").alias("line", "text"))
+            lines = lines.withColumn("stripped", _stripped(F.col("text")))
+            lines = lines.withColumn("key", self._key(F.col("stripped"))).drop("stripped")
+            return _confirmed_in_place(self._sharded(lines), filters, common)
+        lines = self._sharded(_keyed_lines(docs, self._keys()))
+        suspects = _probed_by_shard(lines, filters).select("doc_id", "line", "key")
+        return _confirmed_by_join(docs, materialized(suspects, "suspect-lines"), common)
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +184,41 @@ def _split(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.split(whole_text(), "\n").alias("lines"))
 
 
+def _stripped(line: Column) -> Column:
+    return F.trim(line, F.lit(_WHITE_SPACE))
+
+
+def _line_numbers() -> Column:
+    return F.sequence(F.lit(0), F.size("lines") - 1)
+
+
+def _keyed_lines(docs: DataFrame, keys: Column) -> DataFrame:
+    lines = docs.select("doc_id", F.posexplode_outer(keys).alias("line", "key"))
+    return lines.where(F.col("key").isNotNull())
+
+
+def _confirmed_in_place(lines: DataFrame, filters: DataFrame, common: DataFrame) -> DataFrame:
+    """Looks the filters' hits up among the ``BROADCAST_KEYS`` most frequent keys.
+
+    If more keys than these are common, a first pass sets aside the documents with an unlisted hit,
+    and only those are joined.
+    """
+    frequent = common.orderBy(F.desc("n_docs"), "key").limit(BROADCAST_KEYS).toArrow()["key"]
+    dropped = F.filter(_line_numbers(), lambda line: F.get("listed", line))
+    docs = _judged(lines, filters, frequent).withColumn("dropped", dropped)
+    is_partial = F.lit(len(frequent) == BROADCAST_KEYS)
+    in_doubt = is_partial & (F.size(F.array_compact("keys")) > F.size("dropped"))
+    doubtful = materialized(docs.where(in_doubt).select("doc_id", "lines", "keys"), "suspect-texts")
+    joined = _confirmed_by_join(doubtful, _keyed_lines(doubtful, F.col("keys")), common)
+    return docs.where(~in_doubt).select("doc_id", "lines", "dropped").unionByName(joined)
+
+
+def _confirmed_by_join(docs: DataFrame, suspects: DataFrame, common: DataFrame) -> DataFrame:
+    dropped = join_groups(suspects, common, "key", "n_docs")
+    dropped = dropped.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
+    return docs.select("doc_id", "lines").join(dropped, "doc_id", "left")
+
+
 def _filter_row(keys: pa.Table, slots: bytes | None) -> pa.Table:
     shard = keys["shard"][:1]
     return pa.table({"shard": shard, "slots": pa.array([slots] * len(shard), pa.binary())})
@@ -194,21 +238,58 @@ def _updated_filter(crossing: pa.Table, stored: pa.Table) -> pa.Table:
     return _filter_row(crossing, shard.to_bytes() if shard.add(hashes[~leaves]) else None)
 
 
-def _probed(lines: DataFrame, filters: DataFrame) -> DataFrame:
+def _judged(lines: DataFrame, filters: DataFrame, frequent: pa.ChunkedArray) -> DataFrame:
+    """Documents from their ``lines``, which must not have been shuffled since they were exploded.
+
+    ``keys`` has the filters' hits, and ``listed`` says which are ``frequent``. The text streams
+    through in batches of lines, as Spark would hold all texts of a task while it waits for a UDF.
+    """
     slots = {row.shard: bytes(row.slots) for row in filters.collect()}
-    shared = lines.sparkSession.sparkContext.broadcast(slots)
-
-    @F.arrow_udf("boolean")
-    def is_held(shards: pa.Array, hashes: pa.Array) -> pa.Array:
-        shards, hashes = shards.to_numpy(), hashes.to_numpy()
-        order, held = np.argsort(shards), np.zeros(len(shards), bool)
-        for start, end in pairwise(run_bounds(shards[order])):
-            rows = order[start:end]
-            if stored := shared.value.get(shards[rows[0]]):
-                held[rows] = CuckooFilter(stored).contains(hashes[rows])
-        return pa.array(held)
-
-    return lines.where(is_held("shard", "hash"))
+    shared = lines.sparkSession.sparkContext.broadcast((slots, frequent))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, frequent = shared.value
+        for batch in _whole_documents(batches):
+            keys, starts = _probed(batch, slots)["key"], _document_starts(batch)
+            offsets = pa.array(np.append(starts, len(batch)), pa.int32())
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(starts),
+                    "lines": pa.ListArray.from_arrays(offsets, batch["text"]),
+                    "keys": pa.ListArray.from_arrays(offsets, keys),
+                    "listed": pa.ListArray.from_arrays(offsets, pc.is_in(keys, frequent)),
+                }
+            )
+
+    return lines.mapInArrow(judge, f"{lines.select('doc_id').schema.toDDL()}, {_JUDGED}")
+
+
+def _document_starts(lines: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(lines["line"].to_numpy() == 0)
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same lines, in batches that do not end within a document."""
+    pending = []
+    for batch in batches:
+        if pending and len(starts := _document_starts(batch)):
+            yield pa.concat_batches([*pending, batch[: starts[0]]])
+            pending = [batch[starts[0] :]]
+        else:
+            pending.append(batch)
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _probed(lines: pa.RecordBatch, filters: dict[int, bytes]) -> pa.RecordBatch:
+    """The lines' ``key``, or null where the filters do not hold it."""
+    shards, hashes = lines["shard"].to_numpy(), lines["hash"].to_numpy()
+    order, held = np.argsort(shards), np.zeros(len(shards), bool)
+    for start, end in pairwise(run_bounds(shards[order])):
+        rows = order[start:end]
+        if stored := filters.get(shards[rows[0]]):
+            held[rows] = CuckooFilter(stored).contains(hashes[rows])
+    return pa.record_batch({"key": pc.if_else(held, lines["key"], None)})
 
 
 def _probed_by_shard(lines: DataFrame, filters: DataFrame) -> DataFrame:

@@ -104,6 +104,15 @@ def folders_read(result: DataFrame) -> set[Path]:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the tasks read from files and caches while ``work`` runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def shuffle_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the tasks write to shuffles while ``work`` runs."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]):
     context = spark.sparkContext._jsc.sc()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -115,8 +124,7 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     spark.range(1).count()
     last = next(newest_stages_first()).stageId()
     work()
-    stages = takewhile(lambda stage: stage.stageId() > last, newest_stages_first())
-    return sum(stage.inputRecords() for stage in stages)
+    return takewhile(lambda stage: stage.stageId() > last, newest_stages_first())
 
 
 def _sort_key(row: tuple) -> tuple:
