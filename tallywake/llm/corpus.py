Line dedup (op4): lower-case ASCII lines with the built-in

Symptom: With more common lines than its list holds, line_dedup_report keys every line once more to keep texts out of the shuffle, and keying is most of its CPU.
Evidence: On 0.51 GB, the two stages that key lines took 53 and 55 s of JVM CPU and no other more than 3 s. Timed step by step, translate was the costliest part of a key.
Fix: ascii_lower uses lower for text of one byte per character and translate for all other text. Keys and stored indexes do not change. license_report shares the helper and returns the same rows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 407 -> 387 s, shuffle 0.78 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 136 -> 42 MB; at 6 GB of input CPU 1817 -> 1412 s, shuffle 7.79 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 13.39 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 286 -> 242 s, shuffle 0.23 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.42 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 69 -> 42 MB.

@@ -22,7 +22,9 @@ def whole_text() -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case; every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # With one byte per character, lower does the same and is much faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def scratch_name() -> str:
